@@ -1,0 +1,73 @@
+"""A throwaway SQL database for trials and tests: the Derby engine that ships with Spark.
+
+It runs inside the JVM, without a server or a port. Only that JVM sees it, so it works in local
+mode alone; on a cluster, give ``Database`` the URL of a real one.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import urlparse
+from uuid import uuid4
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.schemas import TEXT
+from tickloom.sources.database import Database, column_list, quoted, sql_type
+from tickloom.sources.scratch import scratch_folder
+
+# Settings for bulk loads. Writers to one table finish sooner by queueing for it than by sharing.
+_ENGINE_SETTINGS = {
+    "derby.system.durability": "test",
+    "derby.storage.pageSize": "32768",
+    "derby.storage.pageCacheSize": "2000",
+    "derby.storage.logBufferSize": "1048576",
+    "derby.storage.logSwitchInterval": "128000000",
+    "derby.storage.checkpointInterval": "128000000",
+    "derby.storage.rowLocking": "false",
+    "derby.storage.indexStats.auto": "false",
+    "derby.locks.waitTimeout": "-1",
+}
+_CLEAN_SHUTDOWN = "08006"
+
+
+class _Derby(Database):
+    def append(self, rows: DataFrame, table: str) -> None:
+        # Spark sends null text as a CLOB, which Derby refuses for a VARCHAR column. Such rows
+        # take a detour through a table that Spark creates with CLOB columns.
+        texts = [column.name for column in rows.schema if column.dataType == TEXT]
+        has_null_text = F.exists(F.array(*texts), F.isnull)
+        super().append(rows.where(~has_null_text), table)
+        detour = f"staging_{uuid4().hex}"
+        self._insert(rows.where(has_null_text), detour)
+        casts = ", ".join(
+            f"CAST({quoted(column.name)} AS {sql_type(column)})" for column in rows.schema
+        )
+        self.execute(
+            f"INSERT INTO {quoted(table)} ({column_list(rows.columns)}) "
+            f"SELECT {casts} FROM {quoted(detour)}",
+            f"DROP TABLE {quoted(detour)}",
+        )
+
+
+@contextmanager
+def embedded_database(spark: SparkSession, **settings) -> Iterator[Database]:
+    """A new, empty database in scratch space, shut down after the block to free its memory."""
+    folder = urlparse(scratch_folder(spark, "database")).path
+    system = spark._jvm.java.lang.System
+    for name, value in {**_ENGINE_SETTINGS, "derby.stream.error.file": f"{folder}/log"}.items():
+        if system.getProperty(name) is None:
+            system.setProperty(name, value)
+    url = f"jdbc:derby:{folder}/data"
+    connect = spark._jvm.java.sql.DriverManager.getConnection
+    connect(f"{url};create=true").close()
+    try:
+        yield _Derby(spark, url, **settings)
+    finally:
+        try:
+            connect(f"{url};shutdown=true")
+        except Py4JJavaError as signal:
+            # Derby reports even a successful shutdown as an error.
+            if signal.java_exception.getSQLState() != _CLEAN_SHUTDOWN:
+                raise
