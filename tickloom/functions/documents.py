@@ -5,8 +5,6 @@ exactly, tell ``5`` from ``"5"`` and ``5.0``, and turn only the offending elemen
 null when it has the wrong type.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -25,10 +23,9 @@ def allow_repeated_names(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def quote_inexact_numbers(text: Column, names: Sequence[str]) -> Column:
-    """Turn the named fields into text where parsing them as numbers would lose digits."""
-    pattern = rf'("(?:{"|".join(names)})"\s*:\s*)({_INEXACT_NUMBER})'
-    return F.regexp_replace(text, pattern, '$1"$2"')
+def quote_inexact_numbers(text: Column, name_ending: str) -> Column:
+    """Quote the numbers that would lose digits when parsed, in the fields whose names end so."""
+    return F.regexp_replace(text, rf'({name_ending}"\s*+:\s*+)({_INEXACT_NUMBER})', '$1"$2"')
 
 
 def parse_object(text: Column, schema: DataType) -> Column:

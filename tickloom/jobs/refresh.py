@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tickloom.functions.times import utc_date, utc_instant
-from tickloom.operators.keyed import upsert, with_keys, without_keys
+from tickloom.operators.keyed import replace_keys, upsert, with_keys
 from tickloom.operators.resample import HOURS
 from tickloom.plans import hourly as series
 from tickloom.plans.responses import watchlisted_ticks
@@ -32,13 +32,13 @@ def replace_series(summaries: DataFrame, hourly: Table) -> None:
     Other stored series stay, with the last written row of each hour.
     """
     with materialised(series.on_standard_venues(summaries)) as summaries:
-        hourly.rewrite(lambda stored: with_series_rebuilt(series.current_rows(stored), summaries))
+        rebuilt, fresh = summaries.select(*SERIES).distinct(), series.standard_series(summaries)
 
+        def replaced(stored: DataFrame) -> DataFrame:
+            others = series.current_rows(stored.join(rebuilt, list(SERIES), "left_anti"))
+            return others.unionByName(fresh, allowMissingColumns=True)
 
-def with_series_rebuilt(stored: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The standard series of ``summaries``, and the stored rows of all other series."""
-    others = without_keys(stored, summaries.select(*SERIES))
-    return others.unionByName(series.standard_series(summaries), allowMissingColumns=True)
+        hourly.rewrite(replaced)
 
 
 def backfill(summaries: DataFrame, hourly: Table, first_day: date, last_day: date) -> DataFrame:
@@ -66,12 +66,11 @@ def apply_new_ticks(ticks: DataFrame, hourly: Table, landed_since: date | dateti
         new = series.standard_series(HOURS.summarise(with_keys(ticks, touched)))
         changes = materialise(series.changed_rows(series.current_rows(old), new))
 
-    def changed(stored: DataFrame) -> DataFrame:
-        written = changes.where(F.col("change_kind") != "delete").drop("change_kind")
-        kept = stored.join(changes, list(SERIES_HOUR), "left_anti")
-        return kept.unionByName(written, allowMissingColumns=True)
-
-    hourly.rewrite(changed, hourly.partitions_of(changes))
+    written = changes.where(F.col("change_kind") != "delete")
+    hourly.rewrite(
+        lambda stored: replace_keys(stored, changes.select(*SERIES_HOUR), written),
+        hourly.partitions_of(changes),
+    )
     return changes
 
 

@@ -33,24 +33,26 @@ def asof_join(
         raise ValueError("tolerance must be positive")
     width = tolerance * _TOLERANCES_PER_SLICE
     carried = [right_time, *(name for name in right.columns if name not in (*key, right_time))]
-    offers = right.select(*key, F.col(right_time).alias("_at"), F.struct(*carried).alias("_row"))
-    requests = left.select(*key, F.col(left_time).alias("_at"), F.lit(True).alias("_wanted"))
+    offers = right.groupBy(*key, F.col(right_time).alias("_at")).agg(
+        F.max(F.struct(*carried)).alias("_row")
+    )
+    requests = left.select(*key, F.col(left_time).alias("_at")).distinct()
 
+    is_request = F.col("_row").isNull()
     own_slice = bucket_number("_at", width)
-    reach = F.when(F.col("_row").isNull(), own_slice).otherwise(
-        bucket_number(shifted("_at", tolerance), width)
-    )
+    last_slice_reached = bucket_number(shifted("_at", tolerance), width)
+    slices = F.sequence(own_slice, F.when(is_request, own_slice).otherwise(last_slice_reached))
     so_far = (
-        Window.partitionBy(*key, "_slice").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy(*key, "_slice")
+        .orderBy("_at", is_request)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     answers = (
         offers.unionByName(requests, allowMissingColumns=True)
-        .groupBy(*key, "_at")
-        .agg(F.max("_row").alias("_row"), F.max("_wanted").alias("_wanted"))
-        .withColumn("_slice", F.explode(F.sequence(own_slice, reach)))
-        .withColumn("_row", F.last("_row", ignorenulls=True).over(so_far))
-        .where(F.col("_wanted") & (F.col("_slice") == own_slice))
-        .where(micros_between(F.col("_row")[right_time], "_at") <= micros(tolerance))
-        .select(*key, F.col("_at").alias(left_time), "_row.*")
+        .withColumn("_slice", F.explode(slices))
+        .withColumn("_latest", F.last("_row", ignorenulls=True).over(so_far))
+        .where(is_request)
+        .where(micros_between(F.col("_latest")[right_time], "_at") <= micros(tolerance))
+        .select(*key, F.col("_at").alias(left_time), "_latest.*")
     )
     return left.join(answers, [*key, left_time], "left").select(*left.columns, *carried)

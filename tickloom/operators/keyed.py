@@ -18,12 +18,8 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in all its columns. Null keys match nothing."""
-    return _filtered(rows, keys, "left_semi")
-
-
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that ``with_keys`` leaves out."""
-    return _filtered(rows, keys, "left_anti")
+    listed = as_lookup(keys.dropna().distinct())
+    return rows.join(listed, keys.columns, "left_semi").select(*rows.columns)
 
 
 def keep_last(
@@ -40,16 +36,22 @@ def keep_last(
 
 
 def upsert(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All fresh rows, and the stored rows whose key is not among them.
+    """All fresh rows, and the stored rows whose key is not among them; ``fresh`` is read once.
 
     Both sides hold a key at most once. Stored columns that ``fresh`` lacks are null in its rows.
     """
-    is_fresh = F.col("_fresh")
-    both = stored.withColumn("_fresh", F.lit(0)).unionByName(
-        fresh.withColumn("_fresh", F.lit(1)), allowMissingColumns=True
+    values = [name for name in stored.columns if name not in key]
+    new = F.col("_fresh")
+    winning = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in values}
+    aligned = stored.limit(0).unionByName(fresh, allowMissingColumns=True)
+    return (
+        stored.join(aligned.select(*key, F.struct(*values).alias("_fresh")), list(key), "full")
+        .withColumns(winning)
+        .select(*stored.columns)
     )
-    return keep_last(both, key, is_fresh).select(*stored.columns)
 
 
-def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return rows.join(as_lookup(keys.dropna().distinct()), keys.columns, how).select(*rows.columns)
+def replace_keys(stored: DataFrame, keys: DataFrame, fresh: DataFrame) -> DataFrame:
+    """``fresh`` in place of all the stored rows that match one of the distinct ``keys``."""
+    others = stored.join(keys, keys.columns, "left_anti")
+    return others.unionByName(fresh, allowMissingColumns=True).select(*stored.columns)

@@ -14,9 +14,8 @@ from tickloom.operators.resample import explode_range
 from tickloom.sources.scratch import materialise
 
 BLOCK_ROWS = 100_000
-_SEARCH_STEPS = 16
 # Bounds what is broadcast. Larger inputs get longer blocks, not more of them.
-MAX_CUTS = 2**_SEARCH_STEPS - 1
+MAX_CUTS = 65_535
 
 
 def with_blocks(
@@ -31,10 +30,11 @@ def with_blocks(
     their hash, so they follow the density of the data and are the same when a task is retried.
     Rows that tie in ``order`` share a block; collapse copies first.
     """
-    place = F.struct(*(F.struct(part).alias(f"part{i}") for i, part in enumerate(order)))
+    parts = (F.col(part) if isinstance(part, str) else part for part in order)
+    place = F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
     placed = rows.withColumn("_place", place)
     draw = F.xxhash64(*key, "_place") / 2.0**64 + 0.5
-    cuts = (
+    cuts = materialise(
         placed.select(*key, "_place", (draw * block_rows).alias("_draw"))
         .where(F.col("_draw") < 1)
         .orderBy("_draw", *key, "_place")
@@ -42,11 +42,15 @@ def with_blocks(
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
     )
+    (most_cuts,) = cuts.select(F.max(F.size("_cuts"))).first()
+    if most_cuts is None:
+        return rows.withColumn("_block", F.lit(None).cast("int"))
+
     searched = placed.join(F.broadcast(cuts), list(key), "left").withColumn(
         "_block", F.when(F.col("_cuts").isNotNull(), 0)
     )
     # A binary search, unrolled so that it stays inside whole-stage code generation.
-    for power in reversed(range(_SEARCH_STEPS)):
+    for power in reversed(range(most_cuts.bit_length())):
         step = 2**power
         passed = f"get(_cuts, _block + {step - 1}) <= _place"
         searched = searched.withColumn("_block", F.expr(f"_block + IF({passed}, {step}, 0)"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.keyed import as_lookup
 from tickloom.sources.scratch import materialise
 
 
@@ -18,7 +19,7 @@ def overlapping_pairs(
     """Per scope, the pairs ``owner_a < owner_b`` with at least ``min_shared`` common items.
 
     Gives their ``shared_count`` and the ``first`` and ``last`` value of the leading item column.
-    ``holdings`` has one row per scope, owner and item, without nulls.
+    ``holdings`` has the scope, owner and item columns, without nulls; repeats count once.
 
     Joining holders item by item would cost the square of their number for every item. Two exact
     reductions avoid that. Items with the same holders are merged into one weighted bundle, so
@@ -75,10 +76,21 @@ def _bundle_members(holdings: DataFrame, scope: list[str], item: list[str]) -> D
 
     A set of holders is recognised by a 128-bit fingerprint, so it is never gathered in one row.
     """
+    # Most items have one owner. Two hashes per row are enough to set those aside.
+    hashed = holdings.withColumn("item_hash", F.xxhash64(*scope, *item))
+    owner_hash = F.xxhash64("owner")
+    shared = materialise(
+        hashed.groupBy("item_hash")
+        .agg((F.min(owner_hash) < F.max(owner_hash)).alias("is_shared"))
+        .where("is_shared")
+    )
+    holdings = materialise(
+        hashed.join(shared, "item_hash", "left_semi").drop("item_hash").distinct()
+    )
     fingerprint = F.struct(
         *(F.bit_xor(F.xxhash64(F.lit(half), "owner")).alias(half) for half in ("high", "low"))
     )
-    bundles = materialise(
+    bundles = (
         holdings.groupBy(*scope, *item)
         .agg(F.count("*").alias("holders"), fingerprint.alias("fingerprint"))
         .where(F.col("holders") > 1)
@@ -91,9 +103,8 @@ def _bundle_members(holdings: DataFrame, scope: list[str], item: list[str]) -> D
         )
         .drop("fingerprint")
     )
-    return materialise(
-        holdings.join(bundles.select("*", "bundle.*"), [*scope, *item]).drop(*item)
-    )
+    representatives = as_lookup(bundles.select("*", "bundle.*"))
+    return materialise(holdings.join(representatives, [*scope, *item]).drop(*item))
 
 
 def _totals(pairs: DataFrame, scope: list[str]) -> DataFrame:

@@ -2,8 +2,8 @@
 
 import sys
 from collections.abc import Sequence
+from math import inf
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 # Ship this module's code with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FIRST_LOOKAHEAD = 64
 # Keeps the promise when the reader's interpolation is off in the last bits.
 _SAFETY = 1 - 1e-9
 
@@ -28,7 +27,7 @@ def thin(
 
     def thin_series(series: pa.Table) -> pa.Table:
         series = series.sort_by(time)
-        times, values = series[time].to_numpy(), series[value].to_numpy()
+        times, values = series[time].to_pylist(), series[value].to_pylist()
         return series.take(fewest_points(times, values, tolerance * _SAFETY))
 
     numeric = points.withColumn(time, F.unix_micros(time))
@@ -36,39 +35,29 @@ def thin(
     return kept.withColumn(time, F.timestamp_micros(time))
 
 
-def fewest_points(times: np.ndarray, values: np.ndarray, tolerance: float) -> list[int]:
-    """Indices of a shortest chain of admissible lines through a series (Imai and Iri, 1988)."""
+def fewest_points(times: Sequence[int], values: Sequence[float], tolerance: float) -> list[int]:
+    """Indices of a shortest chain of admissible lines through a series (Imai and Iri, 1988).
+
+    Each point that a line passes narrows its range of admissible slopes, and the search from a
+    start ends once that range is empty.
+    """
     last = len(times) - 1
-    slack = np.abs(values) * tolerance
-    lines = np.full(last + 1, last + 1)
-    lines[0] = 0
-    previous = np.zeros(last + 1, dtype=int)
+    lines = [0] + [last + 1] * last
+    previous = [0] * (last + 1)
     for start in range(last):
-        if lines[start] + 1 < lines[last]:
-            ends = _admissible_ends(times, values, slack, start)
-            ends = ends[lines[ends] > lines[start] + 1]
-            lines[ends] = lines[start] + 1
-            previous[ends] = start
+        needed = lines[start] + 1
+        if needed >= lines[last]:
+            continue
+        least, most = -inf, inf
+        for end in range(start + 1, last + 1):
+            run, rise = times[end] - times[start], values[end] - values[start]
+            if needed < lines[end] and least <= rise / run <= most:
+                lines[end], previous[end] = needed, start
+            slack = abs(values[end]) * tolerance
+            least, most = max(least, (rise - slack) / run), min(most, (rise + slack) / run)
+            if least > most:
+                break
     chain = [last]
     while chain[-1] > 0:
-        chain.append(int(previous[chain[-1]]))
+        chain.append(previous[chain[-1]])
     return chain[::-1]
-
-
-def _admissible_ends(
-    times: np.ndarray, values: np.ndarray, slack: np.ndarray, start: int
-) -> np.ndarray:
-    """The later points that a line from ``start`` reaches within the slack of all between.
-
-    Each point passed narrows the range of admissible slopes; the search ends once it is empty.
-    """
-    lookahead = _FIRST_LOOKAHEAD
-    while True:
-        ahead = slice(start + 1, start + 1 + lookahead)
-        run, rise = times[ahead] - times[start], values[ahead] - values[start]
-        least = np.maximum.accumulate((rise - slack[ahead]) / run)
-        most = np.minimum.accumulate((rise + slack[ahead]) / run)
-        if least[-1] > most[-1] or ahead.stop >= len(times):
-            slope = rise / run
-            return ahead.start + np.flatnonzero((least <= slope) & (slope <= most))
-        lookahead *= 4

@@ -1,6 +1,7 @@
 """What the tick table holds, and how well the feeds that fill it are doing."""
 
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,31 +70,33 @@ def freshness(
 def daily_health(ticks: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
     """Per series and landing date: schedule coverage, missing prices, repeats and lateness."""
     delay = micros_between("ts", "landed_at")
-    days = _named(ticks).groupBy(*SERIES, utc_date("landed_at").alias("landed_date"))
-    # Two distinct counts in one aggregation would triple every tick, so they run side by side.
-    repeats = days.agg((F.count("ts") - F.count_distinct("ts")).alias("repeated_times"))
-    slots = days.agg(
-        F.count_distinct(bucket_number("landed_at", POLL_INTERVAL)).alias("polled_slots")
+    slots_per_day = DAY // POLL_INTERVAL
+    slot = F.pmod(bucket_number("landed_at", POLL_INTERVAL), F.lit(slots_per_day)).cast("int")
+    # A day's slots fit a bitmap of a few longs, which spares them a distinct count's shuffle.
+    polled_slots = " + ".join(
+        f"bit_count(bit_or(IF(slot DIV 64 = {word}, shiftleft(1L, slot - {64 * word}), 0)))"
+        for word in range(ceil(slots_per_day / 64))
     )
-    totals = days.agg(
+    key = [*SERIES, "landed_date"]
+    days = _named(ticks).withColumns({"landed_date": utc_date("landed_at"), "slot": slot})
+    repeats = days.groupBy(*key).agg(
+        (F.count("ts") - F.count_distinct("ts")).alias("repeated_times")
+    )
+    totals = days.groupBy(*key).agg(
         F.count("*").alias("tick_count"),
+        F.expr(polled_slots).cast("long").alias("polled_slots"),
         F.count_if(F.greatest(*map(F.isnull, PRICES))).alias("incomplete_ticks"),
         F.count_if(delay > micros(late_after)).alias("late_ticks"),
         (F.max(delay) / 1e6).alias("max_delay_seconds"),
     )
-    key = [*SERIES, "landed_date"]
-    return (
-        totals.join(slots, key)
-        .join(repeats, key)
-        .select(
-            *key,
-            "tick_count",
-            "polled_slots",
-            "incomplete_ticks",
-            "repeated_times",
-            "late_ticks",
-            "max_delay_seconds",
-        )
+    return totals.join(repeats, key).select(
+        *key,
+        "tick_count",
+        "polled_slots",
+        "incomplete_ticks",
+        "repeated_times",
+        "late_ticks",
+        "max_delay_seconds",
     )
 
 

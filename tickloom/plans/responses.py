@@ -29,7 +29,8 @@ PERP_BODY = record(
         record(symbol=VariantType(), askPrice=TEXT, bidPrice=TEXT, lastPrice=TEXT, timestamp=TEXT)
     )
 )
-_PRICE_FIELDS = ("askPrice", "bidPrice", "lastPrice", "price")
+# How askPrice, bidPrice, lastPrice and price all end.
+_PRICE_ENDING = "rice"
 _ANY_RECORD = MapType(TEXT, VariantType())
 
 
@@ -150,7 +151,7 @@ def _parsed(polls: DataFrame, schema: StructType, exact_prices: bool = False) ->
     documents.allow_repeated_names(polls.sparkSession)
     body = F.col("body")
     if exact_prices:
-        body = documents.quote_inexact_numbers(body, _PRICE_FIELDS)
+        body = documents.quote_inexact_numbers(body, _PRICE_ENDING)
     return polls.withColumn("response", computed_once(documents.parse_object(body, schema)))
 
 

@@ -76,12 +76,12 @@ def copied_series(ticks: DataFrame, min_shared: int = 3) -> DataFrame:
     ``share_a`` and ``share_b`` tell how much of each series the shared observations make up.
     """
     observation = ["ts", *PRICES]
-    observations = _complete(ticks).select(*SERIES, *observation).distinct()
+    observations = _complete(ticks).select(*SERIES, *observation)
     pairs = materialise(
         overlapping_pairs(observations, ["venue"], "symbol", observation, min_shared)
     )
     involved = pairs.select("venue", F.explode(F.array("owner_a", "owner_b")).alias("symbol"))
-    sizes = with_keys(observations, involved).groupBy(*SERIES).count()
+    sizes = with_keys(observations, involved).distinct().groupBy(*SERIES).count()
     for side in ("a", "b"):
         owner = f"owner_{side}"
         pairs = (

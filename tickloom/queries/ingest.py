@@ -7,7 +7,7 @@ from tickloom.plans import responses, trades
 from tickloom.queries.shared_sql import NEW_TICKS, REPLIES, RESPONSES
 from tickloom.queries.workspace import new_tick_table, venue_polls
 from tickloom.schemas import PERP, SPOT
-from tickloom.sources.datasets import load
+from tickloom.sources.datasets import load, load_polls
 from tickloom.sources.scratch import scratch_folder
 
 
@@ -73,7 +73,7 @@ FROM typed GROUP BY ALL"""
 
 def perp_symbol_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the perp venue answered with another instrument than the one asked for."""
-    return responses.symbol_mismatches(load(spark, data_dir, "perp_polls"))
+    return responses.symbol_mismatches(load_polls(spark, data_dir, PERP))
 
 
 SYMBOL_MISMATCHES_SQL = f"""WITH {RESPONSES}

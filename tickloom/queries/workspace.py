@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schemas import VENUES
-from tickloom.sources.datasets import load
+from tickloom.sources.datasets import load, load_polls
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import Table, series_table, tick_table
 
@@ -34,4 +34,4 @@ def stored_hours(spark: SparkSession, data_dir: str) -> Table:
 
 def venue_polls(spark: SparkSession, data_dir: str, *venues: str) -> dict[str, DataFrame]:
     """The landed polls of the named venues, by default of both."""
-    return {venue: load(spark, data_dir, f"{venue}_polls") for venue in venues or VENUES}
+    return {venue: load_polls(spark, data_dir, venue) for venue in venues or VENUES}

@@ -24,6 +24,18 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def load_polls(spark: SparkSession, data_dir: str, venue: str) -> DataFrame:
+    """A venue's landed polls, spread over all cores if they come in fewer files than that.
+
+    Bodies compress well and are slow to parse, so a file that Spark takes for one task's work
+    can be many times that.
+    """
+    polls, cores = load(spark, data_dir, f"{venue}_polls"), spark.sparkContext.defaultParallelism
+    if len(polls.inputFiles()) >= cores:
+        return polls
+    return polls.repartition(cores)
+
+
 def load_keys(spark: SparkSession, data_dir: str, list_name: str, column: str) -> DataFrame:
     """One named key list, as a DataFrame with the single column ``column``."""
     return load(spark, data_dir, "key_lists").where(F.col("list_name") == list_name).select(column)

@@ -7,15 +7,14 @@ mode alone; on a cluster, give ``Database`` the URL of a real one.
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import urlparse
-from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.schemas import TEXT
-from tickloom.sources.database import Database, column_list, quoted, sql_type
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.database import Database
+from tickloom.sources.scratch import materialised, scratch_folder
 
 # Settings for bulk loads. Writers to one table finish sooner by queueing for it than by sharing.
 _ENGINE_SETTINGS = {
@@ -34,21 +33,14 @@ _CLEAN_SHUTDOWN = "08006"
 
 class _Derby(Database):
     def append(self, rows: DataFrame, table: str) -> None:
-        # Spark sends null text as a CLOB, which Derby refuses for a VARCHAR column. Such rows
-        # take a detour through a table that Spark creates with CLOB columns.
+        # Spark sends null text as a CLOB, which Derby refuses for a VARCHAR column. So rows are
+        # grouped by which of their text columns are null, and sent without those columns.
         texts = [column.name for column in rows.schema if column.dataType == TEXT]
-        has_null_text = F.exists(F.array(*texts), F.isnull)
-        super().append(rows.where(~has_null_text), table)
-        detour = f"staging_{uuid4().hex}"
-        self._insert(rows.where(has_null_text), detour)
-        casts = ", ".join(
-            f"CAST({quoted(column.name)} AS {sql_type(column)})" for column in rows.schema
-        )
-        self.execute(
-            f"INSERT INTO {quoted(table)} ({column_list(rows.columns)}) "
-            f"SELECT {casts} FROM {quoted(detour)}",
-            f"DROP TABLE {quoted(detour)}",
-        )
+        null_texts = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in texts))
+        super().append(rows.where(null_texts == ""), table)
+        with materialised(rows.where(null_texts != "")) as gapped:
+            for (names,) in gapped.select(null_texts).distinct().collect():
+                self._insert(gapped.where(null_texts == names).drop(*names.split(",")), table)
 
 
 @contextmanager

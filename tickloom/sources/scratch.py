@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.files import StorePath
+from tickloom.sources.parquet import parquet_writer
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -31,7 +32,7 @@ def materialised(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, empty_folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(empty_folder)
+    parquet_writer(rows).save(empty_folder, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)
 
 

@@ -24,6 +24,7 @@ from tickloom import schemas
 from tickloom.schemas import SERIES, SERIES_HOUR
 from tickloom.sources.files import StorePath
 from tickloom.sources.layouts import ByPeriod, BySeries, Layout
+from tickloom.sources.parquet import parquet_writer
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARALLEL_FILE_CALLS = 8
@@ -37,6 +38,7 @@ class Table:
         self.path = str(path)
         self.schema = schema
         self.layout = layout
+        self._partition = layout.partition()
         self._root = claim_folder(spark, path, layout.column)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -64,7 +66,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions to which ``rows`` belong; the layout bounds their number."""
-        values = rows.select(self.layout.partition().alias("value")).distinct()
+        values = rows.select(self._partition.alias("value")).distinct()
         return sorted(name for (name,) in values.select(_partition_name(F.col("value"))).collect())
 
     def has_applied(self, change_id: str) -> bool:
@@ -78,7 +80,7 @@ class Table:
                 self._publish(token)
         if not self.has_applied(change_id):
             with (self._root / "_staging").working_folder("append") as staging:
-                self._writer(self._conformed(rows)).parquet(str(staging / "rows"))
+                self._writer(self._conformed(rows)).save(str(staging / "rows"))
                 self._commit(_token(change_id), staging)
         return change_id
 
@@ -103,7 +105,7 @@ class Table:
             self.append(rows, change_id)
             return
         with (self._root / "_staging").working_folder("rewrite") as staging:
-            self._conformed(rows).write.parquet(str(staging / "rows"))
+            parquet_writer(self._conformed(rows)).save(str(staging / "rows"))
             filled = set(self.partitions_of(self._staged(staging)))
             if strays := filled & (stored - replaced):
                 raise ValueError(f"the change would overwrite unread partitions {sorted(strays)}")
@@ -144,7 +146,7 @@ class Table:
     def _overwrite_partitions(self, staging: StorePath, emptied: Collection[str]) -> None:
         rows = self._staged(staging)
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        writer.save(self.path, mode="overwrite")
 
         # A dynamic overwrite passes over the partitions for which no row remains.
         def write_empty(partition: str) -> None:
@@ -162,14 +164,20 @@ class Table:
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns and types; columns that they lack are null."""
-        absent = {name: F.lit(None) for name in self.schema.names if name not in rows.columns}
-        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        return rows.withColumns(absent).select(typed)
+        values = {name: f"`{name}`" for name in rows.columns}
+        return rows.selectExpr(
+            [
+                f"CAST({values.get(column.name, 'NULL')} AS {column.dataType.simpleString()})"
+                f" AS `{column.name}`"
+                for column in self.schema
+            ]
+        )
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         column = self.layout.column
-        placed = self.layout.distribute(rows.withColumn(column, self.layout.partition()))
-        return placed.sortWithinPartitions(column, *self.layout.order).write.partitionBy(column)
+        placed = self.layout.distribute(rows.withColumn(column, self._partition))
+        ordered = placed.sortWithinPartitions(column, *self.layout.order)
+        return parquet_writer(ordered).partitionBy(column)
 
 
 def tick_table(

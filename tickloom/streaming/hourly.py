@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import HOUR, WEEK, shifted
-from tickloom.jobs.refresh import with_series_rebuilt
-from tickloom.operators.keyed import with_keys
+from tickloom.operators.keyed import replace_keys
 from tickloom.operators.resample import HOURS
-from tickloom.plans.hourly import on_standard_venues, without_nan
+from tickloom.plans.hourly import on_standard_venues, standard_series, without_nan
 from tickloom.plans.responses import watchlisted_ticks
 from tickloom.schemas import (
     HOURLY_MEANS,
@@ -26,8 +25,9 @@ from tickloom.schemas import (
 from tickloom.sources.layouts import ByPeriod
 from tickloom.sources.scratch import materialised
 from tickloom.sources.tables import Table, series_table
-from tickloom.streaming.runner import Schedule, latest_landing, start, start_upserts
+from tickloom.streaming.runner import Batch, Schedule, latest_landing, start, start_upserts
 
+BATCHES_PER_COMPACTION = 30
 COUNTED_VERSIONS = record(VERSIONED_HOURLY, versions_seen=LONG)
 _BY_WEEK = ByPeriod("week", "hour_ts", SERIES_HOUR, WEEK)
 
@@ -62,18 +62,18 @@ def start_closed_hours(
     open_hours = Table(means.spark, f"{schedule.checkpoint}/open_hours", HOURLY_SUMMARIES, _BY_WEEK)
     closes_at = shifted("hour_ts", HOUR + grace)
 
-    def store(batch: DataFrame, change_id: str) -> None:
+    def store(rows: DataFrame, batch: Batch) -> None:
         open_hours.recover()
-        if open_hours.has_applied(change_id):
+        if open_hours.has_applied(batch.change_id):
             return
         on_time = (F.col("landed_at") < closes_at) & _after_published_hours(means)
-        is_closed = closes_at <= latest_landing(batch)
-        usable = HOURS.bucketed(batch)
-        late.append(usable.where(~on_time), change_id)
+        is_closed = closes_at <= latest_landing(rows)
+        usable = HOURS.bucketed(rows)
+        late.append(usable.where(~on_time), batch.change_id)
         arrived = HOURS.summarise(usable.where(on_time))
         with materialised(HOURS.merge(open_hours.read().unionByName(arrived))) as hours:
-            means.append(HOURS.means(hours.where(is_closed)), change_id)
-            open_hours.replace(hours.where(~is_closed.eqNullSafe(True)), change_id)
+            means.append(HOURS.means(hours.where(is_closed)), batch.change_id)
+            open_hours.replace(hours.where(~is_closed.eqNullSafe(True)), batch.change_id)
 
     return start(ticks, store, schedule)
 
@@ -97,15 +97,15 @@ def start_full_cycle(
     """Ingest every venue's polls into ``ticks`` and keep ``hourly`` current, in one stream."""
     repairer = _Repairer(hourly, schedule)
 
-    def store(batch: DataFrame, change_id: str) -> None:
-        with materialised(batch) as new_ticks:
-            ticks.append(new_ticks, change_id)
-            repairer.add_ticks(new_ticks, change_id)
+    def store(rows: DataFrame, batch: Batch) -> None:
+        with materialised(rows) as new_ticks:
+            ticks.append(new_ticks, batch.change_id)
+            repairer.add_ticks(new_ticks, batch)
 
     return start(watchlisted_ticks(polls, watchlist), store, schedule)
 
 
-def start_newest_versions(rows: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
+def start_newest_versions(hours: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
     """Keep the highest version of each hour, and a count, from hourly rows in any order.
 
     ``table`` has the schema ``COUNTED_VERSIONS``, and is the only state.
@@ -116,18 +116,22 @@ def start_newest_versions(rows: DataFrame, table: Table, schedule: Schedule) ->
         if name not in SERIES_HOUR
     ]
 
-    def store(batch: DataFrame, change_id: str) -> None:
+    def store(rows: DataFrame, batch: Batch) -> None:
         def merged(stored: DataFrame) -> DataFrame:
-            versions = stored.unionByName(batch).groupBy(*SERIES_HOUR)
+            versions = stored.unionByName(rows).groupBy(*SERIES_HOUR)
             return versions.agg(*newest, F.sum("versions_seen").alias("versions_seen"))
 
-        table.rewrite(merged, table.partitions_of(batch), change_id)
+        table.rewrite(merged, table.partitions_of(rows), batch.change_id)
 
-    return start(without_nan(rows).withColumn("versions_seen", F.lit(1)), store, schedule)
+    return start(without_nan(hours).withColumn("versions_seen", F.lit(1)), store, schedule)
 
 
 class _Repairer:
-    """Folds batches of ticks into stored summaries, and those into the hourly table."""
+    """Folds batches of ticks into stored summaries, and those into the hourly table.
+
+    Each batch's summaries are only appended, and merged with the others when they are read. Now
+    and then the merged form is written back.
+    """
 
     def __init__(self, hourly: Table, schedule: Schedule):
         self._hourly = hourly
@@ -138,16 +142,18 @@ class _Repairer:
             buckets=hourly.layout.buckets,
         )
 
-    def add_ticks(self, ticks: DataFrame, change_id: str) -> None:
-        with materialised(HOURS.summarise(on_standard_venues(ticks))) as arrived:
-            buckets = self._summaries.partitions_of(arrived)
-            self._summaries.rewrite(
-                lambda stored: HOURS.merge(stored.unionByName(arrived)), buckets, change_id
-            )
-            touched = with_keys(self._summaries.read(buckets), arrived.select(*SERIES))
+    def add_ticks(self, ticks: DataFrame, batch: Batch) -> None:
+        self._summaries.append(HOURS.summarise(on_standard_venues(ticks)), batch.change_id)
+        arrived = self._summaries.read_appended(batch.change_id)
+        with materialised(arrived.select(*SERIES).distinct()) as touched:
+            buckets = self._hourly.partitions_of(touched)
+            history = self._summaries.read(buckets).join(touched, list(SERIES), "left_semi")
+            fresh = standard_series(HOURS.merge(history))
             self._hourly.rewrite(
-                lambda stored: with_series_rebuilt(stored, touched), buckets, change_id
+                lambda stored: replace_keys(stored, touched, fresh), buckets, batch.change_id
             )
+        if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
+            self._summaries.rewrite(HOURS.merge)
 
 
 def _after_published_hours(means: Table) -> Column:

@@ -13,7 +13,7 @@ from tickloom.schemas import LONG, PRICE, PRICES, TEXT, TIME, VENUE_POLLS, recor
 from tickloom.sources.layouts import ByPeriod
 from tickloom.sources.scratch import materialised
 from tickloom.sources.tables import Table
-from tickloom.streaming.runner import Schedule, start
+from tickloom.streaming.runner import Batch, Schedule, start
 
 PAIRED_TICKS = record(
     quote_reply_id=LONG,
@@ -29,7 +29,8 @@ def start_ingest(
     polls: Mapping[str, DataFrame], watchlist: DataFrame, ticks: Table, schedule: Schedule
 ) -> StreamingQuery:
     """Append the ticks of each venue's stream of polls; several streams can share the table."""
-    return start(responses.watchlisted_ticks(polls, watchlist), ticks.append, schedule)
+    new_ticks = responses.watchlisted_ticks(polls, watchlist)
+    return start(new_ticks, lambda rows, batch: ticks.append(rows, batch.change_id), schedule)
 
 
 def poll_table(spark: SparkSession, path: str) -> Table:
@@ -47,9 +48,9 @@ def start_deduplication(
     """
     poll = ["venue", "poll_id"]
 
-    def store(batch: DataFrame, change_id: str) -> None:
-        known = table.read(table.partitions_of(batch))
-        table.append(batch.dropDuplicates(poll).join(known, poll, "left_anti"), change_id)
+    def store(rows: DataFrame, batch: Batch) -> None:
+        known = table.read(table.partitions_of(rows))
+        table.append(rows.dropDuplicates(poll).join(known, poll, "left_anti"), batch.change_id)
 
     return start(responses.tagged_polls(polls), store, schedule)
 
@@ -88,9 +89,9 @@ def start_pairing(
         F.col("trade_landed_at").between(quoted_at - max_wait, quoted_at + max_wait),
     ]
 
-    def store(batch: DataFrame, change_id: str) -> None:
+    def store(rows: DataFrame, batch: Batch) -> None:
         # A replayed batch must still be computed, or the join's state would not advance.
-        with materialised(batch) as ticks:
-            table.append(ticks, change_id)
+        with materialised(rows) as ticks:
+            table.append(ticks, batch.change_id)
 
     return start(quotes.join(latest, together).select(*PAIRED_TICKS.names), store, schedule)

@@ -11,7 +11,14 @@ from tickloom.operators.keyed import with_keys
 from tickloom.schemas import LONG, PRICE, PRICES, SERIES, TIME, WATCHLIST, record
 from tickloom.sources.scratch import materialised
 from tickloom.sources.tables import Table, series_table
-from tickloom.streaming.runner import Schedule, latest_landing, start, start_upserts, upsert_into
+from tickloom.streaming.runner import (
+    Batch,
+    Schedule,
+    latest_landing,
+    start,
+    start_upserts,
+    upsert_into,
+)
 
 BOARD = record(WATCHLIST, ts=TIME, poll_id=LONG, **dict.fromkeys(PRICES, PRICE), tick_count=LONG)
 ALERTS = record(WATCHLIST, silent_from=TIME, resumed_at=TIME)
@@ -58,17 +65,17 @@ def start_silence_alerts(
     in_order = Window.partitionBy(*SERIES).orderBy("active_from", "silent_from")
     resumed_at = F.lead("active_from").over(in_order)
 
-    def store(batch: DataFrame, change_id: str) -> None:
+    def store(rows: DataFrame, batch: Batch) -> None:
         latest_spans.recover()
-        if latest_spans.has_applied(change_id):
+        if latest_spans.has_applied(batch.change_id):
             return
-        arrived = with_keys(_active_spans(batch, patience), watchlist.select(*SERIES))
-        silence = micros_between("silent_from", F.coalesce("resumed_at", latest_landing(batch)))
+        arrived = with_keys(_active_spans(rows, patience), watchlist.select(*SERIES))
+        silence = micros_between("silent_from", F.coalesce("resumed_at", latest_landing(rows)))
         linked = latest_spans.read().unionByName(arrived).withColumn("resumed_at", resumed_at)
         with materialised(linked) as spans:
             raised = spans.where(silence > micros(patience)).select(*ALERTS.names)
-            upsert_into(alerts, raised, (*SERIES, "silent_from"), change_id)
-            latest_spans.replace(spans.where(F.col("resumed_at").isNull()), change_id)
+            upsert_into(alerts, raised, (*SERIES, "silent_from"), batch.change_id)
+            latest_spans.replace(spans.where(F.col("resumed_at").isNull()), batch.change_id)
 
     return start(ticks.select(*SERIES, "landed_at"), store, schedule)
 

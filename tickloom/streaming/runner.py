@@ -3,12 +3,14 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import POLL_INTERVAL
+from tickloom.operators.keyed import replace_keys
 from tickloom.sources.scratch import materialised
 from tickloom.sources.tables import Table
 
@@ -21,21 +23,25 @@ class Schedule:
     every: timedelta | None = POLL_INTERVAL
 
 
+class Batch(NamedTuple):
+    """A micro-batch. Its ``change_id`` is the same when it is replayed and differs between
+    streams, so a ``Table`` that is given it applies the batch exactly once."""
+
+    number: int
+    change_id: str
+
+
 def start(
     stream: DataFrame,
-    store: Callable[[DataFrame, str], object],
+    store: Callable[[DataFrame, Batch], object],
     schedule: Schedule,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``store(batch, change_id)`` for every batch.
-
-    The id is the same when a batch is replayed and differs between streams, so a ``Table`` that
-    is given it applies the batch exactly once.
-    """
+    """Call ``store(rows, batch)`` for every micro-batch of ``stream``."""
 
-    def on_batch(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(batch, f"{stream_id or schedule.checkpoint}/{number}")
+    def on_batch(rows: DataFrame, number: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store(rows, Batch(number, f"{stream_id or schedule.checkpoint}/{number}"))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     if schedule.every is None:
@@ -50,9 +56,9 @@ def start_upserts(
 ) -> StreamingQuery:
     """Mirror a streaming aggregate in a table, writing the rows that each batch revises."""
 
-    def store(batch: DataFrame, change_id: str) -> None:
-        with materialised(batch) as revised:
-            upsert_into(table, revised, key, change_id)
+    def store(rows: DataFrame, batch: Batch) -> None:
+        with materialised(rows) as revised:
+            upsert_into(table, revised, key, batch.change_id)
 
     return start(aggregate, store, schedule, "update")
 
@@ -60,7 +66,7 @@ def start_upserts(
 def upsert_into(table: Table, rows: DataFrame, key: Sequence[str], change_id: str) -> None:
     """Store ``rows`` in place of those with the same key, rewriting only their partitions."""
     table.rewrite(
-        lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows),
+        lambda stored: replace_keys(stored, rows.select(*key), rows),
         table.partitions_of(rows),
         change_id,
     )
