@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tickloom.functions.times import utc_date, utc_instant
+from tickloom.jobs.retention import whole_history
 from tickloom.operators.keyed import replace_keys, upsert, with_keys
 from tickloom.operators.resample import HOURS
 from tickloom.plans import hourly as series
@@ -75,14 +76,19 @@ def apply_new_ticks(ticks: DataFrame, hourly: Table, landed_since: date | dateti
 
 
 def run_cycle(
-    polls: Mapping[str, DataFrame], watchlist: DataFrame, ticks: Table, hourly: Table, load_id: str
+    polls: Mapping[str, DataFrame],
+    watchlist: DataFrame,
+    ticks: Table,
+    hourly: Table,
+    load_id: str,
+    archive_path: str | None = None,
 ) -> None:
     """Ingest the venues' polls, then rebuild every hourly series from the whole tick table.
 
     After a stop at any point, run it again with the same ``load_id``: no tick is added twice.
     """
     ticks.append(watchlisted_ticks(polls, watchlist), load_id)
-    replace_series(HOURS.summarise(ticks.read()), hourly)
+    replace_series(whole_history(ticks, archive_path), hourly)
 
 
 def repair_zero_fill(stored: DataFrame, path: str) -> DataFrame:

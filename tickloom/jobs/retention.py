@@ -43,12 +43,14 @@ def archived_summaries(ticks: Table, archive_path: str) -> DataFrame:
     return HOURS.merge(runs.parquet(archive_path).where(completed)).to(HOURLY_SUMMARIES)
 
 
-def whole_history(ticks: Table, archive_path: str | None) -> DataFrame:
+def whole_history(ticks: Table, archive_path: str | None = None) -> DataFrame:
     """The hourly summaries of all ticks ever stored, expired or not: the input of a refresh."""
     live = HOURS.summarise(ticks.read())
-    if archive_path is None:
-        return live
-    return HOURS.merge(live.unionByName(archived_summaries(ticks, archive_path)))
+    if archive_path is not None:
+        return HOURS.merge(live.unionByName(archived_summaries(ticks, archive_path)))
+    if ticks.has_applied(_removal(1)):
+        raise ValueError(f"ticks have expired from {ticks.path}; its history needs the archive")
+    return live
 
 
 def _next_run(ticks: Table, archive_path: str) -> int:

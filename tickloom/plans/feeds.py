@@ -131,6 +131,24 @@ def outages(ticks: DataFrame) -> DataFrame:
     )
 
 
+def grace_period_losses(ticks: DataFrame) -> DataFrame:
+    """Per venue: how many ticks would be late if hours closed ``grace_hours`` after their end.
+
+    There is a row for each number of whole hours that some tick needs in order to be on time.
+    """
+    needed = F.greatest(bucket_number("landed_at") - bucket_number("ts"), F.lit(0))
+    venue = Window.partitionBy("venue")
+    total = F.sum("tick_count").over(venue)
+    late = total - F.sum("tick_count").over(venue.orderBy("grace_hours"))
+    return (
+        _named(ticks)
+        .where(F.col("ts").isNotNull())
+        .groupBy("venue", needed.alias("grace_hours"))
+        .agg(F.count("*").alias("tick_count"))
+        .withColumns({"late_ticks": late, "late_share": late / total})
+    )
+
+
 def spread_quantiles(ticks: DataFrame) -> DataFrame:
     """Each series' median, 90th and 99th percentile spread in basis points, from a sketch."""
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -114,3 +114,15 @@ HOURLY_VWAP_SQL = f"""WITH {REPLIES}
 SELECT symbol, date_trunc('hour', ts) AS hour_ts, count(*) AS trade_count, sum(qty) AS volume,
        sum(price::DOUBLE * qty::DOUBLE) / sum(qty)::DOUBLE AS vwap
 FROM tape WHERE price > 0 AND qty > 0 AND ts IS NOT NULL GROUP BY ALL"""
+
+
+def missed_trade_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of trades that fell between two polls, a sign that a symbol needs more of them."""
+    return trades.missed_trades(trade_tape(spark, data_dir))
+
+
+MISSED_TRADES_SQL = f"""WITH {REPLIES}
+SELECT symbol, trade_id + 1 AS first_missed_id,
+       lead(trade_id) OVER w - trade_id - 1 AS missed_trades,
+       ts AS after_ts, lead(ts) OVER w AS before_ts
+FROM tape WINDOW w AS (PARTITION BY symbol ORDER BY trade_id) QUALIFY missed_trades > 0"""

@@ -70,6 +70,20 @@ SELECT venue, slot + INTERVAL 2 MINUTE AS gap_start,
 FROM served QUALIFY missed_slots > 0"""
 
 
+def grace_period_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ticks each grace period would turn away, for choosing when to close an hour."""
+    return feeds.grace_period_losses(load(spark, data_dir, "ticks"))
+
+
+GRACE_PERIOD_LOSSES_SQL = f"""WITH {TICKS},
+needs AS (SELECT venue, greatest(date_diff('hour', hour_ts, landed_at), 0) AS grace_hours,
+                 count(*) AS tick_count FROM usable GROUP BY ALL)
+SELECT *, coalesce(sum(tick_count) OVER longer, 0)::BIGINT AS late_ticks,
+       late_ticks / sum(tick_count) OVER (PARTITION BY venue) AS late_share
+FROM needs WINDOW longer AS (PARTITION BY venue ORDER BY grace_hours
+                             ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"""
+
+
 def watchlist_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listed series are fresh, stale or never seen, and which stored ones are unlisted."""
     return feeds.freshness(load(spark, data_dir, "ticks"), load(spark, data_dir, "watchlist"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import HOUR, WEEK, shifted
+from tickloom.jobs.retention import whole_history
 from tickloom.operators.keyed import replace_keys
 from tickloom.operators.resample import HOURS
 from tickloom.plans.hourly import on_standard_venues, standard_series, without_nan
@@ -93,11 +94,19 @@ def start_full_cycle(
     ticks: Table,
     hourly: Table,
     schedule: Schedule,
+    archive_path: str | None = None,
 ) -> StreamingQuery:
-    """Ingest every venue's polls into ``ticks`` and keep ``hourly`` current, in one stream."""
+    """Ingest every venue's polls into ``ticks`` and keep ``hourly`` current, in one stream.
+
+    The series continue the history that ``ticks`` holds when the stream first starts. From then
+    on the stream must be the only job that adds or corrects ticks.
+    """
     repairer = _Repairer(hourly, schedule)
 
     def store(rows: DataFrame, batch: Batch) -> None:
+        ticks.recover()
+        if batch.number == 0 and ticks.partitions() and not ticks.has_applied(batch.change_id):
+            repairer.add_history(whole_history(ticks, archive_path))
         with materialised(rows) as new_ticks:
             ticks.append(new_ticks, batch.change_id)
             repairer.add_ticks(new_ticks, batch)
@@ -142,6 +151,9 @@ class _Repairer:
             buckets=hourly.layout.buckets,
         )
 
+    def add_history(self, summaries: DataFrame) -> None:
+        self._summaries.append(summaries, "history")
+
     def add_ticks(self, ticks: DataFrame, batch: Batch) -> None:
         self._summaries.append(HOURS.summarise(on_standard_venues(ticks)), batch.change_id)
         arrived = self._summaries.read_appended(batch.change_id)
