@@ -43,12 +43,13 @@ def test_a_tables_life_from_ingest_to_purge(spark, tmp_path, run):
     run("correct", "ticks", "corrections")
     run("compact --dates 2024-01-01", "ticks")
     run("expire --before 2024-01-01T03:00", "ticks", "archive")
-    run("backfill --first-day 2024-01-01 --last-day 2024-01-01", "ticks", "hourly", "archive")
+    run("backfill --first-day 2024-01-01 --last-day 2024-01-01", "ticks", "hourly")
     run("keep-last", "hourly")
     run("export", "hourly", "output")
     assert prices(spark, tmp_path / "output") == [10, 30, 50, 70, 90]
 
     run("purge", "ticks", "hourly", "keys")
+    run("refresh", "ticks", "hourly")
     assert prices(spark, tmp_path / "ticks") == prices(spark, tmp_path / "hourly") == []
 
 

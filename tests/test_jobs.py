@@ -151,9 +151,9 @@ def test_expiry_counts_every_tick_once_across_stops_and_late_arrivals(spark, tmp
         summaries = retention.expire_ticks(ticks, archive, hour(24))
     assert summaries.select("tick_count", "last_sum").collect() == [(3, 60)]
     assert column(ticks.read(), "last_price") == [1, 5]
-    assert column(retention.whole_history(ticks, archive), "tick_count", "hour_ts") == [3, 1]
-    with pytest.raises(ValueError, match="needs the archive"):
-        retention.whole_history(ticks)
+    assert column(retention.whole_history(ticks), "tick_count", "hour_ts") == [3, 1]
+    with pytest.raises(ValueError, match="already has its archive"):
+        retention.expire_ticks(ticks, str(tmp_path / "another"), hour(24))
 
 
 def test_a_second_export_replaces_the_first(spark, tmp_path):

@@ -75,6 +75,15 @@ def test_row_numbers_put_nulls_last_and_copies_in_a_row(spark, block_rows):
     assert_same_rows(numbered.collect(), expected)
 
 
+@pytest.mark.parametrize("block_rows", [3, 100_000])
+def test_the_next_row_is_found_across_blocks(spark, block_rows):
+    times = sorted([*range(0, 200, 3), 30, 30, 90])
+    rows = table(spark, [(key, time) for key in "ab" for time in times], key=TEXT, time=LONG)
+    linked = ordered.with_next(rows, ["key"], ["time"], "next", block_rows)
+    expected = [(key, *pair) for key in "ab" for pair in pairwise([*times, None])]
+    assert_same_rows(linked.select("key", "time", "next.time").collect(), expected)
+
+
 def test_totals_stay_exact_beyond_the_largest_number_of_cuts(spark):
     rows = spark.range(ordered.MAX_CUTS + 5_000).withColumn("key", F.lit("hot"))
     totals = ordered.with_total_before(rows, ["key"], ["id"], F.lit(1), "before", block_rows=1)
@@ -97,7 +106,8 @@ def test_constant_runs_are_joined_across_blocks(spark, block_rows):
     assert_same_rows(runs.collect(), expected)
 
 
-def test_asof_join_agrees_with_a_search_of_all_rows(spark):
+@pytest.mark.parametrize("block_rows", [2, 100_000])
+def test_asof_join_agrees_with_a_search_of_all_rows(spark, block_rows):
     random = Random(3)
     tolerance = timedelta(minutes=10)
     times = [None, *(START + timedelta(minutes=minute) for minute in range(0, 600, 5))]
@@ -120,6 +130,7 @@ def test_asof_join_agrees_with_a_search_of_all_rows(spark):
         "asked",
         "offered",
         tolerance,
+        block_rows,
     )
     assert_same_rows(joined.collect(), [(*row, *standing(*row[:2])) for row in left])
 

@@ -1,7 +1,6 @@
 """Properties of physical plans on which large runs depend."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from tickloom.operators.resample import HOURS
 from tickloom.plans import responses
 from tickloom.plans.hourly import standard_series
 from tickloom.queries import hourly_checks, ingest, markets, series, tick_checks
+from tickloom.session import overridden
 from tickloom.sources.datasets import load
 from tickloom.sources.tables import series_table
 
@@ -24,17 +24,6 @@ def plan_of(capsys):
     return explain
 
 
-@contextmanager
-def settings(spark, values):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 def test_the_hourly_series_takes_one_scan_two_shuffles_and_no_join(spark, data_dir, plan_of):
     plan = plan_of(standard_series(HOURS.summarise(load(spark, data_dir, "ticks"))))
     steps = {step: plan.count(step) for step in ("FileScan", "Exchange", "Sort ", "Join", "Python")}
@@ -64,7 +53,7 @@ def test_a_key_with_a_third_of_all_rows_is_split_over_tasks(spark, plan_of):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
-    with settings(spark, as_if_large):
+    with overridden(spark, as_if_large):
         matched = with_keys(rows, rows.select("key"))
         assert matched.toArrow().num_rows == 300_000
     assert "skew=true" in plan_of(matched)

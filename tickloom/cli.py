@@ -60,16 +60,16 @@ def _ingest(spark, watchlist, ticks, spot=None, perp=None, load_id=None, file_fo
     ingest.ingest_folders(folders, listed, tick_table(spark, ticks), load_id, file_format)
 
 
-def _refresh(spark, ticks, hourly, replace=False, archive=None, buckets=None):
+def _refresh(spark, ticks, hourly, replace=False, buckets=None):
     """Recompute both venues' hourly series and store them."""
     store = refresh.replace_series if replace else refresh.upsert_hours
-    history = retention.whole_history(tick_table(spark, ticks), archive)
+    history = retention.whole_history(tick_table(spark, ticks))
     store(history, series_table(spark, hourly, buckets=buckets))
 
 
-def _backfill(spark, ticks, hourly, first_day, last_day, archive=None):
+def _backfill(spark, ticks, hourly, first_day, last_day):
     """Rebuild a range of dates in the hourly table."""
-    history = retention.whole_history(tick_table(spark, ticks), archive)
+    history = retention.whole_history(tick_table(spark, ticks))
     refresh.backfill(history, series_table(spark, hourly), first_day, last_day)
 
 
@@ -81,7 +81,6 @@ def _stream(
     spot=None,
     perp=None,
     hourly=None,
-    archive=None,
     buckets=None,
     file_format="json",
     once=False,
@@ -97,7 +96,7 @@ def _stream(
         stream = start_ingest(polls, listed, table, schedule)
     else:
         hours = series_table(spark, hourly, buckets=buckets)
-        stream = start_full_cycle(polls, listed, table, hours, schedule, archive)
+        stream = start_full_cycle(polls, listed, table, hours, schedule)
     stream.awaitTermination()
 
 
@@ -129,9 +128,12 @@ def _correct(spark, ticks, corrections):
 
 
 def _purge(spark, ticks, hourly, keys):
-    """Delete the listed symbol values from both tables."""
+    """Delete the listed symbol values from both tables and from the ticks' archive."""
     tables = {"ticks": tick_table(spark, ticks), "hourly_prices": series_table(spark, hourly)}
-    maintenance.purge_symbols(tables, _read(spark, keys, schemas.record(symbol=schemas.TEXT))).show()
+    if archive := retention.archive_of(tables["ticks"]):
+        tables["archive"] = archive
+    symbols = _read(spark, keys, schemas.record(symbol=schemas.TEXT))
+    maintenance.purge_symbols(tables, symbols).show()
 
 
 def _export(spark, hourly, output):

@@ -76,19 +76,14 @@ def apply_new_ticks(ticks: DataFrame, hourly: Table, landed_since: date | dateti
 
 
 def run_cycle(
-    polls: Mapping[str, DataFrame],
-    watchlist: DataFrame,
-    ticks: Table,
-    hourly: Table,
-    load_id: str,
-    archive_path: str | None = None,
+    polls: Mapping[str, DataFrame], watchlist: DataFrame, ticks: Table, hourly: Table, load_id: str
 ) -> None:
     """Ingest the venues' polls, then rebuild every hourly series from the whole tick table.
 
     After a stop at any point, run it again with the same ``load_id``: no tick is added twice.
     """
     ticks.append(watchlisted_ticks(polls, watchlist), load_id)
-    replace_series(whole_history(ticks, archive_path), hourly)
+    replace_series(whole_history(ticks), hourly)
 
 
 def repair_zero_fill(stored: DataFrame, path: str) -> DataFrame:

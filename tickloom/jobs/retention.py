@@ -1,11 +1,12 @@
-"""Expiring old ticks into hourly summaries, from which the hourly series can still be built.
+"""Expiring old ticks into an archive of hourly summaries, from which series can still be built.
 
-Two tables change, and a stop can fall between them. So every run stores its summaries under its
-own number, and they count only once the tick table has recorded that run's removal. A run that
-stopped before that is simply made again, and ticks that arrive late expire in a later run.
+Two tables change, and a stop can fall between them. So every run adds its summaries under its own
+number, and they count only once the tick table has recorded that run's removal. The summaries of
+a run that stopped before that are never read, and ticks that arrive late expire in a later run.
 """
 
 from datetime import date, datetime
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,51 +14,52 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import utc_instant
 from tickloom.operators.resample import HOURS
 from tickloom.schemas import HOURLY_SUMMARIES, LONG, record
-from tickloom.sources.tables import Table, claim_folder
+from tickloom.sources.tables import Table, series_table
 
-_RUN = "expiry_run"
+ARCHIVE = record(HOURLY_SUMMARIES, expiry_run=LONG)
 
 
 def expire_ticks(ticks: Table, archive_path: str, before: date | datetime) -> DataFrame:
     """Summarise, then remove, the ticks with a symbol and an earlier ``ts``.
 
-    Returns all archived summaries. A tick table has one archive for its whole life.
+    Returns all archived summaries. The tick table remembers its archive and can have no other.
     """
-    expires = F.col("symbol").isNotNull() & (F.col("ts") < utc_instant(before))
+    if (recorded := ticks.setting("archive", archive_path)) != archive_path:
+        raise ValueError(f"{ticks.path} already has its archive at {recorded}")
+    archive = archive_of(ticks)
     ticks.recover()
-    run = _next_run(ticks, archive_path)
-    summaries = HOURS.summarise(ticks.read().where(expires)).to(HOURLY_SUMMARIES)
-    folder = f"{archive_path}/{_RUN}={run}"
-    summaries.write.parquet(folder, mode="overwrite")
+    archive.recover()
+    run = len(_runs(archive))
+
+    expires = F.col("symbol").isNotNull() & (F.col("ts") < utc_instant(before))
+    summaries = HOURS.summarise(ticks.read().where(expires))
+    archive.append(summaries.withColumn("expiry_run", F.lit(run)), _change_id(run))
+    hours = archive.read_appended(_change_id(run))
+    touched = ticks.partitions_of(hours.withColumnRenamed("hour_ts", "ts"))
+    ticks.rewrite(lambda rows: rows.where(~expires.eqNullSafe(True)), touched, _change_id(run))
+    return HOURS.merge(_archived(ticks, archive)).to(HOURLY_SUMMARIES)
 
-    stored = ticks.spark.read.schema(HOURLY_SUMMARIES).parquet(folder)
-    touched = ticks.partitions_of(stored.withColumnRenamed("hour_ts", "ts"))
-    ticks.rewrite(lambda rows: rows.where(~expires.eqNullSafe(True)), touched, _removal(run))
-    return archived_summaries(ticks, archive_path)
 
+def whole_history(ticks: Table) -> DataFrame:
+    """The hourly summaries of all ticks ever stored, expired or not: the input of a refresh."""
+    live, archive = HOURS.summarise(ticks.read()), archive_of(ticks)
+    return live if archive is None else HOURS.merge(live.unionByName(_archived(ticks, archive)))
 
-def archived_summaries(ticks: Table, archive_path: str) -> DataFrame:
-    """One summary per series and hour of all the ticks that have left ``ticks``."""
-    runs = ticks.spark.read.schema(record(HOURLY_SUMMARIES, **{_RUN: LONG}))
-    completed = F.col(_RUN) < _next_run(ticks, archive_path)
-    return HOURS.merge(runs.parquet(archive_path).where(completed)).to(HOURLY_SUMMARIES)
 
+def archive_of(ticks: Table) -> Table | None:
+    """The archive of a tick table, None if no tick has ever been expired from it."""
+    path = ticks.setting("archive")
+    return None if path is None else series_table(ticks.spark, path, ARCHIVE)
 
-def whole_history(ticks: Table, archive_path: str | None = None) -> DataFrame:
-    """The hourly summaries of all ticks ever stored, expired or not: the input of a refresh."""
-    live = HOURS.summarise(ticks.read())
-    if archive_path is not None:
-        return HOURS.merge(live.unionByName(archived_summaries(ticks, archive_path)))
-    if ticks.has_applied(_removal(1)):
-        raise ValueError(f"ticks have expired from {ticks.path}; its history needs the archive")
-    return live
+
+def _archived(ticks: Table, archive: Table) -> DataFrame:
+    completed = [run for run in _runs(archive) if ticks.has_applied(_change_id(run))]
+    return archive.read().where(F.col("expiry_run").isin(completed)).drop("expiry_run")
 
 
-def _next_run(ticks: Table, archive_path: str) -> int:
-    folders = claim_folder(ticks.spark, archive_path, _RUN).names()
-    latest = max((int(folder.partition("=")[2]) for folder in folders), default=1)
-    return latest + 1 if ticks.has_applied(_removal(latest)) else latest
+def _runs(archive: Table) -> list[int]:
+    return list(takewhile(lambda run: archive.has_applied(_change_id(run)), count()))
 
 
-def _removal(run: int) -> str:
+def _change_id(run: int) -> str:
     return f"expiry-{run}"

@@ -65,9 +65,7 @@ class PriceCorrection:
         """Add the model to the folder ``path`` as its newest version; earlier ones stay."""
         folder = StorePath(spark, path)
         newest = max((int(name.removesuffix(".json")) for name in folder.names()), default=0)
-        with (folder / "_staging").working_folder("model") as staging:
-            (staging / "model").write_text(json.dumps(dict(self.weights), indent=2))
-            (staging / "model").move_to(folder / f"{newest + 1:06d}.json")
+        (folder / f"{newest + 1:06d}.json").write_text(json.dumps(dict(self.weights), indent=2))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> PriceCorrection:

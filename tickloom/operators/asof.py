@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import bucket_number, micros, micros_between, shifted
-
-# A longer slice repeats fewer rows in the next one, but makes for a larger window.
-_TOLERANCES_PER_SLICE = 6
+from tickloom.functions.times import micros, micros_between
+from tickloom.operators.ordered import BLOCK_ROWS, with_max_before, with_row_ids
 
 
 def asof_join(
@@ -19,40 +19,34 @@ def asof_join(
     left_time: str,
     right_time: str,
     tolerance: timedelta,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Every left row, with the columns of its key's latest right row at most ``tolerance`` old.
 
     They are null if there is none. Right rows that tie in time are ranked by their other
     columns, in order, and the greatest wins. Apart from ``key``, the sides share no name.
 
-    No candidate pairs are formed. Both sides are reduced to distinct instants and merged in
-    short time slices, so a window is bounded by the clock however busy a key is. Left rows then
-    pick up their instant's answer in an equi-join, which adaptive execution can split.
+    No candidate pairs are formed: both sides are merged into one timeline per key, which is
+    scanned in blocks.
     """
-    if tolerance <= timedelta(0):
-        raise ValueError("tolerance must be positive")
-    width = tolerance * _TOLERANCES_PER_SLICE
     carried = [right_time, *(name for name in right.columns if name not in (*key, right_time))]
-    offers = right.groupBy(*key, F.col(right_time).alias("_at")).agg(
-        F.max(F.struct(*carried)).alias("_row")
-    )
-    requests = left.select(*key, F.col(left_time).alias("_at")).distinct()
-
-    is_request = F.col("_row").isNull()
-    own_slice = bucket_number("_at", width)
-    last_slice_reached = bucket_number(shifted("_at", tolerance), width)
-    slices = F.sequence(own_slice, F.when(is_request, own_slice).otherwise(last_slice_reached))
-    so_far = (
-        Window.partitionBy(*key, "_slice")
-        .orderBy("_at", is_request)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offers = right.dropna(subset=[*key, right_time]).select(
+        *key,
+        F.col(right_time).alias("_at"),
+        F.lit(False).alias("_is_left"),
+        F.struct(*carried).alias("_offer"),
     )
-    answers = (
-        offers.unionByName(requests, allowMissingColumns=True)
-        .withColumn("_slice", F.explode(slices))
-        .withColumn("_latest", F.last("_row", ignorenulls=True).over(so_far))
-        .where(is_request)
-        .where(micros_between(F.col("_latest")[right_time], "_at") <= micros(tolerance))
-        .select(*key, F.col("_at").alias(left_time), "_latest.*")
+    # A row without a key can match nothing, and a null key could not be cut into blocks.
+    has_key = reduce(and_, map(F.isnotnull, key))
+    requests = left.where(has_key).withColumns({"_at": F.col(left_time), "_is_left": F.lit(True)})
+    timeline = with_row_ids(requests.unionByName(offers, allowMissingColumns=True))
+
+    latest = F.col("_latest")
+    is_recent = micros_between(latest[right_time], left_time) <= micros(tolerance)
+    return (
+        with_max_before(timeline, key, ["_at", "_is_left", "_id"], "_offer", "_latest", block_rows)
+        .where("_is_left")
+        .withColumn("_latest", F.when(is_recent, latest))
+        .select(*left.columns, "_latest.*")
+        .unionByName(left.where(~has_key), allowMissingColumns=True)
     )
-    return left.join(answers, [*key, left_time], "left").select(*left.columns, *carried)

@@ -1,6 +1,6 @@
 """Sigma clipping: drop outliers again and again until none is left, then average the rest."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.binding import let
 from tickloom.functions.prices import ratio
-from tickloom.operators.keyed import as_lookup
-from tickloom.schemas import PRICE_SUM
 from tickloom.sources.scratch import materialise
 
 MAX_VALUES_IN_ROW = 10_000
 # Keeps a value that lies exactly on the limit from being dropped by floating-point error.
 _ON_THE_LIMIT = 1 + 1e-12
+_SUM = "decimal(28,8)"
 
 
 def clipped_means(
@@ -30,166 +29,135 @@ def clipped_means(
     mean; ``rounds`` counts the passes that dropped something. ``value`` is a decimal price, and
     keys and values are non-null.
 
-    One aggregation settles the groups that plainly have no outlier. The others are reduced to
-    counted distinct values. Those with at most ``max_values_in_row`` are finished inside a
-    single row; larger ones take distributed passes until they are stable or small enough.
+    One aggregation settles the groups that plainly have no outlier. Of the others, those with
+    at most ``max_values_in_row`` values are finished inside a single row. Larger ones are never
+    gathered: each of their passes is a distributed aggregation.
     """
     if sigmas < 1:
         raise ValueError("below one sigma, every value of a group could be dropped")
     key = list(key)
     values = rows.select(*key, F.col(value).alias("value"))
-    groups = materialise(_screen(values, key, sigmas))
-    remaining = (
-        values.join(groups.where("suspect").select(*key), key, "left_semi")
-        .groupBy(*key, "value")
-        .agg(F.count("*").alias("copies"))
+    groups = materialise(
+        values.groupBy(*key)
+        .agg(F.count("*").alias("value_count"), *_kept_totals(), _suspect(sigmas).alias("suspect"))
+        .withColumn("rounds", F.lit(0).cast("long"))
     )
-
-    finished = []
-    passes = 0
-    while True:
-        remaining = materialise(remaining)
-        large = materialise(
-            remaining.groupBy(*key)
-            .agg(F.count("*").alias("size"), F.min("value").alias("least"))
-            .where(F.col("size") > max_values_in_row)
-        )
-        small = remaining.join(large, key, "left_anti")
-        finished.append(_clip_in_row(small, key, sigmas, passes))
-        if large.isEmpty():
-            break
-        stable, remaining = _distributed_pass(remaining.join(large, key), key, sigmas, passes)
-        finished.append(stable)
-        passes += 1
-
-    kept = F.coalesce("kept_count", "value_count")
-    return groups.join(reduce(DataFrame.unionByName, finished), key, "left").select(
-        *key,
-        "value_count",
-        kept.alias("kept_count"),
-        F.zeroifnull("rounds").cast("long").alias("rounds"),
-        ratio(F.coalesce("kept_sum", "value_sum"), kept).alias("mean"),
+    suspects = materialise(groups.where("suspect"))
+    is_small = F.col("value_count") <= max_values_in_row
+    parts = [
+        groups.where(~F.col("suspect")),
+        _clip_in_row(values, suspects.where(is_small), key, sigmas),
+        *_clip_distributed(values, suspects.where(~is_small), key, sigmas),
+    ]
+    mean = ratio(F.col("kept_sum"), F.col("kept_count")).alias("mean")
+    return reduce(
+        DataFrame.union,
+        (part.select(*key, "value_count", "kept_count", "rounds", mean) for part in parts),
     )
 
 
-def _screen(values: DataFrame, key: list[str], sigmas: float) -> DataFrame:
-    """Totals per group, and whether it may hold an outlier; in doubt it is a suspect."""
+def _kept_totals() -> list[Column]:
+    return [
+        F.count("*").alias("kept_count"),
+        F.sum("value").alias("kept_sum"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    ]
+
+
+def _suspect(sigmas: float) -> Column:
+    """Aggregate: whether a group may hold an outlier. In doubt it is a suspect."""
     number = F.col("value").cast("double")
     mean, count = F.avg(number), F.count("*")
     furthest = F.greatest(F.max(number) - mean, mean - F.min(number))
     near_limit = furthest + 1e-9 * F.abs(mean) >= 0.999 * sigmas * F.stddev(number)
     # Samuelson's inequality: of n values, none is more than (n - 1) / sqrt(n) deviations out.
     possible = ((count - 1) / F.sqrt(count) > sigmas) & (F.min("value") < F.max("value"))
-    return values.groupBy(*key).agg(
-        count.alias("value_count"),
-        F.sum("value").alias("value_sum"),
-        (possible & near_limit).alias("suspect"),
-    )
+    return possible & near_limit
 
 
-def _offset(value: Column, least: Column) -> Column:
+def _offset(value: Column, low: Column) -> Column:
     """Subtracting as decimals keeps the small differences between large prices."""
-    return (value - least).cast("double")
+    return (value - low).cast("double")
 
 
-def _is_inlier(deviation: Column, count: Column, squares: Column, sigmas: float) -> Column:
-    return deviation * deviation * (count - 1) <= sigmas**2 * _ON_THE_LIMIT * squares
+def _is_inlier(deviation: Column, variance: Column, sigmas: float) -> Column:
+    return deviation * deviation <= sigmas**2 * _ON_THE_LIMIT * F.zeroifnull(variance)
 
 
-def _weighted(value: Column, copies: Column) -> Column:
-    return value * copies.cast("decimal(18,0)")
+def _clip_distributed(
+    values: DataFrame, groups: DataFrame, key: list[str], sigmas: float
+) -> Iterator[DataFrame]:
+    """Narrow each group's range of kept values pass by pass, yielding groups as they settle."""
+    if groups.isEmpty():
+        return
+    values = materialise(values.join(groups, key, "left_semi"))
+    offset, group = _offset(F.col("value"), F.col("low")), [*key, "value_count", "rounds"]
 
+    def kept_values(ranges: DataFrame) -> DataFrame:
+        return values.join(ranges, key).where("value BETWEEN low AND high")
 
-def _distributed_pass(
-    values: DataFrame, key: list[str], sigmas: float, passes: int
-) -> tuple[DataFrame, DataFrame]:
-    """The results of the groups that lose nothing, and the surviving values of the others."""
-    copies, offset = F.col("copies"), _offset(F.col("value"), F.col("least"))
-    centres = values.groupBy(*key).agg(
-        F.sum(copies).alias("count"), (F.sum(offset * copies) / F.sum(copies)).alias("centre")
-    )
-    centred = values.join(as_lookup(centres), key)
-    deviation = offset - F.col("centre")
-    count, squares = F.col("count"), F.col("squares")
-    spreads = materialise(
-        centred.groupBy(*key, "count", "centre")
-        .agg(
-            F.sum(deviation * deviation * copies).alias("squares"),
-            F.max(F.abs(deviation)).alias("furthest"),
-            F.sum(_weighted(F.col("value"), copies)).alias("kept_sum"),
+    while not groups.isEmpty():
+        spreads = materialise(
+            kept_values(groups)
+            .groupBy(*group, "low", "high", F.col("kept_count").alias("count_before"))
+            .agg(F.avg(offset).alias("centre"), F.var_samp(offset).alias("variance"))
         )
-        .withColumn("stable", _is_inlier(F.col("furthest"), count, squares, sigmas))
-    )
-    stable = spreads.where("stable").select(
-        *key, count.alias("kept_count"), "kept_sum", F.lit(passes).alias("rounds")
-    )
-    survivors = values.join(spreads.where(~F.col("stable")), key).where(
-        _is_inlier(deviation, count, squares, sigmas)
-    )
-    return stable, survivors.select(*key, "value", "copies")
+        narrowed = materialise(
+            kept_values(spreads)
+            .where(_is_inlier(offset - F.col("centre"), F.col("variance"), sigmas))
+            .groupBy(*group, "count_before")
+            .agg(*_kept_totals())
+        )
+        settled = F.col("kept_count") == F.col("count_before")
+        yield narrowed.where(settled)
+        groups = narrowed.where(~settled).withColumn("rounds", F.col("rounds") + 1)
 
 
-def _clip_in_row(values: DataFrame, key: list[str], sigmas: float, passes: int) -> DataFrame:
-    """Run all remaining passes on each group's sorted array of counted values."""
+def _clip_in_row(values: DataFrame, groups: DataFrame, key: list[str], sigmas: float) -> DataFrame:
+    """Run all passes on each group's sorted array of values."""
 
-    def state(kept: Column, rounds: Column, stable: Column) -> Column:
-        return F.struct(kept.alias("kept"), rounds.alias("rounds"), stable.alias("stable"))
+    def state(kept: Column, passes: Column, settled: Column) -> Column:
+        return F.struct(kept.alias("kept"), passes.alias("rounds"), settled.alias("settled"))
 
     def next_state(current: Column, _: Column) -> Column:
-        def compare(kept: Column) -> Column:
-            stable = F.size(kept) == F.size(current.kept)
-            return state(kept, current.rounds + (~stable).cast("int"), stable)
+        def compared(kept: Column) -> Column:
+            settled = F.size(kept) == F.size(current.kept)
+            return state(kept, current.rounds + (~settled).cast("long"), settled)
 
-        return F.when(current.stable, current).otherwise(
-            let(_inliers(current.kept, sigmas), compare)
-        )
+        after_pass = let(_inliers(current.kept, sigmas), compared)
+        return F.when(current.settled, current).otherwise(after_pass)
 
-    # Every pass but the last drops an element, so one step per element is enough.
-    start = state(F.col("entries"), F.lit(passes), F.lit(False))
-    kept = F.col("final.kept")
-    no_sum = F.lit(0).cast("decimal(37,8)")
+    # Every pass but the last drops a value, so one step per value is enough.
+    start = state(F.col("values"), F.lit(0).cast("long"), F.lit(False))
+    kept_sum = F.aggregate("kept", F.lit(0).cast(_SUM), lambda a, b: (a + b).cast(_SUM))
     return (
-        values.groupBy(*key)
-        .agg(F.sort_array(F.collect_list(F.struct("value", "copies"))).alias("entries"))
-        .withColumn("final", F.aggregate("entries", start, next_state))
-        .select(
-            *key,
-            _total(kept, lambda entry: entry.copies).cast("long").alias("kept_count"),
-            F.aggregate(
-                kept,
-                no_sum,
-                lambda total, entry: (total + _weighted(entry.value, entry.copies)).cast(
-                    "decimal(37,8)"
-                ),
-            )
-            .cast(PRICE_SUM)
-            .alias("kept_sum"),
-            F.col("final.rounds").alias("rounds"),
-        )
+        values.join(groups.select(*key, "value_count"), key)
+        .groupBy(*key, "value_count")
+        .agg(F.sort_array(F.collect_list("value")).alias("values"))
+        .select(*key, "value_count", F.inline(F.array(F.aggregate("values", start, next_state))))
+        .withColumns({"kept_count": F.size("kept"), "kept_sum": kept_sum})
     )
 
 
-def _inliers(entries: Column, sigmas: float) -> Column:
-    """The entries of a sorted array that survive one pass."""
+def _inliers(values: Column, sigmas: float) -> Column:
+    """The values of a sorted array that survive one pass."""
+    count = F.size(values)
 
-    def offset(entry: Column) -> Column:
-        return _offset(entry.value, entries[0].value)
+    def total(numbers: Column, term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + term(number))
 
-    def within(count: Column, centre: Column) -> Column:
-        squares = _total(entries, lambda entry: (offset(entry) - centre) ** 2 * entry.copies)
+    def survivors(offsets: Column, centre: Column) -> Column:
         return let(
-            squares,
-            lambda total: F.filter(
-                entries, lambda entry: _is_inlier(offset(entry) - centre, count, total, sigmas)
+            F.try_divide(total(offsets, lambda offset: (offset - centre) ** 2), count - 1),
+            lambda variance: F.filter(
+                values, lambda _, index: _is_inlier(offsets[index] - centre, variance, sigmas)
             ),
         )
 
-    offsets = _total(entries, lambda entry: offset(entry) * entry.copies)
     return let(
-        _total(entries, lambda entry: entry.copies),
-        lambda count: let(offsets / count, lambda centre: within(count, centre)),
+        F.transform(values, lambda value: _offset(value, values[0])),
+        lambda offsets: let(
+            total(offsets, lambda offset: offset) / count, lambda centre: survivors(offsets, centre)
+        ),
     )
-
-
-def _total(entries: Column, term) -> Column:
-    return F.aggregate(entries, F.lit(0.0), lambda total, entry: total + term(entry))

@@ -2,41 +2,41 @@
 
 A window puts a whole group into one task. Here large groups are first cut into consecutive
 blocks. Windows run per block, and only one summary per block is looked at across a group.
+Keys must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.binding import computed_once
-from tickloom.operators.resample import explode_range
 from tickloom.sources.scratch import materialise
 
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 50_000
 # Bounds what is broadcast. Larger inputs get longer blocks, not more of them.
 MAX_CUTS = 65_535
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
 def with_blocks(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[Column | str],
-    block_rows: Column | float = BLOCK_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``_block``, which rises with ``order`` in each key about every ``block_rows`` rows.
 
-    It is null for keys that are not cut. Every row is kept. Blocks begin at rows chosen by
-    their hash, so they follow the density of the data and are the same when a task is retried.
-    Rows that tie in ``order`` share a block; collapse copies first.
+    It is null for keys that are not cut. ``_next_block`` holds the ``order`` values of the row
+    that begins the next block. Every row is kept. Blocks begin at rows chosen by their hash, so
+    they follow the density of the data and are the same when a task is retried. Rows that tie
+    in ``order`` share a block, so drop copies first or tell them apart with ``with_row_ids``.
     """
-    parts = (F.col(part) if isinstance(part, str) else part for part in order)
-    place = F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
-    placed = rows.withColumn("_place", place)
+    placed = rows.withColumn("_place", _place(order))
     draw = F.xxhash64(*key, "_place") / 2.0**64 + 0.5
     cuts = materialise(
-        placed.select(*key, "_place", (draw * block_rows).alias("_draw"))
-        .where(F.col("_draw") < 1)
+        placed.select(*key, "_place", draw.alias("_draw"))
+        .where(F.col("_draw") < 1 / block_rows)
         .orderBy("_draw", *key, "_place")
         .limit(MAX_CUTS)
         .groupBy(*key)
@@ -44,7 +44,8 @@ def with_blocks(
     )
     (most_cuts,) = cuts.select(F.max(F.size("_cuts"))).first()
     if most_cuts is None:
-        return rows.withColumn("_block", F.lit(None).cast("int"))
+        no_place = F.lit(None).cast(cuts.schema["_cuts"].dataType.elementType)
+        return rows.withColumns({"_block": F.lit(None).cast("int"), "_next_block": no_place})
 
     searched = placed.join(F.broadcast(cuts), list(key), "left").withColumn(
         "_block", F.when(F.col("_cuts").isNotNull(), 0)
@@ -54,7 +55,48 @@ def with_blocks(
         step = 2**power
         passed = f"get(_cuts, _block + {step - 1}) <= _place"
         searched = searched.withColumn("_block", F.expr(f"_block + IF({passed}, {step}, 0)"))
-    return searched.select(*rows.columns, computed_once(F.col("_block")).alias("_block"))
+    found = F.struct("_block", F.get("_cuts", F.col("_block")).alias("_next_block"))
+    return searched.withColumn("_found", computed_once(found)).select(*rows.columns, "_found.*")
+
+
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Add a unique ``_id``, a last order column by which even a mass of copies can be cut.
+
+    The rows are stored with their ids, so that a retried task sees the same ones.
+    """
+    return materialise(rows.withColumn("_id", F.monotonically_increasing_id()))
+
+
+def with_next(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Add, as the struct ``name``, the ``order`` columns of the key's next row; null at its end."""
+    following = F.lead(_place(order)).over(Window.partitionBy(*key, "_block").orderBy(*order))
+    return with_blocks(rows, key, order, block_rows).select(
+        *rows.columns, F.coalesce(following, "_next_block").alias(name)
+    )
+
+
+def with_max_before(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    name: str,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Add, as ``name``, the greatest ``value`` among the key's earlier rows."""
+    blocked = with_blocks(rows, key, order, block_rows)
+    earlier_rows = Window.partitionBy(*key, "_block").orderBy(*order).rowsBetween(*_EARLIER)
+    return (
+        blocked.withColumn(name, F.max(value).over(earlier_rows))
+        .join(_carried_into_blocks(blocked, key, F.max, value), [*key, "_block"], "left")
+        .select(*rows.columns, F.greatest(name, "_carried").alias(name))
+    )
 
 
 def with_total_before(
@@ -63,25 +105,15 @@ def with_total_before(
     order: Sequence[Column | str],
     weight: Column,
     name: str,
-    block_rows: Column | float = BLOCK_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Add, as ``name``, the sum of ``weight`` over the key's earlier rows. Keys are non-null."""
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*key).orderBy("_block").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*key, "_block").orderBy(*order).rowsBetween(*earlier)
+    """Add, as ``name``, the sum of ``weight`` over the key's earlier rows."""
     blocked = with_blocks(rows, key, order, block_rows)
-    # At most two rows per cut.
-    offsets = (
-        blocked.where(F.col("_block").isNotNull())
-        .groupBy(*key, "_block")
-        .agg(F.sum(weight).alias("_weight"))
-        .select(*key, "_block", F.sum("_weight").over(earlier_blocks).alias("_offset"))
-    )
+    earlier_rows = Window.partitionBy(*key, "_block").orderBy(*order).rowsBetween(*_EARLIER)
     return (
         blocked.withColumn(name, F.sum(weight).over(earlier_rows))
-        .join(F.broadcast(offsets), [*key, "_block"], "left")
-        .withColumn(name, F.zeroifnull(name) + F.zeroifnull("_offset"))
-        .select(*rows.columns, name)
+        .join(_carried_into_blocks(blocked, key, F.sum, weight), [*key, "_block"], "left")
+        .select(*rows.columns, (F.zeroifnull(name) + F.zeroifnull("_carried")).alias(name))
     )
 
 
@@ -92,23 +124,12 @@ def with_row_number(
     name: str,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Number each key's rows from 1, ascending by ``order`` with nulls last.
-
-    Identical rows travel as counted bundles of at most a block, so even a mass of copies is
-    spread over tasks.
-    """
-    bundles = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_skip", F.explode(F.expr(f"sequence(0L, _copies - 1, {block_rows}L)")))
-        .withColumn("_copies", F.least(F.col("_copies") - F.col("_skip"), F.lit(block_rows)))
-    )
-    nulls_last = [part for column in order for part in (F.isnull(column), F.col(column))]
-    copies, before = F.col("_copies"), F.col("_before")
-    placed = with_total_before(
-        bundles, key, [*nulls_last, "_skip"], copies, "_before", block_rows / copies
+    """Number each key's rows from 1, ascending by ``order`` with nulls last."""
+    nulls_last = [part for column in order for part in (F.isnull(column), column)]
+    counted = with_total_before(
+        with_row_ids(rows), key, [*nulls_last, "_id"], F.lit(1), "_before", block_rows
     )
-    return explode_range(placed, before + 1, before + copies, name).select(name, *rows.columns)
+    return counted.select((F.col("_before") + 1).alias(name), *rows.columns)
 
 
 def constant_runs(
@@ -166,3 +187,25 @@ def constant_runs(
     return with_total_before(runs, key, ["_start"], F.lit(1), "_before", block_rows).select(
         *key, (F.col("_before") + 1).alias("run_no"), "first", "last", "length", *values
     )
+
+
+def _place(order: Sequence[Column | str]) -> Column:
+    return F.struct(
+        *(
+            part if isinstance(part, str) else part.alias(f"_part{index}")
+            for index, part in enumerate(order)
+        )
+    )
+
+
+def _carried_into_blocks(
+    blocked: DataFrame, key: Sequence[str], combine: Callable[..., Column], value: Column | str
+) -> DataFrame:
+    """Per block, ``value`` combined over the key's earlier blocks: at most two rows per cut."""
+    earlier_blocks = Window.partitionBy(*key).orderBy("_block").rowsBetween(*_EARLIER)
+    return F.broadcast(
+        blocked.where(F.col("_block").isNotNull())
+        .groupBy(*key, "_block")
+        .agg(combine(value).alias("_own"))
+        .select(*key, "_block", combine("_own").over(earlier_blocks).alias("_carried"))
+    )

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.prices import ratio
 from tickloom.functions.times import (
     HOUR,
     POLL_INTERVAL,
     floor_time,
-    micros,
     micros_between,
     shifted,
     utc_date,
 )
 from tickloom.operators.clipping import clipped_means
+from tickloom.operators.ordered import with_next
 from tickloom.operators.resample import HOURS, Resampler
 from tickloom.schemas import PRICES, SERIES, SERIES_HOUR
 
@@ -55,56 +54,22 @@ def ohlc(ticks: DataFrame, buckets: Resampler = HOURS) -> DataFrame:
 def time_weighted_means(ticks: DataFrame) -> DataFrame:
     """Hourly mean last price, each price weighted by how long it stood: at most one hour.
 
-    Prices are weighed hour by hour, so no window spans a series' ticks. Only an hour's closing
-    price can outlast it, and is handed on to the next hour afterwards.
+    Of ticks with the same time, all but the last by poll and price stand for no time at all.
     """
-    hour_end = shifted("hour_ts", HOUR)
-    following = F.lead("ts").over(Window.partitionBy(*SERIES_HOUR).orderBy("ts"))
-    hours = (
-        HOURS.bucketed(ticks.where(F.col("last_price").isNotNull()))
-        .groupBy(*SERIES, "ts")
-        .agg(F.max(F.struct("poll_id", "last_price")).last_price.cast("double").alias("price"))
-        .withColumn("hour_ts", floor_time("ts"))
-        .withColumn("stood", micros_between("ts", F.coalesce(following, hour_end)))
+    order = ["ts", "poll_id", "last_price"]
+    prices = ticks.dropna(subset=["symbol", "ts", "last_price"]).select(*SERIES, *order).distinct()
+    until = F.least("next.ts", shifted("ts", HOUR))
+    own_and_next_hour = F.array(floor_time("ts"), shifted(floor_time("ts"), HOUR))
+    stood = micros_between(F.greatest("ts", "hour_ts"), F.least(until, shifted("hour_ts", HOUR)))
+    return (
+        with_next(prices, SERIES, order, "next")
+        .withColumn("hour_ts", F.explode(own_and_next_hour))
+        .where(stood > 0)
         .groupBy(*SERIES_HOUR)
         .agg(
-            F.sum("stood").alias("covered"),
-            F.sum(F.col("price") * F.col("stood")).alias("weighted"),
-            F.max("ts").alias("close_ts"),
-            F.max_by("price", "ts").alias("close"),
-        )
-    )
-
-    def handed_on(close_ts, hour_ts, uncovered):
-        left = micros_between(hour_ts, shifted(close_ts, HOUR))
-        return F.least(F.greatest(left, F.lit(0)), uncovered)
-
-    def bar(hour_ts, covered, weighted):
-        return F.struct(
-            hour_ts.alias("hour_ts"),
-            (covered / 1e6).alias("covered_seconds"),
-            ratio(weighted, covered).alias("last_price"),
-        )
-
-    in_order = Window.partitionBy(*SERIES).orderBy("hour_ts")
-    covered, inherited = F.col("covered"), F.col("inherited")
-    beyond = handed_on(F.col("close_ts"), hour_end, F.lit(micros(HOUR)))
-    own_hour = bar(
-        F.col("hour_ts"), covered + inherited, F.col("weighted") + F.col("opening") * inherited
-    )
-    empty_next_hour = F.when(F.col("next_is_empty"), bar(hour_end, beyond, F.col("close") * beyond))
-    return (
-        hours.withColumns(
-            {
-                "inherited": handed_on(
-                    F.lag("close_ts").over(in_order), "hour_ts", micros(HOUR) - covered
-                ),
-                "opening": F.lag("close", default=0.0).over(in_order),
-                "next_is_empty": ~F.lead("hour_ts").over(in_order).eqNullSafe(hour_end),
-            }
+            (F.sum(stood) / 1e6).alias("covered_seconds"),
+            (F.sum(F.col("last_price").cast("double") * stood) / F.sum(stood)).alias("last_price"),
         )
-        .select(*SERIES, F.inline(F.array(own_hour, empty_next_hour)))
-        .where(F.col("covered_seconds") > 0)
     )
 
 

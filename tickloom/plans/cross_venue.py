@@ -55,7 +55,7 @@ def asof_quotes(
     )
     matched = asof_join(
         perp.join(pairs, "perp_symbol"),
-        with_keys(spot, pairs.select("spot_symbol")),
+        spot.join(pairs, "spot_symbol", "left_semi"),
         ["spot_symbol"],
         "perp_ts",
         "spot_ts",

@@ -2,17 +2,18 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.binding import computed_once
 from tickloom.functions.prices import parse_decimal, ratio
 from tickloom.functions.times import floor_time, from_epoch_millis
 from tickloom.operators.keyed import as_lookup
+from tickloom.operators.ordered import with_next
 from tickloom.schemas import PRICE_SUM
+from tickloom.sources.scratch import materialise
 
 POLL = ["poll_id", "symbol"]
-_ID_RANGE_BITS = 20
 
 
 def latest_trade(trades: Column, millis: Callable[[Column], Column]) -> Column:
@@ -104,37 +105,17 @@ def hourly_vwap(trades: DataFrame) -> DataFrame:
 
 
 def missed_trades(trades: DataFrame) -> DataFrame:
-    """The runs of trade ids that a ``tape`` lacks between two trades of a symbol.
-
-    Neighbours are compared within ranges of ids, and only each range's first and last trade
-    across them, so no window holds a busy symbol's whole tape.
-    """
-
-    def with_next(rows: DataFrame, *partition: Column | str) -> DataFrame:
-        in_order = Window.partitionBy("symbol", *partition).orderBy("trade_id")
-        return rows.withColumn("next", F.lead(F.struct("trade_id", "ts")).over(in_order))
-
-    ranged = trades.select("symbol", "trade_id", "ts", _id_range("trade_id").alias("id_range"))
-    trade = F.struct("trade_id", "ts")
-    ends = (
-        ranged.groupBy("symbol", "id_range")
-        .agg(F.array_distinct(F.array(F.min(trade), F.max(trade))).alias("ends"))
-        .select("symbol", F.inline("ends"), "id_range")
-    )
-    across = with_next(ends).where(_id_range("next.trade_id") > F.col("id_range"))
+    """The runs of trade ids that a ``tape`` lacks between two trades of a symbol."""
+    last_missed = F.col("next.trade_id") - 1
+    known = materialise(trades.select("symbol", "trade_id", "ts"))
     return (
-        with_next(ranged, "id_range")
-        .unionByName(across)
-        .where(F.col("next.trade_id") - 1 > F.col("trade_id"))
+        with_next(known, ["symbol"], ["trade_id", "ts"], "next")
+        .where(last_missed > F.col("trade_id"))
         .select(
             "symbol",
             (F.col("trade_id") + 1).alias("first_missed_id"),
-            F.try_subtract(F.col("next.trade_id") - 1, "trade_id").alias("missed_trades"),
+            F.try_subtract(last_missed, "trade_id").alias("missed_trades"),
             F.col("ts").alias("after_ts"),
             F.col("next.ts").alias("before_ts"),
         )
     )
-
-
-def _id_range(trade_id: str) -> Column:
-    return F.shiftright(trade_id, _ID_RANGE_BITS)

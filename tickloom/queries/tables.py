@@ -137,9 +137,9 @@ def hourly_after_retention(
     spark: SparkSession, data_dir: str, before: date = KEEP_TICKS_FROM
 ) -> DataFrame:
     """The standard hourly series rebuilt from the archive and the ticks that did not expire."""
-    ticks, archive = stored_ticks(spark, data_dir), scratch_folder(spark, "archive")
-    retention.expire_ticks(ticks, archive, before)
-    return standard_series(retention.whole_history(ticks, archive))
+    ticks = stored_ticks(spark, data_dir)
+    retention.expire_ticks(ticks, scratch_folder(spark, "archive"), before)
+    return standard_series(retention.whole_history(ticks))
 
 
 STANDARD_SERIES_SQL = f"WITH {FRESH_HOURS} SELECT * FROM fresh"

@@ -23,6 +23,10 @@ class StorePath:
     def __truediv__(self, name: str) -> StorePath:
         return StorePath(self._spark, f"{self._text}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
+
     @cached_property
     def _path(self):
         return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
@@ -53,14 +57,19 @@ class StorePath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create the file; it must not exist yet."""
-        stream = self._store.create(self._path, False)
+        """Create the file, all at once: a reader finds either the whole text or no file."""
+        draft = StorePath(self._spark, f"{self._text.removesuffix(self.name)}_{uuid4().hex}")
+        stream = self._store.create(draft._path, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        draft.move_to(self)
 
     def move_to(self, target: StorePath) -> None:
+        """Rename this file. An existing target is never replaced."""
+        if self._store.exists(target._path):
+            raise FileExistsError(str(target))
         self._store.mkdirs(target._path.getParent())
         if not self._store.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")

@@ -15,6 +15,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return str(_shared_root(spark).session_folder(label))
 
 
+@contextmanager
+def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new, empty folder on shared storage, removed after the block unless that fails."""
+    with _shared_root(spark).working_folder(label) as folder:
+        yield str(folder)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
@@ -27,8 +34,8 @@ def materialise(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialised(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialise``, but frees the space after the block, as a long-lived stream must."""
-    with _shared_root(rows.sparkSession).working_folder("rows") as folder:
-        yield _written(rows, str(folder))
+    with working_folder(rows.sparkSession, "rows") as folder:
+        yield _written(rows, folder)
 
 
 def _written(rows: DataFrame, empty_folder: str) -> DataFrame:

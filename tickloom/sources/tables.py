@@ -69,7 +69,12 @@ class Table:
         values = rows.select(self._partition.alias("value")).distinct()
         return sorted(name for (name,) in values.select(_partition_name(F.col("value"))).collect())
 
+    def setting(self, name: str, initial: str | None = None) -> str | None:
+        """A text that is recorded with the table for good, the first time ``initial`` is given."""
+        return _setting(self._root, name, initial)
+
     def has_applied(self, change_id: str) -> bool:
+        """Whether a change with this id has been published completely."""
         return (self._root / "_applied" / _token(change_id)).exists()
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> str:
@@ -121,9 +126,8 @@ class Table:
             self._publish(token)
 
     def _commit(self, token: str, staging: StorePath, emptied: Collection[str] = ()) -> None:
-        note = {"staging": str(staging).rpartition("/")[2], "emptied": list(emptied)}
-        (staging / "note").write_text(json.dumps(note))
-        (staging / "note").move_to(self._root / "_pending" / token)
+        note = {"staging": staging.name, "emptied": list(emptied)}
+        (self._root / "_pending" / token).write_text(json.dumps(note))
         self._publish(token)
 
     def _publish(self, token: str) -> None:
@@ -200,11 +204,8 @@ def series_table(
     the cluster's number of cores; aim at a gigabyte per bucket.
     """
     root = claim_folder(spark, path, BySeries.column)
-    if not (root / "_buckets").exists():
-        with (root / "_staging").working_folder("create") as staging:
-            (staging / "buckets").write_text(str(buckets or spark.sparkContext.defaultParallelism))
-            (staging / "buckets").move_to(root / "_buckets")
-    return Table(spark, path, schema, BySeries(int((root / "_buckets").read_text()), order))
+    buckets = _setting(root, "buckets", str(buckets or spark.sparkContext.defaultParallelism))
+    return Table(spark, path, schema, BySeries(int(buckets), order))
 
 
 def claim_folder(spark: SparkSession, path: str, partition_column: str) -> StorePath:
@@ -217,6 +218,15 @@ def claim_folder(spark: SparkSession, path: str, partition_column: str) -> Store
     return root
 
 
+def _setting(root: StorePath, name: str, initial: str | None) -> str | None:
+    file = root / "_settings" / name
+    if not file.exists():
+        if initial is None:
+            return None
+        file.write_text(initial)
+    return file.read_text()
+
+
 def _partition_name(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
 

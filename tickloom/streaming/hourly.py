@@ -94,7 +94,6 @@ def start_full_cycle(
     ticks: Table,
     hourly: Table,
     schedule: Schedule,
-    archive_path: str | None = None,
 ) -> StreamingQuery:
     """Ingest every venue's polls into ``ticks`` and keep ``hourly`` current, in one stream.
 
@@ -106,7 +105,7 @@ def start_full_cycle(
     def store(rows: DataFrame, batch: Batch) -> None:
         ticks.recover()
         if batch.number == 0 and ticks.partitions() and not ticks.has_applied(batch.change_id):
-            repairer.add_history(whole_history(ticks, archive_path))
+            repairer.add_history(whole_history(ticks))
         with materialised(rows) as new_ticks:
             ticks.append(new_ticks, batch.change_id)
             repairer.add_ticks(new_ticks, batch)

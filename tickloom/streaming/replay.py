@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.sources.landing import land, stream_landed
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.scratch import scratch_folder, working_folder
 from tickloom.streaming.runner import Schedule
 
 StartJob = Callable[[dict[str, DataFrame], Schedule], StreamingQuery]
@@ -29,10 +29,12 @@ def replay(
     delivery = F.least(delivery, F.lit(deliveries))
 
     spark = positions.sparkSession
-    folder = scratch_folder(spark, "replay")
-    for number in range(1, deliveries + 1):
-        streams = {}
-        for name, rows in tables.items():
-            land(rows.where(delivery == number), f"{folder}/{name}", "parquet")
-            streams[name] = stream_landed(spark, f"{folder}/{name}", rows.schema, "parquet")
-        job(streams, Schedule(f"{folder}/checkpoint", every=None)).awaitTermination()
+    cores = spark.sparkContext.defaultParallelism
+    schedule = Schedule(scratch_folder(spark, "checkpoint"), every=None, partitions=cores)
+    with working_folder(spark, "landing") as folder:
+        for number in range(1, deliveries + 1):
+            streams = {}
+            for name, rows in tables.items():
+                land(rows.where(delivery == number), f"{folder}/{name}", "parquet")
+                streams[name] = stream_landed(spark, f"{folder}/{name}", rows.schema, "parquet")
+            job(streams, schedule).awaitTermination()

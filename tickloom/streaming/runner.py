@@ -11,16 +11,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import POLL_INTERVAL
 from tickloom.operators.keyed import replace_keys
+from tickloom.session import overridden
 from tickloom.sources.scratch import materialised
 from tickloom.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """Where a stream keeps its progress, and its interval; without one it stops once caught up."""
+    """Where a stream keeps its progress, and its interval; without one it stops once caught up.
+
+    ``partitions`` overrides the session's number of shuffle partitions for this stream. Stateful
+    streams keep that number for life, and commit every partition's state in every batch.
+    """
 
     checkpoint: str
     every: timedelta | None = POLL_INTERVAL
+    partitions: int | None = None
 
 
 class Batch(NamedTuple):
@@ -48,7 +54,10 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{schedule.every.total_seconds()} seconds")
-    return writer.start(checkpointLocation=schedule.checkpoint)
+    overrides = {"spark.sql.shuffle.partitions": schedule.partitions} if schedule.partitions else {}
+    # A stream copies the session's settings as it starts.
+    with overridden(stream.sparkSession, overrides):
+        return writer.start(checkpointLocation=schedule.checkpoint)
 
 
 def start_upserts(
