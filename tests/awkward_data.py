@@ -58,7 +58,8 @@ def _poll_id(random):
 
 def _tick(random):
     ts = hour(random.choice([*range(12), 15, 30, 998, 1003, 1500, 2015, 2020]))
-    ts += timedelta(minutes=random.choice([0, 0, 2, 10, 15, 50]), microseconds=random.choice([0, -1]))
+    ts += timedelta(minutes=random.choice([0, 0, 2, 10, 15, 50]))
+    ts += timedelta(microseconds=random.choice([0, -1]))
     delay = timedelta(hours=random.choice([0, 0, 0, 0, 1, 2, 3, -1, 600, 2160]))
     usual = random.choice(PRICE_VALUES[:14])
     prices = {name: random.choice(PRICE_VALUES) for name in PRICES if random.random() < 0.3}

@@ -21,7 +21,7 @@ def assert_matches_sql(frame, sql, data_dir):
     """Same column names and types in the same order, and the same rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        columns = [(name, str(kind).lower()) for name, kind in zip(expected.columns, expected.types)]
+        columns = [(name, str(kind).lower()) for name, kind, *_ in expected.description]
         assert [(name, _DUCKDB_TYPES.get(kind, kind)) for name, kind in frame.dtypes] == columns
         assert_same_rows(frame.collect(), expected.fetchall())
 

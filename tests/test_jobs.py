@@ -165,3 +165,10 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert len(list(tmp_path.glob("venue_folder=*/symbol_folder=*"))) == len(symbols)
     alone = export.read_exported(spark, str(tmp_path), "spot", "").collect()
     assert [(row.symbol, row.hour_idx) for row in alone] == [("", 1), ("", 2)]
+
+
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / ".notes").write_text("not an export")
+    with pytest.raises(ValueError, match="not an export"):
+        export.export_series(frame(spark, [], schemas.VERSIONED_HOURLY), str(tmp_path))
+    assert (tmp_path / ".notes").exists()

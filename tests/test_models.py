@@ -19,7 +19,8 @@ from tickloom.queries import learning
 from tickloom.queries.shared_sql import TICKS
 from tickloom.sources.datasets import load
 
-MIDS = f"WITH {TICKS}, mids AS (SELECT venue, symbol, hour_ts, avg(mid) AS p FROM quotes GROUP BY ALL)"
+MIDS = f"""WITH {TICKS},
+mids AS (SELECT venue, symbol, hour_ts, avg(mid) AS p FROM quotes GROUP BY ALL)"""
 HELD_OUT_HOURS = f"""{MIDS},
 known AS (FROM mids WHERE hour(hour_ts) NOT IN (3, 11, 19))
 SELECT h.venue, h.symbol, h.hour_ts, h.p AS actual_price,

@@ -181,7 +181,8 @@ def test_overlaps_agree_with_comparing_all_pairs(spark):
     ]
     rows = [(*owner, item) for owner, held in items.items() for item in held]
     holdings = table(spark, rows + rows[:40], scope=TEXT, name=TEXT, item=LONG)
-    assert_same_rows(overlapping_pairs(holdings, ["scope"], "name", ["item"], 3).collect(), expected)
+    pairs = overlapping_pairs(holdings, ["scope"], "name", ["item"], 3)
+    assert_same_rows(pairs.collect(), expected)
 
 
 def test_items_that_everyone_holds_are_not_paired_up(spark):

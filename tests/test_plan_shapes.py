@@ -41,7 +41,8 @@ def test_bodies_are_parsed_once_without_a_shuffle(spark, data_dir, plan_of, to_t
 def test_reading_a_series_prunes_the_other_buckets(spark, data_dir, tmp_path, plan_of):
     table = series_table(spark, tmp_path, buckets=4)
     table.append(load(spark, data_dir, "hourly_prices"))
-    assert re.search(r"PartitionFilters: \[[^]]*series_bucket", plan_of(table.read_series("a", "b")))
+    plan = plan_of(table.read_series("spot", "A"))
+    assert re.search(r"PartitionFilters: \[[^]]*series_bucket", plan)
 
 
 def test_a_key_with_a_third_of_all_rows_is_split_over_tasks(spark, plan_of):

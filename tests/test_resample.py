@@ -82,7 +82,9 @@ def test_spot_interpolation_stops_at_the_thousandth_hour(spark):
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(
     columns=st.lists(
-        st.lists(st.none() | st.integers(-50, 50), min_size=1, max_size=30), min_size=15, max_size=20
+        st.lists(st.none() | st.integers(-50, 50), min_size=1, max_size=30),
+        min_size=15,
+        max_size=20,
     ),
     page_size=st.integers(2, 12),
 )

@@ -52,7 +52,8 @@ def test_watchlist_matches_exactly_and_multiplies_nothing(spark):
 
 
 def test_every_poll_gives_a_tick_or_a_reason(spark):
-    spot = polls(spark, spot_body(1), None, "", "<html>", {"quote": []}, {"quote": {}, "trades": []})
+    no_trades = {"quote": {}, "trades": []}
+    spot = polls(spark, spot_body(1), None, "", "<html>", {"quote": []}, no_trades)
     perp = polls(spark, perp_body(1), "[]", {"instruments": [None]}, {"Instruments": [{}]})
     reasons = column(responses.rejected_polls(spot, perp), "reason", "venue", "poll_id")
     assert reasons[:3] == ["malformed", "no_instrument", "no_instrument"]

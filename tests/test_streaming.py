@@ -117,12 +117,13 @@ def test_full_cycle_continues_history_and_survives_a_stop(spark, tmp_path, polls
     assert column(hours.read(), "last_price", "venue", "hour_ts") == [7, 10, 20, 30]
 
 
-def test_running_means_take_ticks_of_any_age(spark, tmp_path, ticks, run):
+@pytest.mark.parametrize(("limit", "final"), [(None, 15), (timedelta(days=1), 10)])
+def test_running_means_take_late_ticks_unless_limited(spark, tmp_path, ticks, run, limit, final):
     means = hourly.means_table(spark, tmp_path / "means")
-    steps = [([tick("00:00", 10), tick("900:00", 1)], [10, 1]), ([tick("00:59", 20)], [15, 1])]
+    steps = [([tick("00:00", 10), tick("900:00", 1)], [10, 1]), ([tick("00:59", 20)], [final, 1])]
     for arrivals, expected in steps:
         ticks.deliver(*arrivals)
-        run(partial(hourly.start_running_means, ticks.stream, means))
+        run(partial(hourly.start_running_means, ticks.stream, means, max_lateness=limit))
         assert column(means.read(), "last_price", "hour_ts") == expected
 
 

@@ -25,7 +25,7 @@ from tickloom.streaming.runner import Schedule
 # A command's options are its parameters after ``spark``; those without a default are required.
 _OPTIONS = {
     "archive": {"help": "folder with the summaries of expired ticks"},
-    "before": {"help": "UTC date or time before which ticks expire", "type": datetime.fromisoformat},
+    "before": {"help": "UTC time before which ticks expire", "type": datetime.fromisoformat},
     "buckets": {"help": "number of buckets, if the hourly table is new", "type": int},
     "checkpoint": {"help": "folder for the stream's progress and state"},
     "connection": {"help": "local JSON file with the JDBC url and properties"},

@@ -26,6 +26,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def interval_text(span: timedelta) -> str:
+    """``span`` in the form that watermarks and triggers take."""
+    return f"{micros(span)} microseconds"
+
+
 def floor_div(dividend: Column, divisor: int) -> Column:
     """Integer division towards minus infinity."""
     return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))

@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 from tickloom.functions.names import folder_name
 from tickloom.plans.hourly import current_rows
 from tickloom.schemas import HOURLY, SERIES
-from tickloom.sources.tables import claim_folder
+from tickloom.sources.files import StorePath
 
 _FOLDERS = {"venue_folder": "venue", "symbol_folder": "symbol"}
+_OWN_ENTRIES = ("venue_folder=", "_SUCCESS", "._SUCCESS.crc", "_temporary")
 
 
 def export_series(stored: DataFrame, path: str) -> None:
-    """Write the current rows of each series, in time order, replacing any earlier export."""
-    claim_folder(stored.sparkSession, path, "venue_folder")
+    """Write the current rows of each series, in time order, replacing any earlier export.
+
+    A folder that holds anything but an export is refused.
+    """
+    for name in StorePath(stored.sparkSession, path).names(hidden=True):
+        if not name.startswith(_OWN_ENTRIES):
+            raise ValueError(f"{path} is not an export: it holds {name}")
     tasks = stored.sparkSession.sparkContext.defaultParallelism
     (
         current_rows(stored)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, floor_time, shifted, utc_instant
-from tickloom.models.linear import PriceCorrection
+from tickloom.models.linear import PriceCorrection, discounted
 from tickloom.models.quoted_hours import quoted_hours
 from tickloom.schemas import SERIES, SERIES_HOUR
 from tickloom.sources.scratch import materialise
@@ -29,9 +29,9 @@ def coming_hours(ticks: DataFrame) -> DataFrame:
         shifted("hour_ts", HOUR).alias("hour_ts"),
         later.alias("actual_price"),
         price.alias("previous_price"),
-        F.ln(F.col("close") / price).alias("close_over_mean"),
-        F.ln(price / F.col("open")).alias("mean_over_open"),
-        F.ln(price / earlier).alias("momentum"),
+        discounted(F.ln(F.col("close") / price)).alias("close_over_mean"),
+        discounted(F.ln(price / F.col("open"))).alias("mean_over_open"),
+        discounted(F.ln(price / earlier)).alias("momentum"),
     )
 
 

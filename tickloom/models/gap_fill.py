@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import bucket_start
-from tickloom.models.linear import PriceCorrection
+from tickloom.models.linear import PriceCorrection, discounted
 from tickloom.models.quoted_hours import quoted_hours
 from tickloom.operators.fill import Point, on_line
 from tickloom.operators.resample import explode_range
@@ -118,7 +118,7 @@ def _signals(known: DataFrame, wanted: DataFrame, markets: DataFrame) -> DataFra
     signals = []
     for name, bend in bends.items():
         signals.append(F.when(closest == name, bend).alias(f"{name}_bend"))
-        signals.append(F.when(closest == name, F.col("edges")).alias(f"{name}_edges"))
+        signals.append(F.when(closest == name, discounted(F.col("edges"))).alias(f"{name}_edges"))
     return measured.where(F.col("linear_price").isNotNull()).select(
         *wanted.columns,
         bucket_start(F.col("hour")).alias("hour_ts"),

@@ -24,6 +24,14 @@ _PRIOR_STRENGTH = 1e-4
 _MAX_CORRECTION = 0.25
 
 
+def discounted(signal: Column) -> Column:
+    """A signal from a series' own quotes, faded out as it outgrows the usual moves.
+
+    So large a step is more likely a bad print than news.
+    """
+    return signal / (1 + (signal / (2 * _USUAL_MOVE)) ** 4)
+
+
 @dataclass(frozen=True)
 class PriceCorrection:
     """Weights by signal column. A null signal contributes nothing."""

@@ -5,13 +5,12 @@ in one sorted pass, and Catalyst drops whatever a policy does not use.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import floor_div
-
 
 class Point(NamedTuple):
     position: Column
@@ -58,40 +57,40 @@ def linear(slot: Slot) -> Column:
 def paged(policy: FillPolicy, page_size: int) -> FillPolicy:
     """Apply ``policy`` to each page of positions (1 to ``page_size``, and so on) by itself."""
 
-    def page(position: Column) -> Column:
-        return floor_div(position - 1, page_size)
-
     def fill(slot: Slot) -> Column:
-        before = slot.before.only_if(page(slot.before.position) == page(slot.position))
-        after = slot.after.only_if(page(slot.after.position) == page(slot.position))
+        page_start = slot.position - F.pmod(slot.position - 1, F.lit(page_size))
+        before = slot.before.only_if(slot.before.position >= page_start)
+        after = slot.after.only_if(slot.after.position < page_start + page_size)
         return policy(slot._replace(before=before, after=after))
 
     return fill
 
 
 def neighbour_columns(
-    key: Sequence[str], position: str, values: Sequence[str]
-) -> dict[str, Column]:
-    """Window columns that hold each value's last known point up to a row and first one after it.
+    key: Sequence[str], position: str, values: Sequence[str], origin: str = "0"
+) -> list[str]:
+    """SQL columns that hold each value's last known point up to a row and first one after it.
 
-    ``lead ... IGNORE NULLS`` looks ahead in linear time; a frame that reaches to the end of the
-    series would be evaluated anew for every row.
+    Their positions count from the SQL expression ``origin``. ``lead ... IGNORE NULLS`` looks
+    ahead in linear time; a frame up to the end of the series would be scanned anew for each row.
     """
-    in_order = Window.partitionBy(*key).orderBy(position)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns = {}
-    for name in values:
-        known = {"at": f"IF(`{name}` IS NULL, NULL, `{position}`)", "is": f"`{name}`"}
-        for part, sql in known.items():
-            columns[f"_{name}_before_{part}"] = F.expr(f"last({sql}) IGNORE NULLS").over(so_far)
-            columns[f"_{name}_after_{part}"] = F.expr(f"lead({sql}) IGNORE NULLS").over(in_order)
+    in_order = f"PARTITION BY {', '.join(key)} ORDER BY {position}"
+    searches = {
+        "before": f"last({{}}) IGNORE NULLS OVER ({in_order} ROWS UNBOUNDED PRECEDING)",
+        "after": f"lead({{}}) IGNORE NULLS OVER ({in_order})",
+    }
+    columns = []
+    for name, (side, nearest) in product(values, searches.items()):
+        known_position = nearest.format(f"IF({name} IS NULL, NULL, {position})")
+        columns.append(f"{known_position} - ({origin}) AS _{name}_{side}_position")
+        columns.append(f"{nearest.format(name)} AS _{name}_{side}_value")
     return columns
 
 
-def neighbours(name: str, origin: Column | int = 0) -> tuple[Point, Point]:
-    """The two points that ``neighbour_columns`` found, positions counted from ``origin``."""
+def neighbours(name: str) -> tuple[Point, Point]:
+    """The points before and after a row that ``neighbour_columns`` found for one value."""
     before, after = (
-        Point(F.col(f"_{name}_{side}_at") - origin, F.col(f"_{name}_{side}_is"))
+        Point(F.col(f"_{name}_{side}_position"), F.col(f"_{name}_{side}_value"))
         for side in ("before", "after")
     )
     return before, after
@@ -111,5 +110,5 @@ def fill_nulls(
     filled = {
         name: policy(Slot(F.col(position), F.col(name), *neighbours(name))) for name in values
     }
-    surrounded = rows.withColumns(neighbour_columns(key, position, values))
+    surrounded = rows.selectExpr("*", *neighbour_columns(key, position, values))
     return surrounded.withColumns(filled).select(*rows.columns)

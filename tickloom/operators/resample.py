@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import ratio
-from tickloom.functions.times import HOUR, bucket_number, bucket_start, floor_time, whole_steps
+from tickloom.functions.times import (
+    HOUR,
+    bucket_number,
+    bucket_start,
+    floor_time,
+    interval_text,
+    whole_steps,
+)
 from tickloom.operators import fill
 from tickloom.schemas import PRICES, SERIES
 
@@ -41,23 +48,23 @@ class Resampler:
             ticks = ticks.where(F.col(name).isNotNull())
         return ticks.withColumn(self.bucket, floor_time(self.time, self.width))
 
-    def summarise(self, ticks: DataFrame) -> DataFrame:
+    def summarise(self, ticks: DataFrame, max_lateness: timedelta | None = None) -> DataFrame:
         """Per bucket with ticks: their number, time bounds, and each value's count and sum.
 
-        Summaries can be merged, and hold all that a series needs. Repeated ticks all count.
+        Summaries can be merged, and hold all that a series needs. Repeated ticks all count. On a
+        stream, ``max_lateness`` lets Spark forget buckets that much older than the newest.
         """
         totals = []
         for name, (count, total) in self._totals().items():
             totals += [F.count(name).alias(count), F.sum(name).alias(total)]
-        return (
-            self.bucketed(ticks)
-            .groupBy(*self.key, self.bucket)
-            .agg(
-                F.count("*").alias("tick_count"),
-                F.min(self.time).alias("first_ts"),
-                F.max(self.time).alias("last_ts"),
-                *totals,
-            )
+        ticks = self.bucketed(ticks)
+        if max_lateness is not None:
+            ticks = ticks.withWatermark(self.bucket, interval_text(max_lateness + self.width))
+        return ticks.groupBy(*self.key, self.bucket).agg(
+            F.count("*").alias("tick_count"),
+            F.min(self.time).alias("first_ts"),
+            F.max(self.time).alias("last_ts"),
+            *totals,
         )
 
     def merge(self, summaries: DataFrame) -> DataFrame:
@@ -100,37 +107,38 @@ class Resampler:
         in_order = Window.partitionBy(*self.key).orderBy("_number")
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         start, end = ("first_ts", "last_ts") if anchored else (self.bucket, self.bucket)
-        length = whole_steps(F.min(start).over(whole), F.max(end).over(whole), self.width) + 1
+        steps = whole_steps(F.min(start).over(whole), F.max(end).over(whole), self.width)
+        extent = {
+            "_origin": F.min("_number").over(whole) - 1,
+            "_length": steps + 1,
+            "_next": F.lead("_number").over(in_order),
+        }
+        neighbours = fill.neighbour_columns(self.key, "_number", self.values, "_origin")
         observed = (
             self.with_means(summaries)
             .withColumn("_number", bucket_number(self.bucket, self.width))
-            .withColumns(
-                {
-                    "_origin": F.min("_number").over(whole) - 1,
-                    "_length": length,
-                    "_next": F.lead("_number").over(in_order),
-                    **fill.neighbour_columns(self.key, "_number", self.values),
-                }
-            )
+            .withColumns(extent)
+            .selectExpr("*", "_number - _origin AS _own", *neighbours)
         )
 
-        origin, position = F.col("_origin"), F.col(index)
-        first = own = F.col("_number") - origin
-        last = F.least(F.col("_next") - origin - 1, F.col("_length"))
+        # Each observed bucket yields itself and the empty ones up to the next.
+        first, last = F.col("_own"), F.expr("least(_next - _origin - 1, _length)")
         if positions is not None:
             first, last = F.greatest(first, F.lit(positions[0])), F.least(last, F.lit(positions[1]))
+        position, length = F.col(index), F.col("_length")
+        is_observed = position == F.col("_own")
 
         def filled(name: str) -> Column:
-            before, after = fill.neighbours(name, origin)
-            after = after.only_if(after.position <= F.col("_length"))
-            return policy(fill.Slot(position, F.when(position == own, F.col(name)), before, after))
+            before, after = fill.neighbours(name)
+            after = after.only_if(after.position <= length)
+            return policy(fill.Slot(position, F.when(is_observed, F.col(name)), before, after))
 
         return explode_range(observed, first, last, index).select(
             *self.key,
-            bucket_start(origin + position, self.width).alias(self.bucket),
+            bucket_start(F.col("_origin") + position, self.width).alias(self.bucket),
             position,
             *(filled(name).alias(name) for name in self.values),
-            F.when(position == own, F.col("tick_count")).otherwise(0).alias("tick_count"),
+            F.when(is_observed, F.col("tick_count")).otherwise(0).alias("tick_count"),
         )
 
     def _totals(self) -> dict[str, tuple[str, str]]:

@@ -126,7 +126,8 @@ def field_census(spot_polls: DataFrame, perp_polls: DataFrame) -> DataFrame:
         .unionByName(perp.select("landed_at", F.inline(perp_lists)))
         .select("landed_at", "record_kind", F.explode("records").alias("fields"))
         .select("landed_at", "record_kind", F.explode("fields").alias("field_name", "value"))
-        .groupBy("record_kind", "field_name", documents.json_type(F.col("value")).alias("json_type"))
+        .withColumn("json_type", documents.json_type(F.col("value")))
+        .groupBy("record_kind", "field_name", "json_type")
         .agg(F.count("*").alias("record_count"), *_first_and_last_seen())
     )
 

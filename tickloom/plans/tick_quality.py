@@ -46,10 +46,11 @@ def spikes(ticks: DataFrame, limit: Decimal = Decimal("0.05"), min_ticks: int =
     hour = list(SERIES_HOUR)
     price, count = F.col("last_price"), F.col("tick_count")
     priced = HOURS.bucketed(ticks.where(price > 0))
+    is_wide = F.max(price) - F.min(price) > F.min(price) * limit
     wide_hours = materialise(
         priced.groupBy(*hour)
-        .agg(F.count("*").alias("tick_count"), F.min(price).alias("low"), F.max(price).alias("high"))
-        .where((count >= min_ticks) & (F.col("high") - F.col("low") > F.col("low") * limit))
+        .agg(F.count("*").alias("tick_count"), is_wide.alias("is_wide"))
+        .where((count >= min_ticks) & F.col("is_wide"))
         .select(*hour, count)
     )
     candidates = materialise(priced.select(*hour, "poll_id", "ts", price).join(wide_hours, hour))

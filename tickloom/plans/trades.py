@@ -78,7 +78,7 @@ def tape(trade_replies: DataFrame) -> DataFrame:
         "qty": parse_decimal(F.col("trade.qty")),
     }
     return (
-        trade_replies.select("symbol", "reply_id", F.posexplode("trades").alias("position", "trade"))
+        trade_replies.select("*", F.posexplode("trades").alias("position", "trade"))
         .withColumns({"trade_id": F.col("trade.trade_id"), "appearance": appearance, **typed})
         .where(F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
         .groupBy("symbol", "trade_id")

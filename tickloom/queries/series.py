@@ -179,5 +179,6 @@ def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_standard_series(spark: SparkSession, data_dir: str, venue: str) -> DataFrame:
     table = new_hourly_table(spark)
-    table.replace(hourly.standard_series(_summaries(spark, data_dir).where(F.col("venue") == venue)))
+    summaries = _summaries(spark, data_dir).where(F.col("venue") == venue)
+    table.replace(hourly.standard_series(summaries))
     return table.read().select(*HOURLY.names)

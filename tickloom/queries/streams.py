@@ -1,6 +1,9 @@
 """The streaming jobs replayed over a data folder: in three batches, with a restart after each."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.queries.shared_sql import (
     HOURLY_COLUMNS,
@@ -50,7 +53,7 @@ def stream_quote_trade_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks from separate quote and trade streams, paired if they land within two minutes."""
     table = ingest.paired_tick_table(spark, scratch_folder(spark, "ticks"))
     replay(
-        _tables(spark, data_dir, "quote_replies", "trade_replies"),
+        {name: load(spark, data_dir, name) for name in ("quote_replies", "trade_replies")},
         lambda replies, schedule: ingest.start_pairing(**replies, table=table, schedule=schedule),
     )
     return table.read()
@@ -67,10 +70,7 @@ QUALIFY row_number() OVER (PARTITION BY q.reply_id, a.reply_id ORDER BY ts DESC,
 def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running hourly means, each revised whenever one of its ticks arrives."""
     means = hourly.means_table(spark, scratch_folder(spark, "means"))
-    replay(
-        _tables(spark, data_dir, "ticks"),
-        lambda streams, schedule: hourly.start_running_means(streams["ticks"], means, schedule),
-    )
+    _replay_ticks(spark, data_dir, hourly.start_running_means, means)
     return means.read()
 
 
@@ -82,10 +82,7 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means published once, two hours after the hour, with later ticks set aside."""
     means = hourly.means_table(spark, scratch_folder(spark, "means"))
     late = hourly.late_tick_table(spark, scratch_folder(spark, "late"))
-    replay(
-        _tables(spark, data_dir, "ticks"),
-        lambda streams, schedule: hourly.start_closed_hours(streams["ticks"], means, late, schedule),
-    )
+    _replay_ticks(spark, data_dir, hourly.start_closed_hours, means, late)
     return means.read()
 
 
@@ -99,10 +96,7 @@ GROUP BY ALL"""
 def stream_hourly_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard hourly series kept current from a tick stream, however late a tick is."""
     table = new_hourly_table(spark)
-    replay(
-        _tables(spark, data_dir, "ticks"),
-        lambda streams, schedule: hourly.start_repair(streams["ticks"], table, schedule),
-    )
+    _replay_ticks(spark, data_dir, hourly.start_repair, table)
     return table.read().select(*HOURLY.names)
 
 
@@ -141,10 +135,7 @@ WINDOW w AS (PARTITION BY venue, symbol, hour_ts) QUALIFY row_version = max(row_
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A board of every series' newest prices, which late ticks cannot set back."""
     board = monitoring.board_table(spark, scratch_folder(spark, "board"))
-    replay(
-        _tables(spark, data_dir, "ticks"),
-        lambda streams, schedule: monitoring.start_price_board(streams["ticks"], board, schedule),
-    )
+    _replay_ticks(spark, data_dir, monitoring.start_price_board, board)
     return board.read()
 
 
@@ -159,12 +150,7 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for watchlisted series that landed nothing for over two hours, closed or open."""
     watchlist = load(spark, data_dir, "watchlist")
     alerts = monitoring.alert_table(spark, scratch_folder(spark, "alerts"))
-    replay(
-        _tables(spark, data_dir, "ticks"),
-        lambda streams, schedule: monitoring.start_silence_alerts(
-            streams["ticks"], watchlist, alerts, schedule
-        ),
-    )
+    _replay_ticks(spark, data_dir, monitoring.start_silence_alerts, watchlist, alerts)
     return alerts.read()
 
 
@@ -176,8 +162,14 @@ FROM signs
 QUALIFY coalesce(resumed_at, (SELECT max(landed_at) FROM t)) > silent_from + INTERVAL 2 HOUR"""
 
 
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {name: load(spark, data_dir, name) for name in names}
+def _replay_ticks(
+    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *arguments
+) -> None:
+    """Replay the ticks through ``start(ticks, *arguments, schedule)``."""
+    replay(
+        {"ticks": load(spark, data_dir, "ticks")},
+        lambda streams, schedule: start(streams["ticks"], *arguments, schedule),
+    )
 
 
 def _streamed_ticks(spark: SparkSession, data_dir: str, venue: str) -> DataFrame:

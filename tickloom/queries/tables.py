@@ -38,7 +38,8 @@ FROM t WHERE venue = 'spot' AND symbol = 'ZORVKRD'"""
 
 def ticks_by_poll_keys(spark: SparkSession, data_dir: str, key_list: str = "audit") -> DataFrame:
     """The ticks of the polls on a key list."""
-    return with_keys(load(spark, data_dir, "ticks"), load_keys(spark, data_dir, key_list, "poll_id"))
+    polls = load_keys(spark, data_dir, key_list, "poll_id")
+    return with_keys(load(spark, data_dir, "ticks"), polls)
 
 
 AUDITED_TICKS_SQL = f"""WITH {TICKS}

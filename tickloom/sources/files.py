@@ -41,13 +41,13 @@ class StorePath:
     def make_folder(self) -> None:
         self._store.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The entries of this folder that Spark's readers see; none if it is absent."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """This folder's entries, by default only those that Spark's readers see; none if absent."""
         if not self.exists():
             return []
         entries = self._store.listStatus(self._path)
         names = (entries[index].getPath().getName() for index in range(len(entries)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
         stream = self._store.open(self._path)

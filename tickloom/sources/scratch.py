@@ -39,7 +39,8 @@ def materialised(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, empty_folder: str) -> DataFrame:
-    parquet_writer(rows).save(empty_folder, mode="append")
+    # Spark decides on broadcasts by file size, which strong compression would make misleading.
+    parquet_writer(rows).save(empty_folder, mode="append", compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)
 
 

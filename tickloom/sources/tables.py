@@ -39,7 +39,7 @@ class Table:
         self.schema = schema
         self.layout = layout
         self._partition = layout.partition()
-        self._root = claim_folder(spark, path, layout.column)
+        self._root = _claim_folder(spark, path, layout.column)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the named partitions, by default of all."""
@@ -203,12 +203,12 @@ def series_table(
     ``buckets`` counts only when the table is created, and is recorded with it. It defaults to
     the cluster's number of cores; aim at a gigabyte per bucket.
     """
-    root = claim_folder(spark, path, BySeries.column)
+    root = _claim_folder(spark, path, BySeries.column)
     buckets = _setting(root, "buckets", str(buckets or spark.sparkContext.defaultParallelism))
     return Table(spark, path, schema, BySeries(int(buckets), order))
 
 
-def claim_folder(spark: SparkSession, path: str, partition_column: str) -> StorePath:
+def _claim_folder(spark: SparkSession, path: str, partition_column: str) -> StorePath:
     """Create ``path`` if absent. Refuse a folder with foreign content, so none is overwritten."""
     root = StorePath(spark, path)
     foreign = [name for name in root.names() if not name.startswith(f"{partition_column}=")]

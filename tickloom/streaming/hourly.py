@@ -43,13 +43,16 @@ def late_tick_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, TICKS, ByPeriod("landed_week", "landed_at", (*SERIES, "ts"), WEEK))
 
 
-def start_running_means(ticks: DataFrame, means: Table, schedule: Schedule) -> StreamingQuery:
-    """Revise an hour's mean whenever one of its ticks arrives, however late.
+def start_running_means(
+    ticks: DataFrame, means: Table, schedule: Schedule, max_lateness: timedelta | None = None
+) -> StreamingQuery:
+    """Revise an hour's mean whenever one of its ticks arrives, by default however late.
 
-    The state is one summary per series and hour. No watermark can bound it without losing late
-    ticks; where that is acceptable, use ``start_closed_hours``.
+    The state is one summary per series and hour. ``max_lateness`` bounds it, at the price of
+    ignoring the ticks of hours that much older than the newest.
     """
-    return start_upserts(HOURS.means(HOURS.summarise(ticks)), means, SERIES_HOUR, schedule)
+    running = HOURS.means(HOURS.summarise(ticks, max_lateness))
+    return start_upserts(running, means, SERIES_HOUR, schedule)
 
 
 def start_closed_hours(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import POLL_INTERVAL
+from tickloom.functions.times import POLL_INTERVAL, interval_text
 from tickloom.plans import responses, trades
 from tickloom.schemas import LONG, PRICE, PRICES, TEXT, TIME, VENUE_POLLS, record
 from tickloom.sources.layouts import ByPeriod
@@ -73,7 +73,7 @@ def start_pairing(
     Each stream must arrive in landing order, give or take ``max_disorder``; the join forgets
     replies that can no longer find a partner.
     """
-    delay = f"{max_disorder.total_seconds()} seconds"
+    delay = interval_text(max_disorder)
 
     def side(replies: DataFrame, name: str) -> DataFrame:
         renamed = {"reply_id": f"{name}_reply_id", "landed_at": f"{name}_landed_at"}

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import POLL_INTERVAL
+from tickloom.functions.times import POLL_INTERVAL, interval_text
 from tickloom.operators.keyed import replace_keys
 from tickloom.session import overridden
 from tickloom.sources.scratch import materialised
@@ -53,7 +53,7 @@ def start(
     if schedule.every is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{schedule.every.total_seconds()} seconds")
+        writer = writer.trigger(processingTime=interval_text(schedule.every))
     overrides = {"spark.sql.shuffle.partitions": schedule.partitions} if schedule.partitions else {}
     # A stream copies the session's settings as it starts.
     with overridden(stream.sparkSession, overrides):
