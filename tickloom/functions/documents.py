@@ -25,7 +25,8 @@ def allow_repeated_names(spark: SparkSession) -> None:
 
 def quote_inexact_numbers(text: Column, name_ending: str) -> Column:
     """Quote the numbers that would lose digits when parsed, in the fields whose names end so."""
-    return F.regexp_replace(text, rf'({name_ending}"\s*+:\s*+)({_INEXACT_NUMBER})', '$1"$2"')
+    pattern = rf'{name_ending}"[ \t\r\n]*+:[ \t\r\n]*+({_INEXACT_NUMBER})'
+    return F.regexp_replace(text, pattern, f'{name_ending}":"$1"')
 
 
 def parse_object(text: Column, schema: DataType) -> Column:
@@ -38,12 +39,12 @@ def parse_object(text: Column, schema: DataType) -> Column:
     """
 
     def read(text: Column) -> Column:
-        checksum = F.xxhash64(text)
-        framed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+        checksum = F.xxhash64(text).cast("string")
+        framed = F.concat(F.lit("["), text, F.lit(',"'), checksum, F.lit('"]'))
         return let(
             F.try_parse_json(framed),
             lambda parsed: F.when(
-                F.try_variant_get(parsed, "$[1]", "bigint") == checksum,
+                F.try_variant_get(parsed, "$[1]", "string") == checksum,
                 F.try_variant_get(parsed, "$[0]", schema.simpleString()),
             ),
         )

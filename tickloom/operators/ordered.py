@@ -146,22 +146,25 @@ def constant_runs(
     column, the run's ``length`` and its values. ``order`` must not tie within a key.
     """
     state = F.struct(*values)
-
-    def run_id(window):
-        changed = ~state.eqNullSafe(F.lag(state).over(window))
-        return F.count_if(changed).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
     in_block = Window.partitionBy(*key, "_block").orderBy(*order)
-    at_edge = F.lag(F.lit(1)).over(in_block).isNull() | F.lead(F.lit(1)).over(in_block).isNull()
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Both are null where the neighbour would lie in another block.
+    changes = {
+        "_starts": state != F.lag(state).over(in_block),
+        "_ends": state != F.lead(state).over(in_block),
+    }
+    at_edge = F.isnull("_starts") | F.isnull("_ends")
     pieces = materialise(
         with_blocks(rows, key, order, block_rows)
-        .withColumns({"_piece": run_id(in_block), "_at_edge": at_edge})
+        .withColumns(changes)
+        .where(at_edge | ~F.col("_starts") | ~F.col("_ends") | F.lit(min_length < 2))
+        .withColumn("_piece", F.count_if(F.coalesce("_starts", F.lit(True))).over(so_far))
         .groupBy(*key, "_block", "_piece", *values)
         .agg(
             F.min(order[0]).alias("first"),
             F.max(order[0]).alias("last"),
             F.count("*").alias("length"),
-            F.max("_at_edge").alias("_at_edge"),
+            F.max(at_edge).alias("_at_edge"),
         )
         .where(F.col("_at_edge") | (F.col("length") >= min_length))
         .withColumn("_start", F.struct("_block", "_piece"))

@@ -16,7 +16,7 @@ from tickloom.functions.binding import computed_once
 from tickloom.functions.prices import parse_decimal
 from tickloom.functions.times import from_iso_text
 from tickloom.operators.keyed import with_keys
-from tickloom.plans.trades import latest_trade
+from tickloom.plans.trades import latest_trade, tick_fields
 from tickloom.schemas import PERP, POLLS, SPOT, TEXT, TICKS, record
 
 # The parts of the venues' responses that are read; all other fields are ignored.
@@ -45,10 +45,9 @@ def spot_ticks(polls: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "venue": F.lit(SPOT),
-                "ts": trade.ts,
                 "ask_price": parse_decimal(quote.askPrice),
                 "bid_price": parse_decimal(quote.bidPrice),
-                "last_price": parse_decimal(trade.price),
+                **tick_fields(trade),
             }
         )
         .select(*TICKS.names)

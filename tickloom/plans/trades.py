@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.binding import computed_once
 from tickloom.functions.prices import parse_decimal, ratio
-from tickloom.functions.times import floor_time, from_epoch_millis
+from tickloom.functions.times import floor_time, from_epoch_millis, is_epoch_millis
 from tickloom.operators.keyed import as_lookup
 from tickloom.operators.ordered import with_next
 from tickloom.schemas import PRICE_SUM
@@ -17,19 +17,22 @@ POLL = ["poll_id", "symbol"]
 
 
 def latest_trade(trades: Column, millis: Callable[[Column], Column]) -> Column:
-    """A list's latest usable trade as ``(ts, position, price)``, null if it has none.
+    """A list's latest usable trade as ``(millis, position, price)``, null if it has none.
 
     ``millis`` gives a trade's time; it is usable if that is in range. Later entries win ties.
     """
     timed = F.transform(
         trades,
         lambda trade, position: F.struct(
-            from_epoch_millis(millis(trade)).alias("ts"),
-            position.alias("position"),
-            trade.price.alias("price"),
+            millis(trade).alias("millis"), position.alias("position"), trade.price.alias("price")
         ),
     )
-    return F.array_max(F.filter(timed, lambda trade: trade.ts.isNotNull()))
+    return F.array_max(F.filter(timed, lambda trade: is_epoch_millis(trade.millis)))
+
+
+def tick_fields(trade: Column) -> dict[str, Column]:
+    """The columns that a ``latest_trade`` contributes to a tick."""
+    return {"ts": F.timestamp_millis(trade.millis), "last_price": parse_decimal(trade.price)}
 
 
 def best_quotes(quote_replies: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def latest_trades(trade_replies: DataFrame) -> DataFrame:
     return (
         trade_replies.withColumn("trade", computed_once(latest))
         .where(F.col("trade").isNotNull())
-        .withColumns({"ts": F.col("trade.ts"), "last_price": parse_decimal(F.col("trade.price"))})
+        .withColumns(tick_fields(F.col("trade")))
         .drop("trades", "trade")
     )
 

@@ -1,13 +1,15 @@
 """Running a streaming job over stored history, to try it out or to fill its tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.sources.landing import land, stream_landed
+from tickloom.sources.files import StorePath
+from tickloom.sources.landing import stream_landed
+from tickloom.sources.parquet import parquet_writer
 from tickloom.sources.scratch import scratch_folder, working_folder
 from tickloom.streaming.runner import Schedule
 
@@ -22,19 +24,39 @@ def replay(
     The rows land in ``deliveries`` consecutive ranges of the ``order`` column. After each, the
     job is started anew from its checkpoint and runs until it has caught up.
     """
+    spark = next(iter(tables.values())).sparkSession
+    delivery = _delivery_number(tables.values(), order, deliveries)
+    schedule = _throwaway_schedule(spark)
+    with working_folder(spark, "replay") as folder:
+        waiting, landed = (StorePath(spark, folder) / name for name in ("waiting", "landed"))
+        streams = {}
+        for name, rows in tables.items():
+            writer = parquet_writer(rows.withColumn("delivery", delivery)).partitionBy("delivery")
+            writer.save(str(waiting / name), compression="snappy")
+            (landed / name).make_folder()
+            streams[name] = stream_landed(spark, str(landed / name), rows.schema, "parquet")
+
+        for part in (f"delivery={number}" for number in range(1, deliveries + 1)):
+            for name in tables:
+                if (waiting / name / part).exists():
+                    (waiting / name / part).move_to(landed / name / part)
+            job(streams, schedule).awaitTermination()
+
+
+def _delivery_number(tables: Iterable[DataFrame], order: str, deliveries: int) -> Column:
+    """Which of the equally wide ranges of ``order`` a row is in; the last if that is undefined."""
     position = F.col(order).cast("double")
-    positions = reduce(DataFrame.union, (rows.select(order) for rows in tables.values()))
+    positions = reduce(DataFrame.union, (rows.select(order) for rows in tables))
     low, high = positions.select(F.min(position), F.max(position)).first()
-    delivery = F.width_bucket(position, F.lit(low or 0.0), F.lit(high or 0.0), deliveries)
-    delivery = F.least(delivery, F.lit(deliveries))
-
-    spark = positions.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    schedule = Schedule(scratch_folder(spark, "checkpoint"), every=None, partitions=cores)
-    with working_folder(spark, "landing") as folder:
-        for number in range(1, deliveries + 1):
-            streams = {}
-            for name, rows in tables.items():
-                land(rows.where(delivery == number), f"{folder}/{name}", "parquet")
-                streams[name] = stream_landed(spark, f"{folder}/{name}", rows.schema, "parquet")
-            job(streams, schedule).awaitTermination()
+    number = F.width_bucket(position, F.lit(low or 0.0), F.lit(high or 0.0), deliveries)
+    return F.least(number, F.lit(deliveries))
+
+
+def _throwaway_schedule(spark: SparkSession) -> Schedule:
+    settings = {
+        # Every partition commits its state in every batch, so there is just one per core.
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        # Old state is dropped with the next delivery, not in a batch of its own.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    return Schedule(scratch_folder(spark, "checkpoint"), every=None, settings=settings)

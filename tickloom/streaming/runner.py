@@ -1,7 +1,7 @@
 """What all streaming jobs share: when they run, and how their batches reach a table."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -20,13 +20,13 @@ from tickloom.sources.tables import Table
 class Schedule:
     """Where a stream keeps its progress, and its interval; without one it stops once caught up.
 
-    ``partitions`` overrides the session's number of shuffle partitions for this stream. Stateful
-    streams keep that number for life, and commit every partition's state in every batch.
+    ``settings`` are Spark settings for this stream alone, such as its state store or its number
+    of shuffle partitions.
     """
 
     checkpoint: str
     every: timedelta | None = POLL_INTERVAL
-    partitions: int | None = None
+    settings: Mapping[str, str | int] = field(default_factory=dict)
 
 
 class Batch(NamedTuple):
@@ -54,9 +54,8 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(schedule.every))
-    overrides = {"spark.sql.shuffle.partitions": schedule.partitions} if schedule.partitions else {}
     # A stream copies the session's settings as it starts.
-    with overridden(stream.sparkSession, overrides):
+    with overridden(stream.sparkSession, schedule.settings):
         return writer.start(checkpointLocation=schedule.checkpoint)
 
 
