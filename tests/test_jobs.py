@@ -20,6 +20,7 @@ from tests.builders import (
 from tests.stops import stopping_at
 from tickloom import schemas
 from tickloom.jobs import export, ingest, maintenance, refresh, retention
+from tickloom.jobs.incremental import IncrementalRefresh
 from tickloom.operators.resample import HOURS
 from tickloom.sources.tables import Table, series_table, tick_table
 
@@ -70,26 +71,32 @@ def test_only_a_replacing_refresh_drops_hours_that_left_the_series(spark, hourly
     store(HOURS.summarise(frame(spark, rows)), hourly)
 
     with_late_tick = HOURS.summarise(frame(spark, [*rows, tick("00:50", 5)]))
-    with stopping_at(Table, "_overwrite_partitions"):
-        store(with_late_tick, hourly)
-    assert stored_prices(hourly) == [(1, 1, 10), (2, 2, 20), (3, 3, 30)]
+    before = [(1, 1, 10), (2, 2, 20), (3, 3, 30)]
+    after = [(0, 1, 5), (1, 2, 10), (2, 3, 10), *lingering]
+    for step, expected in (("_commit", before), ("_overwrite_partitions", after)):
+        with stopping_at(Table, step):
+            store(with_late_tick, hourly)
+        assert stored_prices(hourly) == expected
     store(with_late_tick, hourly)
-    assert stored_prices(hourly) == [(0, 1, 5), (1, 2, 10), (2, 3, 10), *lingering]
+    assert stored_prices(hourly) == after
     assert stored_prices(hourly, "B") == [(0, 1, None)]
 
 
-def test_catching_up_rewrites_only_what_changed(spark, hourly):
+def test_catching_up_rewrites_only_what_changed(spark, tmp_path, hourly):
     early = [tick(clock, p, s) for s in "ABCDEFGH" for clock, p in [("01:10", 10), ("03:20", 30)]]
-    refresh.replace_series(HOURS.summarise(frame(spark, early)), hourly)
+    job = IncrementalRefresh(hourly, tmp_path / "summaries")
+    job.add(HOURS.summarise(frame(spark, early)), "early")
     files = set(hourly.read().inputFiles())
 
-    all_ticks = frame(spark, [*early, tick("00:50", 5, landed_at="09:00")])
-    changes = refresh.apply_new_ticks(all_ticks, hourly, at("09:00"))
+    late = HOURS.summarise(frame(spark, [tick("00:50", 5, landed_at="09:00")]))
+    with stopping_at(Table, "rewrite"):
+        job.add_and_list_changes(late, "late")
+    changes = job.add_and_list_changes(late, "late")
     assert column(changes, "change_kind", "hour_ts") == ["insert", "update", "update", "delete"]
     assert stored_prices(hourly) == [(0, 1, 5), (1, 2, 10), (2, 3, 10)]
     assert hourly.read().count() == 24
     assert len(files - set(hourly.read().inputFiles())) == 1
-    assert refresh.apply_new_ticks(all_ticks, hourly, at("09:00")).isEmpty()
+    assert job.add_and_list_changes(late, "late").isEmpty()
 
 
 def test_a_cycle_stopped_between_its_stages_adds_no_tick_twice(spark, ticks, hourly):

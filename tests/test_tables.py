@@ -60,6 +60,7 @@ def test_a_partition_lost_in_the_middle_of_a_swap_is_restored(ticks, tmp_path, t
     with stopping_at(Table, "_overwrite_partitions"):
         ticks.rewrite(lambda rows: rows.withColumn("poll_id", F.col("poll_id") + 10))
     shutil.rmtree(tmp_path / "tick_date=2024-01-02")
+    assert column(ticks.read(), "poll_id") == [10, 11, 12]
     ticks.append(three_days)
     assert column(ticks.read(), "poll_id") == [0, 1, 2, 10, 11, 12]
 

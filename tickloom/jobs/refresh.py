@@ -5,20 +5,19 @@ sees a fresh row beside the row that it replaces.
 """
 
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tickloom.functions.times import utc_date, utc_instant
+from tickloom.functions.times import utc_date
 from tickloom.jobs.retention import whole_history
-from tickloom.operators.keyed import replace_keys, upsert, with_keys
-from tickloom.operators.resample import HOURS
+from tickloom.operators.keyed import upsert
 from tickloom.plans import hourly as series
 from tickloom.plans.responses import watchlisted_ticks
 from tickloom.schemas import HOURLY, PERP, SERIES, SERIES_HOUR, record
-from tickloom.sources.scratch import materialise, materialised
+from tickloom.sources.scratch import materialised
 from tickloom.sources.tables import Table, series_table
 
 
@@ -54,27 +53,6 @@ def backfill(summaries: DataFrame, hourly: Table, first_day: date, last_day: dat
     return hourly.read().select(*HOURLY.names, rebuilt.alias("rebuilt"))
 
 
-def apply_new_ticks(ticks: DataFrame, hourly: Table, landed_since: date | datetime) -> DataFrame:
-    """Catch up with the ticks landed since the last refresh, and return the rows that changed.
-
-    Only series with such ticks are recomputed, and only buckets with a change are rewritten.
-    """
-    ticks = HOURS.bucketed(series.on_standard_venues(ticks))
-    new_ticks = ticks.where(F.col("landed_at") >= utc_instant(landed_since))
-    hourly.recover()
-    with materialised(new_ticks.select(*SERIES).distinct()) as touched:
-        old = with_keys(hourly.read(hourly.partitions_of(touched)), touched)
-        new = series.standard_series(HOURS.summarise(with_keys(ticks, touched)))
-        changes = materialise(series.changed_rows(series.current_rows(old), new))
-
-    written = changes.where(F.col("change_kind") != "delete")
-    hourly.rewrite(
-        lambda stored: replace_keys(stored, changes.select(*SERIES_HOUR), written),
-        hourly.partitions_of(changes),
-    )
-    return changes
-
-
 def run_cycle(
     polls: Mapping[str, DataFrame], watchlist: DataFrame, ticks: Table, hourly: Table, load_id: str
 ) -> None:

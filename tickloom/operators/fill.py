@@ -66,6 +66,15 @@ def paged(policy: FillPolicy, page_size: int) -> FillPolicy:
     return fill
 
 
+def ending_at(policy: FillPolicy, last_position: Column) -> FillPolicy:
+    """Apply ``policy`` as if the series had no values beyond ``last_position``."""
+
+    def fill(slot: Slot) -> Column:
+        return policy(slot._replace(after=slot.after.only_if(slot.after.position <= last_position)))
+
+    return fill
+
+
 def neighbour_columns(
     key: Sequence[str], position: str, values: Sequence[str], origin: str = "0"
 ) -> list[str]:

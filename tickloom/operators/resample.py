@@ -24,6 +24,8 @@ from tickloom.functions.times import (
 from tickloom.operators import fill
 from tickloom.schemas import PRICES, SERIES
 
+# A column that fill policies can consult: how many buckets the anchored run of their series has.
+ANCHORED_LENGTH = "_anchored_length"
 _RANGE_CHUNK = 4096
 
 
@@ -106,12 +108,15 @@ class Resampler:
         """
         in_order = Window.partitionBy(*self.key).orderBy("_number")
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        start, end = ("first_ts", "last_ts") if anchored else (self.bucket, self.bucket)
-        steps = whole_steps(F.min(start).over(whole), F.max(end).over(whole), self.width)
+
+        def length(start: str, end: str) -> Column:
+            return whole_steps(F.min(start).over(whole), F.max(end).over(whole), self.width) + 1
+
         extent = {
             "_origin": F.min("_number").over(whole) - 1,
-            "_length": steps + 1,
             "_next": F.lead("_number").over(in_order),
+            "_covering_length": length(self.bucket, self.bucket),
+            ANCHORED_LENGTH: length("first_ts", "last_ts"),
         }
         neighbours = fill.neighbour_columns(self.key, "_number", self.values, "_origin")
         observed = (
@@ -122,16 +127,16 @@ class Resampler:
         )
 
         # Each observed bucket yields itself and the empty ones up to the next.
-        first, last = F.col("_own"), F.expr("least(_next - _origin - 1, _length)")
+        end = F.col(ANCHORED_LENGTH if anchored else "_covering_length")
+        first, last = F.col("_own"), F.least(F.expr("_next - _origin - 1"), end)
         if positions is not None:
             first, last = F.greatest(first, F.lit(positions[0])), F.least(last, F.lit(positions[1]))
-        position, length = F.col(index), F.col("_length")
+        position = F.col(index)
         is_observed = position == F.col("_own")
 
         def filled(name: str) -> Column:
-            before, after = fill.neighbours(name)
-            after = after.only_if(after.position <= length)
-            return policy(fill.Slot(position, F.when(is_observed, F.col(name)), before, after))
+            slot = fill.Slot(position, F.when(is_observed, F.col(name)), *fill.neighbours(name))
+            return fill.ending_at(policy, end)(slot)
 
         return explode_range(observed, first, last, index).select(
             *self.key,

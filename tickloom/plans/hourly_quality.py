@@ -7,6 +7,7 @@ from tickloom.functions.prices import differs
 from tickloom.functions.times import HOUR, bucket_number, micros, micros_between, whole_steps
 from tickloom.operators import fill
 from tickloom.operators.keyed import as_lookup, keep_last
+from tickloom.operators.resample import ANCHORED_LENGTH, HOURS
 from tickloom.plans import hourly
 from tickloom.schemas import HOURLY, PRICES, SERIES, SERIES_HOUR
 
@@ -58,11 +59,14 @@ def integrity(stored: DataFrame) -> DataFrame:
 
 def reconciliation(summaries: DataFrame, stored: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Per series: the hours that the stored table lacks, has in excess, has right or has wrong."""
-    fresh, kept = F.col("left"), F.col("right")
+    price = F.struct("last_price")
+    fresh_hours = hourly.standard_series(summaries).select(*SERIES_HOUR, price.alias("fresh"))
+    kept_hours = hourly.current_rows(stored).select(*SERIES_HOUR, price.alias("kept"))
+    fresh, kept = F.col("fresh"), F.col("kept")
     in_both = fresh.isNotNull() & kept.isNotNull()
     apart = differs(kept.last_price, fresh.last_price, tolerance)
     return (
-        _side_by_side(hourly.standard_series(summaries), hourly.current_rows(stored))
+        fresh_hours.join(kept_hours, list(SERIES_HOUR), "full")
         .groupBy(*SERIES)
         .agg(
             F.count_if(kept.isNull()).alias("missing_hours"),
@@ -74,17 +78,25 @@ def reconciliation(summaries: DataFrame, stored: DataFrame, tolerance: float = 0
 
 
 def correction_impact(summaries: DataFrame) -> DataFrame:
-    """Per series: how many hours a switch from the standard to the corrected edition changes."""
-    summaries = hourly.on_standard_venues(summaries)
-    standard, corrected = F.col("left"), F.col("right")
-    changed = differs(standard.last_price, corrected.last_price, hourly.SAME_PRICE)
+    """Per series: how many hours a switch from the standard to the corrected edition changes.
+
+    Both editions are filled side by side in one pass, so they need not be joined.
+    """
+    standard_end = F.col(ANCHORED_LENGTH)
+    standard_fill = fill.ending_at(hourly.standard_fill, standard_end)
+
+    def would_change(slot: fill.Slot) -> Column:
+        changed = differs(standard_fill(slot), fill.linear(slot), hourly.SAME_PRICE)
+        return F.when(slot.position <= standard_end, slot.value.isNull() & changed)
+
     return (
-        _side_by_side(hourly.standard_series(summaries), hourly.corrected_series(summaries))
+        HOURS.series(hourly.on_standard_venues(summaries), would_change)
+        .select(*SERIES, F.col("last_price").alias("changed"))
         .groupBy(*SERIES)
         .agg(
-            F.count(standard).alias("legacy_hours"),
-            F.count_if(standard.isNull()).alias("dropped_hours"),
-            F.count_if(standard.isNotNull() & changed).alias("changed_hours"),
+            F.count("changed").alias("legacy_hours"),
+            F.count_if(F.isnull("changed")).alias("dropped_hours"),
+            F.count_if("changed").alias("changed_hours"),
         )
     )
 
@@ -111,11 +123,3 @@ def fill_errors(ticks: DataFrame) -> DataFrame:
         .groupBy(*SERIES)
         .agg(F.count("*").alias("tested_hours"), mean_error("linear"), mean_error("carried"))
     )
-
-
-def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Per hour in either series: the structs ``left`` and ``right``, null where it is absent."""
-    price = F.struct("last_price")
-    return left.select(*SERIES_HOUR, price.alias("left")).join(
-        right.select(*SERIES_HOUR, price.alias("right")), list(SERIES_HOUR), "full"
-    )

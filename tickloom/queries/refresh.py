@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_instant
 from tickloom.jobs import refresh
+from tickloom.jobs.incremental import IncrementalRefresh
 from tickloom.operators.resample import HOURS
-from tickloom.plans.hourly import standard_series
-from tickloom.queries import shared_sql
-from tickloom.queries.shared_sql import FRESH_HOURS, HOURLY_COLUMNS, NEW_TICKS, STORED_HOURS, TICKS
+from tickloom.queries.shared_sql import (
+    FRESH_HOURS,
+    HOURLY_COLUMNS,
+    NEW_TICKS,
+    STORED_HOURS,
+    TICKS,
+    interpolated,
+    per_price,
+    standard_series,
+)
 from tickloom.queries.workspace import new_hourly_table, stored_hours, stored_ticks, venue_polls
 from tickloom.schemas import HOURLY
 from tickloom.sources.datasets import load
@@ -56,7 +64,7 @@ def polls_to_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FULL_CYCLE_SQL = f"""WITH {TICKS}, {NEW_TICKS},
 all_ticks AS (SELECT * FROM t UNION ALL BY NAME SELECT * FROM new_ticks),
-{shared_sql.standard_series("fresh", "all_ticks")}
+{standard_series("fresh", "all_ticks")}
 SELECT * FROM fresh"""
 
 
@@ -65,18 +73,18 @@ def hourly_incremental_changes(
 ) -> DataFrame:
     """The hourly rows that change when a table as of ``last_refresh`` catches up with the ticks."""
     ticks = load(spark, data_dir, "ticks")
-    known_then = ticks.where(F.col("landed_at") < utc_instant(last_refresh))
-    hourly = new_hourly_table(spark)
-    hourly.replace(standard_series(HOURS.summarise(known_then)))
-    return refresh.apply_new_ticks(ticks, hourly, last_refresh)
+    is_new = F.col("landed_at") >= utc_instant(last_refresh)
+    job = IncrementalRefresh(new_hourly_table(spark), scratch_folder(spark, "summaries"))
+    job.add(HOURS.summarise(ticks.where(~is_new)), "history")
+    return job.add_and_list_changes(HOURS.summarise(ticks.where(is_new)), f"since {last_refresh}")
 
 
-_MOVED_PRICES = shared_sql.per_price(
+_MOVED_PRICES = per_price(
     "coalesce(abs(o.{p} - n.{p}) > 1e-9 * abs(n.{p}), (o.{p} IS NULL) <> (n.{p} IS NULL))"
 )
 CHANGED_HOURS_SQL = f"""WITH {FRESH_HOURS},
 known_then AS (SELECT * FROM t WHERE landed_at < TIMESTAMP '2024-03-25'),
-{shared_sql.standard_series("earlier", "known_then")}
+{standard_series("earlier", "known_then")}
 SELECT *, 'insert' AS change_kind FROM fresh ANTI JOIN earlier USING (venue, symbol, hour_ts)
 UNION ALL SELECT *, 'delete' FROM earlier ANTI JOIN fresh USING (venue, symbol, hour_ts)
 UNION ALL SELECT n.*, 'update' FROM fresh n JOIN earlier o USING (venue, symbol, hour_ts)
@@ -110,9 +118,9 @@ def zero_fill_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 REPAIRED_PERP_HOURS_SQL = f"""WITH {STORED_HOURS},
 present AS (
   SELECT venue, symbol, hour_ts, hour_idx,
-         {shared_sql.per_price("CASE WHEN isfinite({p}) AND {p} <> 0 THEN {p} END AS {p}")}
+         {per_price("CASE WHEN isfinite({p}) AND {p} <> 0 THEN {p} END AS {p}")}
   FROM newest WHERE venue = 'perp'),
 marked AS (SELECT *, ask_price IS NULL OR bid_price IS NULL OR last_price IS NULL AS had_gap
            FROM present),
-{shared_sql.interpolated("repaired", "marked", "symbol", "epoch_us(hour_ts)")}
+{interpolated("repaired", "marked", "symbol", "epoch_us(hour_ts)")}
 SELECT * FROM repaired"""

@@ -4,10 +4,11 @@ A table is an ordinary partitioned folder that any Parquet reader can open. Spar
 doubles rows when it is rerun, and its partition overwrite loses a partition if it stops between
 dropping and replacing it. So every change is first written in full under ``_staging``. A note
 in ``_pending`` then commits it, the change is published, and the note moves to ``_applied``.
-Publishing is repeatable, so the next writer finishes whatever is still pending.
+Publishing is repeatable, so the next writer finishes whatever is still pending. Until then,
+``read`` takes the partitions of a pending rewrite from its staged copy.
 
 Appends may run side by side. A rewrite needs the table to itself, and swaps partitions one by
-one: a reader can meet old and new partitions, but never two versions of one.
+one: an outside reader can meet old and new partitions, but never two versions of one.
 """
 
 import json
@@ -27,6 +28,7 @@ from tickloom.sources.layouts import ByPeriod, BySeries, Layout
 from tickloom.sources.parquet import parquet_writer
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_REWRITE = ".rewrite"
 _PARALLEL_FILE_CALLS = 8
 
 
@@ -43,10 +45,8 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the named partitions, by default of all."""
-        if partitions is None:
-            return self._scan().select(*self.schema.names)
-        name = _partition_name(F.col(self.layout.column))
-        return self._scan().where(name.isin(list(partitions))).select(*self.schema.names)
+        rows = self._scan() if partitions is None else self._scan().where(self._is_in(partitions))
+        return rows.select(*self.schema.names)
 
     def read_series(self, venue: str, symbol: str) -> DataFrame:
         """One series. Other buckets are not opened, and sorted files let the rest be skipped."""
@@ -58,7 +58,7 @@ class Table:
 
     def read_appended(self, change_id: str) -> DataFrame:
         """The rows of one append, until a rewrite mixes them with the others."""
-        return self._scan(pathGlobFilter=f"{_token(change_id)}-*").select(*self.schema.names)
+        return self._files(pathGlobFilter=f"{_token(change_id)}-*").select(*self.schema.names)
 
     def partitions(self) -> list[str]:
         """The partitions that exist."""
@@ -81,7 +81,7 @@ class Table:
         """Add ``rows``, unless a change with this id was made before. Returns the id."""
         change_id = change_id or uuid4().hex
         for token in (self._root / "_pending").names():
-            if token == _token(change_id) or token.endswith(".rewrite"):
+            if token == _token(change_id) or token.endswith(_REWRITE):
                 self._publish(token)
         if not self.has_applied(change_id):
             with (self._root / "_staging").working_folder("append") as staging:
@@ -114,7 +114,7 @@ class Table:
             filled = set(self.partitions_of(self._staged(staging)))
             if strays := filled & (stored - replaced):
                 raise ValueError(f"the change would overwrite unread partitions {sorted(strays)}")
-            self._commit(f"{_token(change_id)}.rewrite", staging, sorted(replaced - filled))
+            self._commit(_token(change_id) + _REWRITE, staging, filled, replaced - filled)
 
     def replace(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Make ``rows`` the table's whole content."""
@@ -125,20 +125,30 @@ class Table:
         for token in (self._root / "_pending").names():
             self._publish(token)
 
-    def _commit(self, token: str, staging: StorePath, emptied: Collection[str] = ()) -> None:
-        note = {"staging": staging.name, "emptied": list(emptied)}
+    def _commit(
+        self,
+        token: str,
+        staging: StorePath,
+        filled: Collection[str] = (),
+        emptied: Collection[str] = (),
+    ) -> None:
+        note = {"staging": staging.name, "filled": sorted(filled), "emptied": sorted(emptied)}
         (self._root / "_pending" / token).write_text(json.dumps(note))
         self._publish(token)
 
+    def _pending(self, token: str) -> tuple[StorePath, list[str], list[str]]:
+        """What ``_commit`` noted: the staging folder, and the partitions to fill and to empty."""
+        note = json.loads((self._root / "_pending" / token).read_text())
+        return self._root / "_staging" / note["staging"], note["filled"], note["emptied"]
+
     def _publish(self, token: str) -> None:
-        pending = self._root / "_pending" / token
-        note = json.loads(pending.read_text())
-        staging = self._root / "_staging" / note["staging"]
-        if token.endswith(".rewrite"):
-            self._overwrite_partitions(staging, note["emptied"])
+        staging, _, emptied = self._pending(token)
+        if token.endswith(_REWRITE):
+            self._overwrite_partitions(staging, emptied)
         else:
             self._move_files_in(staging, token)
-        pending.move_to(self._root / "_applied" / token.removesuffix(".rewrite"))
+        receipt = self._root / "_applied" / token.removesuffix(_REWRITE)
+        (self._root / "_pending" / token).move_to(receipt)
 
     def _move_files_in(self, staging: StorePath, token: str) -> None:
         def move(folder: str) -> None:
@@ -159,7 +169,19 @@ class Table:
 
         _for_each(write_empty, emptied)
 
-    def _scan(self, **options: str) -> DataFrame:
+    def _scan(self) -> DataFrame:
+        rows = self._files()
+        for token in (self._root / "_pending").names():
+            if token.endswith(_REWRITE):
+                staging, filled, emptied = self._pending(token)
+                staged = self._staged(staging).withColumn(self.layout.column, self._partition)
+                rows = rows.where(~self._is_in([*filled, *emptied])).unionByName(staged)
+        return rows
+
+    def _is_in(self, partitions: Collection[str]) -> Column:
+        return _partition_name(F.col(self.layout.column)).isin(list(partitions))
+
+    def _files(self, **options: str) -> DataFrame:
         schema = schemas.record(self.schema, **{self.layout.column: self.layout.kind})
         return self.spark.read.schema(schema).options(**options).parquet(self.path)
 
@@ -184,11 +206,9 @@ class Table:
         return parquet_writer(ordered).partitionBy(column)
 
 
-def tick_table(
-    spark: SparkSession, path: str, schema: StructType = schemas.CORRECTED_TICKS
-) -> Table:
+def tick_table(spark: SparkSession, path: str) -> Table:
     """A tick table: one folder per UTC date of ``ts``, its files sorted by series and time."""
-    return Table(spark, path, schema, ByPeriod("tick_date", "ts", (*SERIES, "ts")))
+    return Table(spark, path, schemas.CORRECTED_TICKS, ByPeriod("tick_date", "ts", (*SERIES, "ts")))
 
 
 def series_table(

@@ -2,16 +2,17 @@
 
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import HOUR, WEEK, shifted
+from tickloom.jobs.incremental import IncrementalRefresh
 from tickloom.jobs.retention import whole_history
-from tickloom.operators.keyed import replace_keys
 from tickloom.operators.resample import HOURS
-from tickloom.plans.hourly import on_standard_venues, standard_series, without_nan
+from tickloom.plans.hourly import without_nan
 from tickloom.plans.responses import watchlisted_ticks
 from tickloom.schemas import (
     HOURLY_MEANS,
@@ -30,12 +31,11 @@ from tickloom.streaming.runner import Batch, Schedule, latest_landing, start, st
 
 BATCHES_PER_COMPACTION = 30
 COUNTED_VERSIONS = record(VERSIONED_HOURLY, versions_seen=LONG)
-_BY_WEEK = ByPeriod("week", "hour_ts", SERIES_HOUR, WEEK)
 
 
 def means_table(spark: SparkSession, path: str) -> Table:
     """A table of unfilled hourly means. It is kept by week, as new ticks concern recent hours."""
-    return Table(spark, path, HOURLY_MEANS, _BY_WEEK)
+    return Table(spark, path, HOURLY_MEANS, ByPeriod("week", "hour_ts", SERIES_HOUR, WEEK))
 
 
 def late_tick_table(spark: SparkSession, path: str) -> Table:
@@ -63,7 +63,7 @@ def start_closed_hours(
     Landing times are the clock. A watermark on ``ts`` would not do: one tick dated in the future
     would close every hour. Only the summaries of open hours are kept, beside the checkpoint.
     """
-    open_hours = Table(means.spark, f"{schedule.checkpoint}/open_hours", HOURLY_SUMMARIES, _BY_WEEK)
+    open_hours = series_table(means.spark, f"{schedule.checkpoint}/open_hours", HOURLY_SUMMARIES)
     closes_at = shifted("hour_ts", HOUR + grace)
 
     def store(rows: DataFrame, batch: Batch) -> None:
@@ -88,7 +88,8 @@ def start_repair(ticks: DataFrame, hourly: Table, schedule: Schedule) -> Streami
     Hourly summaries are kept beside the checkpoint. A batch adds to them and rebuilds the series
     that it touched from them, so no tick is read twice.
     """
-    return start(ticks, _Repairer(hourly, schedule).add_ticks, schedule)
+    refresh = IncrementalRefresh(hourly, f"{schedule.checkpoint}/summaries")
+    return start(ticks, partial(_add_batch, refresh), schedule)
 
 
 def start_full_cycle(
@@ -103,15 +104,15 @@ def start_full_cycle(
     The series continue the history that ``ticks`` holds when the stream first starts. From then
     on the stream must be the only job that adds or corrects ticks.
     """
-    repairer = _Repairer(hourly, schedule)
+    refresh = IncrementalRefresh(hourly, f"{schedule.checkpoint}/summaries")
 
     def store(rows: DataFrame, batch: Batch) -> None:
         ticks.recover()
         if batch.number == 0 and ticks.partitions() and not ticks.has_applied(batch.change_id):
-            repairer.add_history(whole_history(ticks))
+            refresh.add(whole_history(ticks), f"{batch.change_id}/history")
         with materialised(rows) as new_ticks:
             ticks.append(new_ticks, batch.change_id)
-            repairer.add_ticks(new_ticks, batch)
+            _add_batch(refresh, new_ticks, batch)
 
     return start(watchlisted_ticks(polls, watchlist), store, schedule)
 
@@ -137,37 +138,10 @@ def start_newest_versions(hours: DataFrame, table: Table, schedule: Schedule) ->
     return start(without_nan(hours).withColumn("versions_seen", F.lit(1)), store, schedule)
 
 
-class _Repairer:
-    """Folds batches of ticks into stored summaries, and those into the hourly table.
-
-    Each batch's summaries are only appended, and merged with the others when they are read. Now
-    and then the merged form is written back.
-    """
-
-    def __init__(self, hourly: Table, schedule: Schedule):
-        self._hourly = hourly
-        self._summaries = series_table(
-            hourly.spark,
-            f"{schedule.checkpoint}/summaries",
-            HOURLY_SUMMARIES,
-            buckets=hourly.layout.buckets,
-        )
-
-    def add_history(self, summaries: DataFrame) -> None:
-        self._summaries.append(summaries, "history")
-
-    def add_ticks(self, ticks: DataFrame, batch: Batch) -> None:
-        self._summaries.append(HOURS.summarise(on_standard_venues(ticks)), batch.change_id)
-        arrived = self._summaries.read_appended(batch.change_id)
-        with materialised(arrived.select(*SERIES).distinct()) as touched:
-            buckets = self._hourly.partitions_of(touched)
-            history = self._summaries.read(buckets).join(touched, list(SERIES), "left_semi")
-            fresh = standard_series(HOURS.merge(history))
-            self._hourly.rewrite(
-                lambda stored: replace_keys(stored, touched, fresh), buckets, batch.change_id
-            )
-        if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
-            self._summaries.rewrite(HOURS.merge)
+def _add_batch(refresh: IncrementalRefresh, ticks: DataFrame, batch: Batch) -> None:
+    refresh.add(HOURS.summarise(ticks), batch.change_id)
+    if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
+        refresh.compact()
 
 
 def _after_published_hours(means: Table) -> Column:
