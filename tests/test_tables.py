@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import column, frame, hour, stored_hour, tick
 from tests.stops import stopping_at
 from tickloom.schemas import VERSIONED_HOURLY
+from tickloom.session import overridden
 from tickloom.sources.files import StorePath
 from tickloom.sources.scratch import materialised, scratch_folder
 from tickloom.sources.tables import Table, series_table, tick_table
@@ -86,7 +87,7 @@ def test_a_folder_with_foreign_content_is_refused(spark, tmp_path):
 def test_a_series_lies_in_one_file_in_time_order(spark, tmp_path):
     symbols = ["007", "7", "", "a/b", "A", "a"]
     rows = [stored_hour(number, 1.0, 1, symbol) for number in (2, 0, 1) for symbol in symbols]
-    series_table(spark, tmp_path, buckets=3).append(frame(spark, rows, VERSIONED_HOURLY))
+    series_table(spark, tmp_path, buckets=3).replace(frame(spark, rows, VERSIONED_HOURLY))
     files = [pq.ParquetFile(path).read().to_pylist() for path in tmp_path.rglob("*.parquet")]
     for symbol in symbols:
         pieces = [[row["hour_idx"] for row in file if row["symbol"] == symbol] for file in files]
@@ -97,6 +98,16 @@ def test_a_series_lies_in_one_file_in_time_order(spark, tmp_path):
     assert column(reopened.read_series("spot", "007"), "symbol") == ["007"] * 3
 
 
+def test_an_append_splits_a_hot_partition_over_files(spark, tmp_path):
+    versions = spark.range(0, 200_000, numPartitions=8).select(
+        F.lit("spot").alias("venue"), F.lit("A").alias("symbol"), F.xxhash64("id").alias("hour_idx")
+    )
+    table = series_table(spark, tmp_path, buckets=2)
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        table.append(versions)
+    assert len(table.partitions()) == 1 < len(table.read().inputFiles())
+
+
 def test_temporary_rows_are_freed_after_their_block(spark):
     with materialised(spark.range(3)) as rows:
         files = rows.inputFiles()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.names import folder_name
 from tickloom.plans.hourly import current_rows
 from tickloom.schemas import HOURLY, SERIES
+from tickloom.session import overridden
 from tickloom.sources.files import StorePath
 
 _FOLDERS = {"venue_folder": "venue", "symbol_folder": "symbol"}
@@ -45,7 +46,10 @@ def read_exported(spark: SparkSession, path: str, venue: str, symbol: str) -> Da
 
 def describe_export(spark: SparkSession, path: str) -> DataFrame:
     """What each series' folder holds, as read back."""
-    rows = spark.read.schema(HOURLY).option("recursiveFileLookup", "true").parquet(path)
+    # By default Spark would start a task for every folder just to list it.
+    tasks = spark.sparkContext.defaultParallelism
+    with overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        rows = spark.read.schema(HOURLY).option("recursiveFileLookup", "true").parquet(path)
     return rows.groupBy(*SERIES).agg(
         F.count("*").alias("hour_count"),
         F.min("hour_ts").alias("first_hour"),

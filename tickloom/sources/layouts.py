@@ -7,7 +7,7 @@ configuration and does not grow with the data.
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
@@ -29,17 +29,13 @@ class ByPeriod:
     def partition(self) -> Column:
         return utc_date(floor_time(self.time, self.period))
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """Small periods share a task, and a large one is split over many."""
-        return rows.hint("rebalance", self.column)
-
 
 @dataclass(frozen=True)
 class BySeries:
-    """Series are hashed into buckets; each lies in one piece, in the order of ``order``.
+    """Series are hashed into buckets; a rewrite leaves each in one piece, sorted by ``order``.
 
-    It suits tables with at most a row per series and hour, where a busy series is no longer
-    than a quiet one and the buckets come out even.
+    It suits tables with a row per series and hour, where a busy series is no longer than a
+    quiet one and the buckets come out even.
     """
 
     buckets: int
@@ -54,9 +50,5 @@ class BySeries:
     def bucket_of(self, venue: Column, symbol: Column) -> Column:
         return F.pmod(F.xxhash64(venue, symbol), F.lit(self.buckets)).cast(self.kind)
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """Each bucket gets a task of its own."""
-        return rows.repartitionById(self.buckets, self.column)
-
 
 Layout = ByPeriod | BySeries

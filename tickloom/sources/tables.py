@@ -84,9 +84,7 @@ class Table:
             if token == _token(change_id) or token.endswith(_REWRITE):
                 self._publish(token)
         if not self.has_applied(change_id):
-            with (self._root / "_staging").working_folder("append") as staging:
-                self._writer(self._conformed(rows)).save(str(staging / "rows"))
-                self._commit(_token(change_id), staging)
+            self._add_files(rows, change_id, whole_series=False)
         return change_id
 
     def rewrite(
@@ -107,7 +105,7 @@ class Table:
         replaced = stored if partitions is None else stored & set(partitions)
         rows = change(self.read(partitions))
         if not stored:
-            self.append(rows, change_id)
+            self._add_files(rows, change_id, whole_series=True)
             return
         with (self._root / "_staging").working_folder("rewrite") as staging:
             parquet_writer(self._conformed(rows)).save(str(staging / "rows"))
@@ -125,6 +123,11 @@ class Table:
         for token in (self._root / "_pending").names():
             self._publish(token)
 
+    def _add_files(self, rows: DataFrame, change_id: str, whole_series: bool) -> None:
+        with (self._root / "_staging").working_folder("append") as staging:
+            self._writer(self._conformed(rows), whole_series).save(str(staging / "rows"))
+            self._commit(_token(change_id), staging)
+
     def _commit(
         self,
         token: str,
@@ -159,7 +162,7 @@ class Table:
 
     def _overwrite_partitions(self, staging: StorePath, emptied: Collection[str]) -> None:
         rows = self._staged(staging)
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, whole_series=True).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, mode="overwrite")
 
         # A dynamic overwrite passes over the partitions for which no row remains.
@@ -199,9 +202,14 @@ class Table:
             ]
         )
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, whole_series: bool) -> DataFrameWriter:
         column = self.layout.column
-        placed = self.layout.distribute(rows.withColumn(column, self._partition))
+        placed = rows.withColumn(column, self._partition)
+        if whole_series and isinstance(self.layout, BySeries):
+            placed = placed.repartitionById(self.layout.buckets, column)
+        else:
+            # Small partitions share a task, and a large one is split over many.
+            placed = placed.hint("rebalance", column)
         ordered = placed.sortWithinPartitions(column, *self.layout.order)
         return parquet_writer(ordered).partitionBy(column)
 
