@@ -1,5 +1,6 @@
 """Operators against brute force, with limits set low enough to take their large-input paths."""
 
+import re
 from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations, groupby, pairwise
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import START, decimal, frame
 from tests.comparison import assert_same_rows
-from tickloom.operators import keyed, ordered
+from tickloom.operators import blocks, keyed, ordered
 from tickloom.operators.asof import asof_join
 from tickloom.operators.clipping import clipped_means
 from tickloom.operators.overlap import overlapping_pairs
@@ -46,17 +47,17 @@ def test_upsert_prefers_fresh_rows_even_with_nulls(spark):
 
 
 def test_blocks_cut_a_hot_key_into_ordered_pieces(spark):
-    rows = spark.range(50_000).withColumns({"key": F.lit("hot"), "same": F.lit(0)})
-    blocks = (
-        ordered.with_blocks(rows, ["key"], ["same", "id"], block_rows=500)
+    rows = spark.range(50_000, numPartitions=4).selectExpr("id", "'hot' AS key", "0 AS same")
+    pieces = (
+        blocks.with_blocks(rows, ["key"], ["same", "id"], block_rows=500)
         .groupBy("_block")
         .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("size"))
         .orderBy("_block")
         .collect()
     )
-    assert sum(block.size for block in blocks) == 50_000
-    assert max(block.size for block in blocks) < 5_000
-    assert all(earlier.high < later.low for earlier, later in pairwise(blocks))
+    assert sum(piece.size for piece in pieces) == 50_000
+    assert max(piece.size for piece in pieces) < 5_000
+    assert all(earlier.high < later.low for earlier, later in pairwise(pieces))
 
 
 @pytest.mark.parametrize("block_rows", [4, 100_000])
@@ -79,15 +80,26 @@ def test_row_numbers_put_nulls_last_and_copies_in_a_row(spark, block_rows):
 def test_the_next_row_is_found_across_blocks(spark, block_rows):
     times = sorted([*range(0, 200, 3), 30, 30, 90])
     rows = table(spark, [(key, time) for key in "ab" for time in times], key=TEXT, time=LONG)
-    linked = ordered.with_next(rows, ["key"], ["time"], "next", block_rows)
-    expected = [(key, *pair) for key in "ab" for pair in pairwise([*times, None])]
+    linked = ordered.distinct_with_next(rows, ["key"], ["time"], "next", block_rows)
+    expected = [(key, *pair) for key in "ab" for pair in pairwise([*sorted(set(times)), None])]
     assert_same_rows(linked.select("key", "time", "next.time").collect(), expected)
 
 
-def test_totals_stay_exact_beyond_the_largest_number_of_cuts(spark):
-    rows = spark.range(ordered.MAX_CUTS + 5_000).withColumn("key", F.lit("hot"))
+def test_a_mass_of_copies_is_dropped_before_the_shuffle(spark, capsys):
+    rows = spark.range(300_000).selectExpr("'hot' AS key", "least(id, 99) AS x")
+    distinct = blocks.distinct_in_blocks(rows, ["key"], ["x"], block_rows=5_000)
+    assert sorted(row.x for row in distinct.collect()) == list(range(100))
+    distinct.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) == 100
+
+
+def test_results_stay_exact_beyond_the_largest_number_of_cuts(spark):
+    rows = spark.range(blocks.MAX_CUTS + 5_000).withColumn("key", F.lit("hot"))
     totals = ordered.with_total_before(rows, ["key"], ["id"], F.lit(1), "before", block_rows=1)
-    assert totals.where(F.col("before") == F.col("id")).count() == ordered.MAX_CUTS + 5_000
+    assert totals.where(F.col("before") == F.col("id")).count() == blocks.MAX_CUTS + 5_000
+    linked = ordered.distinct_with_next(rows, ["key"], ["id"], "next", block_rows=1)
+    assert linked.where("next.id = id + 1").count() == blocks.MAX_CUTS + 4_999
 
 
 @pytest.mark.parametrize("block_rows", [2, 15, 100_000])
@@ -181,7 +193,7 @@ def test_overlaps_agree_with_comparing_all_pairs(spark):
     ]
     rows = [(*owner, item) for owner, held in items.items() for item in held]
     holdings = table(spark, rows + rows[:40], scope=TEXT, name=TEXT, item=LONG)
-    pairs = overlapping_pairs(holdings, ["scope"], "name", ["item"], 3)
+    pairs = overlapping_pairs(holdings, ["scope"], "name", ["item"], 3, holders_per_task=4)
     assert_same_rows(pairs.collect(), expected)
 
 

@@ -10,74 +10,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.binding import computed_once
+from tickloom.operators.blocks import BLOCK_ROWS, distinct_in_blocks, with_blocks, with_row_ids
 from tickloom.sources.scratch import materialise
 
-BLOCK_ROWS = 50_000
-# Bounds what is broadcast. Larger inputs get longer blocks, not more of them.
-MAX_CUTS = 65_535
 _EARLIER = (Window.unboundedPreceding, -1)
 
 
-def with_blocks(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[Column | str],
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Add ``_block``, which rises with ``order`` in each key about every ``block_rows`` rows.
-
-    It is null for keys that are not cut. ``_next_block`` holds the ``order`` values of the row
-    that begins the next block. Every row is kept. Blocks begin at rows chosen by their hash, so
-    they follow the density of the data and are the same when a task is retried. Rows that tie
-    in ``order`` share a block, so drop copies first or tell them apart with ``with_row_ids``.
-    """
-    placed = rows.withColumn("_place", _place(order))
-    draw = F.xxhash64(*key, "_place") / 2.0**64 + 0.5
-    cuts = materialise(
-        placed.select(*key, "_place", draw.alias("_draw"))
-        .where(F.col("_draw") < 1 / block_rows)
-        .orderBy("_draw", *key, "_place")
-        .limit(MAX_CUTS)
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-    )
-    (most_cuts,) = cuts.select(F.max(F.size("_cuts"))).first()
-    if most_cuts is None:
-        no_place = F.lit(None).cast(cuts.schema["_cuts"].dataType.elementType)
-        return rows.withColumns({"_block": F.lit(None).cast("int"), "_next_block": no_place})
-
-    searched = placed.join(F.broadcast(cuts), list(key), "left").withColumn(
-        "_block", F.when(F.col("_cuts").isNotNull(), 0)
-    )
-    # A binary search, unrolled so that it stays inside whole-stage code generation.
-    for power in reversed(range(most_cuts.bit_length())):
-        step = 2**power
-        passed = f"get(_cuts, _block + {step - 1}) <= _place"
-        searched = searched.withColumn("_block", F.expr(f"_block + IF({passed}, {step}, 0)"))
-    found = F.struct("_block", F.get("_cuts", F.col("_block")).alias("_next_block"))
-    return searched.withColumn("_found", computed_once(found)).select(*rows.columns, "_found.*")
-
-
-def with_row_ids(rows: DataFrame) -> DataFrame:
-    """Add a unique ``_id``, a last order column by which even a mass of copies can be cut.
-
-    The rows are stored with their ids, so that a retried task sees the same ones.
-    """
-    return materialise(rows.withColumn("_id", F.monotonically_increasing_id()))
-
-
-def with_next(
+def distinct_with_next(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
     name: str,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Add, as the struct ``name``, the ``order`` columns of the key's next row; null at its end."""
-    following = F.lead(_place(order)).over(Window.partitionBy(*key, "_block").orderBy(*order))
-    return with_blocks(rows, key, order, block_rows).select(
-        *rows.columns, F.coalesce(following, "_next_block").alias(name)
+    """The distinct values of ``key`` and ``order``, each beside the key's next one.
+
+    That is added as the struct ``name``, which is null at the key's end.
+    """
+    following = F.lead(F.struct(*order)).over(Window.partitionBy(*key, "_block").orderBy(*order))
+    return distinct_in_blocks(rows, key, order, block_rows).select(
+        *key, *order, F.coalesce(following, "_next_block").alias(name)
     )
 
 
@@ -143,8 +95,10 @@ def constant_runs(
     """The maximal runs of at least ``min_length`` consecutive rows with equal ``values``.
 
     Gives the key, ``run_no`` from 1, the ``first`` and ``last`` value of the leading order
-    column, the run's ``length`` and its values. ``order`` must not tie within a key.
+    column, the run's ``length`` and its values. Ties in ``order`` are broken by ``values``, and
+    rows that are equal in both count once.
     """
+    order = [*order, *values]
     state = F.struct(*values)
     in_block = Window.partitionBy(*key, "_block").orderBy(*order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -155,7 +109,7 @@ def constant_runs(
     }
     at_edge = F.isnull("_starts") | F.isnull("_ends")
     pieces = materialise(
-        with_blocks(rows, key, order, block_rows)
+        distinct_in_blocks(rows, key, order, block_rows)
         .withColumns(changes)
         .where(at_edge | ~F.col("_starts") | ~F.col("_ends") | F.lit(min_length < 2))
         .withColumn("_piece", F.count_if(F.coalesce("_starts", F.lit(True))).over(so_far))

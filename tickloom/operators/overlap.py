@@ -15,6 +15,7 @@ def overlapping_pairs(
     owner: str,
     item: Sequence[str],
     min_shared: int,
+    holders_per_task: int = 200,
 ) -> DataFrame:
     """Per scope, the pairs ``owner_a < owner_b`` with at least ``min_shared`` common items.
 
@@ -47,9 +48,15 @@ def overlapping_pairs(
     def side(rows: DataFrame, name: str, *extra: str) -> DataFrame:
         return rows.select(*bundle, F.col("owner").alias(name), *extra)
 
+    # A bundle with many holders is paired in several tasks.
+    salts = F.ceil(F.col("holders") / holders_per_task)
+    tasks = holdings.sparkSession.sparkContext.defaultParallelism
+    once = telling.withColumn("salt", F.pmod(F.xxhash64("owner"), salts))
+    per_salt = telling.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     proposed = materialise(
-        side(telling, "owner_a", *measures)
-        .join(side(telling, "owner_b"), bundle)
+        side(once, "owner_a", "salt", *measures)
+        .repartition(tasks, *bundle, "salt")
+        .join(side(per_salt, "owner_b", "salt").hint("merge"), [*bundle, "salt"])
         .where(F.col("owner_a") < F.col("owner_b"))
         .transform(_totals, scope)
     )

@@ -12,7 +12,7 @@ from tickloom.functions.times import (
     utc_date,
 )
 from tickloom.operators.clipping import clipped_means
-from tickloom.operators.ordered import with_next
+from tickloom.operators.ordered import distinct_with_next
 from tickloom.operators.resample import HOURS, Resampler
 from tickloom.schemas import PRICES, SERIES, SERIES_HOUR
 
@@ -57,12 +57,12 @@ def time_weighted_means(ticks: DataFrame) -> DataFrame:
     Of ticks with the same time, all but the last by poll and price stand for no time at all.
     """
     order = ["ts", "poll_id", "last_price"]
-    prices = ticks.dropna(subset=["symbol", "ts", "last_price"]).select(*SERIES, *order).distinct()
+    prices = ticks.dropna(subset=["symbol", "ts", "last_price"])
     until = F.least("next.ts", shifted("ts", HOUR))
     own_and_next_hour = F.array(floor_time("ts"), shifted(floor_time("ts"), HOUR))
     stood = micros_between(F.greatest("ts", "hour_ts"), F.least(until, shifted("hour_ts", HOUR)))
     return (
-        with_next(prices, SERIES, order, "next")
+        distinct_with_next(prices, SERIES, order, "next")
         .withColumn("hour_ts", F.explode(own_and_next_hour))
         .where(stood > 0)
         .groupBy(*SERIES_HOUR)

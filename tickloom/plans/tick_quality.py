@@ -31,11 +31,8 @@ def rejection_reason(max_age: timedelta = 90 * DAY) -> Column:
 
 def frozen_runs(ticks: DataFrame, min_ticks: int = 5) -> DataFrame:
     """The stretches of at least ``min_ticks`` distinct ticks whose three prices never change."""
-    order = ["ts", "poll_id", *PRICES]
-    samples = _complete(ticks).select(*SERIES, *order).distinct()
-    return constant_runs(samples, SERIES, order, PRICES, min_ticks).withColumnsRenamed(
-        {"first": "first_ts", "last": "last_ts", "length": "tick_count"}
-    )
+    runs = constant_runs(_complete(ticks), SERIES, ["ts", "poll_id"], PRICES, min_ticks)
+    return runs.withColumnsRenamed({"first": "first_ts", "last": "last_ts", "length": "tick_count"})
 
 
 def spikes(ticks: DataFrame, limit: Decimal = Decimal("0.05"), min_ticks: int = 5) -> DataFrame:

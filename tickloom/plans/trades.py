@@ -9,7 +9,7 @@ from tickloom.functions.binding import computed_once
 from tickloom.functions.prices import parse_decimal, ratio
 from tickloom.functions.times import floor_time, from_epoch_millis, is_epoch_millis
 from tickloom.operators.keyed import as_lookup
-from tickloom.operators.ordered import with_next
+from tickloom.operators.ordered import distinct_with_next
 from tickloom.schemas import PRICE_SUM
 from tickloom.sources.scratch import materialise
 
@@ -112,7 +112,7 @@ def missed_trades(trades: DataFrame) -> DataFrame:
     last_missed = F.col("next.trade_id") - 1
     known = materialise(trades.select("symbol", "trade_id", "ts"))
     return (
-        with_next(known, ["symbol"], ["trade_id", "ts"], "next")
+        distinct_with_next(known, ["symbol"], ["trade_id", "ts"], "next")
         .where(last_missed > F.col("trade_id"))
         .select(
             "symbol",
