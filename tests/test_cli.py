@@ -16,7 +16,8 @@ HOUR_MILLIS = 3_600_000
 def run(spark, tmp_path):
     """Runs a command. Positional names are options that point at the folder of the same name."""
     polls = [poll(n, spot_body(10 * n, START_MILLIS + n * HOUR_MILLIS)) for n in (1, 2, 5)]
-    land(frame(spark, polls, schemas.POLLS), str(tmp_path / "spot"))
+    for delivery in (polls[:1], polls[1:]):
+        land(frame(spark, delivery, schemas.POLLS), str(tmp_path / "spot"))
     watchlist(spark, "A").write.parquet(str(tmp_path / "watchlist"))
 
     def run_command(command, *folders):
@@ -66,6 +67,12 @@ def test_stream_then_publish_and_import(spark, tmp_path, run):
     assert prices(spark, tmp_path / "ticks") == [10, 20, 30, 50]
 
 
+def test_a_backlog_is_ingested_in_several_batches(spark, tmp_path, run):
+    run("stream --once --max-batch-bytes 1", "spot", "watchlist", "ticks", "checkpoint")
+    assert prices(spark, tmp_path / "ticks") == [10, 20, 50]
+    assert (tmp_path / "checkpoint" / "commits" / "1").exists()
+
+
 def test_queries_run_by_name(spark, data_dir, capsys):
     main(["query", "--name", "series_catalog", "--data-dir", data_dir])
     assert "covering_hours" in capsys.readouterr().out

@@ -78,6 +78,16 @@ def test_a_rewrite_may_not_spill_into_partitions_that_it_did_not_read(ticks):
     assert column(ticks.read(), "poll_id") == [0, 1, 2]
 
 
+def test_a_rewrite_gives_up_rather_than_lose_a_concurrent_append(ticks, three_days):
+    def overtaken(rows):
+        ticks.append(three_days)
+        return rows
+
+    with pytest.raises(RuntimeError, match="another job"):
+        ticks.rewrite(overtaken)
+    assert ticks.read().count() == 6
+
+
 def test_a_folder_with_foreign_content_is_refused(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a table")
     with pytest.raises(ValueError, match="notes.txt"):

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -38,6 +39,7 @@ _OPTIONS = {
     "keys": {"help": "Parquet table of keys"},
     "last_day": {"help": "last UTC date to rebuild", "type": date.fromisoformat},
     "load_id": {"help": "name of this load; a rerun under the same name adds nothing twice"},
+    "max_batch_bytes": {"help": "take a backlog in batches of this size", "type": int},
     "name": {"help": "name of the query"},
     "once": {"help": "stop when caught up instead of running on", "action": "store_true"},
     "output": {"help": "folder for the result"},
@@ -83,11 +85,12 @@ def _stream(
     hourly=None,
     buckets=None,
     file_format="json",
+    max_batch_bytes=None,
     once=False,
 ):
     """Ingest polls every two minutes and, given an hourly table, keep that current too."""
     polls = {
-        venue: stream_landed(spark, folder, schemas.POLLS, file_format)
+        venue: stream_landed(spark, folder, schemas.POLLS, file_format, max_batch_bytes)
         for venue, folder in _folders(spot, perp).items()
     }
     listed, table = _read(spark, watchlist, schemas.WATCHLIST), tick_table(spark, ticks)
@@ -198,6 +201,8 @@ def main(argv: Sequence[str] | None = None) -> None:
                 **_OPTIONS[parameter.name],
             )
     arguments = vars(parser.parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tickloom").setLevel(logging.INFO)
     arguments.pop("command")(SparkSession.getActiveSession() or get_session(), **arguments)
 
 

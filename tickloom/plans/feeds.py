@@ -3,7 +3,7 @@
 from datetime import timedelta
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import is_quote, spread_bps
@@ -173,7 +173,7 @@ def distinct_observations(ticks: DataFrame) -> DataFrame:
     """
     week = Window.partitionBy("venue").orderBy(F.unix_date("tick_date")).rangeBetween(-6, 0)
 
-    def sketch(*names: str):
+    def sketch(*names: str) -> Column:
         return F.theta_sketch_agg(F.xxhash64(*names), _SKETCH_BITS)
 
     weekly = F.theta_union_agg("symbols", _SKETCH_BITS).over(week)

@@ -4,7 +4,7 @@ A spot response holds a best quote and recent trades; a perp response holds inst
 snapshots. Everything a tick needs is in one row, so these plans also run on streams, stateless.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -172,5 +172,5 @@ def _first_and_last_seen() -> list[Column]:
     return [F.min("landed_at").alias("first_seen"), F.max("landed_at").alias("last_seen")]
 
 
-def _united(parts) -> DataFrame:
+def _united(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

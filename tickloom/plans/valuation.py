@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import exact_mean
@@ -45,7 +45,7 @@ def asset_prices(ticks: DataFrame, markets: DataFrame, currency: str) -> DataFra
 def _links(ticks: DataFrame, markets: DataFrame) -> DataFrame:
     """Both directions of every market priced on a date: ``neighbour = factor * asset``."""
 
-    def link(asset: str, neighbour: str, factor):
+    def link(asset: str, neighbour: str, factor: Column) -> Column:
         return F.struct(
             F.col(asset).alias("asset"), F.col(neighbour).alias("neighbour"), factor.alias("factor")
         )

@@ -49,6 +49,10 @@ class StorePath:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
+    def file_count(self) -> int:
+        """How many files lie below this folder; none if it is absent."""
+        return self._store.getContentSummary(self._path).getFileCount() if self.exists() else 0
+
     def read_text(self) -> str:
         stream = self._store.open(self._path)
         try:

@@ -12,6 +12,7 @@ one: an outside reader can meet old and new partitions, but never two versions o
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
@@ -27,6 +28,8 @@ from tickloom.sources.files import StorePath
 from tickloom.sources.layouts import ByPeriod, BySeries, Layout
 from tickloom.sources.parquet import parquet_writer
 
+log = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _REWRITE = ".rewrite"
 _PARALLEL_FILE_CALLS = 8
@@ -101,6 +104,7 @@ class Table:
         change_id = change_id or uuid4().hex
         if self.has_applied(change_id) or (partitions is not None and not partitions):
             return
+        changes_before = self._change_count()
         stored = set(self.partitions())
         replaced = stored if partitions is None else stored & set(partitions)
         rows = change(self.read(partitions))
@@ -112,6 +116,8 @@ class Table:
             filled = set(self.partitions_of(self._staged(staging)))
             if strays := filled & (stored - replaced):
                 raise ValueError(f"the change would overwrite unread partitions {sorted(strays)}")
+            if self._change_count() != changes_before:
+                raise RuntimeError(f"another job changed {self.path} during the rewrite")
             self._commit(_token(change_id) + _REWRITE, staging, filled, replaced - filled)
 
     def replace(self, rows: DataFrame, change_id: str | None = None) -> None:
@@ -121,8 +127,12 @@ class Table:
     def recover(self) -> None:
         """Finish the changes that a stopped job committed but did not publish completely."""
         for token in (self._root / "_pending").names():
+            log.warning("finishing a change that a stopped job left pending in %s", self.path)
             self._publish(token)
 
+    def _change_count(self) -> int:
+        return sum((self._root / notes).file_count() for notes in ("_pending", "_applied"))
+
     def _add_files(self, rows: DataFrame, change_id: str, whole_series: bool) -> None:
         with (self._root / "_staging").working_folder("append") as staging:
             self._writer(self._conformed(rows), whole_series).save(str(staging / "rows"))
@@ -152,6 +162,7 @@ class Table:
             self._move_files_in(staging, token)
         receipt = self._root / "_applied" / token.removesuffix(_REWRITE)
         (self._root / "_pending" / token).move_to(receipt)
+        log.info("published %s to %s", staging.name, self.path)
 
     def _move_files_in(self, staging: StorePath, token: str) -> None:
         def move(folder: str) -> None:

@@ -28,7 +28,10 @@ PAIRED_TICKS = record(
 def start_ingest(
     polls: Mapping[str, DataFrame], watchlist: DataFrame, ticks: Table, schedule: Schedule
 ) -> StreamingQuery:
-    """Append the ticks of each venue's stream of polls; several streams can share the table."""
+    """Append the ticks of each venue's stream of polls; several streams can share the table.
+
+    Restart the stream for a changed watchlist to take effect.
+    """
     new_ticks = responses.watchlisted_ticks(polls, watchlist)
     return start(new_ticks, lambda rows, batch: ticks.append(rows, batch.change_id), schedule)
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: when they run, and how their batches reach a table."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -15,6 +16,8 @@ from tickloom.session import overridden
 from tickloom.sources.scratch import materialised
 from tickloom.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -30,8 +33,11 @@ class Schedule:
 
 
 class Batch(NamedTuple):
-    """A micro-batch. Its ``change_id`` is the same when it is replayed and differs between
-    streams, so a ``Table`` that is given it applies the batch exactly once."""
+    """A micro-batch.
+
+    Its ``change_id`` is the same when it is replayed and differs between streams, so a ``Table``
+    that is given it applies the batch exactly once.
+    """
 
     number: int
     change_id: str
@@ -48,6 +54,7 @@ def start(
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store(rows, Batch(number, f"{stream_id or schedule.checkpoint}/{number}"))
+        log.info("stored batch %d of the stream at %s", number, schedule.checkpoint)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     if schedule.every is None:
@@ -80,7 +87,7 @@ def upsert_into(table: Table, rows: DataFrame, key: Sequence[str], change_id: st
     )
 
 
-def latest_landing(batch: DataFrame) -> Column:
+def latest_landing(rows: DataFrame) -> Column:
     """A stream's clock: the greatest ``landed_at`` of a batch, as a literal."""
-    (instant,) = batch.select(F.unix_micros(F.max("landed_at"))).first()
+    (instant,) = rows.select(F.unix_micros(F.max("landed_at"))).first()
     return F.timestamp_micros(F.lit(instant).cast("long"))
