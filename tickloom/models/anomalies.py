@@ -101,15 +101,18 @@ def _with_scores(hours: DataFrame) -> DataFrame:
             "activity": F.log1p("tick_count"),
         }
     )
+    quartiles = {
+        f"{name}_quartiles": F.percentile(name, [0.25, 0.5, 0.75]).over(series)
+        for name in _LEAST_SCALE
+    }
 
     def score(name: str) -> Column:
-        quartiles = F.percentile(name, [0.25, 0.5, 0.75]).over(series)
-        scale = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_OF_NORMAL
-        deviation = (F.col(name) - quartiles[1]) / F.greatest(scale, F.lit(_LEAST_SCALE[name]))
-        return deviation.alias(f"{name}_score")
+        lower, median, upper = (F.col(f"{name}_quartiles")[index] for index in range(3))
+        scale = F.greatest((upper - lower) / _QUARTILE_RANGE_OF_NORMAL, F.lit(_LEAST_SCALE[name]))
+        return ((F.col(name) - median) / scale).alias(f"{name}_score")
 
     shown = ("log_return", "spread_bps", "tick_count", "venue_gap")
-    return measured.select(*SERIES_HOUR, *shown, *map(score, _LEAST_SCALE))
+    return measured.withColumns(quartiles).select(*SERIES_HOUR, *shown, *map(score, _LEAST_SCALE))
 
 
 def _factor(row: int, column: int) -> Column:
@@ -127,14 +130,15 @@ def _correlation_factors(hours: DataFrame, scores: list[Column]) -> DataFrame:
             for a, b in combinations(range(len(scores)), 2)
         )
     )
-    for column in range(len(scores)):
 
-        def explained(row: int, column: int = column) -> Column:
-            return sum((_factor(row, k) * _factor(column, k) for k in range(column)), F.lit(0.0))
+    def explained(row: int, column: int) -> Column:
+        return sum((_factor(row, k) * _factor(column, k) for k in range(column)), F.lit(0.0))
 
-        pivot = F.sqrt(1 - explained(column))
+    # The correlations are turned into the factor in place, one matrix column at a time.
+    for column in range(len(scores)):
+        pivot = F.sqrt(1 - explained(column, column))
         below = {
-            f"factor_{row}_{column}": (_factor(row, column) - explained(row)) / pivot
+            f"factor_{row}_{column}": (_factor(row, column) - explained(row, column)) / pivot
             for row in range(column + 1, len(scores))
         }
         factors = factors.withColumns({f"factor_{column}_{column}": pivot, **below})

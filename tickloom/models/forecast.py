@@ -24,14 +24,15 @@ def coming_hours(ticks: DataFrame) -> DataFrame:
     hour, price = F.col("hour"), F.col("price")
     earlier = F.when(F.lag(hour).over(in_order) == hour - 1, F.lag(price).over(in_order))
     later = F.when(F.lead(hour).over(in_order) == hour + 1, F.lead(price).over(in_order))
-    return quoted_hours(ticks).select(
+    hours = quoted_hours(ticks).withColumns({"earlier_price": earlier, "actual_price": later})
+    return hours.select(
         *SERIES,
         shifted("hour_ts", HOUR).alias("hour_ts"),
-        later.alias("actual_price"),
+        "actual_price",
         price.alias("previous_price"),
         discounted(F.ln(F.col("close") / price)).alias("close_over_mean"),
         discounted(F.ln(price / F.col("open"))).alias("mean_over_open"),
-        discounted(F.ln(price / earlier)).alias("momentum"),
+        discounted(F.ln(price / F.col("earlier_price"))).alias("momentum"),
     )
 
 

@@ -32,6 +32,7 @@ UNTRAINED = PriceCorrection(
         "market_edges": 1.0,
     }
 )
+_LEVELS = ("pair_level", "base_level", "quote_level", "market_level")
 
 
 def train(ticks: DataFrame, markets: DataFrame, model_path: str) -> None:
@@ -84,50 +85,49 @@ def _signals(known: DataFrame, wanted: DataFrame, markets: DataFrame) -> DataFra
     guides = known.where(F.col("venue") != SPOT)
     spot = known.where(F.col("venue") == SPOT).unionByName(wanted, allowMissingColumns=True)
     rows = _with_index_levels(spot.join(markets, list(SERIES), "left"), guides, markets)
-    in_order = Window.partitionBy(*SERIES).orderBy("hour")
-
-    def nearest(direction: str, position: str, value: str) -> Point:
-        return Point(
-            *(
-                F.expr(f"{direction}(IF(price IS NULL, NULL, around)) IGNORE NULLS")
-                .over(in_order)
-                .getField(name)
-                for name in (position, value)
-            )
-        )
+    rows = _between_known_hours(rows)
+    hour, before, after = F.col("hour"), F.col("before"), F.col("after")
 
-    def line(value: str) -> Column:
-        return on_line(F.col("hour"), nearest("lag", "hour", value), nearest("lead", "hour", value))
+    def line(name: str) -> Column:
+        return on_line(hour, Point(before.hour, before[name]), Point(after.hour, after[name]))
 
-    levels = ("pair_level", "base_level", "quote_level", "market_level")
-    around = F.struct("hour", "price", "open", "open_at", "close", "close_at", *levels)
+    pair, base, quote, market = (F.col(level) - line(level) for level in _LEVELS)
+    bends = {"pair": pair, "assets": base - F.zeroifnull(quote), "market": F.zeroifnull(market)}
     between_edges = on_line(
-        F.col("hour") + 0.5, nearest("lag", "close_at", "close"), nearest("lead", "open_at", "open")
-    )
-    measured = rows.withColumn("around", around).withColumns(
-        {
-            "linear_price": line("price"),
-            "edges": F.ln(between_edges / line("price")),
-            **{f"{level}_bend": F.col(level) - line(level) for level in levels},
-        }
+        hour + 0.5, Point(before.close_at, before.close), Point(after.open_at, after.open)
     )
-
-    pair, base, quote, market = (F.col(f"{level}_bend") for level in levels)
-    bends = {"pair": pair, "assets": base - F.zeroifnull(quote), "market": F.zeroifnull(market)}
-    closest = F.coalesce(*(F.when(bend.isNotNull(), name) for name, bend in bends.items()))
-    signals = []
-    for name, bend in bends.items():
-        signals.append(F.when(closest == name, bend).alias(f"{name}_bend"))
-        signals.append(F.when(closest == name, discounted(F.col("edges"))).alias(f"{name}_edges"))
-    return measured.where(F.col("linear_price").isNotNull()).select(
+    edges = discounted(F.ln(between_edges / line("price")))
+
+    closest = F.coalesce(*(F.when(F.isnotnull(relation), relation) for relation in bends))
+    signals = [
+        F.when(closest == relation, F.col(measure)).alias(f"{relation}_{signal}")
+        for relation in bends
+        for signal, measure in (("bend", relation), ("edges", "edges"))
+    ]
+    return rows.withColumns({**bends, "edges": edges}).select(
         *wanted.columns,
-        bucket_start(F.col("hour")).alias("hour_ts"),
+        bucket_start(hour).alias("hour_ts"),
         "price",
-        "linear_price",
+        line("price").alias("linear_price"),
         *signals,
     )
 
 
+def _between_known_hours(rows: DataFrame) -> DataFrame:
+    """The rows with a known hour on both sides, the nearest ones as ``before`` and ``after``."""
+    in_order = Window.partitionBy(*SERIES).orderBy("hour")
+    facts = F.struct("hour", "price", "open", "open_at", "close", "close_at", *_LEVELS)
+    nearest = {
+        "before": F.expr("lag(known) IGNORE NULLS").over(in_order),
+        "after": F.expr("lead(known) IGNORE NULLS").over(in_order),
+    }
+    return (
+        rows.withColumn("known", F.when(F.isnotnull("price"), facts))
+        .withColumns(nearest)
+        .dropna(subset=list(nearest))
+    )
+
+
 def _with_index_levels(rows: DataFrame, guides: DataFrame, markets: DataFrame) -> DataFrame:
     """Add the log price level, at each row's hour, of the four groups of guides related to it."""
     in_order = Window.partitionBy(*SERIES).orderBy("hour")

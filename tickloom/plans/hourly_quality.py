@@ -108,8 +108,9 @@ def fill_errors(ticks: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy(*SERIES).orderBy("hour")
     hour, price = F.col("hour"), F.col("last_price")
-    before = fill.Point(F.lag(hour).over(in_order), F.lag(price).over(in_order))
-    after = fill.Point(F.lead(hour).over(in_order), F.lead(price).over(in_order))
+    point = F.struct(hour, price)
+    sides = {"before": F.lag(point).over(in_order), "after": F.lead(point).over(in_order)}
+    before, after = (fill.Point(F.col(side).hour, F.col(side).last_price) for side in sides)
 
     def mean_error(estimate: str) -> Column:
         error = F.avg(F.abs(F.col(estimate) - price) / price)
@@ -118,6 +119,7 @@ def fill_errors(ticks: DataFrame) -> DataFrame:
     return (
         hourly.positive_hourly_prices(ticks)
         .withColumn("hour", bucket_number("hour_ts"))
+        .withColumns(sides)
         .withColumns({"linear": fill.on_line(hour, before, after), "carried": before.value})
         .where(F.col("linear").isNotNull())
         .groupBy(*SERIES)
