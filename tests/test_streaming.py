@@ -208,3 +208,22 @@ def test_an_alert_is_raised_during_the_silence_and_closed_after_it(spark, tmp_pa
         ticks.deliver(*arrivals)
         run(partial(monitoring.start_silence_alerts, ticks.stream, watchlist(spark, "A"), alerts))
         assert alerts.read().collect() == expected
+
+
+def test_a_batch_without_rows_stops_no_stream(spark, tmp_path, ticks, polls):
+    listed, means = watchlist(spark, "A"), hourly.means_table(spark, tmp_path / "means")
+    jobs = [
+        (hourly.start_repair, ticks.stream, series_table),
+        (hourly.start_closed_hours, ticks.stream, means, hourly.late_tick_table),
+        (monitoring.start_price_board, ticks.stream, monitoring.board_table),
+        (monitoring.start_silence_alerts, ticks.stream, listed, monitoring.alert_table),
+        (ingest.start_ingest, streams(polls), listed, tick_table),
+        (ingest.start_deduplication, streams(polls), ingest.poll_table),
+    ]
+    ticks.deliver()
+    polls["spot"].deliver()
+    for start, *arguments, open_table in jobs:
+        folder = tmp_path / start.__name__
+        table = open_table(spark, folder / "table")
+        start(*arguments, table, Schedule(str(folder / "state"), every=None)).awaitTermination()
+        assert (folder / "state" / "commits" / "0").exists() and table.read().isEmpty()

@@ -181,7 +181,8 @@ class Table:
             folder = self._root / f"{self.layout.column}={partition}"
             rows.limit(0).write.parquet(str(folder), mode="overwrite")
 
-        _for_each(write_empty, emptied)
+        if emptied:
+            _for_each(write_empty, set(emptied) & set(self.partitions()))
 
     def _scan(self) -> DataFrame:
         rows = self._files()

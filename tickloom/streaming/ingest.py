@@ -47,12 +47,15 @@ def start_deduplication(
     """Append each venue's polls once, however much later they are delivered again.
 
     A state store would have to remember every poll for ever. But a copy has its original's
-    landing time, so it is enough to look up the ids in the table's partitions for those dates.
+    landing time, so it is enough to look up a batch's range of ids in the table's partitions for
+    its dates.
     """
     poll = ["venue", "poll_id"]
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        known = table.read(table.partitions_of(rows))
+        lowest, highest = rows.select(F.min("poll_id"), F.max("poll_id")).first()
+        same_dates = table.read(table.partitions_of(rows))
+        known = same_dates.where(F.col("poll_id").between(lowest, highest))
         table.append(rows.dropDuplicates(poll).join(known, poll, "left_anti"), batch.change_id)
 
     return start(responses.tagged_polls(polls), store, schedule)
