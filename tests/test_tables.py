@@ -43,6 +43,12 @@ def test_a_stopped_append_is_completed_not_doubled(spark, tmp_path, three_days,
     assert column(table.read(), "poll_id") == [0, 1, 2]
 
 
+def test_reading_some_partitions_lists_no_others(ticks):
+    rows = ticks.read(["2024-01-02", "1999-01-01"])
+    assert column(rows, "poll_id") == [1] and len(rows.inputFiles()) == 1
+    assert ticks.read([]).isEmpty()
+
+
 def test_appends_can_run_side_by_side(ticks, three_days):
     with ThreadPoolExecutor() as pool:
         list(pool.map(ticks.append, [three_days] * 3))

@@ -47,9 +47,8 @@ class Table:
         self._root = _claim_folder(spark, path, layout.column)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the named partitions, by default of all."""
-        rows = self._scan() if partitions is None else self._scan().where(self._is_in(partitions))
-        return rows.select(*self.schema.names)
+        """The rows of the named partitions, by default of all. No other partition is listed."""
+        return self._scan(partitions).select(*self.schema.names)
 
     def read_series(self, venue: str, symbol: str) -> DataFrame:
         """One series. Other buckets are not opened, and sorted files let the rest be skipped."""
@@ -61,7 +60,8 @@ class Table:
 
     def read_appended(self, change_id: str) -> DataFrame:
         """The rows of one append, until a rewrite mixes them with the others."""
-        return self._files(pathGlobFilter=f"{_token(change_id)}-*").select(*self.schema.names)
+        rows = self._files([self.path], pathGlobFilter=f"{_token(change_id)}-*")
+        return rows.select(*self.schema.names)
 
     def partitions(self) -> list[str]:
         """The partitions that exist."""
@@ -108,7 +108,7 @@ class Table:
         stored = set(self.partitions())
         replaced = stored if partitions is None else stored & set(partitions)
         rows = change(self.read(partitions))
-        if not stored:
+        if not replaced:
             self._add_files(rows, change_id, whole_series=True)
             return
         with (self._root / "_staging").working_folder("rewrite") as staging:
@@ -177,28 +177,36 @@ class Table:
         writer.save(self.path, mode="overwrite")
 
         # A dynamic overwrite passes over the partitions for which no row remains.
-        def write_empty(partition: str) -> None:
-            folder = self._root / f"{self.layout.column}={partition}"
-            rows.limit(0).write.parquet(str(folder), mode="overwrite")
+        def write_empty(folder: str) -> None:
+            rows.limit(0).write.parquet(folder, mode="overwrite")
 
-        if emptied:
-            _for_each(write_empty, set(emptied) & set(self.partitions()))
+        _for_each(write_empty, self._folders(emptied))
 
-    def _scan(self) -> DataFrame:
-        rows = self._files()
+    def _scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        folders = [self.path] if partitions is None else self._folders(partitions)
+        rows = self._files(folders)
         for token in (self._root / "_pending").names():
             if token.endswith(_REWRITE):
                 staging, filled, emptied = self._pending(token)
                 staged = self._staged(staging).withColumn(self.layout.column, self._partition)
                 rows = rows.where(~self._is_in([*filled, *emptied])).unionByName(staged)
-        return rows
+        return rows if partitions is None else rows.where(self._is_in(partitions))
 
     def _is_in(self, partitions: Collection[str]) -> Column:
         return _partition_name(F.col(self.layout.column)).isin(list(partitions))
 
-    def _files(self, **options: str) -> DataFrame:
+    def _folders(self, partitions: Collection[str]) -> list[str]:
+        """The folders of those of ``partitions`` that exist."""
+        existing = sorted(set(partitions) & set(self.partitions())) if partitions else []
+        return [str(self._root / f"{self.layout.column}={partition}") for partition in existing]
+
+    def _files(self, folders: list[str], **options: str) -> DataFrame:
+        if not folders:
+            nothing = self._conformed(self.spark.range(0).limit(0))
+            return nothing.withColumn(self.layout.column, self._partition)
         schema = schemas.record(self.schema, **{self.layout.column: self.layout.kind})
-        return self.spark.read.schema(schema).options(**options).parquet(self.path)
+        reader = self.spark.read.schema(schema).options(basePath=self.path, **options)
+        return reader.parquet(*folders)
 
     def _staged(self, staging: StorePath) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(str(staging / "rows"))
