@@ -61,11 +61,14 @@ class StorePath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create the file, all at once: a reader finds either the whole text or no file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create the file, all at once: a reader finds either the whole content or no file."""
         draft = StorePath(self._spark, f"{self._text.removesuffix(self.name)}_{uuid4().hex}")
         stream = self._store.create(draft._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.move_to(self)
