@@ -48,7 +48,8 @@ _SCRAMBLER = np.uint64(0xD6E8FEB86659FD93)
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 _SOURCE, _SEGMENT = ["source", "source_digest"], ["anchor", "digest"]
 _SEGMENTS = (
-    "source long, source_digest long, copies long, start int, length int, anchor long, digest long"
+    "source long, source_digest long, copies long, start int, length int, anchor long, digest long,"
+    " sightings int"
 )
 _CUT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -126,7 +127,8 @@ class _Search:
             with steps() as early_step:
                 cutter = partial(self._segments, anchor_bytes)
                 segments = early_step(map_batches(sources, cutter, _SEGMENTS))
-                totals = segments.groupBy("anchor").agg(F.sum("copies").alias("total"))
+                total = F.sum(F.col("copies") * F.col("sightings")).alias("total")
+                totals = segments.groupBy("anchor").agg(total)
                 shared = step(segments.join(totals.where(F.col("total") > 1), "anchor", "semi"))
             variants = step(_variants(shared, sources))
             sizes = variants.groupBy("anchor").count()
@@ -155,7 +157,7 @@ class _Search:
             digests = texts.fingerprints(starts[firsts], lengths)
             origins = batch.select([*_SOURCE, "copies"]).take(rows[firsts]).columns
             hashes = anchors[firsts].view(np.int64), digests.view(np.int64)
-            yield *origins, offsets[firsts], lengths, *hashes
+            yield *origins, offsets[firsts], lengths, *hashes, joined
 
     def _sorted_out(self, variants: DataFrame) -> DataFrame:
         width = shuffle_width(variants.sparkSession)
