@@ -8,9 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.support.arrays import reduce_rows
 from tickloom.llm.support.tasks import Columns, map_batches
-from tickloom.llm.support.texts import as_bytes, small_batches
+from tickloom.llm.support.texts import NON_SPACE, Texts, as_bytes, shingles, small_batches
 
+_FAMILY_SHINGLE_WORDS = 5
 _NEWTON_STEPS = 200
 _RIDGE = 1e-6
 
@@ -19,17 +21,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     """``doc_id``, ``text`` and ``label`` for up to ``max_rows`` labelled ids, picked by hash.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, and so are
-    ids with both. Only the chosen ids are broadcast; the texts are not shuffled.
+    ids with both. Of texts with the same label and min-hash one is used, lest a much copied page
+    pass its every word off as typical. Only the chosen ids are broadcast; no text is shuffled.
     """
+
+    def texts_of(labelled: DataFrame) -> DataFrame:
+        chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+        chosen = chosen.select("doc_id", F.col("label").cast("int"))
+        return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
     valid = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
-    agreed = valid.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    chosen = (
-        agreed.where(F.col("label").isin(0, 1))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-        .select("doc_id", F.col("label").cast("int"))
-    )
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    agreed = valid.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
+    families = map_batches(texts_of(agreed), _families, "doc_id long, label int, family long")
+    return texts_of(families.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id")))
 
 
 def filter_by_text(docs: DataFrame, keeps: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
@@ -71,3 +75,10 @@ class Calibration:
 
     def __call__(self, evidence: np.ndarray) -> np.ndarray:
         return sigmoid(self.slope * np.arcsinh(evidence) + self.intercept)
+
+
+def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in small_batches(batches):
+        words = Texts(as_bytes(batch["text"])).word_hashes(NON_SPACE)
+        least = reduce_rows(np.minimum, *shingles(*words, _FAMILY_SHINGLE_WORDS))
+        yield batch["doc_id"], batch["label"], least.view(np.int64)

@@ -47,7 +47,7 @@ def train_toxicity(
     max_terms: int = 500_000,
     prior: float = 8.0,
     drift: float = 1.0,
-    significance: float = 0.01,
+    significance: float = 0.05,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``label``; 1 is toxic) marks.
 
