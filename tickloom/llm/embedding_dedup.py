@@ -36,6 +36,7 @@ from tickloom.llm.support.vectors import (
     squared_distances,
     squared_norms,
 )
+from tickloom.operators.keyed import as_lookup
 
 # Rotated coordinates are rounded to whole multiples of one over this. Distances between them are
 # then exact, so all tasks agree on which block yields a pair first.
@@ -86,7 +87,7 @@ def embedding_classes(
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "point").alias("component_id"),
         )
-        alone = rows.where(F.isnull("value")).select("vec_id", F.lit(0), F.col("vec_id").alias("own"))
+        alone = rows.where(F.isnull("value")).selectExpr("vec_id", "0", "vec_id AS component_id")
         kept = F.col("vec_id") == F.col("component_id")
         return stored(linked.union(alone).withColumn("kept", kept))
 
@@ -136,7 +137,7 @@ class _SubspaceJoin:
             f"group long, vec_id long, copies long, embedding {dict(flat.dtypes)['embedding']},"
             " rotated binary, places array<struct<block: int, cell: long, at_home: boolean>>"
         )
-        grouped = flat.join(groups.where(F.col("size") > 1), ["label", "dimension"])
+        grouped = flat.join(as_lookup(groups.where(F.col("size") > 1)), ["label", "dimension"])
         return map_batches(grouped.drop("label"), self._place, schema)
 
     def links(self, placed: DataFrame) -> DataFrame:

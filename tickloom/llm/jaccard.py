@@ -21,6 +21,7 @@ from tickloom.llm import shingle_sets
 from tickloom.llm.support.components import components
 from tickloom.llm.support.tasks import Step, steps, stored
 from tickloom.llm.support.tiles import TILE, tiled
+from tickloom.operators.keyed import as_lookup
 
 _SIDES = ("one", "other")
 
@@ -93,7 +94,7 @@ class _GroupedJoin:
         """Sets and groups take the number of their first row as their id."""
         linkable = profiles.where(F.col("set_key").isNotNull())
         sets = linkable.groupBy("set_key", "group_key").agg(F.min("row").alias("set_id"))
-        groups = sets.groupBy("group_key").agg(F.min("set_id").alias("group_id"))
+        groups = as_lookup(sets.groupBy("group_key").agg(F.min("set_id").alias("group_id")))
         members = step(sets.join(groups, "group_key").select("set_key", "set_id", "group_id"))
         sizes = members.groupBy("group_id").agg(F.count("*").alias("n_sets"))
         leaders = linkable.withColumnRenamed("row", "group_id").join(sizes, "group_id")
@@ -102,7 +103,7 @@ class _GroupedJoin:
         size = F.col("n_shingles").alias("size")
         entries = entries.select("shingle", "group_id", size, position, "n_sets")
         holders = entries.groupBy("shingle").agg(F.sum("n_sets").alias("holders"))
-        postings = entries.join(holders.where(F.col("holders") > 1), "shingle", "semi")
+        postings = entries.join(as_lookup(holders.where(F.col("holders") > 1)), "shingle", "semi")
         return cls(linkable, members, step(postings.drop("n_sets")), threshold, tile_rows, step)
 
     def likely_pairs(self) -> DataFrame:
@@ -110,7 +111,7 @@ class _GroupedJoin:
         earliest = F.min(F.struct("position", "group_id", "size")).alias("other")
         hubs = self.postings.groupBy("shingle").agg(earliest)
         own = self.postings.select("shingle", F.struct("*").alias("one"))
-        between = own.join(hubs, "shingle").where(self._may_link())
+        between = own.join(as_lookup(hubs), "shingle").where(self._may_link())
         within = self.members.select("set_id", "group_id")
         return between.select("one.group_id", "other.group_id").toDF("one", "other").union(within)
 
@@ -165,7 +166,7 @@ def _contested(entries: DataFrame) -> DataFrame:
     shares = entries.groupBy("shingle", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     rivals = shares.groupBy("shingle").agg(largest, F.count("*").alias("classes"))
-    contested = entries.join(rivals.where(F.col("classes") > 1), "shingle")
+    contested = entries.join(as_lookup(rivals.where(F.col("classes") > 1)), "shingle")
     leading = (F.col("component") == F.col("largest")).alias("leading")
     return contested.select(*entries.columns, leading)
 
@@ -181,7 +182,7 @@ def _named(profiles: DataFrame, sets: DataFrame) -> DataFrame:
     alone = documents.where(F.isnull("set_key"))
     linked = documents.join(sets.select("set_key", "component"), "set_key")
     rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_key")
-    firsts = linked.groupBy("component").agg(F.min(rank).alias("first"))
+    firsts = as_lookup(linked.groupBy("component").agg(F.min(rank).alias("first")))
 
     def result(rows: DataFrame, name: Column, kept: Column) -> DataFrame:
         return rows.select(

@@ -38,8 +38,10 @@ from tickloom.llm.support.arrays import (
     spans_of_size,
     to_lists,
 )
-from tickloom.llm.support.tasks import Columns, map_batches, shuffle_width, steps, stored
+from tickloom.llm.support.tasks import Columns, map_batches, steps, stored
 from tickloom.llm.support.texts import Texts, as_bytes, small_batches
+from tickloom.operators.keyed import as_lookup
+from tickloom.session import shuffle_width
 
 _SCAN_BYTES = 1 << 17
 _SORT_BYTES = 1 << 17
@@ -128,8 +130,8 @@ class _Search:
                 cutter = partial(self._segments, anchor_bytes)
                 segments = early_step(map_batches(sources, cutter, _SEGMENTS))
                 total = F.sum(F.col("copies") * F.col("sightings")).alias("total")
-                totals = segments.groupBy("anchor").agg(total)
-                shared = step(segments.join(totals.where(F.col("total") > 1), "anchor", "semi"))
+                recurring = segments.groupBy("anchor").agg(total).where(F.col("total") > 1)
+                shared = step(segments.join(as_lookup(recurring), "anchor", "semi"))
             variants = step(_variants(shared, sources))
             sizes = variants.groupBy("anchor").count()
             # An anchor as long as the window has only a few segments: runs of one byte.
@@ -180,7 +182,7 @@ def _with_spans(docs: DataFrame, search: _Search) -> DataFrame:
     sources = docs.select(*source(docs), F.lit(1).cast("long"), F.col("text").cast("binary"))
     spans = search.spans(sources.toDF(*_SOURCE, "copies", "data"))
     # A set, because repeated rows report the same spans; a text's length bounds its size.
-    listed = spans.groupBy(*_SOURCE).agg(F.collect_set(_packed_span()).alias("spans"))
+    listed = as_lookup(spans.groupBy(*_SOURCE).agg(F.collect_set(_packed_span()).alias("spans")))
     same = [listed[name] == value for name, value in zip(_SOURCE, source(docs))]
     unused_name = "_" * (1 + max(map(len, docs.columns)))
     return docs.join(listed, same, "left").select(docs["*"], listed["spans"].alias(unused_name))
@@ -197,7 +199,7 @@ def _variants(shared: DataFrame, sources: DataFrame) -> DataFrame:
     # One row per source, so that a long text is not copied for each of its segments.
     requests = F.collect_list(F.struct(*_SEGMENT, "copies", "start", "length"))
     wanted = distinct.groupBy(*_SOURCE).agg(requests.alias("requests"))
-    paired = sources.join(wanted, _SOURCE).select("requests", "data")
+    paired = sources.join(as_lookup(wanted), _SOURCE).select("requests", "data")
     return map_batches(paired, _excerpts, "anchor long, digest long, copies long, data binary")
 
 

@@ -30,14 +30,15 @@ from tickloom.llm.support.arrays import (
     to_binary,
     to_lists,
 )
-from tickloom.llm.support.tasks import Columns, map_cogroups, map_groups, shuffle_width
+from tickloom.llm.support.tasks import Columns, map_cogroups, map_groups
 from tickloom.llm.support.texts import NON_SPACE, Texts, as_bytes, shingles, small_batches
+from tickloom.session import shuffle_width
 
 # Frequencies travel as rounded logarithms, with this many steps for each doubling.
 _LEVELS_PER_DOUBLING = 6
 _ROW_BYTES = 64
-_QUESTIONS = "chunk long, bucket long, keys binary, counts binary"
-_ANSWERS = "chunk long, bucket long, levels binary"
+_QUESTIONS = "chunk int, bucket long, keys binary, counts binary"
+_ANSWERS = "chunk int, bucket long, levels binary"
 _PROFILES = (
     "row long, doc_id long, text_key long, n_shingles long, n_unshared long, set_key binary,"
     " group_key binary, prefix array<long>, shared array<long>"
@@ -62,13 +63,12 @@ def profiles(docs: DataFrame, width: int, threshold: Fraction, chunk_bytes: int)
     needed = ceil(((size or 0) + rows * _ROW_BYTES) / chunk_bytes)
     job = _Profiler(width, threshold, max(needed, spark.sparkContext.defaultParallelism))
     keyed = texts.withColumn("text_key", text_key(F.col("text")))
-    chunks = (
-        keyed.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(job.n_chunks)))
-        .repartition(shuffle_width(spark), "chunk")
-        .distinct()
-    )
+    chunk = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(job.n_chunks)).cast("int")
+    tasks = min(shuffle_width(spark), job.n_chunks)
+    chunks = keyed.withColumn("chunk", chunk).repartitionById(tasks, "chunk").distinct()
     questions = map_groups(chunks, ["chunk"], job.ask, _QUESTIONS)
     answers = map_groups(questions, ["bucket"], _answer, _ANSWERS)
+    answers = answers.repartitionById(tasks, "chunk")
     return map_cogroups(chunks, answers, ["chunk"], job.describe, _PROFILES)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.support.tasks import Columns, map_batches, steps, stored
+from tickloom.operators.keyed import as_lookup
 
 _EDGES_PER_CONTRACTION = 1 << 19
 
@@ -57,7 +58,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _least_parents(links: DataFrame, key: str) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent")).toDF(key, "least")
+    return as_lookup(links.groupBy("node").agg(F.min("parent")).toDF(key, "least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -75,12 +75,6 @@ def steps() -> Iterator[Step]:
         yield step
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """A partition count for work that is heavy for its bytes, which Spark would coalesce."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
 def _batch_builder(
     spark: SparkSession, schema: str | StructType
 ) -> Callable[[Columns], pa.RecordBatch]:

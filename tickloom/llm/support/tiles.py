@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.keyed import as_lookup
+
 TILE = ("tile_row", "tile_column")
 
 
@@ -22,7 +24,7 @@ def tiled(
     def parts(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
-    grid = parts(left, row).join(parts(right, column), list(key))
+    grid = as_lookup(parts(left, row).join(parts(right, column), list(key)))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         placed = side.join(grid, list(key)).withColumn(own, F.pmod(F.xxhash64(*by), F.col(own)))
