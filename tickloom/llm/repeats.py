@@ -193,12 +193,13 @@ def _packed_span() -> Column:
 
 
 def _variants(shared: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each distinct segment with its number of copies and its bytes, cut from any one of them."""
-    place = (F.first(name).alias(name) for name in (*_SOURCE, "start", "length"))
-    distinct = shared.groupBy(*_SEGMENT).agg(F.sum("copies").alias("copies"), *place)
+    """Each distinct segment with its number of copies and its bytes, cut from the first of them."""
+    # Any copy would do, but a task that is run again must pick the same one.
+    place = F.min(F.struct(*_SOURCE, "start", "length")).alias("place")
+    distinct = shared.groupBy(*_SEGMENT).agg(F.sum("copies").alias("copies"), place)
     # One row per source, so that a long text is not copied for each of its segments.
     requests = F.collect_list(F.struct(*_SEGMENT, "copies", "start", "length"))
-    wanted = distinct.groupBy(*_SOURCE).agg(requests.alias("requests"))
+    wanted = distinct.select("*", "place.*").groupBy(*_SOURCE).agg(requests.alias("requests"))
     paired = sources.join(as_lookup(wanted), _SOURCE).select("requests", "data")
     return map_batches(paired, _excerpts, "anchor long, digest long, copies long, data binary")
 

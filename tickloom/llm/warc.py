@@ -81,11 +81,13 @@ def write_archives(
     marked = keyed.join(stored(originals.drop("copies")), "key", "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        part = TaskContext.get().partitionId()
+        # Another attempt may get the rows in another order, so each writes files of its own.
+        task = TaskContext.get()
+        stem = f"{folder}/pages-{task.partitionId():06d}-{task.taskAttemptId()}"
         rows = (row for batch in small_batches(batches, "payload") for row in batch.to_pylist())
         records = (_page_record(date, **row) for row in rows)
         for number, first in enumerate(records):
-            path = f"{folder}/pages-{part:06d}-{number:04d}{_ARCHIVE_SUFFIX}"
+            path = f"{stem}-{number:04d}{_ARCHIVE_SUFFIX}"
             _write_whole(path, chain([first], records), archive_bytes, level)
             yield ([path],)
 
