@@ -42,6 +42,10 @@ def test_iso_times_are_utc_unless_they_carry_an_offset(spark):
         "2024-04-01T06:00:04+05:30": datetime(2024, 4, 1, 0, 30, 4),
         "2024-04-01T06:00-0100": datetime(2024, 4, 1, 7),
         "2024-04-01T06:00+02": datetime(2024, 4, 1, 4),
+        "20240401T000212Z": datetime(2024, 4, 1, 0, 2, 12),
+        "20240401T0602-0130": datetime(2024, 4, 1, 7, 32),
+        "2024-04-01T05Z": datetime(2024, 4, 1, 5),
+        "2024-04-01T05": datetime(2024, 4, 1, 5),
     } | dict.fromkeys(["2024-02-30T00:00:00Z", "2024-04-01", "2024", "now", "T10:00", "", None])
     assert applied(spark, times.from_iso_text, expected) == expected
 

@@ -16,8 +16,11 @@ WEEK = timedelta(weeks=1)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
+# The form that feeds nearly always use, and then any calendar date and time, extended or basic.
+_USUAL_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?Z\z"
 _ISO_DATE_AND_TIME = (
-    r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)?\z"
 )
 
 
@@ -93,9 +96,8 @@ def from_epoch_millis(millis: Column) -> Column:
 
 def from_iso_text(text: Column) -> Column:
     """An ISO-8601 date and time, in UTC unless it has an offset; null if unreadable."""
-    minute, seconds, zone = (
-        F.nullif(F.regexp_extract(text, _ISO_DATE_AND_TIME, group), F.lit(""))
-        for group in (1, 2, 3)
-    )
-    seconds = F.coalesce(F.translate(seconds, ",", "."), F.lit(":00"))
-    return F.concat(minute, seconds, F.coalesce(zone, F.lit("Z"))).try_cast("timestamp")
+    extended = F.regexp_replace(text, _ISO_DATE_AND_TIME, "$1-$2-$3T$4:$5:$6$7")
+    complete = F.regexp_replace(F.translate(extended, ",", "."), r":(?!\d)", ":00")
+    zoned = F.regexp_replace(complete, r"(T[\d:.]+)\z", "$1Z")
+    readable = F.when(text.rlike(_USUAL_ISO_TIME), text).when(text.rlike(_ISO_DATE_AND_TIME), zoned)
+    return readable.try_cast("timestamp")
