@@ -77,14 +77,15 @@ def test_held_out_ticks_influence_no_estimate(spark, data_dir, tmp_path):
     assert_same_rows(tampered, honest)
 
 
-def test_a_real_gap_follows_the_same_pair_on_the_other_venue(spark, tmp_path):
-    perp = [tick(hour(n), price, "P", "perp") for n, price in enumerate([100, 104, 98, 100])]
+@pytest.mark.parametrize("moves", [(104, 98), (150, 50)])
+def test_a_real_gap_follows_the_same_pair_on_the_other_venue(spark, tmp_path, moves):
+    perp = [tick(hour(n), price, "P", "perp") for n, price in enumerate([100, *moves, 100])]
     ticks = frame(spark, [*perp, tick(hour(0), 50), tick(hour(3), 50), tick(hour(1), -1)])
     listings = [market("spot", "A", "X", "KRD"), market("perp", "P", "X", "KRD")]
     markets = frame(spark, listings, schemas.MARKETS)
     gap_fill.train(ticks, markets, str(tmp_path))
     filled = gap_fill.fill_gaps(ticks, markets, str(tmp_path))
-    assert column(filled, "estimated_price", "hour_ts") == pytest.approx([52, 49])
+    assert column(filled, "estimated_price", "hour_ts") == pytest.approx(np.array(moves) / 2)
 
 
 def test_the_forecast_beats_repeating_the_last_price(spark, data_dir):

@@ -21,7 +21,8 @@ from tickloom.sources.files import StorePath
 _USUAL_MOVE = 0.01
 # The prior weighs as much as a few usual examples.
 _PRIOR_STRENGTH = 1e-4
-_MAX_CORRECTION = 0.25
+# No price is affected by this limit; it only keeps the exponential finite and above zero.
+_MAX_CORRECTION = 600.0
 
 
 def discounted(signal: Column) -> Column:
