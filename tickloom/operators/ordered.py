@@ -146,15 +146,6 @@ def constant_runs(
     )
 
 
-def _place(order: Sequence[Column | str]) -> Column:
-    return F.struct(
-        *(
-            part if isinstance(part, str) else part.alias(f"_part{index}")
-            for index, part in enumerate(order)
-        )
-    )
-
-
 def _carried_into_blocks(
     blocked: DataFrame, key: Sequence[str], combine: Callable[..., Column], value: Column | str
 ) -> DataFrame:

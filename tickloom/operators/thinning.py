@@ -2,8 +2,8 @@
 
 import sys
 from collections.abc import Sequence
-from math import inf
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Keeps the promise when the reader's interpolation is off in the last bits.
 _SAFETY = 1 - 1e-9
+_FIRST_LOOKAHEAD = 64
 
 
 def thin(
@@ -27,7 +28,7 @@ def thin(
 
     def thin_series(series: pa.Table) -> pa.Table:
         series = series.sort_by(time)
-        times, values = series[time].to_pylist(), series[value].to_pylist()
+        times, values = series[time].to_numpy(), series[value].to_numpy()
         return series.take(fewest_points(times, values, tolerance * _SAFETY))
 
     numeric = points.withColumn(time, F.unix_micros(time))
@@ -38,26 +39,67 @@ def thin(
 def fewest_points(times: Sequence[int], values: Sequence[float], tolerance: float) -> list[int]:
     """Indices of a shortest chain of admissible lines through a series (Imai and Iri, 1988).
 
-    Each point that a line passes narrows its range of admissible slopes, and the search from a
-    start ends once that range is empty.
+    The search is breadth-first, from the latest start backwards. Each point that a line passes
+    narrows its range of admissible slopes. The two points that empty the range for one start
+    usually do so for the starts before it too, which then need no scan; so a long flat stretch
+    costs time in proportion to its length.
     """
-    last = len(times) - 1
-    lines = [0] + [last + 1] * last
-    previous = [0] * (last + 1)
-    for start in range(last):
-        needed = lines[start] + 1
-        if needed >= lines[last]:
-            continue
-        least, most = -inf, inf
-        for end in range(start + 1, last + 1):
-            run, rise = times[end] - times[start], values[end] - values[start]
-            if needed < lines[end] and least <= rise / run <= most:
-                lines[end], previous[end] = needed, start
-            slack = abs(values[end]) * tolerance
-            least, most = max(least, (rise - slack) / run), min(most, (rise + slack) / run)
-            if least > most:
+    times, values = np.asarray(times), np.asarray(values, float)
+    slack, last = np.abs(values) * tolerance, len(times) - 1
+    bounds = values - slack, values + slack
+    previous = np.full(last + 1, -1)
+    previous[0], starts = 0, [0]
+    while previous[last] < 0:
+        # From `checked` up to the blockers, every point is known to have been reached.
+        reached, blockers, checked = [], None, last
+        for start in sorted(starts, reverse=True):
+            is_blocked = blockers and _is_blocked(times, values, bounds, start, blockers)
+            if is_blocked and previous[start : checked + 1].min() >= 0:
+                checked = start
+                continue
+            ends, blockers = _admissible_ends(times, values, bounds, start)
+            ends = ends[previous[ends] < 0]
+            previous[ends], checked = start, max(blockers or [last])
+            reached += ends.tolist()
+            if previous[last] >= 0:
                 break
+        starts = reached
     chain = [last]
     while chain[-1] > 0:
-        chain.append(previous[chain[-1]])
+        chain.append(int(previous[chain[-1]]))
     return chain[::-1]
+
+
+def _admissible_ends(
+    times: np.ndarray, values: np.ndarray, bounds: Sequence[np.ndarray], start: int
+) -> tuple[np.ndarray, tuple[int, int] | None]:
+    """The points that a line from ``start`` can end at, and the two that no line gets past."""
+    lookahead = _FIRST_LOOKAHEAD
+    while True:
+        ahead = slice(start + 1, start + 1 + lookahead)
+        runs = times[ahead] - times[start]
+        slopes, lows, highs = ((level[ahead] - values[start]) / runs for level in (values, *bounds))
+        least, most = np.maximum.accumulate(lows), np.minimum.accumulate(highs)
+        ends = ahead.start + np.flatnonzero((least <= slopes) & (slopes <= most))
+        if least[-1] > most[-1]:
+            passed = (least > most).argmax() + 1
+            high, low = lows[:passed].argmax(), highs[:passed].argmin()
+            return ends, (ahead.start + high, ahead.start + low)
+        if ahead.stop >= len(times):
+            return ends, None
+        lookahead *= 8
+
+
+def _is_blocked(
+    times: np.ndarray,
+    values: np.ndarray,
+    bounds: Sequence[np.ndarray],
+    start: int,
+    blockers: tuple[int, int],
+) -> bool:
+    """Whether no line from ``start`` is high enough at one point and low enough at the other."""
+    least, most = (
+        (bound[point] - values[start]) / (times[point] - times[start])
+        for bound, point in zip(bounds, blockers)
+    )
+    return least > most

@@ -73,12 +73,12 @@ def asof_quotes(
 
 def spot_gaps_from_perp(ticks: DataFrame, markets: DataFrame) -> DataFrame:
     """Prices for empty spot hours: the last price both venues had, moved as the perp moved."""
-    prices = positive_hourly_prices(ticks).withColumnRenamed("last_price", "price")
+    prices = materialise(positive_hourly_prices(ticks).withColumnRenamed("last_price", "price"))
     first_listed = F.min("perp_symbol").alias("perp_symbol")
     guides = _on_venue(markets, PERP).groupBy(*ASSETS).agg(first_listed)
     spot = _on_venue(prices, SPOT, "price")
     pairs = (
-        with_keys(_on_venue(markets, SPOT), _on_venue(ticks, SPOT).select("spot_symbol"))
+        with_keys(_on_venue(markets, SPOT), spot.select("spot_symbol"))
         .join(as_lookup(guides), ASSETS)
         .select("spot_symbol", "perp_symbol")
     )
