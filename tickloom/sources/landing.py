@@ -5,6 +5,8 @@ from pyspark.sql.types import StructType
 
 # A landing time without an offset is UTC, not the session's local time.
 _READ_OPTIONS = {"timeZone": "UTC", "recursiveFileLookup": "true"}
+# By default a stream would pass over files modified a week before the newest that it has seen.
+_NO_AGE_LIMIT = {"maxFileAge": "3650000d"}
 # Spark's default pattern would cut times to milliseconds.
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -22,9 +24,16 @@ def stream_landed(
     schema: StructType,
     file_format: str = "json",
     max_batch_bytes: int | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
-    """The folder as a stream of its files. A backlog is taken ``max_batch_bytes`` at a time."""
-    reader = spark.readStream.options(**_READ_OPTIONS)
+    """The folder as a stream of its files, however old, taken ``max_batch_bytes`` at a time.
+
+    Every batch lists the whole folder. To keep that short, Spark can move the files that are
+    done with to the folder ``archive``, where they are kept.
+    """
+    reader = spark.readStream.options(**_READ_OPTIONS, **_NO_AGE_LIMIT)
+    if archive is not None:
+        reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.load(folder, file_format, schema)
