@@ -103,5 +103,6 @@ def maximal_segments(scores, base=0):
     total, _, start, end = max(((sum(scores[a:b]), a - b, a, b) for a, b in spans), default=[0] * 4)
     if total <= 0:
         return []
-    before, after = maximal_segments(scores[:start], base), maximal_segments(scores[end:], base + end)
+    before = maximal_segments(scores[:start], base)
+    after = maximal_segments(scores[end:], base + end)
     return [*before, (base + start, base + end, total), *after]

@@ -106,7 +106,8 @@ def test_classes_that_differ_only_in_spread_are_separated():
     points = random.normal(size=(2000, 6)) * np.where(marks, 1, 6)[:, None]
     points[:, 0] = 3
     model = quality.QualityModel.fit(points[:1000], marks[:1000])
-    assert ((model.calibration(model.discriminant(points[1000:])) > 0.5) == marks[1000:]).mean() > 0.95
+    scores = model.calibration(model.discriminant(points[1000:]))
+    assert ((scores > 0.5) == marks[1000:]).mean() > 0.95
 
 
 def test_unseen_junk_is_told_from_prose(quality_model):
@@ -149,5 +150,6 @@ def test_a_sample_is_bounded_and_skips_doubtful_labels_and_copies(spark):
     docs = documents(spark, [(None, "z"), *enumerate(["a", "b", "c", "d", "d", "e", None])])
     doubtful = [(None, 1), (0, None), (1, 7), (2, 0), (2, 1)]
     marks = labels(spark, [*doubtful, (3, 1), (4, 1), (5, 0), (5, 0), (6, 0), (99, 1)])
-    assert sorted(labelled_sample(docs, marks, 9).collect()) == [(3, "d", 1), (5, "e", 0), (6, None, 0)]
+    sample = labelled_sample(docs, marks, 9).collect()
+    assert sorted(sample) == [(3, "d", 1), (5, "e", 0), (6, None, 0)]
     assert labelled_sample(docs, marks, 2).count() <= 2

@@ -33,8 +33,8 @@ def test_families_of_near_copies_around_the_threshold(spark):
 
 
 def test_links_that_only_the_complete_run_finds(spark):
-    random = Random(2)
-    texts = [" ".join(random.sample("abcdefghijklmnopqr", random.randint(4, 9))) for _ in range(250)]
+    random, letters = Random(2), "abcdefghijklmnopqr"
+    texts = [" ".join(random.sample(letters, random.randint(4, 9))) for _ in range(250)]
     assert_classes_like_brute_force(spark, texts, 1, 0.75)
 
 

@@ -59,7 +59,8 @@ def test_any_ids_get_the_librarys_text(library, model):
     @settings(max_examples=1000)
     @given(st.lists(special | st.integers(0, 300) | st.integers(0, 31_999), max_size=8))
     def compare(ids):
-        assert decoder.decode(np.array(ids, np.uint32), np.array([len(ids)])) == [library.decode(ids)]
+        texts = decoder.decode(np.array(ids, np.uint32), np.array([len(ids)]))
+        assert texts == [library.decode(ids)]
 
     compare()
 

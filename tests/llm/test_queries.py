@@ -4,6 +4,7 @@ import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from tests.llm import brute_force
 from tests.llm.brute_force import packed_ids
 from tests.llm.builders import CLASHING, odd_corpus
 from tickloom.llm import queries
+from tickloom.llm.__main__ import main
 from tickloom.llm.datasets import load
 from tickloom.llm.support.tasks import stored
 from tickloom.llm.support.tokenization import tokenizer_file
@@ -31,13 +33,17 @@ COLUMNS = {
     queries.sentencepiece_round_trip: (
         "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     ),
-    queries.embedding_duplicates: "vec_id bigint, n_links bigint, component_id bigint, kept boolean",
+    queries.embedding_duplicates: (
+        "vec_id bigint, n_links bigint, component_id bigint, kept boolean"
+    ),
     queries.repeated_passages: (
         "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     ),
     queries.shingle_duplicates: "doc_id bigint, n_shingles bigint, component_id bigint",
     queries.quality_scores: SCORES,
-    queries.token_store_round_trip: "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint",
+    queries.token_store_round_trip: (
+        "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    ),
     corpus_pipeline.run: f"{PIECES}, ids binary",
 }
 
@@ -57,6 +63,11 @@ def token_ids(name, texts, end_id):
     return [[*encoding.ids, end_id] for encoding in encodings]
 
 
+def specified(sql, data_dir, name):
+    with duckdb.connect() as connection:
+        return sorted(connection.register(name, read(data_dir, name)).sql(sql).fetchall())
+
+
 def sha256(content):
     return hashlib.sha256(content).hexdigest()
 
@@ -122,6 +133,7 @@ def test_embedding_duplicates(spark, data_dir):
     rows = [tuple(row.values()) for row in read(data_dir, "embeddings").to_pylist()]
     found = queries.embedding_duplicates(spark, data_dir).collect()
     assert {row.vec_id: row[1:3] for row in found} == brute_force.cosine_classes(rows, 0.93)
+    assert sorted(found) == specified(queries.EMBEDDING_CLASSES_SQL, data_dir, "embeddings")
 
 
 def test_repeated_passages(spark, data_dir, texts):
@@ -135,6 +147,7 @@ def test_repeated_passages(spark, data_dir, texts):
 def test_shingle_duplicates(spark, data_dir, texts):
     found = queries.shingle_duplicates(spark, data_dir).collect()
     assert {row.doc_id: row[1:] for row in found} == brute_force.jaccard_classes(texts, 3, 0.9)
+    assert sorted(found) == specified(queries.SHINGLE_CLASSES_SQL, data_dir, "documents")
 
 
 def test_token_store_checksums(spark, data_dir, texts):
@@ -145,6 +158,11 @@ def test_token_store_checksums(spark, data_dir, texts):
     assert sorted(queries.token_store_round_trip(spark, data_dir).collect()) == expected
 
 
+def test_queries_run_by_name(spark, data_dir, tmp_path, texts):
+    main(["sentencepiece_round_trip", "--data-dir", data_dir, "--output", str(tmp_path / "result")])
+    assert pq.read_table(tmp_path / "result").num_rows == len(texts)
+
+
 def test_every_stage_of_the_pipeline_takes_effect_also_among_odd_rows(spark, data_dir):
     odd = [(name and name - 10_000, text) for name, text in odd_corpus()]
     extras = (f"1 AS `{name}`" for name in CLASHING if name != "source")
@@ -157,7 +175,8 @@ def test_every_stage_of_the_pipeline_takes_effect_also_among_odd_rows(spark, dat
     *kept, cleaned, pieces = (result.collect() for result in results)
     assert all(Counter(after) < Counter(before) for before, after in zip(kept, kept[1:]))
     distinct = [row.text for row in kept[-1]]
-    classes = brute_force.jaccard_classes(dict(enumerate(row.text for row in set(kept[-2]))), 5, 0.8)
+    with_copies = dict(enumerate(row.text for row in set(kept[-2])))
+    classes = brute_force.jaccard_classes(with_copies, 5, 0.8)
     assert len(distinct) == len({first for _, first in classes.values()})
     remaining = [rest.decode(errors="ignore") for _, rest in brute_force.repeats(distinct, 200)]
     assert sorted(row.text or "" for row in cleaned) == sorted(remaining)

@@ -1,7 +1,7 @@
 """Nearest neighbours and near-duplicate embeddings, against brute force."""
 
 from collections import defaultdict
-from math import inf, nan, sqrt
+from math import acos, cos, inf, nan, sin
 
 import numpy as np
 import pytest
@@ -67,7 +67,7 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 
 def test_links_and_classes_are_exact_across_cells_blocks_and_tiles(spark):
     vectors = clustered(3, 700, 11, 40, 0.3).tolist()
-    borderline = [[1.0, 0.0], *([c, sign * sqrt(1 - c * c)] for c, sign in [(0.930001, 1), (0.929999, -1)])]
+    borderline = [[cos(angle), sin(angle)] for angle in (0, acos(0.930001), -acos(0.929999))]
     vectors += [vectors[0]] * 50 + [[9 * x for x in vectors[1]]] + UNUSABLE * 2
     rows = [(name - 9, vector, [0, 0, 0, 1, None][name % 5]) for name, vector in enumerate(vectors)]
     rows += [(name, vector, 0) for name, vector in enumerate(borderline, 5000)]

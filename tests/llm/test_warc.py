@@ -55,7 +55,8 @@ def test_odd_pages_come_back_as_responses_and_revisits(spark, tmp_path):
         digest = b32encode(hashlib.sha1(payload).digest()).decode()
         return kind, name, original, digest, len(payload), None if kind == "revisit" else payload
 
-    assert_same_rows(records.drop("record_id", "url").collect(), [expected(*case) for case in cases])
+    found = records.drop("record_id", "url").collect()
+    assert_same_rows(found, [expected(*case) for case in cases])
     escaped = "http://a.example/%C3%A9%20x%0D%0AWARC-Type:%20forged"
     assert {row.url for row in records.select("url").collect()} == {"about:blank", escaped}
     assert len(list(tmp_path.glob("whole/*.warc.gz"))) > 3
@@ -73,7 +74,7 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 def test_each_record_becomes_a_member_byte_for_byte_also_on_a_rerun(spark, tmp_path):
     records = [
-        b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: one\r\n two\r\ncontent-length: 0\r\n\r\n\r\n\r\n",
+        b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: a\r\n b\r\ncontent-length: 0\r\n\r\n\r\n\r\n",
         compose({"WARC-Type": "resource"}, LOOKS_LIKE_A_RECORD.encode()),
         compose({"WARC-Type": "resource"}, LONG_PAGE.encode()),
     ]

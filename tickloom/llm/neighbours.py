@@ -1,4 +1,4 @@
-"""Approximate search for the largest inner products over balanced posting lists (Chen et al., 2021).
+"""Approximate search for large inner products over balanced posting lists (Chen et al., 2021).
 
 Balanced centroids are fitted to a bounded sample, and only they and their graph are held in
 memory. Every vector joins the list of its nearest centroid and, near a boundary, those of a few

@@ -96,6 +96,22 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_classes(load(spark, data_dir, "embeddings"), 0.93, within="label")
 
 
+EMBEDDING_CLASSES_SQL = """
+WITH RECURSIVE usable AS (
+  SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+  WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+    AND list_bool_or([x <> 0 FOR x IN embedding])),
+links AS (
+  SELECT a.vec_id AS one, b.vec_id AS other FROM usable a JOIN usable b USING (label)
+  WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.v, b.v) >= 0.93),
+reach AS (
+  SELECT vec_id, vec_id AS reached FROM embeddings
+  UNION SELECT vec_id, other FROM reach JOIN links ON reached = one)
+SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links,
+       min(reached) AS component_id, vec_id = min(reached) AS kept
+FROM reach GROUP BY vec_id"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing all repeated strings of 200 bytes takes from each document, and leaves."""
     removed = F.col("n_bytes") - F.length("kept")
@@ -114,6 +130,31 @@ def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", "n_shingles", "component_id")
 
 
+SHINGLE_CLASSES_SQL = r"""
+WITH RECURSIVE words AS (
+  SELECT doc_id, regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x20\x09-\x0D]+') AS w
+  FROM documents),
+shingles AS (
+  SELECT DISTINCT doc_id,
+         unnest([concat_ws(' ', w[i], w[i + 1], w[i + 2])
+                 FOR i IN generate_series(1, greatest(len(w) - 2, 1))]) AS shingle
+  FROM words WHERE len(w) > 0),
+sizes AS (
+  SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+pairs AS (
+  SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+  FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+links AS (
+  SELECT one, other FROM pairs JOIN sizes a ON one = a.doc_id JOIN sizes b ON other = b.doc_id
+  WHERE 100 * shared >= 90 * (a.n + b.n - shared)),
+reach AS (
+  SELECT doc_id, n, doc_id AS reached FROM sizes
+  UNION SELECT doc_id, n, other FROM reach JOIN links ON reached = one)
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id FROM reach GROUP BY ALL"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being of good quality."""
     docs = load_spread(spark, data_dir, "documents")

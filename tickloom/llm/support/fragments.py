@@ -32,7 +32,7 @@ class FragmentCache:
         self._used = 0
 
     def encode(self, texts: Texts, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids and the number for each, given where in the buffer a fragment may start."""
+        """All texts' ids and the number for each, given the bytes at which fragments start."""
         if self._used >= self._capacity:
             self._slots[:], self._used = 0, 0
         starts, lengths = _fragments(texts, cuts)

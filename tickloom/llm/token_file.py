@@ -32,7 +32,7 @@ _TOKENS_AT_ONCE = 1 << 22
 
 
 def encode_file(documents: np.ndarray, tokens: np.ndarray, block_tokens: int, lanes: int) -> bytes:
-    """The content of the file for ``DOCUMENT`` entries and their tokens, of which there are some."""
+    """The content of the file for ``DOCUMENT`` entries and their tokens, at least one."""
     table = FrequencyTable.of(tokens)
     encoded = [
         table.encode(tokens[first * block_tokens :][: count * length].reshape(count, length), lanes)
