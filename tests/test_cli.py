@@ -2,11 +2,21 @@ import json
 
 import pytest
 
-from tests.builders import START_MILLIS, column, decimal, frame, poll, spot_body, watchlist
+from tests.builders import (
+    START_MILLIS,
+    column,
+    decimal,
+    frame,
+    poll,
+    spot_body,
+    stored_hour,
+    watchlist,
+)
+from tests.embedded_database import embedded_database
 from tickloom import schemas
 from tickloom.cli import main
 from tickloom.jobs.database import read_published
-from tickloom.sources.embedded import embedded_database
+from tickloom.jobs.export import export_series
 from tickloom.sources.landing import land
 
 HOUR_MILLIS = 3_600_000
@@ -37,7 +47,7 @@ def test_a_tables_life_from_ingest_to_purge(spark, tmp_path, run):
     frame(spark, [fix], schemas.TICK_CORRECTIONS).write.parquet(str(tmp_path / "corrections"))
 
     run("ingest", "spot", "watchlist", "ticks")
-    run("refresh --buckets 2", "ticks", "hourly")
+    run("refresh", "ticks", "hourly")
     assert prices(spark, tmp_path / "hourly") == [10, 20, 30, 40, 50]
 
     run("retract", "ticks", "keys")
@@ -67,6 +77,25 @@ def test_stream_then_publish_and_import(spark, tmp_path, run):
     assert prices(spark, tmp_path / "ticks") == [10, 20, 30, 50]
 
 
+def test_scheduled_ingests_store_each_files_ticks_once(spark, tmp_path, run):
+    for _ in range(2):
+        run("ingest", "spot", "watchlist", "ticks")
+        run("refresh --incremental", "ticks", "hourly")
+        later = poll(6, spot_body(60, START_MILLIS + 6 * HOUR_MILLIS))
+        land(frame(spark, [later], schemas.POLLS), str(tmp_path / "spot"))
+    assert prices(spark, tmp_path / "ticks") == [10, 20, 50, 60]
+    assert prices(spark, tmp_path / "hourly") == [10, 20, 30, 40, 50, 60]
+
+
+def test_a_mistyped_table_is_an_error_and_spares_the_last_export(spark, tmp_path, run):
+    hours = frame(spark, [stored_hour(0, 7.0, 1)], schemas.VERSIONED_HOURLY)
+    export_series(hours, str(tmp_path / "output"))
+    for command in (["export", "hourly", "output"], ["refresh", "ticks", "hourly"]):
+        with pytest.raises(FileNotFoundError, match="no table"):
+            run(*command)
+    assert prices(spark, tmp_path / "output") == [7]
+
+
 def test_a_backlog_is_ingested_in_several_batches(spark, tmp_path, run):
     run("stream --once --max-batch-bytes 1", "spot", "watchlist", "ticks", "checkpoint")
     assert prices(spark, tmp_path / "ticks") == [10, 20, 50]

@@ -22,7 +22,8 @@ from tickloom import schemas
 from tickloom.jobs import export, ingest, maintenance, refresh, retention
 from tickloom.jobs.incremental import IncrementalRefresh
 from tickloom.operators.resample import HOURS
-from tickloom.sources.tables import Table, series_table, tick_table
+from tickloom.plans.accounting import load_report
+from tickloom.sources.tables import ConcurrentChange, Table, series_table, tick_table
 
 
 @pytest.fixture
@@ -32,7 +33,7 @@ def ticks(spark, tmp_path):
 
 @pytest.fixture
 def hourly(spark, tmp_path):
-    return series_table(spark, tmp_path / "hourly", buckets=4)
+    return series_table(spark, tmp_path / "hourly")
 
 
 def stored_prices(table, symbol="A"):
@@ -53,6 +54,13 @@ def test_ingest_skips_unreadable_lines_and_repeats_no_load(spark, tmp_path, tick
     assert ticks.read().count() == 1
 
 
+def test_a_load_report_accounts_for_every_day(spark):
+    earlier, added = [tick("00:00", 1), tick("30:00", 2)], [tick("01:00", 4), tick(None, None)]
+    report = load_report(frame(spark, earlier + added), frame(spark, added))
+    counts = report.orderBy("tick_date").drop("venue", "tick_date").collect()
+    assert counts == [(0, 1, 1, None), (1, 1, 2, 5), (1, 0, 1, 2)]
+
+
 def test_clean_and_quarantined_ticks_make_up_the_input(spark, tmp_path, ticks):
     rows = [tick("00:00", 1), tick("00:00", 1, bid_price=2), tick("01:00", 1, landed_at="00:00")]
     for _ in range(2):
@@ -84,7 +92,8 @@ def test_only_a_replacing_refresh_drops_hours_that_left_the_series(spark, hourly
 
 def test_catching_up_rewrites_only_what_changed(spark, tmp_path, hourly):
     early = [tick(clock, p, s) for s in "ABCDEFGH" for clock, p in [("01:10", 10), ("03:20", 30)]]
-    job = IncrementalRefresh(hourly, tmp_path / "summaries")
+    early.append(tick("400:00", 1, "in another week"))
+    job = IncrementalRefresh(hourly)
     job.add(HOURS.summarise(frame(spark, early)), "early")
     files = set(hourly.read().inputFiles())
 
@@ -94,9 +103,9 @@ def test_catching_up_rewrites_only_what_changed(spark, tmp_path, hourly):
     changes = job.add_and_list_changes(late, "late")
     assert column(changes, "change_kind", "hour_ts") == ["insert", "update", "update", "delete"]
     assert stored_prices(hourly) == [(0, 1, 5), (1, 2, 10), (2, 3, 10)]
-    assert hourly.read().count() == 24
-    assert len(files - set(hourly.read().inputFiles())) == 1
-    assert job.add_and_list_changes(late, "late").isEmpty()
+    assert hourly.read().count() == 25
+    assert len(files - set(hourly.read().inputFiles())) == 1 < len(files)
+    assert sorted(job.add_and_list_changes(late, "late").collect()) == sorted(changes.collect())
 
 
 def test_a_cycle_stopped_between_its_stages_adds_no_tick_twice(spark, ticks, hourly):
@@ -133,8 +142,10 @@ def test_a_purge_stopped_after_one_table_is_finished(spark, ticks, hourly):
     hourly.append(frame(spark, hours, schemas.VERSIONED_HOURLY))
     tables = {"ticks": ticks, "hourly": hourly}
     with stopping_at(maintenance, "delete_by_keys", call=2):
-        maintenance.purge_symbols(tables, watchlist(spark, ""))
-    maintenance.purge_symbols(tables, watchlist(spark, ""))
+        maintenance.purge_symbols(tables, watchlist(spark, ""), "purge")
+    for _ in range(2):
+        report = maintenance.purge_symbols(tables, watchlist(spark, ""), "purge").collect()
+        assert sorted(report) == [("hourly", "spot", 1, 1, 1), ("ticks", "spot", 1, 2, 1)]
     assert column(ticks.read(), "symbol") == [None, "A"]
     assert column(hourly.read(), "symbol") == ["A"]
 
@@ -163,6 +174,19 @@ def test_expiry_counts_every_tick_once_across_stops_and_late_arrivals(spark, tmp
         retention.expire_ticks(ticks, str(tmp_path / "another"), hour(24))
 
 
+def test_a_tick_that_arrives_during_expiry_is_not_lost(spark, tmp_path, ticks, monkeypatch):
+    ticks.append(frame(spark, [tick("00:00", 10)]))
+
+    def overtaken(rows):
+        ticks.append(frame(spark, [tick("00:30", 20)]))
+        return Table.partitions_of(ticks, rows)
+
+    monkeypatch.setattr(ticks, "partitions_of", overtaken)
+    with pytest.raises(ConcurrentChange):
+        retention.expire_ticks(ticks, str(tmp_path / "archive"), hour(24))
+    assert column(retention.whole_history(ticks), "last_sum") == [30]
+
+
 def test_a_second_export_replaces_the_first(spark, tmp_path):
     symbols = ["007", "7", "", "A", "a", "A ", "x/y=%'", "é", "é"]
     for exported in (["gone", "7"], symbols):

@@ -5,6 +5,7 @@ from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations, groupby, pairwise
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -12,14 +13,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import START, decimal, frame
+from tests.builders import START, decimal, frame, stored_hour
 from tests.comparison import assert_same_rows
-from tickloom.operators import blocks, keyed, ordered
+from tickloom.operators import blocks, keyed, ordered, thinning
 from tickloom.operators.asof import asof_join
 from tickloom.operators.clipping import clipped_means
 from tickloom.operators.overlap import overlapping_pairs
 from tickloom.operators.thinning import fewest_points
-from tickloom.schemas import LONG, PRICE, TEXT, TIME, record
+from tickloom.plans.hourly import reconciled
+from tickloom.schemas import LONG, PRICE, TEXT, TIME, VERSIONED_HOURLY, record
 
 
 def table(spark, rows, **columns):
@@ -39,11 +41,12 @@ def test_keep_last_never_mixes_rows(spark):
     assert_same_rows(kept, [("a", 3, None, 3, 3), ("b", 1, 20, 1, 1)])
 
 
-def test_upsert_prefers_fresh_rows_even_with_nulls(spark):
-    stored = table(spark, [("a", 1, 1), ("b", 2, 2)], key=TEXT, x=LONG, note=LONG)
-    fresh = table(spark, [("b", None), ("c", 3)], key=TEXT, x=LONG)
-    merged = keyed.upsert(stored, fresh, ["key"]).collect()
-    assert_same_rows(merged, [("a", 1, 1), ("b", None, None), ("c", 3, None)])
+def test_a_merge_prefers_fresh_rows_even_with_nulls(spark):
+    stored = frame(spark, [stored_hour(0, 1.0, 1), stored_hour(1, 2.0, 2)], VERSIONED_HOURLY)
+    fresh = frame(spark, [stored_hour(1, None, None), stored_hour(2, 3.0, None)], VERSIONED_HOURLY)
+    merged = reconciled(stored.selectExpr("*", "false AS superseded"), fresh, stored)
+    rows = merged.select("hour_idx", "last_price", "row_version", "change_kind").collect()
+    assert_same_rows(rows, [(1, 1.0, 1, None), (2, None, 3, "update"), (3, 3.0, 3, "insert")])
 
 
 def test_blocks_cut_a_hot_key_into_ordered_pieces(spark):
@@ -220,3 +223,10 @@ def test_thinning_finds_a_smallest_subset(series):
     assert restores(kept)
     for size in range(1, len(kept)):
         assert not any(restores(list(subset)) for subset in combinations(range(len(times)), size))
+
+
+def test_a_pegged_year_with_a_jump_is_thinned_in_a_few_scans():
+    values = [1.0] * 8700 + [1.5] * 60
+    with patch.object(thinning, "_admissible_ends", wraps=thinning._admissible_ends) as scan:
+        assert fewest_points(range(len(values)), values, 0.005) == [0, 8699, 8700, 8759]
+    assert scan.call_count < 10

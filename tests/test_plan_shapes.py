@@ -1,10 +1,12 @@
 """Properties of physical plans on which large runs depend."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import START, column, frame, tick
 from tickloom.operators.keyed import with_keys
 from tickloom.operators.resample import HOURS
 from tickloom.plans import responses
@@ -24,10 +26,11 @@ def plan_of(capsys):
     return explain
 
 
-def test_the_hourly_series_takes_one_scan_two_shuffles_and_no_join(spark, data_dir, plan_of):
+def test_the_hourly_series_takes_one_scan_and_shuffles_only_summaries(spark, data_dir, plan_of):
     plan = plan_of(standard_series(HOURS.summarise(load(spark, data_dir, "ticks"))))
     steps = {step: plan.count(step) for step in ("FileScan", "Exchange", "Sort ", "Join", "Python")}
-    assert steps == {"FileScan": 1, "Exchange": 2, "Sort ": 1, "Join": 0, "Python": 0}
+    assert steps == {"FileScan": 1, "Exchange": 3, "Sort ": 1, "Join": 0, "Python": 0}
+    assert plan.index("Generate") < plan.index("Exchange")
     assert "partial_sum" in plan and "poll_id" not in plan
     assert re.search(r"PushedFilters: \[.*In\(venue", plan)
 
@@ -38,11 +41,19 @@ def test_bodies_are_parsed_once_without_a_shuffle(spark, data_dir, plan_of, to_t
     assert plan.count("parseJson") == 1 and "Exchange" not in plan
 
 
-def test_reading_a_series_prunes_the_other_buckets(spark, data_dir, tmp_path, plan_of):
-    table = series_table(spark, tmp_path, buckets=4)
+def test_a_gap_of_decades_is_generated_whole_by_several_tasks(spark):
+    ticks = frame(spark, [tick(datetime(1970, 1, 20), 1), tick("00:00", 2)])
+    shares = standard_series(HOURS.summarise(ticks)).groupBy(F.spark_partition_id()).count()
+    counts = column(shares, "count")
+    assert sum(counts) == (START - datetime(1970, 1, 20)).days * 24 + 1
+    assert max(counts) < sum(counts) / 3
+
+
+def test_reading_a_series_pushes_its_symbol_into_the_scan(spark, data_dir, tmp_path, plan_of):
+    table = series_table(spark, tmp_path)
     table.append(load(spark, data_dir, "hourly_prices"))
     plan = plan_of(table.read_series("spot", "A"))
-    assert re.search(r"PartitionFilters: \[[^]]*series_bucket", plan)
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(symbol,A\)", plan)
 
 
 def test_a_key_with_a_third_of_all_rows_is_split_over_tasks(spark, plan_of):

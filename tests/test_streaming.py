@@ -1,5 +1,11 @@
-"""Streaming jobs batch by batch. Every batch is also replayed, as after a crash."""
+"""Streaming jobs batch by batch.
 
+Every batch is also replayed, as after a crash, and every file is dated a month before the last,
+as in a backlog that was moved in.
+"""
+
+import os
+import time
 from datetime import timedelta
 from functools import partial
 
@@ -30,11 +36,16 @@ class Feed:
 
     def __init__(self, spark, folder, schema=schemas.TICKS):
         folder.mkdir()
-        self._spark, self._folder, self._schema = spark, str(folder), schema
-        self.stream = stream_landed(spark, self._folder, schema)
+        self._spark, self._folder, self._schema = spark, folder, schema
+        self._modified = time.time()
+        self.stream = stream_landed(spark, str(folder), schema)
 
     def deliver(self, *rows):
-        land(frame(self._spark, rows, self._schema).coalesce(1), self._folder)
+        earlier = set(self._folder.glob("*.json"))
+        land(frame(self._spark, rows, self._schema).coalesce(1), str(self._folder))
+        for path in set(self._folder.glob("*.json")) - earlier:
+            os.utime(path, (self._modified, self._modified))
+        self._modified -= timedelta(days=30).total_seconds()
 
 
 @pytest.fixture
@@ -89,9 +100,24 @@ def test_two_running_ingests_share_a_table(spark, tmp_path, polls):
     assert column(table.read(), "poll_id") == [1, 3]
 
 
-def test_late_ticks_repair_and_can_shorten_a_series(spark, tmp_path, ticks, run, monkeypatch):
-    monkeypatch.setattr(hourly, "BATCHES_PER_COMPACTION", 2)
-    table = series_table(spark, tmp_path / "hourly", buckets=2)
+def test_a_changed_watchlist_applies_from_the_next_batch(spark, tmp_path, polls):
+    table, symbols = tick_table(spark, tmp_path / "ticks"), ["A"]
+    schedule = Schedule(str(tmp_path / "checkpoint"), timedelta(milliseconds=200))
+    stream = ingest.start_ingest(
+        streams(polls), lambda: watchlist(spark, *symbols), table, schedule
+    )
+    try:
+        for first in (1, 3):
+            polls["spot"].deliver(poll(first, spot_body(1)), poll(first + 1, spot_body(1), "B"))
+            stream.processAllAvailable()
+            symbols[:] = ["B"]
+    finally:
+        stream.stop()
+    assert column(table.read(), "poll_id") == [1, 4]
+
+
+def test_late_ticks_repair_and_can_shorten_a_series(spark, tmp_path, ticks, run):
+    table = series_table(spark, tmp_path / "hourly")
     steps = [
         ([tick("01:00", 10), tick("05:00", 50), tick("00:00", 1, "B")], [10, 20, 30, 40, 50, 1]),
         ([tick("03:00", 70)], [10, 40, 70, 60, 50, 1]),
@@ -106,7 +132,7 @@ def test_late_ticks_repair_and_can_shorten_a_series(spark, tmp_path, ticks, run,
 def test_full_cycle_continues_history_and_survives_a_stop(spark, tmp_path, polls, run):
     ticks = tick_table(spark, tmp_path / "ticks")
     ticks.append(frame(spark, [tick("00:00", 10), tick("02:00", 10)]))
-    hours = series_table(spark, tmp_path / "hourly", buckets=2)
+    hours = series_table(spark, tmp_path / "hourly")
     job = partial(hourly.start_full_cycle, streams(polls), watchlist(spark, "A"), ticks, hours)
     polls["spot"].deliver(poll(2, spot_body(50, START_MILLIS + 7_200_000)))
     polls["perp"].deliver(poll(3, perp_body(7)))
@@ -125,6 +151,7 @@ def test_running_means_take_late_ticks_unless_limited(spark, tmp_path, ticks, ru
         ticks.deliver(*arrivals)
         run(partial(hourly.start_running_means, ticks.stream, means, max_lateness=limit))
         assert column(means.read(), "last_price", "hour_ts") == expected
+    assert not (tmp_path / "checkpoint" / "state").exists()
 
 
 def test_closed_hours_are_published_once_and_late_ticks_diverted(spark, tmp_path, ticks, run):
@@ -151,7 +178,7 @@ def test_closed_hours_are_published_once_and_late_ticks_diverted(spark, tmp_path
 
 def test_an_old_version_never_overwrites_a_newer_one(spark, tmp_path, run):
     feed = Feed(spark, tmp_path / "landing", schemas.VERSIONED_HOURLY)
-    table = series_table(spark, tmp_path / "hourly", hourly.COUNTED_VERSIONS, buckets=2)
+    table = series_table(spark, tmp_path / "hourly", hourly.COUNTED_VERSIONS)
     for row in (stored_hour(0, None, version=9), stored_hour(0, 1.0, version=3)):
         feed.deliver(row)
         run(partial(hourly.start_newest_versions, feed.stream, table))
@@ -187,6 +214,15 @@ def test_replies_pair_across_batches_within_two_minutes(spark, tmp_path, run):
     run(job)
     assert column(table.read(), "trade_reply_id") == [2, 3]
 
+    for feed in (quotes, trades):
+        feed.deliver(reply(5, "50:00"))
+    run(job)
+    in_a_delayed_file = reply(6, "00:09")
+    trades.deliver(in_a_delayed_file)
+    run(job)
+    assert column(table.read(), "trade_reply_id") == [2, 3, 5, 6]
+    assert ingest.reply_table(spark, Schedule(str(tmp_path / "checkpoint"))).read().count() == 8
+
 
 def test_a_late_tick_changes_only_the_boards_count(spark, tmp_path, ticks, run):
     board = monitoring.board_table(spark, tmp_path / "board")

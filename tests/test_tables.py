@@ -1,6 +1,8 @@
 import shutil
+import time
 from concurrent.futures import ThreadPoolExecutor
-from unittest.mock import Mock
+from contextlib import nullcontext
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -94,33 +96,109 @@ def test_a_rewrite_gives_up_rather_than_lose_a_concurrent_append(ticks, three_da
     assert ticks.read().count() == 6
 
 
+def test_an_append_to_another_date_does_not_stop_a_rewrite(spark, ticks):
+    def overtaken(rows):
+        tick_table(spark, ticks.path).append(frame(spark, [tick(hour(48), 1, poll_id=9)]))
+        return rows.limit(0)
+
+    ticks.rewrite(overtaken, ["2024-01-01"])
+    assert column(ticks.read(), "poll_id") == [1, 2, 9]
+
+
+@pytest.mark.parametrize("move", [None, 7, 10, 13], ids=["whole", "set aside", "back", "new files"])
+def test_a_row_wise_rewrite_keeps_what_is_appended_meanwhile(ticks, three_days, move):
+    def overtaken(rows):
+        ticks.append(three_days)
+        return rows.withColumn("poll_id", F.col("poll_id") + 10)
+
+    with stopping_at(StorePath, "move_to", move) if move else nullcontext():
+        ticks.rewrite(overtaken, beside_appends=True)
+    assert column(ticks.read(), "poll_id") == [0, 1, 2, 10, 11, 12]
+
+
+def test_of_two_rewrites_of_one_date_the_later_gives_up(ticks):
+    def overtaken(rows):
+        ticks.rewrite(lambda same: same.withColumn("poll_id", F.lit(7)), ["2024-01-01"])
+        return rows.limit(0)
+
+    with pytest.raises(RuntimeError, match="another job"):
+        ticks.rewrite(overtaken, ["2024-01-01"], beside_appends=True)
+    assert column(ticks.read(), "poll_id") == [1, 2, 7]
+
+
+def test_an_append_waits_while_a_rewrite_of_its_date_is_published(spark, ticks):
+    rival, late = tick_table(spark, ticks.path), frame(spark, [tick(hour(0), 1, poll_id=9)])
+    appends = []
+
+    def pass_the_check_then_get_overtaken(*_):
+        appends.append(pool.submit(rival.append, late))
+        with pytest.raises(TimeoutError):
+            appends[0].result(timeout=3)
+        return False
+
+    with ThreadPoolExecutor() as pool:
+        with patch.object(ticks, "has_changed", pass_the_check_then_get_overtaken):
+            ticks.rewrite(lambda rows: rows.limit(0), ["2024-01-01"])
+        appends[0].result()
+    assert column(ticks.read(), "poll_id") == [1, 2, 9]
+
+
+def test_the_lock_of_a_killed_job_lapses(ticks, tmp_path, three_days):
+    lapses_at = int(time.time()) + 3
+    (tmp_path / "_locks" / "claim-of-a-killed-job" / str(lapses_at)).mkdir(parents=True)
+    ticks.append(three_days)
+    assert time.time() >= lapses_at and ticks.read().count() == 6
+
+
+@pytest.mark.parametrize("move", [2, 3, 5])
+def test_a_rewrite_stopped_among_its_renames_is_finished_not_written_again(ticks, tmp_path, move):
+    with stopping_at(StorePath, "move_to", move):
+        ticks.rewrite(lambda rows: rows.withColumn("poll_id", F.col("poll_id") + 10))
+    written = {path.name for path in tmp_path.rglob("*.parquet")}
+    assert column(ticks.read(), "poll_id") == [10, 11, 12]
+    assert {path.name for path in tmp_path.glob("tick_date=*/*.parquet")} == written
+
+
+def test_reading_an_append_lists_only_its_own_files(spark, ticks):
+    load_id = ticks.append(frame(spark, [tick(hour(0), 1, poll_id=9)]))
+    assert len(ticks.read_appended(load_id).inputFiles()) == 1
+    ticks.rewrite(lambda rows: rows, ["2024-01-01"])
+    assert column(ticks.read_appended("first load"), "poll_id") == [1, 2]
+
+
+def test_reading_a_missing_table_fails_and_creates_nothing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table"):
+        series_table(spark, tmp_path / "mistyped").read()
+    assert not (tmp_path / "mistyped").exists()
+
+
 def test_a_folder_with_foreign_content_is_refused(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a table")
     with pytest.raises(ValueError, match="notes.txt"):
         tick_table(spark, tmp_path)
 
 
-def test_a_series_lies_in_one_file_in_time_order(spark, tmp_path):
+def test_a_series_lies_in_one_file_per_week_in_time_order(spark, tmp_path):
     symbols = ["007", "7", "", "a/b", "A", "a"]
-    rows = [stored_hour(number, 1.0, 1, symbol) for number in (2, 0, 1) for symbol in symbols]
-    series_table(spark, tmp_path, buckets=3).replace(frame(spark, rows, VERSIONED_HOURLY))
+    rows = [stored_hour(number, 1.0, 1, symbol) for number in (2, 200, 0, 1) for symbol in symbols]
+    series_table(spark, tmp_path).replace(frame(spark, rows, VERSIONED_HOURLY))
     files = [pq.ParquetFile(path).read().to_pylist() for path in tmp_path.rglob("*.parquet")]
     for symbol in symbols:
         pieces = [[row["hour_idx"] for row in file if row["symbol"] == symbol] for file in files]
-        assert [piece for piece in pieces if piece] == [[1, 2, 3]]
+        assert sorted(pieces) == [[1, 2, 3], [201]]
 
-    reopened = series_table(spark, tmp_path, buckets=50)
-    assert reopened.layout.buckets == 3
-    assert column(reopened.read_series("spot", "007"), "symbol") == ["007"] * 3
+    alone = series_table(spark, tmp_path).read_series("spot", "007").collect()
+    assert [(row.symbol, row.hour_idx) for row in alone] == [("007", n) for n in (1, 2, 3, 201)]
 
 
-def test_an_append_splits_a_hot_partition_over_files(spark, tmp_path):
+@pytest.mark.parametrize("write", [Table.append, Table.replace])
+def test_a_large_partition_is_written_by_many_tasks(spark, tmp_path, write):
     versions = spark.range(0, 200_000, numPartitions=8).select(
         F.lit("spot").alias("venue"), F.lit("A").alias("symbol"), F.xxhash64("id").alias("hour_idx")
     )
-    table = series_table(spark, tmp_path, buckets=2)
+    table = series_table(spark, tmp_path)
     with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
-        table.append(versions)
+        write(table, versions)
     assert len(table.partitions()) == 1 < len(table.read().inputFiles())
 
 

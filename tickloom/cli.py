@@ -7,6 +7,8 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
+from hashlib import sha256
 from importlib import import_module
 from pathlib import Path
 
@@ -14,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom import queries, schemas
-from tickloom.jobs import database, export, ingest, maintenance, refresh, retention
+from tickloom.jobs import database, export, maintenance, refresh, retention
+from tickloom.jobs.incremental import IncrementalRefresh
 from tickloom.session import get_session
 from tickloom.sources.database import Database
+from tickloom.sources.files import StorePath
 from tickloom.sources.landing import stream_landed
 from tickloom.sources.tables import series_table, tick_table
 from tickloom.streaming.hourly import start_full_cycle
@@ -27,7 +31,7 @@ from tickloom.streaming.runner import Schedule
 _OPTIONS = {
     "archive": {"help": "folder with the summaries of expired ticks"},
     "before": {"help": "UTC time before which ticks expire", "type": datetime.fromisoformat},
-    "buckets": {"help": "number of buckets, if the hourly table is new", "type": int},
+    "change_id": {"help": "name of this purge; a rerun under the same name reports the same"},
     "checkpoint": {"help": "folder for the stream's progress and state"},
     "connection": {"help": "local JSON file with the JDBC url and properties"},
     "corrections": {"help": "Parquet table of tick corrections"},
@@ -36,7 +40,9 @@ _OPTIONS = {
     "file_format": {"help": "format of the landed files", "choices": ("json", "parquet")},
     "first_day": {"help": "first UTC date to rebuild", "type": date.fromisoformat},
     "hourly": {"help": "the hourly table"},
+    "incremental": {"help": "read only the ticks that changed", "action": "store_true"},
     "keys": {"help": "Parquet table of keys"},
+    "landed_archive": {"help": "folder to which landed files are moved once they are stored"},
     "last_day": {"help": "last UTC date to rebuild", "type": date.fromisoformat},
     "load_id": {"help": "name of this load; a rerun under the same name adds nothing twice"},
     "max_batch_bytes": {"help": "take a backlog in batches of this size", "type": int},
@@ -55,18 +61,24 @@ _OPTIONS = {
 }
 
 
-def _ingest(spark, watchlist, ticks, spot=None, perp=None, load_id=None, file_format="json"):
-    """Append the ticks of landed polls to the tick table."""
-    listed = _read(spark, watchlist, schemas.WATCHLIST)
-    folders = _folders(spot, perp)
-    ingest.ingest_folders(folders, listed, tick_table(spark, ticks), load_id, file_format)
+def _ingest(spark, watchlist, ticks, spot=None, perp=None, file_format="json"):
+    """Append the ticks of those landed files that no earlier ingest has stored."""
+    listed, table = _read(spark, watchlist, schemas.WATCHLIST), tick_table(spark, ticks)
+    for venue, folder in _folders(spot, perp).items():
+        source = sha256(StorePath(spark, folder).qualified().encode()).hexdigest()[:16]
+        progress = Schedule(f"{ticks}/_ingested/{venue}-{source}", every=None)
+        polls = stream_landed(spark, folder, schemas.POLLS, file_format)
+        start_ingest({venue: polls}, listed, table, progress).awaitTermination()
 
 
-def _refresh(spark, ticks, hourly, replace=False, buckets=None):
+def _refresh(spark, ticks, hourly, replace=False, incremental=False):
     """Recompute both venues' hourly series and store them."""
-    store = refresh.replace_series if replace else refresh.upsert_hours
-    history = retention.whole_history(tick_table(spark, ticks))
-    store(history, series_table(spark, hourly, buckets=buckets))
+    source, target = tick_table(spark, ticks), series_table(spark, hourly)
+    if incremental:
+        IncrementalRefresh(target).follow(source)
+    else:
+        store = refresh.replace_series if replace else refresh.upsert_hours
+        store(retention.whole_history(source), target)
 
 
 def _backfill(spark, ticks, hourly, first_day, last_day):
@@ -83,23 +95,24 @@ def _stream(
     spot=None,
     perp=None,
     hourly=None,
-    buckets=None,
     file_format="json",
     max_batch_bytes=None,
+    landed_archive=None,
     once=False,
 ):
     """Ingest polls every two minutes and, given an hourly table, keep that current too."""
     polls = {
-        venue: stream_landed(spark, folder, schemas.POLLS, file_format, max_batch_bytes)
+        venue: stream_landed(
+            spark, folder, schemas.POLLS, file_format, max_batch_bytes, landed_archive
+        )
         for venue, folder in _folders(spot, perp).items()
     }
-    listed, table = _read(spark, watchlist, schemas.WATCHLIST), tick_table(spark, ticks)
+    listed, table = partial(_read, spark, watchlist, schemas.WATCHLIST), tick_table(spark, ticks)
     schedule = Schedule(checkpoint, every=None) if once else Schedule(checkpoint)
     if hourly is None:
         stream = start_ingest(polls, listed, table, schedule)
     else:
-        hours = series_table(spark, hourly, buckets=buckets)
-        stream = start_full_cycle(polls, listed, table, hours, schedule)
+        stream = start_full_cycle(polls, listed, table, series_table(spark, hourly), schedule)
     stream.awaitTermination()
 
 
@@ -110,7 +123,7 @@ def _keep_last(spark, hourly):
 
 def _compact(spark, ticks, dates=None):
     """Rewrite the tick table into few files, without replayed rows."""
-    maintenance.compact_ticks(tick_table(spark, ticks), dates)
+    maintenance.compact_ticks(tick_table(spark, ticks).existing(), dates)
 
 
 def _expire(spark, ticks, archive, before):
@@ -130,13 +143,14 @@ def _correct(spark, ticks, corrections):
     maintenance.correct_ticks(tick_table(spark, ticks), fixes)
 
 
-def _purge(spark, ticks, hourly, keys):
-    """Delete the listed symbol values from both tables and from the ticks' archive."""
-    tables = {"ticks": tick_table(spark, ticks), "hourly_prices": series_table(spark, hourly)}
-    if archive := retention.archive_of(tables["ticks"]):
-        tables["archive"] = archive
+def _purge(spark, ticks, hourly, keys, change_id=None):
+    """Delete the listed symbol values from both tables, their archive and their summaries."""
+    tables = {
+        "ticks": tick_table(spark, ticks).existing(),
+        "hourly_prices": series_table(spark, hourly).existing(),
+    }
     symbols = _read(spark, keys, schemas.record(symbol=schemas.TEXT))
-    maintenance.purge_symbols(tables, symbols).show()
+    maintenance.purge_symbols(tables, symbols, change_id).show()
 
 
 def _export(spark, hourly, output):

@@ -1,69 +1,157 @@
-"""Refreshing the hourly table from new ticks alone, however late they are.
+"""Refreshing the hourly table at the cost of what changed, however long its history.
 
-The hourly summaries of all earlier ticks are kept in a table of their own. New ticks add to it,
-and only the series that they touch are rebuilt from it, so no tick is ever read twice.
+The hourly summaries of all earlier ticks are kept inside the hourly table's folder, by week, with
+one extent row per series in their undated partition. An update first changes the summaries and
+notes in the extents which pages that made stale. It then rebuilds those pages, and rewrites only
+the weeks in which an hour came out different. Either step can be repeated after a stop.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import WEEK, floor_time, utc_date
+from tickloom.jobs.retention import whole_history
 from tickloom.operators.keyed import replace_keys
 from tickloom.operators.resample import HOURS
-from tickloom.plans.hourly import changed_rows, current_rows, on_standard_venues, standard_series
-from tickloom.schemas import HOURLY_SUMMARIES, SERIES, SERIES_HOUR
-from tickloom.sources.scratch import materialise, materialised
-from tickloom.sources.tables import Table, series_table
+from tickloom.plans import pages
+from tickloom.plans.hourly import first_version, notable_changes, on_standard_venues, reconciled
+from tickloom.schemas import HOURLY, HOURLY_SUMMARIES, SERIES_HOUR, TEXT, record
+from tickloom.sources.layouts import Undivided
+from tickloom.sources.scratch import materialised
+from tickloom.sources.tables import NULL_PARTITION, Table
 
+_SUMMARIES = record(HOURLY_SUMMARIES, pages.EXTENTS)
+_CHANGE_LISTS = record(HOURLY, change_kind=TEXT, change_id=TEXT)
 
-class IncrementalRefresh:
-    """Keeps ``hourly`` equal to the standard series of all the summaries added so far.
 
-    An addition is made once per ``change_id``, so it can be repeated after a stop.
-    """
+class IncrementalRefresh:
+    """Keeps ``hourly`` equal to the standard series of all the ticks that it has been told of."""
 
-    def __init__(self, hourly: Table, summaries_path: str):
+    def __init__(self, hourly: Table):
         self._hourly = hourly
-        self._summaries = series_table(
-            hourly.spark, summaries_path, HOURLY_SUMMARIES, buckets=hourly.layout.buckets
-        )
-        if self._summaries.layout != hourly.layout:
-            raise ValueError(f"{summaries_path} belongs to an hourly table with other buckets")
+        self._summaries = hourly.companion("summaries", _SUMMARIES, hourly.layout)
+        self._change_lists = hourly.companion("changes", _CHANGE_LISTS, Undivided(SERIES_HOUR))
+
+    def side_tables(self) -> list[Table]:
+        """The tables of this job that exist. They hold prices, so a purge must reach them too."""
+        return [table for table in (self._summaries, self._change_lists) if table.exists()]
+
+    def follow(self, ticks: Table) -> None:
+        """Catch up with whatever any job has done to a tick table since the last call.
+
+        Appended files are read once. Dates that were rewritten, as by a retraction, a correction
+        or a compaction, are summarised again. Only the first call reads all ticks.
+        """
+        prefix = f"{ticks.existing().path}@"
+        followed = self._last_followed(prefix)
+        while (version := ticks.version()) != followed:
+            changes = None if followed is None else ticks.changes(followed, version)
+            if changes and not any(change.replaced for change in changes):
+                self._add(HOURS.summarise(ticks.read_added(changes)), f"{prefix}{version}")
+                break
+            dates = {date for change in changes for date in change.partitions} if changes else None
+            history = whole_history(ticks, dates)
+            # A file that arrived during the listing would be counted again by the next call.
+            if not ticks.has_changed(version, dates):
+                self._restate(history, dates, f"{prefix}{version}")
+                break
+        self._rebuild_stale_pages()
 
     def add(self, summaries: DataFrame, change_id: str) -> None:
-        """Take in the summaries of new ticks, and replace the series that they touch."""
-        with self._rebuilding(summaries, change_id) as (touched, buckets, fresh):
-            self._hourly.rewrite(
-                lambda stored: replace_keys(stored, touched, fresh), buckets, change_id
-            )
+        """Take in the summaries of new ticks, once per ``change_id``, however late they are."""
+        self._add(summaries, change_id)
+        self._rebuild_stale_pages()
 
     def add_and_list_changes(self, summaries: DataFrame, change_id: str) -> DataFrame:
-        """Like ``add``, but returns the hours that change, and rewrites only their buckets."""
-        with self._rebuilding(summaries, change_id) as (touched, buckets, fresh):
-            old = self._hourly.read(buckets).join(touched, list(SERIES), "left_semi")
-            changes = materialise(changed_rows(current_rows(old), fresh))
-        written = changes.where(F.col("change_kind") != "delete")
-        self._hourly.rewrite(
-            lambda stored: replace_keys(stored, changes.select(*SERIES_HOUR), written),
-            self._hourly.partitions_of(changes),
-            change_id,
+        """Like ``add``, but returns the hours that change; a rerun returns the same list."""
+        self._add(summaries, change_id)
+        self._rebuild_stale_pages(listed_as=change_id)
+        listed = self._change_lists.created().read()
+        return listed.where(F.col("change_id") == change_id).drop("change_id")
+
+    def _last_followed(self, prefix: str) -> int | None:
+        for number in range(self._summaries.version(), 0, -1):
+            (change,) = self._summaries.changes(number - 1, number)
+            if change.change_id.startswith(prefix):
+                return int(change.change_id.removeprefix(prefix))
+        return None
+
+    def _add(self, summaries: DataFrame, change_id: str) -> None:
+        if self._summaries.has_applied(change_id):
+            return
+        self._rebuild_stale_pages()
+        version = self._summaries.version()
+        with materialised(on_standard_venues(summaries)) as added:
+
+            def merged(stored: DataFrame) -> DataFrame:
+                hours = HOURS.merge(_hours(stored).unionByName(added))
+                extents = pages.extended(self._extents(), added)
+                return hours.unionByName(extents, allowMissingColumns=True)
+
+            weeks = [*self._summaries.partitions_of(added), NULL_PARTITION]
+            self._summaries.rewrite(merged, weeks, change_id, version)
+
+    def _restate(self, summaries: DataFrame, dates: Collection[str] | None, change_id: str) -> None:
+        """Put ``summaries`` in place of the stored ones of some dates, by default of all."""
+        self._rebuild_stale_pages()
+        version, stored = self._summaries.version(), _hours(self._summaries.created().read())
+        date = utc_date("hour_ts").cast("string")
+        restated = F.lit(True) if dates is None else date.isin(list(dates))
+        with materialised(on_standard_venues(summaries).to(HOURLY_SUMMARIES)) as fresh:
+            both = stored.where(restated).union(fresh)
+            differing = both.groupBy(*both.columns).count().where(F.col("count") == 1)
+            hours = stored.where(~restated).union(fresh)
+            extents = pages.remeasured(self._extents(), hours, differing)
+            weeks = self._summaries.partitions_of(differing)
+            changed = hours.where(self._summaries.partition_name().isin(weeks))
+            rows = changed.unionByName(extents, allowMissingColumns=True)
+            self._summaries.rewrite(lambda _: rows, [*weeks, NULL_PARTITION], change_id, version)
+
+    def _extents(self) -> DataFrame:
+        return self._summaries.read([NULL_PARTITION]).select(*pages.EXTENTS.names)
+
+    def _rebuild_stale_pages(self, listed_as: str | None = None) -> None:
+        """Bring the hourly table level with the summaries' last change, unless it already is."""
+        hourly, level = self._hourly, self._summaries.version()
+        change_id = f"summaries@{level}"
+        if level == 0 or hourly.has_applied(change_id):
+            return
+        version, extents = hourly.version(), self._extents()
+        if not hourly.partitions() and listed_as is None:
+            fresh = pages.rebuilt_pages(_hours(self._summaries.read()), extents)
+            hourly.rewrite(lambda _: first_version(fresh), None, change_id, version)
+            return
+
+        weeks, renumbered = self._stale_weeks(extents)
+        fresh = pages.rebuilt_pages(self._summaries.read(weeks), extents)
+        # The old hours of a renumbered series can lie anywhere.
+        stored = hourly.read(None if renumbered else weeks)
+        old = pages.in_stale_pages(stored, extents).withColumn("superseded", F.lit(True))
+        differing = reconciled(old, fresh, stored).where(F.col("change_kind").isNotNull())
+        with materialised(differing) as changes:
+            if listed_as is not None:
+                listed = notable_changes(changes).withColumn("change_id", F.lit(listed_as))
+                self._change_lists.append(listed, listed_as)
+            keys, new = changes.select(*SERIES_HOUR), changes.where("change_kind != 'delete'")
+            weeks = hourly.partitions_of(changes)
+            hourly.rewrite(lambda rows: replace_keys(rows, keys, new), weeks, change_id, version)
+
+    def _stale_weeks(self, extents: DataFrame) -> tuple[list[str], bool]:
+        """The weeks that stale pages reach into, and whether any series was renumbered."""
+        first = F.unix_seconds(floor_time("first_hour", WEEK))
+        last = F.unix_seconds("first_hour") + (pages.PAGE_HOURS - 1) * 3600
+        starts = F.sequence(first, last, F.lit(int(WEEK.total_seconds())))
+        weeks = (
+            pages.stale_pages(extents)
+            .select("renumbered", F.explode_outer(starts).alias("start"))
+            .withColumn("hour_ts", F.timestamp_seconds("start"))
         )
-        return changes
-
-    def compact(self) -> None:
-        """Merge the summaries of all additions, the last of which must have been completed."""
-        self._summaries.rewrite(HOURS.merge)
-
-    @contextmanager
-    def _rebuilding(
-        self, summaries: DataFrame, change_id: str
-    ) -> Iterator[tuple[DataFrame, list[str], DataFrame]]:
-        """Store ``summaries``; yield the series they touch, their buckets and their new hours."""
-        self._summaries.append(on_standard_venues(summaries), change_id)
-        arrived = self._summaries.read_appended(change_id)
-        with materialised(arrived.select(*SERIES).distinct()) as touched:
-            buckets = self._hourly.partitions_of(touched)
-            history = self._summaries.read(buckets).join(touched, list(SERIES), "left_semi")
-            yield touched, buckets, standard_series(HOURS.merge(history))
+        names = F.collect_set(self._hourly.partition_name())
+        names, renumbered = weeks.agg(names, F.max("renumbered")).first()
+        return sorted(set(names) - {NULL_PARTITION}), bool(renumbered)
+
+
+def _hours(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("hour_ts").isNotNull()).select(*HOURLY_SUMMARIES.names)

@@ -1,29 +1,37 @@
 """Deleting, correcting and compacting stored rows.
 
 Keyed changes first look for the partitions that hold a match, reading only the key columns, and
-then rewrite those alone.
+then rewrite those alone. All these jobs can run beside an ingest: rows that arrive meanwhile
+count as appended after them.
 """
 
 from collections.abc import Collection, Mapping
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.jobs.incremental import IncrementalRefresh
+from tickloom.jobs.retention import archive_of
 from tickloom.operators.keyed import keep_last
 from tickloom.plans import accounting
 from tickloom.plans.hourly import current_rows
-from tickloom.schemas import PRICES, SERIES, TICKS
+from tickloom.schemas import LONG, PRICES, SERIES, SERIES_HOUR, TEXT, TICKS, record
+from tickloom.sources.layouts import Undivided
 from tickloom.sources.scratch import materialise, materialised
 from tickloom.sources.tables import Table
 
+_REMOVALS = record(venue=TEXT, rows_removed=LONG, symbols_removed=LONG)
+
 
 def delete_by_keys(table: Table, keys: DataFrame) -> None:
     """Delete every row that equals some row of ``keys`` in all of that DataFrame's columns."""
-    table.recover()
     with materialised(keys.dropna().distinct()) as keys:
         touched = table.partitions_of(table.read().join(keys, keys.columns, "left_semi"))
-        table.rewrite(lambda stored: stored.join(keys, keys.columns, "left_anti"), touched)
+        table.rewrite(
+            lambda rows: rows.join(keys, keys.columns, "left_anti"), touched, beside_appends=True
+        )
 
 
 def correct_ticks(ticks: Table, corrections: DataFrame) -> None:
@@ -39,38 +47,39 @@ def correct_ticks(ticks: Table, corrections: DataFrame) -> None:
         name: F.coalesce(F.when(is_newer, fix[name]), name) for name in (*PRICES, "correction_id")
     }
     newest = keep_last(corrections, tick, "correction_id")
-    ticks.recover()
     with materialised(newest.select(*tick, F.struct(*corrected).alias("fix"))) as fixes:
         touched = ticks.partitions_of(ticks.read().join(fixes, tick).where(is_newer))
-        ticks.rewrite(lambda rows: rows.join(fixes, tick, "left").withColumns(corrected), touched)
+        ticks.rewrite(
+            lambda rows: rows.join(fixes, tick, "left").withColumns(corrected),
+            touched,
+            beside_appends=True,
+        )
 
 
 def drop_superseded(hourly: Table) -> None:
-    """Keep only the last written row of each hour."""
-    hourly.rewrite(current_rows)
+    """Keep only the last written row of each hour, rewriting no week that is already clean."""
+    has_nan = F.max(F.greatest(*map(F.isnan, PRICES)))
+    hours = hourly.read().groupBy(*SERIES_HOUR).agg(((F.count("*") > 1) | has_nan).alias("untidy"))
+    hourly.rewrite(current_rows, hourly.partitions_of(hours.where("untidy")), beside_appends=True)
 
 
-def purge_symbols(tables: Mapping[str, Table], symbols: DataFrame) -> DataFrame:
-    """Delete the listed ``symbol`` values from all the named tables, on every venue.
+def purge_symbols(
+    tables: Mapping[str, Table], symbols: DataFrame, change_id: str | None = None
+) -> DataFrame:
+    """Delete the listed ``symbol`` values, on every venue, from tables and what they keep aside.
 
-    Returns, per table and venue, the rows removed and kept and the symbols removed.
+    That includes a tick table's archive and an hourly table's summaries. Returns, per table and
+    venue, the rows removed and kept and the symbols removed; a rerun with the same ``change_id``
+    reports the same removals.
     """
-    listed = symbols.select("symbol").distinct().withColumn("listed", F.lit(True))
+    listed, change_id = symbols.select("symbol").distinct(), change_id or uuid4().hex
     reports = []
     for name, table in tables.items():
-        table.recover()
-        removed = materialise(
-            table.read()
-            .groupBy(*SERIES)
-            .count()
-            .join(listed, "symbol", "left")
-            .groupBy("venue")
-            .agg(
-                F.sum(F.when(F.col("listed"), F.col("count")).otherwise(0)).alias("rows_removed"),
-                F.count("listed").alias("symbols_removed"),
-            )
-        )
-        delete_by_keys(table, listed.select("symbol"))
+        purges = table.companion("purges", _REMOVALS, Undivided(("venue",)))
+        removed = purges.read_appended(purges.append(_removals(table.read(), listed), change_id))
+        for holder in filter(None, [archive_of(table), *IncrementalRefresh(table).side_tables()]):
+            delete_by_keys(holder, listed)
+        delete_by_keys(table, listed)
         reports.append(
             removed.join(table.read().groupBy("venue").count(), "venue", "left").select(
                 F.lit(name).alias("table_name"),
@@ -89,10 +98,23 @@ def compact_ticks(ticks: Table, dates: Collection[str] | None = None) -> DataFra
     Only rows equal in every tick column are replays; a quiet market's repeats come from other
     polls and stay. Returns each venue's daily row counts before and after.
     """
-    ticks.recover()
     before = materialise(accounting.daily_totals(ticks.read(dates)).drop("last_price_sum"))
     ticks.rewrite(
         lambda rows: rows.groupBy(*TICKS.names).agg(F.max("correction_id").alias("correction_id")),
         dates,
+        beside_appends=True,
     )
     return accounting.rewrite_report(ticks.read(dates), before)
+
+
+def _removals(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy(*SERIES)
+        .count()
+        .join(listed.withColumn("listed", F.lit(True)), "symbol", "left")
+        .groupBy("venue")
+        .agg(
+            F.sum(F.when(F.col("listed"), F.col("count")).otherwise(0)).alias("rows_removed"),
+            F.count("listed").alias("symbols_removed"),
+        )
+    )

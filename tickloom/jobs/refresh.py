@@ -1,10 +1,11 @@
 """Keeping the stored hourly table in step with the ticks.
 
-Rows are merged before they are written and a series lies in one partition, so a reader never
-sees a fresh row beside the row that it replaces.
+Rows are merged before they are written, so a reader never sees a fresh row beside the row that it
+replaces. Only the weeks in which something differs are written, and those once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,11 +14,10 @@ from pyspark.sql.types import BooleanType
 
 from tickloom.functions.times import utc_date
 from tickloom.jobs.retention import whole_history
-from tickloom.operators.keyed import upsert
 from tickloom.plans import hourly as series
 from tickloom.plans.responses import watchlisted_ticks
-from tickloom.schemas import HOURLY, PERP, SERIES, SERIES_HOUR, record
-from tickloom.sources.scratch import materialised
+from tickloom.schemas import HOURLY, PERP, SERIES, record
+from tickloom.sources.scratch import materialise, materialised
 from tickloom.sources.tables import Table, series_table
 
 
@@ -32,25 +32,25 @@ def replace_series(summaries: DataFrame, hourly: Table) -> None:
     Other stored series stay, with the last written row of each hour.
     """
     with materialised(series.on_standard_venues(summaries)) as summaries:
-        rebuilt, fresh = summaries.select(*SERIES).distinct(), series.standard_series(summaries)
-
-        def replaced(stored: DataFrame) -> DataFrame:
-            others = series.current_rows(stored.join(rebuilt, list(SERIES), "left_anti"))
-            return others.unionByName(fresh, allowMissingColumns=True)
-
-        hourly.rewrite(replaced)
+        _merge(series.standard_series(summaries), hourly, summaries.select(*SERIES).distinct())
 
 
 def backfill(summaries: DataFrame, hourly: Table, first_day: date, last_day: date) -> DataFrame:
     """Merge only the hours of an inclusive range of UTC dates into the table, and return it.
 
     The whole history is still consulted: positions and filled prices depend on it. ``rebuilt``
-    marks the hours in the range that come from ticks rather than from a delivered row.
+    marks the hours that this run computed from ticks.
     """
     in_range = utc_date("hour_ts").between(first_day, last_day)
-    _merge(series.standard_series(summaries).where(in_range), hourly)
-    rebuilt = in_range & F.col("row_version").isNull()
-    return hourly.read().select(*HOURLY.names, rebuilt.alias("rebuilt"))
+    version = hourly.version()
+    with _reconciled(series.standard_series(summaries).where(in_range), hourly) as rows:
+        # The fresh hours of a series are consecutive, so two of them say which they are.
+        bounds = F.min("hour_ts").alias("first"), F.max("hour_ts").alias("last")
+        spans = materialise(rows.where("rebuilt").groupBy(*SERIES).agg(*bounds))
+        _store_changed_weeks(rows, hourly, version)
+    rebuilt = F.col("hour_ts").between(F.col("first"), F.col("last")).eqNullSafe(True)
+    marked = hourly.read().join(spans, list(SERIES), "left")
+    return marked.select(*HOURLY.names, rebuilt.alias("rebuilt"))
 
 
 def run_cycle(
@@ -59,6 +59,7 @@ def run_cycle(
     """Ingest the venues' polls, then rebuild every hourly series from the whole tick table.
 
     After a stop at any point, run it again with the same ``load_id``: no tick is added twice.
+    For frequent cycles, ``IncrementalRefresh.follow`` reads only the new ticks instead.
     """
     ticks.append(watchlisted_ticks(polls, watchlist), load_id)
     replace_series(whole_history(ticks), hourly)
@@ -72,5 +73,35 @@ def repair_zero_fill(stored: DataFrame, path: str) -> DataFrame:
     return repaired.read()
 
 
-def _merge(fresh: DataFrame, hourly: Table) -> None:
-    hourly.rewrite(lambda stored: upsert(series.current_rows(stored), fresh, SERIES_HOUR))
+def _merge(fresh: DataFrame, hourly: Table, whole_series: DataFrame | None = None) -> None:
+    version = hourly.version()
+    if not hourly.partitions():
+        hourly.rewrite(lambda _: series.first_version(fresh), since=version)
+        return
+    with _reconciled(fresh, hourly, whole_series) as rows:
+        _store_changed_weeks(rows, hourly, version)
+
+
+@contextmanager
+def _reconciled(
+    fresh: DataFrame, hourly: Table, whole_series: DataFrame | None = None
+) -> Iterator[DataFrame]:
+    """The table's next content, cached; ``whole_series`` keep no hour but their fresh ones."""
+    stored = hourly.created().read()
+    if whole_series is None:
+        marked = stored.withColumn("superseded", F.lit(False))
+    else:
+        flags = whole_series.withColumn("superseded", F.lit(True))
+        marked = stored.join(flags, list(SERIES), "left")
+    rows = series.reconciled(marked, fresh, stored).persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _store_changed_weeks(rows: DataFrame, hourly: Table, version: int) -> None:
+    kind = F.col("change_kind")
+    weeks = hourly.partitions_of(rows.where(kind.isNotNull()))
+    kept = rows.where(~kind.eqNullSafe("delete") & hourly.partition_name().isin(weeks))
+    hourly.rewrite(lambda _: kept, weeks, since=version)

@@ -5,13 +5,14 @@ number, and they count only once the tick table has recorded that run's removal.
 a run that stopped before that are never read, and ticks that arrive late expire in a later run.
 """
 
+from collections.abc import Collection
 from datetime import date, datetime
 from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import utc_instant
+from tickloom.functions.times import utc_date, utc_instant
 from tickloom.operators.resample import HOURS
 from tickloom.schemas import HOURLY_SUMMARIES, LONG, record
 from tickloom.sources.tables import Table, series_table
@@ -24,26 +25,35 @@ def expire_ticks(ticks: Table, archive_path: str, before: date | datetime) -> Da
 
     Returns all archived summaries. The tick table remembers its archive and can have no other.
     """
+    if ticks.existing().setting("archive") is None:
+        series_table(ticks.spark, archive_path, ARCHIVE).created()
     if (recorded := ticks.setting("archive", archive_path)) != archive_path:
         raise ValueError(f"{ticks.path} already has its archive at {recorded}")
     archive = archive_of(ticks)
-    ticks.recover()
-    archive.recover()
-    run = len(_runs(archive))
+    run, version = len(_runs(archive)), ticks.version()
 
     expires = F.col("symbol").isNotNull() & (F.col("ts") < utc_instant(before))
     summaries = HOURS.summarise(ticks.read().where(expires))
     archive.append(summaries.withColumn("expiry_run", F.lit(run)), _change_id(run))
     hours = archive.read_appended(_change_id(run))
     touched = ticks.partitions_of(hours.withColumnRenamed("hour_ts", "ts"))
-    ticks.rewrite(lambda rows: rows.where(~expires.eqNullSafe(True)), touched, _change_id(run))
+    # A tick appended since the summaries were taken must not go with the others.
+    stays = ~expires.eqNullSafe(True)
+    ticks.rewrite(
+        lambda rows: rows.where(stays), touched, _change_id(run), version, beside_appends=True
+    )
     return HOURS.merge(_archived(ticks, archive)).to(HOURLY_SUMMARIES)
 
 
-def whole_history(ticks: Table) -> DataFrame:
-    """The hourly summaries of all ticks ever stored, expired or not: the input of a refresh."""
-    live, archive = HOURS.summarise(ticks.read()), archive_of(ticks)
-    return live if archive is None else HOURS.merge(live.unionByName(_archived(ticks, archive)))
+def whole_history(ticks: Table, dates: Collection[str] | None = None) -> DataFrame:
+    """The hourly summaries of all ticks ever stored, expired or not, by default of all dates."""
+    live, archive = HOURS.summarise(ticks.read(dates)), archive_of(ticks)
+    if archive is None:
+        return live
+    archived = _archived(ticks, archive)
+    if dates is not None:
+        archived = archived.where(utc_date("hour_ts").cast("string").isin(list(dates)))
+    return HOURS.merge(live.unionByName(archived))
 
 
 def archive_of(ticks: Table) -> Table | None:

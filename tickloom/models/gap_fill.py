@@ -48,7 +48,7 @@ def fill_gaps(ticks: DataFrame, markets: DataFrame, model_path: str) -> DataFram
     steps = known.where(F.col("venue") == SPOT).select(
         *SERIES, F.col("hour").alias("start"), following.alias("end")
     )
-    empty = explode_range(steps, F.col("start") + 1, F.col("end") - 1, "hour")
+    empty = explode_range(steps, F.col("start") + 1, F.col("end") - 1, "hour", SERIES)
     return _estimates(_signals(known, empty.drop("start", "end"), markets), model_path)
 
 

@@ -35,22 +35,6 @@ def keep_last(
     return counted.select(*rows.columns, *([F.col("_count").alias(count_as)] if count_as else []))
 
 
-def upsert(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All fresh rows, and the stored rows whose key is not among them; ``fresh`` is read once.
-
-    Both sides hold a key at most once. Stored columns that ``fresh`` lacks are null in its rows.
-    """
-    values = [name for name in stored.columns if name not in key]
-    new = F.col("_fresh")
-    winning = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in values}
-    aligned = stored.limit(0).unionByName(fresh, allowMissingColumns=True)
-    return (
-        stored.join(aligned.select(*key, F.struct(*values).alias("_fresh")), list(key), "full")
-        .withColumns(winning)
-        .select(*stored.columns)
-    )
-
-
 def replace_keys(stored: DataFrame, keys: DataFrame, fresh: DataFrame) -> DataFrame:
     """``fresh`` in place of all the stored rows that match one of the distinct ``keys``."""
     others = stored.join(keys, keys.columns, "left_anti")

@@ -3,9 +3,11 @@
 Ticks are reduced to one summary per series and bucket before anything else, with map-side
 combining, so a busy series costs no more downstream than a quiet one. The only window runs over
 these summaries, whose number per series the calendar bounds. Empty buckets are generated last,
-from the summary before them, and are never joined, sorted or shuffled.
+from the summary before them, and are never joined, sorted or shuffled; a long gap is first cut
+into chunks, so that many tasks share it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,16 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import ratio
-from tickloom.functions.times import (
-    HOUR,
-    bucket_number,
-    bucket_start,
-    floor_time,
-    interval_text,
-    whole_steps,
-)
+from tickloom.functions.times import HOUR, bucket_number, bucket_start, floor_time, whole_steps
 from tickloom.operators import fill
 from tickloom.schemas import PRICES, SERIES
+from tickloom.session import shuffle_width
 
 # A column that fill policies can consult: how many buckets the anchored run of their series has.
 ANCHORED_LENGTH = "_anchored_length"
@@ -50,19 +46,15 @@ class Resampler:
             ticks = ticks.where(F.col(name).isNotNull())
         return ticks.withColumn(self.bucket, floor_time(self.time, self.width))
 
-    def summarise(self, ticks: DataFrame, max_lateness: timedelta | None = None) -> DataFrame:
+    def summarise(self, ticks: DataFrame) -> DataFrame:
         """Per bucket with ticks: their number, time bounds, and each value's count and sum.
 
-        Summaries can be merged, and hold all that a series needs. Repeated ticks all count. On a
-        stream, ``max_lateness`` lets Spark forget buckets that much older than the newest.
+        Summaries can be merged, and hold all that a series needs. Repeated ticks all count.
         """
         totals = []
         for name, (count, total) in self._totals().items():
             totals += [F.count(name).alias(count), F.sum(name).alias(total)]
-        ticks = self.bucketed(ticks)
-        if max_lateness is not None:
-            ticks = ticks.withWatermark(self.bucket, interval_text(max_lateness + self.width))
-        return ticks.groupBy(*self.key, self.bucket).agg(
+        return self.bucketed(ticks).groupBy(*self.key, self.bucket).agg(
             F.count("*").alias("tick_count"),
             F.min(self.time).alias("first_ts"),
             F.max(self.time).alias("last_ts"),
@@ -98,13 +90,15 @@ class Resampler:
         anchored: bool = False,
         positions: tuple[int, int] | None = None,
         index: str = "hour_idx",
+        spread: bool = True,
     ) -> DataFrame:
         """An unbroken run of buckets per key, numbered from 1, with means filled by ``policy``.
 
         The run covers the buckets from the first tick's through the last tick's. If
         ``anchored``, it instead steps from the first tick's exact time while that is not past
         the last tick, which can leave out the last bucket and its ticks. ``positions`` limits
-        the result to an inclusive range of numbers without changing any value.
+        the result to an inclusive range of numbers without changing any value. Keys that are
+        known to span few buckets need not be ``spread``, which saves a shuffle.
         """
         in_order = Window.partitionBy(*self.key).orderBy("_number")
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -138,7 +132,7 @@ class Resampler:
             slot = fill.Slot(position, F.when(is_observed, F.col(name)), *fill.neighbours(name))
             return fill.ending_at(policy, end)(slot)
 
-        return explode_range(observed, first, last, index).select(
+        return explode_range(observed, first, last, index, self.key if spread else None).select(
             *self.key,
             bucket_start(F.col("_origin") + position, self.width).alias(self.bucket),
             position,
@@ -154,15 +148,20 @@ class Resampler:
 HOURS = Resampler()
 
 
-def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+def explode_range(
+    rows: DataFrame, first: Column, last: Column, name: str, spread_by: Sequence[str] | None = None
+) -> DataFrame:
     """Repeat each row for the integers ``first`` to ``last``; not at all if there are none.
 
     The range is generated in chunks, so even one of centuries of hours builds no large array.
+    With the key columns ``spread_by``, each stretch of a key goes to a task of its own.
     """
     chunks = F.when(first <= last, F.sequence(first, last, F.lit(_RANGE_CHUNK)))
     chunk = F.col("_chunk")
-    return (
-        rows.withColumn("_chunk", F.explode(chunks))
-        .withColumn(name, F.explode(F.sequence(chunk, F.least(chunk + _RANGE_CHUNK - 1, last))))
-        .drop("_chunk")
-    )
+    rows = rows.withColumn("_chunk", F.explode(chunks))
+    if spread_by is not None:
+        # A fixed count, since Spark would merge partitions by the few bytes that chunks have.
+        stretch = F.floor(chunk / _RANGE_CHUNK)
+        rows = rows.repartition(shuffle_width(rows.sparkSession), *spread_by, stretch)
+    numbers = F.sequence(chunk, F.least(chunk + _RANGE_CHUNK - 1, last))
+    return rows.withColumn(name, F.explode(numbers)).drop("_chunk")

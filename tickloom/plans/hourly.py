@@ -61,11 +61,7 @@ def without_nan(stored: DataFrame) -> DataFrame:
 
 
 def write_order() -> Column:
-    """Ranks the stored rows of an hour by when they were written.
-
-    A row that a refresh computed in place has no version. It replaced all versions of its time,
-    so any versioned row beside it was delivered later.
-    """
+    """Ranks the stored rows of an hour by their versions; a row without one comes first."""
     return F.coalesce("row_version", F.lit(-(2**63)))
 
 
@@ -74,24 +70,51 @@ def current_rows(stored: DataFrame) -> DataFrame:
     return without_nan(keep_last(stored, SERIES_HOUR, write_order()))
 
 
-def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The hours that differ between two hourly series, with their ``change_kind``.
+def first_version(fresh: DataFrame) -> DataFrame:
+    """Fresh hours as the first rows of an hourly table."""
+    return fresh.withColumn("row_version", F.lit(1))
+
 
-    Inserts and updates carry the new values, deletes the old ones.
+def reconciled(stored: DataFrame, fresh: DataFrame, versions: DataFrame) -> DataFrame:
+    """One row per stored or fresh hour: the fresh one if it differs, else the last written.
+
+    A fresh row gets a version above all in ``versions``, so no late old version can displace it.
+    ``change_kind`` is ``insert``, ``update``, ``delete`` for a stored hour that is marked as
+    ``superseded`` and has no fresh row, ``tidy`` if just old versions or NaN go, or else null.
+    ``rebuilt`` tells the hours with a fresh row, and ``notable`` the changes beyond rounding.
     """
-    values = F.struct("hour_idx", *PRICES)
-    was, now = F.col("was"), F.col("now")
-    moved = was.hour_idx != now.hour_idx
-    for name in PRICES:
-        moved |= differs(was[name], now[name], SAME_PRICE)
-    kind = F.when(was.isNull(), "insert").when(now.isNull(), "delete").when(moved, "update")
-    return (
-        old.select(*SERIES_HOUR, values.alias("was"))
-        .join(new.select(*SERIES_HOUR, values.alias("now")), list(SERIES_HOUR), "full")
-        .withColumns({"values": F.coalesce(now, was), "change_kind": kind})
-        .where(F.col("change_kind").isNotNull())
-        .select(*SERIES_HOUR, "values.*", "change_kind")
+    values = ("hour_idx", *PRICES)
+    columns = stored.select(*SERIES_HOUR, *values, "row_version", "superseded")
+    old = keep_last(columns, SERIES_HOUR, write_order(), count_as="copies")
+    new = fresh.selectExpr(*SERIES_HOUR, *(f"{name} AS new_{name}" for name in values))
+    is_old, is_new = F.isnotnull("copies"), F.isnotnull("new_hour_idx")
+    unequal = F.expr(" OR ".join(f"NOT {name} <=> new_{name}" for name in values))
+    is_written = is_new & (unequal | F.isnull("row_version"))
+    kind = (
+        F.when(~is_old, "insert")
+        .when(is_written, "update")
+        .when(~is_new & F.col("superseded"), "delete")
+        .when(F.greatest(F.col("copies") > 1, *map(F.isnan, PRICES)), "tidy")
     )
+    moved = (differs(nan_to_null(name), F.col(f"new_{name}"), SAME_PRICE) for name in PRICES)
+    next_version = versions.select(F.zeroifnull(F.max("row_version")) + 1).scalar()
+    winners = {name: f"IF(new_hour_idx IS NULL, {name}, new_{name})" for name in values}
+    return without_nan(
+        old.join(new, list(SERIES_HOUR), "full").select(
+            *SERIES_HOUR,
+            *(F.expr(winner).alias(name) for name, winner in winners.items()),
+            F.when(is_written, next_version).otherwise(F.col("row_version")).alias("row_version"),
+            kind.alias("change_kind"),
+            is_new.alias("rebuilt"),
+            F.greatest(F.expr("NOT hour_idx <=> new_hour_idx"), *moved).alias("notable"),
+        )
+    )
+
+
+def notable_changes(changes: DataFrame) -> DataFrame:
+    """What consumers should hear of ``reconciled`` rows: new values, or for deletes the old."""
+    listed = F.col("change_kind").isin("insert", "update", "delete") & F.col("notable")
+    return changes.where(listed).select(*HOURLY.names, "change_kind")
 
 
 def zeros_interpolated(hours: DataFrame) -> DataFrame:

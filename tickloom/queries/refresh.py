@@ -74,7 +74,7 @@ def hourly_incremental_changes(
     """The hourly rows that change when a table as of ``last_refresh`` catches up with the ticks."""
     ticks = load(spark, data_dir, "ticks")
     is_new = F.col("landed_at") >= utc_instant(last_refresh)
-    job = IncrementalRefresh(new_hourly_table(spark), scratch_folder(spark, "summaries"))
+    job = IncrementalRefresh(new_hourly_table(spark))
     job.add(HOURS.summarise(ticks.where(~is_new)), "history")
     return job.add_and_list_changes(HOURS.summarise(ticks.where(is_new)), f"since {last_refresh}")
 

@@ -16,7 +16,7 @@ from tickloom.queries.shared_sql import (
     standard_series,
 )
 from tickloom.queries.workspace import new_hourly_table, new_tick_table, venue_polls
-from tickloom.schemas import HOURLY, PERP, SPOT
+from tickloom.schemas import HOURLY, HOURLY_MEANS, PERP, SPOT
 from tickloom.sources.datasets import load
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import series_table
@@ -71,7 +71,7 @@ def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running hourly means, each revised whenever one of its ticks arrives."""
     means = hourly.means_table(spark, scratch_folder(spark, "means"))
     _replay_ticks(spark, data_dir, hourly.start_running_means, means)
-    return means.read()
+    return means.read().select(*HOURLY_MEANS.names)
 
 
 HOURLY_MEANS_SQL = f"""WITH {TICKS}
@@ -83,7 +83,7 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     means = hourly.means_table(spark, scratch_folder(spark, "means"))
     late = hourly.late_tick_table(spark, scratch_folder(spark, "late"))
     _replay_ticks(spark, data_dir, hourly.start_closed_hours, means, late)
-    return means.read()
+    return means.read().select(*HOURLY_MEANS.names)
 
 
 CLOSED_HOURS_SQL = f"""WITH {TICKS}

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from functools import cached_property
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -14,14 +15,15 @@ class StorePath:
     """A path on the storage that the whole cluster sees."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._text = str(path).rstrip("/")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> StorePath:
-        return StorePath(self._spark, f"{self._text}/{name}")
+        return self._on_same_store(f"{self._text}/{name}")
 
     @property
     def name(self) -> str:
@@ -29,11 +31,11 @@ class StorePath:
 
     @cached_property
     def _path(self):
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        return self._new_path(self._text)
 
-    @cached_property
-    def _store(self):
-        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+    def qualified(self) -> str:
+        """The full URI, which is the same however the path was spelt."""
+        return self._store.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
         return self._store.exists(self._path)
@@ -45,14 +47,15 @@ class StorePath:
         """This folder's entries, by default only those that Spark's readers see; none if absent."""
         if not self.exists():
             return []
-        entries = self._store.listStatus(self._path)
+        try:
+            entries = self._store.listStatus(self._path)
+        except Py4JJavaError:
+            if self.exists():
+                raise
+            return []
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
-    def file_count(self) -> int:
-        """How many files lie below this folder; none if it is absent."""
-        return self._store.getContentSummary(self._path).getFileCount() if self.exists() else 0
-
     def read_text(self) -> str:
         stream = self._store.open(self._path)
         try:
@@ -65,7 +68,7 @@ class StorePath:
 
     def write_bytes(self, content: bytes) -> None:
         """Create the file, all at once: a reader finds either the whole content or no file."""
-        draft = StorePath(self._spark, f"{self._text.removesuffix(self.name)}_{uuid4().hex}")
+        draft = self._on_same_store(f"{self._text.removesuffix(self.name)}_{uuid4().hex}")
         stream = self._store.create(draft._path, False)
         try:
             stream.write(bytearray(content))
@@ -88,11 +91,21 @@ class StorePath:
         return folder
 
     @contextmanager
-    def working_folder(self, label: str) -> Iterator[StorePath]:
-        """Make a new folder below this one, and remove it if the block ends without an error."""
-        folder = self._new_folder(label)
-        yield folder
-        folder._store.delete(folder._path, True)
+    def working_folder(self, label: str, kept_on_error: bool = True) -> Iterator[StorePath]:
+        """Make a new folder below this one for the block; an error in it leaves it by default."""
+        folder, failed = self._new_folder(label), True
+        try:
+            yield folder
+            failed = False
+        finally:
+            if not (failed and kept_on_error):
+                folder._store.delete(folder._path, True)
+
+    def _on_same_store(self, text: str) -> StorePath:
+        """Another path, without the calls into the JVM that finding its store would take."""
+        other = object.__new__(StorePath)
+        other._text, other._new_path, other._store = text, self._new_path, self._store
+        return other
 
     def _new_folder(self, label: str) -> StorePath:
         folder = self / f"{label}-{uuid4().hex}"

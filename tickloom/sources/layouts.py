@@ -1,7 +1,7 @@
 """How a table's rows are divided into folders and ordered in files.
 
-No layout makes a folder per symbol, so the number of folders is set by the calendar or by
-configuration and does not grow with the data.
+No layout makes a folder per symbol, so the number of folders is set by the calendar and does not
+grow with the data. The number of files in a folder does.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
 from tickloom.functions.times import DAY, floor_time, utc_date
-from tickloom.schemas import SERIES
 
 
 @dataclass(frozen=True)
@@ -31,24 +30,16 @@ class ByPeriod:
 
 
 @dataclass(frozen=True)
-class BySeries:
-    """Series are hashed into buckets; a rewrite leaves each in one piece, sorted by ``order``.
+class Undivided:
+    """A single folder, for tables with a few rows per series that mostly change together."""
 
-    It suits tables with a row per series and hour, where a busy series is no longer than a
-    quiet one and the buckets come out even.
-    """
-
-    buckets: int
     order: tuple[str, ...]
 
-    column = "series_bucket"
+    column = "part"
     kind = IntegerType()
 
     def partition(self) -> Column:
-        return self.bucket_of(*map(F.col, SERIES))
-
-    def bucket_of(self, venue: Column, symbol: Column) -> Column:
-        return F.pmod(F.xxhash64(venue, symbol), F.lit(self.buckets)).cast(self.kind)
+        return F.lit(0)
 
 
-Layout = ByPeriod | BySeries
+Layout = ByPeriod | Undivided

@@ -2,41 +2,49 @@
 
 A table is an ordinary partitioned folder that any Parquet reader can open. Spark's own append
 doubles rows when it is rerun, and its partition overwrite loses a partition if it stops between
-dropping and replacing it. So every change is first written in full under ``_staging``. A note
-in ``_pending`` then commits it, the change is published, and the note moves to ``_applied``.
-Publishing is repeatable, so the next writer finishes whatever is still pending. Until then,
-``read`` takes the partitions of a pending rewrite from its staged copy.
-
-Appends may run side by side. A rewrite needs the table to itself, and swaps partitions one by
-one: an outside reader can meet old and new partitions, but never two versions of one.
+dropping and replacing it. So every change is written once, in its final layout, under
+``_staging``. An entry in the journal then commits it, and its files are renamed into place.
+That last step is repeatable: whoever next uses the table finishes what a stopped job left.
+
+Jobs may prepare changes side by side, and publish one at a time. An append always succeeds. A
+rewrite gives up, having changed nothing, if one of its partitions changed after it read them;
+one that judges each row alone can instead keep the files that were appended meanwhile.
+An outside reader can find a partition empty while it is replaced, but never two versions of it.
 """
 
-import json
+from __future__ import annotations
+
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from hashlib import sha256
+from contextlib import suppress
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
+from tickloom.functions.times import WEEK
 from tickloom.schemas import SERIES, SERIES_HOUR
 from tickloom.sources.files import StorePath
-from tickloom.sources.layouts import ByPeriod, BySeries, Layout
+from tickloom.sources.journal import Change, Journal
+from tickloom.sources.layouts import ByPeriod, Layout
 from tickloom.sources.parquet import parquet_writer
 
 log = logging.getLogger(__name__)
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_REWRITE = ".rewrite"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARALLEL_FILE_CALLS = 8
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+
+class ConcurrentChange(RuntimeError):
+    """Another job changed rows that this one had read. Nothing was stored; run it again."""
 
 
 class Table:
-    """A table at ``path``, created if absent. Partitions are named as in their folders."""
+    """A table at ``path``, made by its first change. Partitions are named as in their folders."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: Layout):
         self.spark = spark
@@ -44,50 +52,117 @@ class Table:
         self.schema = schema
         self.layout = layout
         self._partition = layout.partition()
-        self._root = _claim_folder(spark, path, layout.column)
+        self._root = StorePath(spark, path)
+        self._journal = Journal(self._root)
+        self._published = 0
+        # Refuse a folder with foreign content, so that none is ever overwritten.
+        for name in self._root.names():
+            if not name.startswith(f"{layout.column}="):
+                raise ValueError(f"{path} is not partitioned by {layout.column}: it holds {name}")
+
+    def exists(self) -> bool:
+        return self._root.exists()
+
+    def existing(self) -> Table:
+        """This table, or an error if there is none: a mistyped path must not read as empty."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self
+
+    def created(self) -> Table:
+        """This table, which is made, empty, if there is none."""
+        self._root.make_folder()
+        return self
+
+    def companion(self, name: str, schema: StructType, layout: Layout) -> Table:
+        """A table of bookkeeping inside this one's folder, where Parquet readers do not see it."""
+        return Table(self.spark, str(self._root / f"_{name}" / "table"), schema, layout)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the named partitions, by default of all. No other partition is listed."""
-        return self._scan(partitions).select(*self.schema.names)
+        """The rows of some partitions, listing no others; by default all of an existing table."""
+        while True:
+            version = self.version()
+            paths = [self.existing().path] if partitions is None else self._folders(partitions)
+            rows = self._rows(paths)
+            if not any(change.replaced for change in self.changes(version)):
+                return rows
 
     def read_series(self, venue: str, symbol: str) -> DataFrame:
-        """One series. Other buckets are not opened, and sorted files let the rest be skipped."""
-        rows = self._scan().where((F.col("venue") == venue) & (F.col("symbol") == symbol))
-        if isinstance(self.layout, BySeries):
-            bucket = self.layout.bucket_of(F.lit(venue), F.lit(symbol))
-            rows = rows.where(F.col(self.layout.column) == bucket)
-        return rows.select(*self.schema.names)
+        """One series in time order. Files are sorted by series, so most of each is skipped."""
+        rows = self.read().where((F.col("venue") == venue) & (F.col("symbol") == symbol))
+        return rows.orderBy(*self.layout.order)
 
     def read_appended(self, change_id: str) -> DataFrame:
-        """The rows of one append, until a rewrite mixes them with the others."""
-        rows = self._files([self.path], pathGlobFilter=f"{_token(change_id)}-*")
-        return rows.select(*self.schema.names)
+        """The rows of one append, less those that a rewrite has since mixed with the others."""
+        number = self._journal.number_of(change_id)
+        if number is None:
+            raise LookupError(f"{self.path} has no change named {change_id}")
+        gone = {partition for change in self.changes(number) for partition in change.replaced}
+        return self.read_added([self._journal.change(number)], gone)
+
+    def read_added(self, changes: Iterable[Change], skipped: Collection[str] = ()) -> DataFrame:
+        """The rows in the files that these changes added. No folder is listed."""
+        return self._rows(
+            [
+                str(self._root / self._folder(partition) / name)
+                for change in changes
+                for partition, names in change.files.items()
+                if partition not in skipped
+                for name in names
+            ]
+        )
 
     def partitions(self) -> list[str]:
         """The partitions that exist."""
         return [folder.partition("=")[2] for folder in self._root.names()]
 
+    def partition_name(self) -> Column:
+        """The partition to which a row belongs."""
+        return F.coalesce(self._partition.cast("string"), F.lit(NULL_PARTITION))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions to which ``rows`` belong; the layout bounds their number."""
         values = rows.select(self._partition.alias("value")).distinct()
-        return sorted(name for (name,) in values.select(_partition_name(F.col("value"))).collect())
+        names = values.select(F.col("value").cast("string")).collect()
+        return sorted(name or NULL_PARTITION for (name,) in names)
 
     def setting(self, name: str, initial: str | None = None) -> str | None:
         """A text that is recorded with the table for good, the first time ``initial`` is given."""
-        return _setting(self._root, name, initial)
+        file = self._root / "_settings" / name
+        if initial is not None and not file.exists():
+            file.write_text(initial)
+        return file.read_text() if file.exists() else None
+
+    def version(self) -> int:
+        """The number of changes so far, once the last of them is completely published."""
+        head = self._journal.head()
+        if head != self._published and not self._journal.is_published(head):
+            with self._journal.locked():
+                head = self._finish_pending()
+        self._published = head
+        return head
+
+    def changes(self, after: int, until: int | None = None) -> list[Change]:
+        """The changes from one version to another, by default to the newest."""
+        last = self._journal.head() if until is None else until
+        return [self._journal.change(number) for number in range(after + 1, last + 1)]
+
+    def has_changed(self, since: int, partitions: Collection[str] | None = None) -> bool:
+        """Whether any of the partitions, by default any at all, changed after that version."""
+        touched = {partition for change in self.changes(since) for partition in change.partitions}
+        return bool(touched if partitions is None else touched & set(partitions))
 
     def has_applied(self, change_id: str) -> bool:
-        """Whether a change with this id has been published completely."""
-        return (self._root / "_applied" / _token(change_id)).exists()
+        """Whether a change with this id has been made."""
+        self.version()
+        return self._journal.number_of(change_id) is not None
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> str:
         """Add ``rows``, unless a change with this id was made before. Returns the id."""
         change_id = change_id or uuid4().hex
-        for token in (self._root / "_pending").names():
-            if token == _token(change_id) or token.endswith(_REWRITE):
-                self._publish(token)
         if not self.has_applied(change_id):
-            self._add_files(rows, change_id, whole_series=False)
+            with (self._root / "_staging").working_folder("append") as staging:
+                self._commit(Change(change_id, staging.name, [], self._stage(rows, staging)))
         return change_id
 
     def rewrite(
@@ -95,121 +170,125 @@ class Table:
         change: Callable[[DataFrame], DataFrame],
         partitions: Collection[str] | None = None,
         change_id: str | None = None,
+        since: int | None = None,
+        beside_appends: bool = False,
     ) -> None:
         """Replace the rows of ``partitions``, by default of all, with ``change(those rows)``.
 
-        Nothing happens if a change with this id was made before.
+        Nothing happens if a change with this id was made before. A caller that has itself read
+        those rows passes, as ``since``, the version from before it did. With ``beside_appends``,
+        rows that are appended while the change is being written stay as they are.
         """
-        self.recover()
         change_id = change_id or uuid4().hex
-        if self.has_applied(change_id) or (partitions is not None and not partitions):
+        if self.has_applied(change_id):
             return
-        changes_before = self._change_count()
-        stored = set(self.partitions())
+        since = self.version() if since is None else since
+        stored, rows = set(self.partitions()), self.created().read(partitions)
         replaced = stored if partitions is None else stored & set(partitions)
-        rows = change(self.read(partitions))
-        if not replaced:
-            self._add_files(rows, change_id, whole_series=True)
-            return
+        # An append that the listing may have seen must not be kept a second time.
+        beside_appends = beside_appends and not self.has_changed(since, partitions)
+
+        def reviewed(staged: Change) -> Change | None:
+            if not self.has_changed(since, None if partitions is None else relied_on):
+                return staged
+            return staged.keeping(self.changes(since)) if beside_appends else None
+
         with (self._root / "_staging").working_folder("rewrite") as staging:
-            parquet_writer(self._conformed(rows)).save(str(staging / "rows"))
-            filled = set(self.partitions_of(self._staged(staging)))
-            if strays := filled & (stored - replaced):
-                raise ValueError(f"the change would overwrite unread partitions {sorted(strays)}")
-            if self._change_count() != changes_before:
-                raise RuntimeError(f"another job changed {self.path} during the rewrite")
-            self._commit(_token(change_id) + _REWRITE, staging, filled, replaced - filled)
+            files = self._stage(change(rows), staging) if partitions is None or partitions else {}
+            relied_on, strays = {*(partitions or ()), *files}, set(files) & (stored - replaced)
+            staged = Change(change_id, staging.name, sorted(replaced), files)
+            committed = not strays and self._commit(staged, reviewed)
+        if strays:
+            raise ValueError(f"the change would overwrite unread partitions {sorted(strays)}")
+        if not committed:
+            raise ConcurrentChange(f"another job changed {self.path} during the rewrite")
 
     def replace(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Make ``rows`` the table's whole content."""
         self.rewrite(lambda _: rows, change_id=change_id)
 
-    def recover(self) -> None:
-        """Finish the changes that a stopped job committed but did not publish completely."""
-        for token in (self._root / "_pending").names():
-            log.warning("finishing a change that a stopped job left pending in %s", self.path)
-            self._publish(token)
-
-    def _change_count(self) -> int:
-        return sum((self._root / notes).file_count() for notes in ("_pending", "_applied"))
-
-    def _add_files(self, rows: DataFrame, change_id: str, whole_series: bool) -> None:
-        with (self._root / "_staging").working_folder("append") as staging:
-            self._writer(self._conformed(rows), whole_series).save(str(staging / "rows"))
-            self._commit(_token(change_id), staging)
+    def _stage(self, rows: DataFrame, staging: StorePath) -> dict[str, list[str]]:
+        """Write ``rows`` as they will lie in the table, and name the files of each partition."""
+        column, target = self.layout.column, staging / "rows"
+        # Small partitions share a task, and a large one is split over as many as its size needs.
+        placed = self._conformed(rows).withColumn(column, self._partition).hint("rebalance", column)
+        ordered = placed.sortWithinPartitions(column, *self.layout.order)
+        parquet_writer(ordered).save(str(target), partitionBy=column, **_NO_SUCCESS_FILE)
+        return {folder.partition("=")[2]: (target / folder).names() for folder in target.names()}
 
     def _commit(
-        self,
-        token: str,
-        staging: StorePath,
-        filled: Collection[str] = (),
-        emptied: Collection[str] = (),
-    ) -> None:
-        note = {"staging": staging.name, "filled": sorted(filled), "emptied": sorted(emptied)}
-        (self._root / "_pending" / token).write_text(json.dumps(note))
-        self._publish(token)
-
-    def _pending(self, token: str) -> tuple[StorePath, list[str], list[str]]:
-        """What ``_commit`` noted: the staging folder, and the partitions to fill and to empty."""
-        note = json.loads((self._root / "_pending" / token).read_text())
-        return self._root / "_staging" / note["staging"], note["filled"], note["emptied"]
-
-    def _publish(self, token: str) -> None:
-        staging, _, emptied = self._pending(token)
-        if token.endswith(_REWRITE):
-            self._overwrite_partitions(staging, emptied)
-        else:
-            self._move_files_in(staging, token)
-        receipt = self._root / "_applied" / token.removesuffix(_REWRITE)
-        (self._root / "_pending" / token).move_to(receipt)
-        log.info("published %s to %s", staging.name, self.path)
-
-    def _move_files_in(self, staging: StorePath, token: str) -> None:
-        def move(folder: str) -> None:
-            for name in (staging / "rows" / folder).names():
-                (staging / "rows" / folder / name).move_to(self._root / folder / f"{token}-{name}")
-
-        _for_each(move, (staging / "rows").names())
-
-    def _overwrite_partitions(self, staging: StorePath, emptied: Collection[str]) -> None:
-        rows = self._staged(staging)
-        writer = self._writer(rows, whole_series=True).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, mode="overwrite")
-
-        # A dynamic overwrite passes over the partitions for which no row remains.
-        def write_empty(folder: str) -> None:
-            rows.limit(0).write.parquet(folder, mode="overwrite")
-
-        _for_each(write_empty, self._folders(emptied))
-
-    def _scan(self, partitions: Collection[str] | None = None) -> DataFrame:
-        folders = [self.path] if partitions is None else self._folders(partitions)
-        rows = self._files(folders)
-        for token in (self._root / "_pending").names():
-            if token.endswith(_REWRITE):
-                staging, filled, emptied = self._pending(token)
-                staged = self._staged(staging).withColumn(self.layout.column, self._partition)
-                rows = rows.where(~self._is_in([*filled, *emptied])).unionByName(staged)
-        return rows if partitions is None else rows.where(self._is_in(partitions))
-
-    def _is_in(self, partitions: Collection[str]) -> Column:
-        return _partition_name(F.col(self.layout.column)).isin(list(partitions))
+        self, change: Change, reviewed: Callable[[Change], Change | None] = lambda change: change
+    ) -> bool:
+        with self._journal.locked():
+            head = self._finish_pending()
+            if self._journal.number_of(change.change_id) is None:
+                if (change := reviewed(change)) is None:
+                    return False
+                self._journal.commit(head + 1, change)
+                self._publish(head + 1, change)
+        return True
+
+    def _finish_pending(self) -> int:
+        head = self._journal.head()
+        if head != self._published and not self._journal.is_published(head):
+            log.warning("finishing a change that a stopped job left pending in %s", self.path)
+            self._publish(head, self._journal.change(head))
+        return head
+
+    def _publish(self, number: int, change: Change) -> None:
+        staging = self._root / "_staging" / change.staging
+        if not staging.exists():
+            raise FileNotFoundError(f"{staging} is gone, with a change that was not yet published")
+        # Once new files may have moved in, the partitions must not be overwritten again.
+        if change.replaced and not (staging / "overwritten").exists():
+            self._move(change.kept, self._root, staging / "rows")
+            self._overwrite_partitions(change)
+            (staging / "overwritten").make_folder()
+        for files in (change.kept, change.files):
+            self._move(files, staging / "rows", self._root)
+        self._journal.mark_published(number, change)
+        self._published = number
+        log.info("published %s to %s", change.staging, self.path)
+
+    def _move(self, files: Mapping[str, list[str]], source: StorePath, target: StorePath) -> None:
+        """Move the named files of each partition, except those that have already arrived."""
+
+        def move(partition: str) -> None:
+            folder = self._folder(partition)
+            for name in files[partition]:
+                with suppress(FileExistsError):
+                    (source / folder / name).move_to(target / folder / name)
+
+        _for_each(move, files)
+
+    def _overwrite_partitions(self, change: Change) -> None:
+        """Overwrite the replaced partitions with no rows, ready for their staged files."""
+        column, nothing = self.layout.column, self._rows([])
+        placed = nothing.withColumn(column, self._partition)
+
+        def overwrite(partition: str) -> None:
+            # Only a partition that stays empty gets a file, from which readers learn the schema.
+            is_refilled = partition in change.files
+            writer = placed.write.partitionBy(column) if is_refilled else nothing.write
+            writer = writer.options(partitionOverwriteMode="static", **_NO_SUCCESS_FILE)
+            writer.parquet(str(self._root / self._folder(partition)), mode="overwrite")
+
+        _for_each(overwrite, change.replaced)
+
+    def _folder(self, partition: str) -> str:
+        return f"{self.layout.column}={partition}"
 
     def _folders(self, partitions: Collection[str]) -> list[str]:
         """The folders of those of ``partitions`` that exist."""
         existing = sorted(set(partitions) & set(self.partitions())) if partitions else []
-        return [str(self._root / f"{self.layout.column}={partition}") for partition in existing]
+        return [str(self._root / self._folder(partition)) for partition in existing]
 
-    def _files(self, folders: list[str], **options: str) -> DataFrame:
-        if not folders:
-            nothing = self._conformed(self.spark.range(0).limit(0))
-            return nothing.withColumn(self.layout.column, self._partition)
+    def _rows(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self._conformed(self.spark.range(0).limit(0))
         schema = schemas.record(self.schema, **{self.layout.column: self.layout.kind})
-        reader = self.spark.read.schema(schema).options(basePath=self.path, **options)
-        return reader.parquet(*folders)
-
-    def _staged(self, staging: StorePath) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(str(staging / "rows"))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).drop(self.layout.column)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns and types; columns that they lack are null."""
@@ -222,17 +301,6 @@ class Table:
             ]
         )
 
-    def _writer(self, rows: DataFrame, whole_series: bool) -> DataFrameWriter:
-        column = self.layout.column
-        placed = rows.withColumn(column, self._partition)
-        if whole_series and isinstance(self.layout, BySeries):
-            placed = placed.repartitionById(self.layout.buckets, column)
-        else:
-            # Small partitions share a task, and a large one is split over many.
-            placed = placed.hint("rebalance", column)
-        ordered = placed.sortWithinPartitions(column, *self.layout.order)
-        return parquet_writer(ordered).partitionBy(column)
-
 
 def tick_table(spark: SparkSession, path: str) -> Table:
     """A tick table: one folder per UTC date of ``ts``, its files sorted by series and time."""
@@ -240,47 +308,13 @@ def tick_table(spark: SparkSession, path: str) -> Table:
 
 
 def series_table(
-    spark: SparkSession,
-    path: str,
-    schema: StructType = schemas.VERSIONED_HOURLY,
-    order: tuple[str, ...] = SERIES_HOUR,
-    buckets: int | None = None,
+    spark: SparkSession, path: str, schema: StructType = schemas.VERSIONED_HOURLY
 ) -> Table:
-    """A table kept per series in time order; by default the hourly table.
+    """A table of hours, by default the hourly table: a folder per week, sorted by series and time.
 
-    ``buckets`` counts only when the table is created, and is recorded with it. It defaults to
-    the cluster's number of cores; aim at a gigabyte per bucket.
+    New ticks concern recent hours, so an update leaves the files of older weeks alone.
     """
-    root = _claim_folder(spark, path, BySeries.column)
-    buckets = _setting(root, "buckets", str(buckets or spark.sparkContext.defaultParallelism))
-    return Table(spark, path, schema, BySeries(int(buckets), order))
-
-
-def _claim_folder(spark: SparkSession, path: str, partition_column: str) -> StorePath:
-    """Create ``path`` if absent. Refuse a folder with foreign content, so none is overwritten."""
-    root = StorePath(spark, path)
-    foreign = [name for name in root.names() if not name.startswith(f"{partition_column}=")]
-    if foreign:
-        raise ValueError(f"{path} is not partitioned by {partition_column}: it holds {foreign[0]}")
-    root.make_folder()
-    return root
-
-
-def _setting(root: StorePath, name: str, initial: str | None) -> str | None:
-    file = root / "_settings" / name
-    if not file.exists():
-        if initial is None:
-            return None
-        file.write_text(initial)
-    return file.read_text()
-
-
-def _partition_name(value: Column) -> Column:
-    return F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
-
-
-def _token(change_id: str) -> str:
-    return sha256(change_id.encode()).hexdigest()[:32]
+    return Table(spark, path, schema, ByPeriod("week", "hour_ts", SERIES_HOUR, WEEK))
 
 
 def _for_each(action: Callable[[str], None], names: Collection[str]) -> None:

@@ -2,18 +2,15 @@
 
 from collections.abc import Mapping
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import HOUR, WEEK, shifted
+from tickloom.functions.times import HOUR, WEEK, micros, shifted
 from tickloom.jobs.incremental import IncrementalRefresh
-from tickloom.jobs.retention import whole_history
 from tickloom.operators.resample import HOURS
 from tickloom.plans.hourly import without_nan
-from tickloom.plans.responses import watchlisted_ticks
 from tickloom.schemas import (
     HOURLY_MEANS,
     HOURLY_SUMMARIES,
@@ -24,18 +21,18 @@ from tickloom.schemas import (
     VERSIONED_HOURLY,
     record,
 )
-from tickloom.sources.layouts import ByPeriod
+from tickloom.sources.layouts import ByPeriod, Undivided
 from tickloom.sources.scratch import materialised
 from tickloom.sources.tables import Table, series_table
-from tickloom.streaming.runner import Batch, Schedule, latest_landing, start, start_upserts
+from tickloom.streaming.ingest import Watchlist, start_ingest
+from tickloom.streaming.runner import Batch, Schedule, latest_landing, start
 
-BATCHES_PER_COMPACTION = 30
 COUNTED_VERSIONS = record(VERSIONED_HOURLY, versions_seen=LONG)
 
 
 def means_table(spark: SparkSession, path: str) -> Table:
-    """A table of unfilled hourly means. It is kept by week, as new ticks concern recent hours."""
-    return Table(spark, path, HOURLY_MEANS, ByPeriod("week", "hour_ts", SERIES_HOUR, WEEK))
+    """A table of unfilled hourly means, beside the counts and sums that they come from."""
+    return series_table(spark, path, record(HOURLY_MEANS, HOURLY_SUMMARIES))
 
 
 def late_tick_table(spark: SparkSession, path: str) -> Table:
@@ -48,11 +45,25 @@ def start_running_means(
 ) -> StreamingQuery:
     """Revise an hour's mean whenever one of its ticks arrives, by default however late.
 
-    The state is one summary per series and hour. ``max_lateness`` bounds it, at the price of
-    ignoring the ticks of hours that much older than the newest.
+    The table's own counts and sums are the only state. ``max_lateness`` spares old weeks from
+    being rewritten, at the price of ignoring the ticks of hours that much older than the newest.
     """
-    running = HOURS.means(HOURS.summarise(ticks, max_lateness))
-    return start_upserts(running, means, SERIES_HOUR, schedule)
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        if means.has_applied(batch.change_id):
+            return
+        summaries = HOURS.summarise(rows)
+        if max_lateness is not None:
+            summaries = summaries.where(_after_newest_hour(means, -max_lateness - HOUR))
+        with materialised(summaries) as arrived:
+
+            def revised(stored: DataFrame) -> DataFrame:
+                totals = stored.select(*arrived.columns).union(arrived)
+                return HOURS.with_means(HOURS.merge(totals))
+
+            means.rewrite(revised, means.partitions_of(arrived), batch.change_id)
+
+    return start(ticks, store, schedule)
 
 
 def start_closed_hours(
@@ -63,20 +74,21 @@ def start_closed_hours(
     Landing times are the clock. A watermark on ``ts`` would not do: one tick dated in the future
     would close every hour. Only the summaries of open hours are kept, beside the checkpoint.
     """
-    open_hours = series_table(means.spark, f"{schedule.checkpoint}/open_hours", HOURLY_SUMMARIES)
+    state = f"{schedule.checkpoint}/open_hours"
+    open_hours = Table(means.spark, state, HOURLY_SUMMARIES, Undivided(SERIES_HOUR)).created()
     closes_at = shifted("hour_ts", HOUR + grace)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        open_hours.recover()
         if open_hours.has_applied(batch.change_id):
             return
-        on_time = (F.col("landed_at") < closes_at) & _after_published_hours(means)
+        # Even a file that arrives out of landing order must not publish an hour twice.
+        on_time = (F.col("landed_at") < closes_at) & _after_newest_hour(means)
         is_closed = closes_at <= latest_landing(rows)
         usable = HOURS.bucketed(rows)
         late.append(usable.where(~on_time), batch.change_id)
         arrived = HOURS.summarise(usable.where(on_time))
         with materialised(HOURS.merge(open_hours.read().unionByName(arrived))) as hours:
-            means.append(HOURS.means(hours.where(is_closed)), batch.change_id)
+            means.append(HOURS.with_means(hours.where(is_closed)), batch.change_id)
             open_hours.replace(hours.where(~is_closed.eqNullSafe(True)), batch.change_id)
 
     return start(ticks, store, schedule)
@@ -85,36 +97,31 @@ def start_closed_hours(
 def start_repair(ticks: DataFrame, hourly: Table, schedule: Schedule) -> StreamingQuery:
     """Keep the standard hourly series equal to what all ticks so far give. No tick is too late.
 
-    Hourly summaries are kept beside the checkpoint. A batch adds to them and rebuilds the series
-    that it touched from them, so no tick is read twice.
+    A batch adds to the summaries kept with ``hourly`` and rebuilds the pages that it touched from
+    them, so no tick is read twice. A new checkpoint therefore needs a new table or new files.
     """
-    refresh = IncrementalRefresh(hourly, f"{schedule.checkpoint}/summaries")
-    return start(ticks, partial(_add_batch, refresh), schedule)
+    refresh = IncrementalRefresh(hourly)
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        refresh.add(HOURS.summarise(rows), batch.change_id)
+
+    return start(ticks, store, schedule)
 
 
 def start_full_cycle(
     polls: Mapping[str, DataFrame],
-    watchlist: DataFrame,
+    watchlist: Watchlist,
     ticks: Table,
     hourly: Table,
     schedule: Schedule,
 ) -> StreamingQuery:
     """Ingest every venue's polls into ``ticks`` and keep ``hourly`` current, in one stream.
 
-    The series continue the history that ``ticks`` holds when the stream first starts. From then
-    on the stream must be the only job that adds or corrects ticks.
+    The series follow the tick table: its earlier history, and with each batch whatever other
+    jobs have meanwhile added, corrected or removed.
     """
-    refresh = IncrementalRefresh(hourly, f"{schedule.checkpoint}/summaries")
-
-    def store(rows: DataFrame, batch: Batch) -> None:
-        ticks.recover()
-        if batch.number == 0 and ticks.partitions() and not ticks.has_applied(batch.change_id):
-            refresh.add(whole_history(ticks), f"{batch.change_id}/history")
-        with materialised(rows) as new_ticks:
-            ticks.append(new_ticks, batch.change_id)
-            _add_batch(refresh, new_ticks, batch)
-
-    return start(watchlisted_ticks(polls, watchlist), store, schedule)
+    refresh = IncrementalRefresh(hourly)
+    return start_ingest(polls, watchlist, ticks, schedule, afterwards=refresh.follow)
 
 
 def start_newest_versions(hours: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
@@ -138,16 +145,7 @@ def start_newest_versions(hours: DataFrame, table: Table, schedule: Schedule) ->
     return start(without_nan(hours).withColumn("versions_seen", F.lit(1)), store, schedule)
 
 
-def _add_batch(refresh: IncrementalRefresh, ticks: DataFrame, batch: Batch) -> None:
-    refresh.add(HOURS.summarise(ticks), batch.change_id)
-    if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
-        refresh.compact()
-
-
-def _after_published_hours(means: Table) -> Column:
-    """Whether ``hour_ts`` is later than every hour in ``means``.
-
-    This keeps an hour from being published twice should a file arrive out of landing order.
-    """
+def _after_newest_hour(means: Table, shift: timedelta = timedelta()) -> Column:
+    """Whether ``hour_ts`` is later than every hour in ``means``, moved by ``shift``."""
     (latest,) = means.read(means.partitions()[-1:]).select(F.unix_micros(F.max("hour_ts"))).first()
-    return F.lit(True) if latest is None else F.unix_micros("hour_ts") > latest
+    return F.lit(True) if latest is None else F.unix_micros("hour_ts") > latest + micros(shift)

@@ -1,17 +1,16 @@
 """Streams from landed responses to the tick table."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import POLL_INTERVAL, interval_text
+from tickloom.functions.times import DAY, POLL_INTERVAL, bucket_number, bucket_start, shifted
 from tickloom.plans import responses, trades
 from tickloom.schemas import LONG, PRICE, PRICES, TEXT, TIME, VENUE_POLLS, record
 from tickloom.sources.layouts import ByPeriod
-from tickloom.sources.scratch import materialised
 from tickloom.sources.tables import Table
 from tickloom.streaming.runner import Batch, Schedule, start
 
@@ -23,17 +22,33 @@ PAIRED_TICKS = record(
     ts=TIME,
     **dict.fromkeys(PRICES, PRICE),
 )
+_REPLIES = record(PAIRED_TICKS, landed_at=TIME, batch=LONG)
+
+# A fixed list, or a function that reads the current one.
+Watchlist = DataFrame | Callable[[], DataFrame]
 
 
 def start_ingest(
-    polls: Mapping[str, DataFrame], watchlist: DataFrame, ticks: Table, schedule: Schedule
+    polls: Mapping[str, DataFrame],
+    watchlist: Watchlist,
+    ticks: Table,
+    schedule: Schedule,
+    afterwards: Callable[[Table], None] | None = None,
 ) -> StreamingQuery:
     """Append the ticks of each venue's stream of polls; several streams can share the table.
 
-    Restart the stream for a changed watchlist to take effect.
+    A watchlist given as a function is read anew for every batch. ``afterwards(ticks)`` ends each
+    batch, and is called again if that is replayed.
     """
-    new_ticks = responses.watchlisted_ticks(polls, watchlist)
-    return start(new_ticks, lambda rows, batch: ticks.append(rows, batch.change_id), schedule)
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        by_venue = {venue: rows.where(F.col("venue") == venue).drop("venue") for venue in polls}
+        listed = watchlist if isinstance(watchlist, DataFrame) else watchlist()
+        ticks.append(responses.watchlisted_ticks(by_venue, listed), batch.change_id)
+        if afterwards:
+            afterwards(ticks)
+
+    return start(responses.tagged_polls(polls), store, schedule)
 
 
 def poll_table(spark: SparkSession, path: str) -> Table:
@@ -53,9 +68,9 @@ def start_deduplication(
     poll = ["venue", "poll_id"]
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        lowest, highest = rows.select(F.min("poll_id"), F.max("poll_id")).first()
-        same_dates = table.read(table.partitions_of(rows))
-        known = same_dates.where(F.col("poll_id").between(lowest, highest))
+        extent = F.collect_set(table.partition_name()), F.min("poll_id"), F.max("poll_id")
+        dates, lowest, highest = rows.agg(*extent).first()
+        known = table.read(dates).where(F.col("poll_id").between(lowest, highest))
         table.append(rows.dropDuplicates(poll).join(known, poll, "left_anti"), batch.change_id)
 
     return start(responses.tagged_polls(polls), store, schedule)
@@ -66,38 +81,59 @@ def paired_tick_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, PAIRED_TICKS, ByPeriod("tick_date", "ts", ("symbol", "ts")))
 
 
+def reply_table(spark: SparkSession, schedule: Schedule) -> Table:
+    """The side table in which ``start_pairing`` keeps the prices of all usable replies."""
+    layout = ByPeriod("landed_date", "landed_at", ("landed_at",))
+    return Table(spark, f"{schedule.checkpoint}/replies", _REPLIES, layout)
+
+
 def start_pairing(
     quote_replies: DataFrame,
     trade_replies: DataFrame,
     table: Table,
     schedule: Schedule,
     max_wait: timedelta = POLL_INTERVAL,
-    max_disorder: timedelta = POLL_INTERVAL,
 ) -> StreamingQuery:
     """Append a tick for each quote and trade reply of a poll that land within ``max_wait``.
 
-    Each stream must arrive in landing order, give or take ``max_disorder``; the join forgets
-    replies that can no longer find a partner.
+    A watermark would lose the replies in a delayed file. They all go to a side table instead, and
+    a batch looks up only the landing times around its own, so no reply is too late to be paired.
     """
-    delay = interval_text(max_disorder)
-
-    def side(replies: DataFrame, name: str) -> DataFrame:
-        renamed = {"reply_id": f"{name}_reply_id", "landed_at": f"{name}_landed_at"}
-        return replies.withColumnsRenamed(renamed).withWatermark(f"{name}_landed_at", delay)
-
-    quotes = side(trades.best_quotes(quote_replies), "quote")
-    latest = side(trades.latest_trades(trade_replies), "trade").withColumnsRenamed(
-        {name: f"trade_{name}" for name in trades.POLL}
-    )
-    quoted_at = F.col("quote_landed_at")
-    together = [
-        *(F.col(name) == F.col(f"trade_{name}") for name in trades.POLL),
-        F.col("trade_landed_at").between(quoted_at - max_wait, quoted_at + max_wait),
-    ]
+    replies = reply_table(table.spark, schedule)
+    quotes = trades.best_quotes(quote_replies).withColumnRenamed("reply_id", "quote_reply_id")
+    latest = trades.latest_trades(trade_replies).withColumnRenamed("reply_id", "trade_reply_id")
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        # A replayed batch must still be computed, or the join's state would not advance.
-        with materialised(rows) as ticks:
-            table.append(ticks, batch.change_id)
-
-    return start(quotes.join(latest, together).select(*PAIRED_TICKS.names), store, schedule)
+        replies.append(rows.withColumn("batch", F.lit(batch.number)), batch.change_id)
+        nearby = _landed_around(replies.read_appended(batch.change_id), replies, max_wait)
+        table.append(_completed_pairs(nearby, batch.number, max_wait), batch.change_id)
+
+    return start(quotes.unionByName(latest, allowMissingColumns=True), store, schedule)
+
+
+def _landed_around(arrived: DataFrame, replies: Table, max_wait: timedelta) -> DataFrame:
+    earliest, latest = shifted("landed_at", -max_wait), shifted("landed_at", max_wait)
+    days = F.explode(F.sequence(bucket_number(earliest, DAY), bucket_number(latest, DAY)))
+    reach = arrived.select(F.unix_micros(earliest), F.unix_micros(latest), days)
+    reach = reach.toDF("low", "high", "day")
+    reach = reach.withColumn("landed_at", bucket_start(F.col("day"), DAY))
+    extent = F.collect_set(replies.partition_name()), F.min("low"), F.max("high")
+    dates, *bounds = reach.agg(*extent).first()
+    low, high = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
+    return replies.read(dates).where(F.col("landed_at").between(low, high))
+
+
+def _completed_pairs(replies: DataFrame, batch: int, max_wait: timedelta) -> DataFrame:
+    """The pairs whose second reply came with this batch. Only trade replies have a ``ts``."""
+    arrival = F.struct("landed_at", "batch")
+    quotes = replies.where(F.isnull("ts")).select(
+        *trades.POLL, "quote_reply_id", "ask_price", "bid_price", arrival.alias("quote")
+    )
+    latest = replies.where(F.isnotnull("ts")).select(
+        *trades.POLL, "trade_reply_id", "ts", "last_price", arrival.alias("trade")
+    )
+    window = shifted("quote.landed_at", -max_wait), shifted("quote.landed_at", max_wait)
+    return quotes.join(latest, list(trades.POLL)).where(
+        F.col("trade.landed_at").between(*window)
+        & (F.greatest("quote.batch", "trade.batch") == batch)
+    )

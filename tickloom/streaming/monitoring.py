@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import HOUR, bucket_number, micros, micros_between
+from tickloom.functions.times import HOUR, WEEK, bucket_number, micros, micros_between
 from tickloom.operators.keyed import with_keys
 from tickloom.schemas import LONG, PRICE, PRICES, SERIES, TIME, WATCHLIST, record
+from tickloom.sources.layouts import ByPeriod, Undivided
 from tickloom.sources.scratch import materialised
-from tickloom.sources.tables import Table, series_table
+from tickloom.sources.tables import Table
 from tickloom.streaming.runner import (
     Batch,
     Schedule,
@@ -27,7 +28,7 @@ _ACTIVE_SPANS = record(WATCHLIST, active_from=TIME, silent_from=TIME)
 
 def board_table(spark: SparkSession, path: str) -> Table:
     """The table that ``start_price_board`` keeps."""
-    return series_table(spark, path, BOARD, SERIES)
+    return Table(spark, path, BOARD, Undivided(SERIES))
 
 
 def start_price_board(ticks: DataFrame, board: Table, schedule: Schedule) -> StreamingQuery:
@@ -43,7 +44,8 @@ def start_price_board(ticks: DataFrame, board: Table, schedule: Schedule) -> Str
 
 def alert_table(spark: SparkSession, path: str) -> Table:
     """The table that ``start_silence_alerts`` keeps."""
-    return series_table(spark, path, ALERTS, (*SERIES, "silent_from"))
+    layout = ByPeriod("week", "silent_from", (*SERIES, "silent_from"), WEEK)
+    return Table(spark, path, ALERTS, layout)
 
 
 def start_silence_alerts(
@@ -59,14 +61,12 @@ def start_silence_alerts(
     does not wait for the silent series' next tick. The state, beside the checkpoint, is each
     series' latest span of activity.
     """
-    latest_spans = series_table(
-        alerts.spark, f"{schedule.checkpoint}/latest_spans", _ACTIVE_SPANS, SERIES
-    )
+    state = f"{schedule.checkpoint}/latest_spans"
+    latest_spans = Table(alerts.spark, state, _ACTIVE_SPANS, Undivided(SERIES)).created()
     in_order = Window.partitionBy(*SERIES).orderBy("active_from", "silent_from")
     resumed_at = F.lead("active_from").over(in_order)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        latest_spans.recover()
         if latest_spans.has_applied(batch.change_id):
             return
         arrived = with_keys(_active_spans(rows, patience), watchlist.select(*SERIES))
@@ -74,7 +74,9 @@ def start_silence_alerts(
         linked = latest_spans.read().unionByName(arrived).withColumn("resumed_at", resumed_at)
         with materialised(linked) as spans:
             raised = spans.where(silence > micros(patience)).select(*ALERTS.names)
-            upsert_into(alerts, raised, (*SERIES, "silent_from"), batch.change_id)
+            # An alert that merely stays open is no reason to rewrite its week.
+            news = raised.subtract(alerts.read(alerts.partitions_of(raised)))
+            upsert_into(alerts, news, (*SERIES, "silent_from"), batch.change_id)
             latest_spans.replace(spans.where(F.col("resumed_at").isNull()), batch.change_id)
 
     return start(ticks.select(*SERIES, "landed_at"), store, schedule)
