@@ -1,6 +1,7 @@
 """Ready-made queries: each operator with production settings over a whole table of a data folder.
 
-Where an operator's real output is bulky, the query reports sizes and digests of it.
+Where an operator's real output is bulky, the query reports sizes and digests of it. Vocabulary
+files are taken from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -59,14 +60,17 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search(queries, 20, index.tune(queries, 20))
 
 
-def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_windows(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in windows of 2,048 tokens of related texts."""
-    return training_pieces(load_spread(spark, data_dir, "documents")).drop("ids")
+    return training_pieces(load_spread(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
-def training_pieces(docs: DataFrame) -> DataFrame:
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of windows of 2,048 word-level tokens, with a checksum beside their ids."""
-    pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, window=2048)
+    vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    pieces = pack_documents(docs, vocabulary, end_id=1, window=2048)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
@@ -80,10 +84,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return TOXICITY.report(score_toxicity(docs, model), F.size("passages").alias("n_passages"))
 
 
-def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentencepiece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
     docs = load_spread(spark, data_dir, "documents")
-    return encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"), decoded=True).select(
+    model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    return encode_pieces(docs, model, decoded=True).select(
         "doc_id",
         _n_tokens(),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -162,10 +169,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return QUALITY.report(score_quality(docs, model))
 
 
-def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_store_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's place, length and checksum, as read back from entropy-coded token files."""
     folder, docs = scratch_folder(spark, "tokens"), load(spark, data_dir, "documents")
-    write_tokens(docs, folder, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    write_tokens(docs, folder, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=0)
     stored = read_tokens(spark, folder)
     return stored.select("doc_id", "start", _n_tokens(), F.crc32("ids").alias("ids_crc32"))
 
