@@ -15,6 +15,10 @@ def spark(tmp_path_factory):
     session = get_session(
         "local[*]",
         {
+            # Queries this small end before the optimising compiler could pay off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.shuffle.partitions": "8",

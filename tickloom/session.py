@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
+# On one machine, listing folders through a Spark job only adds the cost of its tasks.
+_LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 _OVERRIDING = RLock()
 
 
@@ -23,7 +25,8 @@ def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """The running session or a new one. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("tickloom").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | _LOCAL_SETTINGS if master and master.startswith("local") else SETTINGS
+    builder = SparkSession.builder.appName("tickloom").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -77,10 +77,11 @@ class StorePath:
         draft.move_to(self)
 
     def move_to(self, target: StorePath) -> None:
-        """Rename this file. An existing target is never replaced."""
+        """Rename this file or folder. An existing target is never replaced."""
         if self._store.exists(target._path):
             raise FileExistsError(str(target))
-        self._store.mkdirs(target._path.getParent())
+        if not self._store.exists(parent := target._path.getParent()):
+            self._store.mkdirs(parent)
         if not self._store.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 

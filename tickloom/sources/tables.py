@@ -15,7 +15,7 @@ An outside reader can find a partition empty while it is replaced, but never two
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from uuid import uuid4
@@ -241,26 +241,26 @@ class Table:
             raise FileNotFoundError(f"{staging} is gone, with a change that was not yet published")
         # Once new files may have moved in, the partitions must not be overwritten again.
         if change.replaced and not (staging / "overwritten").exists():
-            self._move(change.kept, self._root, staging / "rows")
+            for partition, names in change.kept.items():
+                folder = self._folder(partition)
+                _move_files(names, self._root / folder, staging / "rows" / folder)
             self._overwrite_partitions(change)
             (staging / "overwritten").make_folder()
-        for files in (change.kept, change.files):
-            self._move(files, staging / "rows", self._root)
+
+        def move_in(partition: str) -> None:
+            folder = self._folder(partition)
+            source, target = staging / "rows" / folder, self._root / folder
+            if target.exists():
+                names = [*change.kept.get(partition, ()), *change.files.get(partition, ())]
+                _move_files(names, source, target)
+            else:
+                source.move_to(target)
+
+        _for_each(move_in, change.partitions)
         self._journal.mark_published(number, change)
         self._published = number
         log.info("published %s to %s", change.staging, self.path)
 
-    def _move(self, files: Mapping[str, list[str]], source: StorePath, target: StorePath) -> None:
-        """Move the named files of each partition, except those that have already arrived."""
-
-        def move(partition: str) -> None:
-            folder = self._folder(partition)
-            for name in files[partition]:
-                with suppress(FileExistsError):
-                    (source / folder / name).move_to(target / folder / name)
-
-        _for_each(move, files)
-
     def _overwrite_partitions(self, change: Change) -> None:
         """Overwrite the replaced partitions with no rows, ready for their staged files."""
         column, nothing = self.layout.column, self._rows([])
@@ -317,6 +317,13 @@ def series_table(
     return Table(spark, path, schema, ByPeriod("week", "hour_ts", SERIES_HOUR, WEEK))
 
 
+def _move_files(names: Iterable[str], source: StorePath, target: StorePath) -> None:
+    """Move files from one folder to another, except those that have already arrived."""
+    for name in names:
+        with suppress(FileExistsError):
+            (source / name).move_to(target / name)
+
+
 def _for_each(action: Callable[[str], None], names: Collection[str]) -> None:
     with ThreadPoolExecutor(_PARALLEL_FILE_CALLS) as pool:
         list(pool.map(action, names))
