@@ -71,7 +71,8 @@ def test_components_of_a_long_chain_and_a_hub_spread_over_tasks(spark):
     chain = Random(3).sample(range(-50, 50), 100)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(200, 500)), (7, 7), (600, 600)]
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = components(table(spark, edges, "a long, b long").select("a", "b")).collect()
+        graph = table(spark, edges, "a long, b long").select("a", "b").repartition(4)
+        found = components(graph, task_edges=50).collect()
     names = brute_force.smallest_reachable({node for edge in edges for node in edge}, edges)
     assert sorted(found) == sorted(item for item in names.items() if item[0] != item[1])
 

@@ -1,29 +1,42 @@
 """Exact near-duplicate classes by a grouped prefix join of word shingles (Bouros et al., 2012).
 
 Documents with the same set of shingles become one *set*, and sets with the same size and prefix
-one *group*. The prefix, length and position filters are applied to pairs of groups; only the pairs
-that pass are expanded to their members and verified on the whole sets.
+one *group*. The prefix, length, position and bitmap filters are applied to pairs of groups; only
+the pairs that pass are expanded to their members and verified on the whole sets.
 
-Classes need connections rather than every pair, so the join runs twice. The first run tries one
-likely partner per group and shingle, which connects a mass of near copies with linear work. The
-second is complete, but skips the pairs that are already connected.
+Classes need connections rather than every pair, so the join runs twice. The first run tries a few
+likely partners per set, which connects a mass of near copies with linear work. The second is
+complete, but skips the pairs that are already connected. Only that run must see all holders of a
+key together; before it, a hot key may be split anywhere without losing a link.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm import shingle_sets
+from tickloom.llm.support.arrays import from_binary, from_lists, runs, to_lists
 from tickloom.llm.support.components import components
-from tickloom.llm.support.tasks import Step, steps, stored
-from tickloom.llm.support.tiles import TILE, tiled
+from tickloom.llm.support.tasks import Columns, Step, map_batches, steps, stored
 from tickloom.operators.keyed import as_lookup
 
 _SIDES = ("one", "other")
+_CELL = ("group_id", "component")
+_DOCUMENT = ("doc_id", "text_key", "n_shingles")
+_MEMBERS = (
+    "doc_id long, text_key long, n_shingles long, row long, set_id long, group_id long,"
+    " n_unshared long, prefix array<long>, bitmap array<long>, partners array<long>"
+)
+# How many partners the first run tries: holders of a shingle at its earliest place, and any others.
+_CENTRAL_TRIES, _RANDOM_TRIES = 2, 6
 
 
 def jaccard_classes(
@@ -50,12 +63,13 @@ def jaccard_classes(
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     with steps() as step:
         profiles = step(shingle_sets.profiles(docs, shingle_words, ratio, chunk_bytes))
-        join = _GroupedJoin.of(profiles, ratio, tile_rows, step)
+        members = step(_members(profiles.where(F.isnotnull("set_key"))))
+        join = _GroupedJoin(profiles, members, ratio, tile_rows, step)
         classes = components(join.verified(join.likely_pairs()))
         missed = step(join.verified(join.pairs_across(classes)))
         if not missed.isEmpty():
             classes = components(classes.union(missed))
-        return stored(_named(profiles, _placed(join.members, classes)))
+        return stored(_named(_placed(members, classes), profiles.where(F.isnull("set_key"))))
 
 
 def drop_near_duplicates(
@@ -78,109 +92,173 @@ def drop_near_duplicates(
 
 @dataclass(frozen=True)
 class _GroupedJoin:
-    """``members`` lists each set's group, and ``postings`` each shingle of a group's prefix."""
-
     profiles: DataFrame
     members: DataFrame
-    postings: DataFrame
     threshold: Fraction
     tile_rows: int
     step: Step
 
-    @classmethod
-    def of(
-        cls, profiles: DataFrame, threshold: Fraction, tile_rows: int, step: Step
-    ) -> _GroupedJoin:
-        """Sets and groups take the number of their first row as their id."""
-        linkable = profiles.where(F.col("set_key").isNotNull())
-        sets = linkable.groupBy("set_key", "group_key").agg(F.min("row").alias("set_id"))
-        groups = as_lookup(sets.groupBy("group_key").agg(F.min("set_id").alias("group_id")))
-        members = step(sets.join(groups, "group_key").select("set_key", "set_id", "group_id"))
-        sizes = members.groupBy("group_id").agg(F.count("*").alias("n_sets"))
-        leaders = linkable.withColumnRenamed("row", "group_id").join(sizes, "group_id")
-        entries = leaders.select("*", F.posexplode("prefix").alias("place", "shingle"))
-        position = (F.col("n_unshared") + F.col("place")).alias("position")
-        size = F.col("n_shingles").alias("size")
-        entries = entries.select("shingle", "group_id", size, position, "n_sets")
-        holders = entries.groupBy("shingle").agg(F.sum("n_sets").alias("holders"))
-        postings = entries.join(as_lookup(holders.where(F.col("holders") > 1)), "shingle", "semi")
-        return cls(linkable, members, step(postings.drop("n_sets")), threshold, tile_rows, step)
-
     def likely_pairs(self) -> DataFrame:
-        """Each set with its group's leader, and each leader with the first holder of a shingle."""
-        earliest = F.min(F.struct("position", "group_id", "size")).alias("other")
-        hubs = self.postings.groupBy("shingle").agg(earliest)
-        own = self.postings.select("shingle", F.struct("*").alias("one"))
-        between = own.join(as_lookup(hubs), "shingle").where(self._may_link())
-        within = self.members.select("set_id", "group_id")
-        return between.select("one.group_id", "other.group_id").toDF("one", "other").union(within)
+        """Each set with a few of its group, and each leader with a few others that may link."""
+        postings = self._postings().hint("rebalance", "shingle")
+        shuffled = postings.sortWithinPartitions("shingle", F.xxhash64("shingle", "group_id"))
+        tries = partial(_tries, self.threshold)
+        offers = map_batches(shuffled, tries, "one long, other long, central boolean")
+        draw = F.xxhash64(*_SIDES)
+        choices = F.when(F.col("central"), _CENTRAL_TRIES).otherwise(_RANDOM_TRIES)
+        slots = offers.groupBy("one", "central", F.pmod(draw, choices))
+        between = slots.agg(F.min_by("other", draw).alias("other")).select(*_SIDES)
+        partners = F.array_except("partners", F.array("set_id"))
+        return between.union(self._sets().select("set_id", F.explode(partners)))
 
     def pairs_across(self, classes: DataFrame) -> DataFrame:
         """All pairs of sets from different classes whose groups pass the filters."""
-        placed = self.step(_placed(self.members, classes).drop("set_key"))
-        cells = placed.select("group_id", "component").distinct()
-        entries = self.step(_contested(self.postings.join(cells, "group_id")))
-        # The smaller set of a pair must hold the shingle in a prefix only about half as long.
-        early = self._suffices(F.col("size") - F.col("position"), 2 * F.col("size"))
-        # Entries of a shingle's leading class are never even compared with each other.
-        meets = F.when(F.col("leading"), F.lit([False])).otherwise(F.lit([False, True]))
-        indexed = entries.where(early).withColumn("leading", F.explode(meets))
-        key, cell = ["shingle", "leading"], ["group_id", "component"]
-        one, other = (
-            side.select(*key, *TILE, F.struct("size", *cell[::-1], "position").alias(name))
-            for side, name in zip(tiled(indexed, entries, key, cell, self.tile_rows), _SIDES)
-        )
-        apart = (F.col("one.component") != F.col("other.component")) & (one["one"] < other["other"])
-        passing = one.join(other, [*key, *TILE]).where(apart & self._may_link())
-        names = [f"{side}_{part}" for side in _SIDES for part in cell]
-        pairs = passing.select(*(name.replace("_", ".", 1) for name in names))
-        pairs = pairs.toDF(*names).distinct()
+        sketch = F.struct("n_shingles", "n_unshared", "bitmap").alias("sketch")
+        placed = self.step(_placed(self._sets().select("set_id", "group_id", sketch), classes))
+        # A cell is those sets of a group that are in one class. A single set lends it its sketch.
+        only = F.when(F.count("*") == 1, F.first("sketch")).alias("sketch")
+        cells = placed.groupBy(*_CELL).agg(only)
+        contested = self._contested(self._postings().join(cells.drop("sketch"), "group_id"))
+        pairs = self._cell_pairs(self.step(contested.join(cells, list(_CELL))))
+        sets = placed.select(F.struct(*_CELL), "set_id", "sketch")
         for side in _SIDES:
-            own = [f"{side}_{part}" for part in cell]
-            pairs = pairs.join(placed.select(*cell, "set_id").toDF(*own, side), own)
-        return pairs.select(*_SIDES)
+            pairs = pairs.join(sets.toDF(f"{side}_cell", side, f"{side}_sketch"), f"{side}_cell")
+        return pairs.where(self._sketches_allow("one_sketch", "other_sketch")).select(*_SIDES)
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """Those pairs of sets that reach the threshold."""
-        ordered = pairs.select(F.least(*_SIDES).alias("one"), F.greatest(*_SIDES).alias("other"))
-        pairs = self.step(ordered.where(F.col("one") != F.col("other")).distinct())
+        pairs, linkable = self.step(pairs), self.profiles.where(F.isnotnull("set_key"))
         for side in _SIDES:
             content = F.struct("n_shingles", "shared").alias(f"{side}_set")
-            pairs = pairs.join(self.profiles.select(F.col("row").alias(side), content), side)
+            pairs = pairs.join(linkable.select(F.col("row").alias(side), content), side)
         overlap = F.size(F.array_intersect("one_set.shared", "other_set.shared")).cast("long")
         sizes = F.col("one_set.n_shingles") + F.col("other_set.n_shingles")
-        return pairs.where(self._suffices(overlap, sizes)).select(*_SIDES)
+        return pairs.where(_suffices(overlap, sizes, self.threshold)).select(*_SIDES)
+
+    def _cell_pairs(self, entries: DataFrame) -> DataFrame:
+        """The pairs of cells from different classes that pass the filters, a single set first."""
+        entry = F.struct("size", F.struct(*_CELL).alias("cell"), "position", "sketch")
+        draw = F.pmod(F.xxhash64(*_CELL), F.col("tiles"))
+        own_tile = F.when(F.col("leading"), draw).otherwise(-1 - draw % F.col("rival_tiles"))
+        probing = entries.select("shingle", own_tile.alias("tile"), entry.alias("other"))
+        # The smaller set of a pair must hold the shingle in a prefix only about half as long.
+        early = _suffices(F.col("size") - F.col("position"), 2 * F.col("size"), self.threshold)
+        # Entries of the leading class visit only the negative tiles, and so never meet each other.
+        last_tile = F.when(F.col("leading"), -1).otherwise(F.col("tiles") - 1)
+        visited = F.explode(F.sequence(-F.col("rival_tiles"), last_tile)).alias("tile")
+        indexed = entries.where(early).select("shingle", visited, entry.alias("one"))
+
+        one, other = map(F.col, _SIDES)
+        rest = F.least(one["size"] - one["position"], other["size"] - other["position"])
+        passing = indexed.join(probing, ["shingle", "tile"]).where(
+            (one["cell"]["component"] != other["cell"]["component"])
+            & (one < other)
+            & _suffices(rest, one["size"] + other["size"], self.threshold)
+            & self._sketches_allow("one.sketch", "other.sketch")
+        )
+        # Expanding the single set first leaves nearly all pairs to the join that filters them.
+        return passing.selectExpr(
+            "IF(one.sketch IS NULL, other.cell, one.cell) AS one_cell",
+            "IF(one.sketch IS NULL, one.cell, other.cell) AS other_cell",
+        ).distinct()
+
+    def _sketches_allow(self, one: str, other: str) -> Column:
+        """The bitmap filter, which passes where a sketch is missing."""
+        words = range(shingle_sets.BITMAP_WORDS)
+        bits = " + ".join(f"bit_count({one}.bitmap[{n}] ^ {other}.bitmap[{n}])" for n in words)
+        differing = F.expr(f"{bits} + {one}.n_unshared + {other}.n_unshared")
+        sizes = F.expr(f"{one}.n_shingles + {other}.n_shingles")
+        return F.coalesce(_suffices(sizes - differing, 2 * sizes, self.threshold), F.lit(True))
+
+    def _sets(self) -> DataFrame:
+        return self.members.where(F.col("row") == F.col("set_id"))
+
+    def _postings(self) -> DataFrame:
+        """Each shingle of a group's prefix, with its position in sets of the group's size."""
+        entries = self.members.select("*", F.posexplode("prefix").alias("place", "shingle"))
+        position = (F.col("n_unshared") + F.col("place")).alias("position")
+        return entries.select("shingle", position, "group_id", F.col("n_shingles").alias("size"))
+
+    def _contested(self, entries: DataFrame) -> DataFrame:
+        """The entries of shingles that several classes hold, marking the ``leading`` class.
+
+        ``tiles`` are enough for all of a shingle's entries, and ``rival_tiles`` for the others.
+        """
+        shares = entries.groupBy("shingle", "component").count()
+        largest = F.max(F.struct("count", "component")).alias("largest")
+        totals = shares.groupBy("shingle").agg(largest, F.sum("count").alias("total"))
+        rivals = F.col("total") - F.col("largest.count")
+        return entries.join(as_lookup(totals.where(rivals > 0)), "shingle").select(
+            *entries.columns,
+            (F.col("component") == F.col("largest.component")).alias("leading"),
+            F.ceil(F.col("total") / self.tile_rows).alias("tiles"),
+            F.ceil(rivals / self.tile_rows).alias("rival_tiles"),
+        )
+
+
+def _suffices[T: (Column, np.ndarray)](overlap: T, both_sizes: T, threshold: Fraction) -> T:
+    """Whether sets with this overlap link.
 
-    def _may_link(self) -> Column:
-        """Whether enough of two sets follows their first common shingle; implies similar sizes."""
-        rests = (F.col(f"{side}.size") - F.col(f"{side}.position") for side in _SIDES)
-        return self._suffices(F.least(*rests), F.col("one.size") + F.col("other.size"))
+    Given what follows their first common shingle, this is the position and the length filter.
+    """
+    numerator, denominator = threshold.as_integer_ratio()
+    return overlap * (numerator + denominator) >= both_sizes * numerator
+
+
+def _tries(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Offer each holder of a shingle its earliest holder, and the one that is listed before it."""
+    for batch in batches:
+        shingles, positions, groups, sizes = (column.to_numpy() for column in batch.columns)
+        firsts, rests = np.repeat(*runs(shingles)), sizes - positions
+        earliest = np.lexsort((groups, positions, firsts))[firsts]
+        before = np.maximum(np.arange(len(batch)) - 1, firsts)
+        for partners in (earliest, before):
+            overlaps = np.minimum(rests, rests[partners])
+            passing = _suffices(overlaps, sizes + sizes[partners], threshold)
+            passing &= groups != groups[partners]
+            one, other = np.unique([groups[passing], groups[partners[passing]]], axis=1)
+            yield one, other, np.full(len(one), partners is earliest)
 
-    def _suffices(self, overlap: Column, both_sizes: Column) -> Column:
-        union = both_sizes - overlap
-        return overlap * self.threshold.denominator >= union * self.threshold.numerator
 
+def _members(linkable: DataFrame) -> DataFrame:
+    """Each row with the first row of its set and of its group, which alone keeps its prefix.
+
+    ``partners`` are sets of the group to try first: its leader, the one with the next lower
+    bitmap, and some random ones.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            rows = batch["row"].to_numpy()
+            sets, groups = (
+                runs(*from_binary(batch[key], np.int64)[0].reshape(-1, 2).T)
+                for key in ("set_key", "group_key")
+            )
+            set_ids, group_ids = rows[np.repeat(*sets)], rows[np.repeat(*groups)]
+            firsts, sizes = (np.repeat(values, groups[1]) for values in groups)
+            drawn = np.random.default_rng(0).integers(sizes, size=(_RANDOM_TRIES, len(rows)))
+            before = np.maximum(np.arange(len(rows)) - 1, firsts)
+            partners = set_ids[np.column_stack([firsts, before, *(firsts + drawn)])]
+            partners = to_lists(partners.ravel(), np.full(len(rows), partners.shape[1]))
+            shingles, lengths = from_lists(batch["prefix"])
+            leads = rows == group_ids
+            prefixes = to_lists(shingles.filter(np.repeat(leads, lengths)), lengths * leads)
+            documents = batch.select(_DOCUMENT).columns
+            filters = batch["n_unshared"], prefixes, batch["bitmap"]
+            yield *documents, rows, set_ids, group_ids, *filters, partners
 
-def _contested(entries: DataFrame) -> DataFrame:
-    """The entries of shingles held by several classes, marking those of the ``leading`` one."""
-    shares = entries.groupBy("shingle", "component").count()
-    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    rivals = shares.groupBy("shingle").agg(largest, F.count("*").alias("classes"))
-    contested = entries.join(as_lookup(rivals.where(F.col("classes") > 1)), "shingle")
-    leading = (F.col("component") == F.col("largest")).alias("leading")
-    return contested.select(*entries.columns, leading)
+    by_group = linkable.drop("shared").hint("rebalance", "group_key")
+    ordered = by_group.sortWithinPartitions("group_key", "bitmap", "set_key", "row")
+    return map_batches(ordered, collapse, _MEMBERS)
 
 
-def _placed(members: DataFrame, classes: DataFrame) -> DataFrame:
-    joined = members.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left")
+def _placed(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    joined = rows.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left")
     return joined.withColumn("component", F.coalesce("component", "set_id"))
 
 
-def _named(profiles: DataFrame, sets: DataFrame) -> DataFrame:
+def _named(linked: DataFrame, alone: DataFrame) -> DataFrame:
     """Give every document the smallest id in its class."""
-    documents = profiles.select("doc_id", "n_shingles", "text_key", "set_key")
-    alone = documents.where(F.isnull("set_key"))
-    linked = documents.join(sets.select("set_key", "component"), "set_key")
     rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_key")
     firsts = as_lookup(linked.groupBy("component").agg(F.min(rank).alias("first")))
 

@@ -24,6 +24,7 @@ from tickloom.llm.support.arrays import (
     distinct_in_rows,
     from_binary,
     offsets_of,
+    owners,
     ranges,
     reduce_rows,
     runs,
@@ -34,6 +35,8 @@ from tickloom.llm.support.tasks import Columns, map_cogroups, map_groups
 from tickloom.llm.support.texts import NON_SPACE, Texts, as_bytes, shingles, small_batches
 from tickloom.session import shuffle_width
 
+BITMAP_WORDS = 32
+
 # Frequencies travel as rounded logarithms, with this many steps for each doubling.
 _LEVELS_PER_DOUBLING = 6
 _ROW_BYTES = 64
@@ -41,7 +44,7 @@ _QUESTIONS = "chunk int, bucket long, keys binary, counts binary"
 _ANSWERS = "chunk int, bucket long, levels binary"
 _PROFILES = (
     "row long, doc_id long, text_key long, n_shingles long, n_unshared long, set_key binary,"
-    " group_key binary, prefix array<long>, shared array<long>"
+    " group_key binary, prefix array<long>, shared array<long>, bitmap array<long>"
 )
 
 
@@ -57,6 +60,8 @@ def profiles(docs: DataFrame, width: int, threshold: Fraction, chunk_bytes: int)
     ``n_unshared`` shingles occur nowhere else, so ``prefix`` and ``shared`` (the whole set) leave
     them out. ``set_key`` identifies the set, and ``group_key`` its size and prefix. A document
     with nothing left of its prefix can link with none; its keys are null and its lists empty.
+    Each shared shingle flips one bit of ``bitmap``, so two sets differ in at least as many
+    shingles as their bitmaps do in bits (Sandes et al., 2020).
     """
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
     rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
@@ -64,7 +69,7 @@ def profiles(docs: DataFrame, width: int, threshold: Fraction, chunk_bytes: int)
     job = _Profiler(width, threshold, max(needed, spark.sparkContext.defaultParallelism))
     keyed = texts.withColumn("text_key", text_key(F.col("text")))
     chunk = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(job.n_chunks)).cast("int")
-    tasks = min(shuffle_width(spark), job.n_chunks)
+    tasks = shuffle_width(spark)
     chunks = keyed.withColumn("chunk", chunk).repartitionById(tasks, "chunk").distinct()
     questions = map_groups(chunks, ["chunk"], job.ask, _QUESTIONS)
     answers = map_groups(questions, ["bucket"], _answer, _ANSWERS)
@@ -105,7 +110,7 @@ class _Profiler:
         n_shared = np.where(n_prefix > 0, sizes - n_unshared, 0)
         bounds = offsets_of(sizes)
         firsts = bounds[:-1] + n_unshared
-        set_keys, group_keys = [], []
+        shared, set_keys, group_keys = ordered[ranges(firsts, n_shared)], [], []
         for (start, end), first, length in zip(pairwise(bounds), firsts, n_prefix):
             group = np.append(ordered[first : first + length], end - start) if length else None
             set_keys.append(_digest(ordered[start:end]) if length else None)
@@ -119,7 +124,8 @@ class _Profiler:
             set_keys,
             group_keys,
             to_lists(ordered[ranges(firsts, n_prefix)], n_prefix),
-            to_lists(ordered[ranges(firsts, n_shared)], n_shared),
+            to_lists(shared, n_shared),
+            _bitmaps(shared, n_shared),
         )
 
     def _sets(self, chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -141,5 +147,13 @@ def _answer(questions: pa.Table) -> Columns:
     return questions["chunk"], questions["bucket"], to_binary(levels[which], lengths)
 
 
+def _bitmaps(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    filled = sizes > 0
+    words = np.zeros(filled.sum() * BITMAP_WORDS, np.int64)
+    places = owners(sizes[filled]) * BITMAP_WORDS + (hashes >> 6) % BITMAP_WORDS
+    np.bitwise_xor.at(words, places, 1 << (hashes & 63))
+    return to_lists(words, filled * BITMAP_WORDS)
+
+
 def _digest(values: np.ndarray) -> bytes:
     return blake2b(values, digest_size=16).digest()

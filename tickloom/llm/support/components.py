@@ -1,30 +1,43 @@
 """Connected components of a graph whose edges stay distributed."""
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.support.tasks import Columns, map_batches, steps, stored
+from tickloom.llm.support.tasks import Columns, map_batches, stored
 from tickloom.operators.keyed import as_lookup
 
-_EDGES_PER_CONTRACTION = 1 << 19
 
-
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, task_edges: int = 1 << 19) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for edges in two long columns.
 
     The smallest node of a component gets no row. Large-star and small-star steps (Kiveris et al.,
-    2014) alternate until only stars remain, and in between each task contracts the edges that it
-    holds. Nodes of high degree meet only partial aggregates and joins that Spark can split.
+    2014) alternate until only stars remain. Before each, every task contracts about ``task_edges``
+    edges in memory, which saves most of those steps. Nodes of high degree meet only partial
+    aggregates and joins that Spark can split.
     """
-    with steps() as step:
-        links = step(_contracted(edges.toDF("node", "parent")))
-        while not _is_stars(links):
-            links = step(_contracted(_small_star(_large_star(links))))
-        return stored(links.toDF("node", "component"))
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        held = []
+        for batch in batches:
+            held.append(np.stack([column.to_numpy() for column in batch.columns]))
+            if sum(part.shape[1] for part in held) >= task_edges:
+                yield spanning_stars(*np.hstack(held))
+                held = []
+        if held:
+            yield spanning_stars(*np.hstack(held))
+
+    links = stored(edges)
+    while True:
+        shares = links.coalesce(max(ceil(links.count() / task_edges), 1))
+        stars = stored(map_batches(shares, contract, "node long, parent long"))
+        if _is_stars(stars):
+            return stars.toDF("node", "component")
+        links = stored(_small_star(_large_star(stars)).distinct())
 
 
 def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,21 +55,6 @@ def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
     return nodes[attached], nodes[roots[attached]]
 
 
-def _contracted(links: DataFrame) -> DataFrame:
-    return map_batches(links.distinct(), _contract, "node long, parent long")
-
-
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    held = []
-    for batch in batches:
-        held.append(np.stack([column.to_numpy() for column in batch.columns]))
-        if sum(edges.shape[1] for edges in held) >= _EDGES_PER_CONTRACTION:
-            yield spanning_stars(*np.hstack(held))
-            held = []
-    if held:
-        yield spanning_stars(*np.hstack(held))
-
-
 def _least_parents(links: DataFrame, key: str) -> DataFrame:
     return as_lookup(links.groupBy("node").agg(F.min("parent")).toDF(key, "least"))
 
