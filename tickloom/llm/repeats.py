@@ -10,7 +10,7 @@ segments with equal anchors. Hence:
 3. The others are shuffled by anchor into batches. A suffix array of each batch, and the common
    prefixes of its neighbours, show which windows occur twice.
 4. An anchor with too many different segments for one batch is resolved by treating those
-   segments as a corpus of their own, with longer anchors.
+   segments as a corpus of their own, in which every window is its own anchor.
 
 Segments count as identical if their anchors' and their own 64-bit fingerprints both agree.
 """
@@ -122,9 +122,8 @@ class _Search:
         if self.window < 8:
             raise ValueError("repeats must be at least 8 bytes long")
 
-    def spans(self, sources: DataFrame, anchor_sizes: Sequence[int] | None = None) -> DataFrame:
+    def spans(self, sources: DataFrame, anchor_bytes: int) -> DataFrame:
         """``start`` and ``end`` of overlapping repeated stretches in each source's ``data``."""
-        anchor_bytes, *longer = anchor_sizes or [max(self.window * n // 4, 8) for n in (1, 3, 4)]
         with steps() as step:
             with steps() as early_step:
                 cutter = partial(self._segments, anchor_bytes)
@@ -135,12 +134,13 @@ class _Search:
             variants = step(_variants(shared, sources))
             sizes = variants.groupBy("anchor").count()
             # An anchor as long as the window has only a few segments: runs of one byte.
-            crowded = step(sizes.where(F.col("count") > self.batch_segments)) if longer else None
-            if crowded is None or crowded.isEmpty():
+            is_final = anchor_bytes == self.window
+            crowded = None if is_final else step(sizes.where(F.col("count") > self.batch_segments))
+            if is_final or crowded.isEmpty():
                 found = self._sorted_out(variants)
             else:
                 corpus = variants.join(crowded, "anchor", "semi")
-                deeper = self.spans(corpus.toDF(*_SOURCE, "copies", "data"), longer)
+                deeper = self.spans(corpus.toDF(*_SOURCE, "copies", "data"), self.window)
                 found = self._sorted_out(variants.join(crowded, "anchor", "anti")).union(deeper)
             placed = shared.withColumnRenamed("start", "base").join(found, _SEGMENT)
             moved = ((F.col("base") + F.col(edge)).alias(edge) for edge in ("start", "end"))
@@ -180,7 +180,7 @@ def _with_spans(docs: DataFrame, search: _Search) -> DataFrame:
         return [F.coalesce(rows["doc_id"].cast("long"), F.lit(0)), F.xxhash64(rows["text"])]
 
     sources = docs.select(*source(docs), F.lit(1).cast("long"), F.col("text").cast("binary"))
-    spans = search.spans(sources.toDF(*_SOURCE, "copies", "data"))
+    spans = search.spans(sources.toDF(*_SOURCE, "copies", "data"), max(search.window // 4, 8))
     # A set, because repeated rows report the same spans; a text's length bounds its size.
     listed = as_lookup(spans.groupBy(*_SOURCE).agg(F.collect_set(_packed_span()).alias("spans")))
     same = [listed[name] == value for name, value in zip(_SOURCE, source(docs))]
