@@ -142,8 +142,11 @@ class _SubspaceJoin:
 
     def links(self, placed: DataFrame) -> DataFrame:
         """Rows that add ``n_links`` to a point, and rows that tie it to a ``partner``."""
-        entries = placed.select("*", F.inline("places")).drop("places")
-        sides = tiled(entries, entries.where("at_home"), _CELL, ["vec_id"], 2 * self.cell_rows)
+        entries = placed.select("group", "vec_id", F.inline("places"))
+        tiles = tiled(entries, entries.where("at_home"), _CELL, ["vec_id"], 2 * self.cell_rows)
+        # Vectors are attached last, so that their many copies are shuffled only once.
+        joined = (side.join(placed.drop("group", "places"), "vec_id") for side in tiles)
+        sides = (side.toDF(*side.columns) for side in joined)
         return map_cogroups(*sides, [*_CELL, *TILE], self._join_tile, _FOUND)
 
     def _blocks(self, dimension: int) -> list[_Block]:
