@@ -52,6 +52,8 @@ SPECIFICATIONS = {
     tables.delete_ticks_by_keys: tables.UNRETRACTED_TICKS_SQL,
     tables.update_ticks_by_keys: tables.CORRECTED_TICKS_SQL,
     tables.purge_delisted_series: tables.PURGE_REPORT_SQL,
+    tables.tick_changes_to_hourly: tables.AMENDED_SERIES_SQL,
+    tables.mislabelled_tick_repair: tables.MISLABELLED_TICKS_SQL,
     tables.tick_retention_rollup: tables.ARCHIVED_SUMMARIES_SQL,
     tables.hourly_after_retention: tables.STANDARD_SERIES_SQL,
     tables.hourly_series_export: tables.EXPORT_CONTENTS_SQL,

@@ -7,6 +7,7 @@ the weeks in which an hour came out different. Either step can be repeated after
 """
 
 from collections.abc import Collection
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tickloom.plans.hourly import first_version, notable_changes, on_standard_ve
 from tickloom.schemas import HOURLY, HOURLY_SUMMARIES, SERIES_HOUR, TEXT, record
 from tickloom.sources.layouts import Undivided
 from tickloom.sources.scratch import materialised
-from tickloom.sources.tables import NULL_PARTITION, Table
+from tickloom.sources.tables import NULL_PARTITION, ConcurrentChange, Table
 
 _SUMMARIES = record(HOURLY_SUMMARIES, pages.EXTENTS)
 _CHANGE_LISTS = record(HOURLY, change_kind=TEXT, change_id=TEXT)
@@ -42,22 +43,14 @@ class IncrementalRefresh:
         """Catch up with whatever any job has done to a tick table since the last call.
 
         Appended files are read once. Dates that were rewritten, as by a retraction, a correction
-        or a compaction, are summarised again. Only the first call reads all ticks.
+        or a compaction, are summarised again. Only the first call reads all ticks. Several jobs
+        may follow the same table: one that is overtaken goes on from where the other ended.
         """
-        prefix = f"{ticks.existing().path}@"
-        followed = self._last_followed(prefix)
-        while (version := ticks.version()) != followed:
-            changes = None if followed is None else ticks.changes(followed, version)
-            if changes and not any(change.replaced for change in changes):
-                self._add(HOURS.summarise(ticks.read_added(changes)), f"{prefix}{version}")
-                break
-            dates = {date for change in changes for date in change.partitions} if changes else None
-            history = whole_history(ticks, dates)
-            # A file that arrived during the listing would be counted again by the next call.
-            if not ticks.has_changed(version, dates):
-                self._restate(history, dates, f"{prefix}{version}")
-                break
-        self._rebuild_stale_pages()
+        while True:
+            with suppress(ConcurrentChange):
+                self._summarise_changes(ticks.existing())
+                self._rebuild_stale_pages()
+                return
 
     def add(self, summaries: DataFrame, change_id: str) -> None:
         """Take in the summaries of new ticks, once per ``change_id``, however late they are."""
@@ -71,18 +64,34 @@ class IncrementalRefresh:
         listed = self._change_lists.created().read()
         return listed.where(F.col("change_id") == change_id).drop("change_id")
 
-    def _last_followed(self, prefix: str) -> int | None:
-        for number in range(self._summaries.version(), 0, -1):
+    def _summarise_changes(self, ticks: Table) -> None:
+        prefix, level = f"{ticks.path}@", self._summaries.version()
+        followed, version = self._last_followed(prefix, level), ticks.version()
+        if version == followed:
+            return
+        changes = None if followed is None else ticks.changes(followed, version)
+        if changes and not any(change.replaced for change in changes):
+            self._add(HOURS.summarise(ticks.read_added(changes)), f"{prefix}{version}", level)
+            return
+        dates = {date for change in changes for date in change.partitions} if changes else None
+        history = whole_history(ticks, dates)
+        # A file that arrived during the listing would be counted again by the next call.
+        if ticks.has_changed(version, dates):
+            raise ConcurrentChange(f"{ticks.path} changed while it was listed")
+        self._restate(history, dates, f"{prefix}{version}", level)
+
+    def _last_followed(self, prefix: str, level: int) -> int | None:
+        for number in range(level, 0, -1):
             (change,) = self._summaries.changes(number - 1, number)
             if change.change_id.startswith(prefix):
                 return int(change.change_id.removeprefix(prefix))
         return None
 
-    def _add(self, summaries: DataFrame, change_id: str) -> None:
+    def _add(self, summaries: DataFrame, change_id: str, since: int | None = None) -> None:
         if self._summaries.has_applied(change_id):
             return
+        version = self._summaries.version() if since is None else since
         self._rebuild_stale_pages()
-        version = self._summaries.version()
         with materialised(on_standard_venues(summaries)) as added:
 
             def merged(stored: DataFrame) -> DataFrame:
@@ -93,10 +102,12 @@ class IncrementalRefresh:
             weeks = [*self._summaries.partitions_of(added), NULL_PARTITION]
             self._summaries.rewrite(merged, weeks, change_id, version)
 
-    def _restate(self, summaries: DataFrame, dates: Collection[str] | None, change_id: str) -> None:
+    def _restate(
+        self, summaries: DataFrame, dates: Collection[str] | None, change_id: str, since: int
+    ) -> None:
         """Put ``summaries`` in place of the stored ones of some dates, by default of all."""
         self._rebuild_stale_pages()
-        version, stored = self._summaries.version(), _hours(self._summaries.created().read())
+        stored = _hours(self._summaries.created().read())
         date = utc_date("hour_ts").cast("string")
         restated = F.lit(True) if dates is None else date.isin(list(dates))
         with materialised(on_standard_venues(summaries).to(HOURLY_SUMMARIES)) as fresh:
@@ -107,7 +118,7 @@ class IncrementalRefresh:
             weeks = self._summaries.partitions_of(differing)
             changed = hours.where(self._summaries.partition_name().isin(weeks))
             rows = changed.unionByName(extents, allowMissingColumns=True)
-            self._summaries.rewrite(lambda _: rows, [*weeks, NULL_PARTITION], change_id, version)
+            self._summaries.rewrite(lambda _: rows, [*weeks, NULL_PARTITION], change_id, since)
 
     def _extents(self) -> DataFrame:
         return self._summaries.read([NULL_PARTITION]).select(*pages.EXTENTS.names)

@@ -5,11 +5,12 @@ then rewrite those alone. All these jobs can run beside an ingest: rows that arr
 count as appended after them.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import ExitStack
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.jobs.incremental import IncrementalRefresh
@@ -23,15 +24,13 @@ from tickloom.sources.scratch import materialise, materialised
 from tickloom.sources.tables import Table
 
 _REMOVALS = record(venue=TEXT, rows_removed=LONG, symbols_removed=LONG)
+_CORRECTED_KEY = ["poll_id", "symbol"]
+_CORRECTED_VALUES = (*PRICES, "correction_id")
 
 
 def delete_by_keys(table: Table, keys: DataFrame) -> None:
     """Delete every row that equals some row of ``keys`` in all of that DataFrame's columns."""
-    with materialised(keys.dropna().distinct()) as keys:
-        touched = table.partitions_of(table.read().join(keys, keys.columns, "left_semi"))
-        table.rewrite(
-            lambda rows: rows.join(keys, keys.columns, "left_anti"), touched, beside_appends=True
-        )
+    _amend(table, [keys])
 
 
 def correct_ticks(ticks: Table, corrections: DataFrame) -> None:
@@ -40,20 +39,32 @@ def correct_ticks(ticks: Table, corrections: DataFrame) -> None:
     A correction no newer than the one a tick already carries is ignored, so batches can be
     repeated.
     """
-    tick = ["poll_id", "symbol"]
-    fix = F.col("fix")
-    is_newer = F.coalesce(fix.correction_id > F.col("correction_id"), fix.isNotNull())
-    corrected = {
-        name: F.coalesce(F.when(is_newer, fix[name]), name) for name in (*PRICES, "correction_id")
-    }
-    newest = keep_last(corrections, tick, "correction_id")
-    with materialised(newest.select(*tick, F.struct(*corrected).alias("fix"))) as fixes:
-        touched = ticks.partitions_of(ticks.read().join(fixes, tick).where(is_newer))
-        ticks.rewrite(
-            lambda rows: rows.join(fixes, tick, "left").withColumns(corrected),
-            touched,
-            beside_appends=True,
-        )
+    _amend(ticks, corrections=corrections)
+
+
+def amend_history(
+    ticks: Table,
+    hourly: Table,
+    retracted: DataFrame | None = None,
+    corrections: DataFrame | None = None,
+    delisted: DataFrame | None = None,
+    change_id: str | None = None,
+) -> None:
+    """Retract polls, correct prices and purge symbols in one rewrite; the hours follow at once.
+
+    A purge also reaches the archive and the summaries. After a stop, run it again with the same
+    ``change_id``: ticks that arrived after the rewrite then stay, even if a key names them.
+    """
+    refresh, change_id = IncrementalRefresh(hourly.existing()), change_id or uuid4().hex
+    if not ticks.existing().has_applied(change_id):
+        removed = [] if retracted is None else [retracted.select("poll_id")]
+        if delisted is not None:
+            removed.append(delisted.select("symbol"))
+            # Derived rows go first, so that those of any tick that outlives the purge are kept.
+            for holder in filter(None, [archive_of(ticks), *refresh.side_tables(), hourly]):
+                delete_by_keys(holder, delisted.select("symbol"))
+        _amend(ticks, removed, corrections, change_id)
+    refresh.follow(ticks)
 
 
 def drop_superseded(hourly: Table) -> None:
@@ -99,14 +110,50 @@ def compact_ticks(ticks: Table, dates: Collection[str] | None = None) -> DataFra
     polls and stay. Returns each venue's daily row counts before and after.
     """
     before = materialise(accounting.daily_totals(ticks.read(dates)).drop("last_price_sum"))
-    ticks.rewrite(
-        lambda rows: rows.groupBy(*TICKS.names).agg(F.max("correction_id").alias("correction_id")),
-        dates,
-        beside_appends=True,
-    )
+    marks = [F.max(name).alias(name) for name in ticks.schema.names if name not in TICKS.names]
+    ticks.rewrite(lambda rows: rows.groupBy(*TICKS.names).agg(*marks), dates, beside_appends=True)
     return accounting.rewrite_report(ticks.read(dates), before)
 
 
+def _amend(
+    table: Table,
+    removed: Sequence[DataFrame] = (),
+    corrections: DataFrame | None = None,
+    change_id: str | None = None,
+) -> None:
+    """Delete the rows of some key lists and correct the others, writing each partition once."""
+    with ExitStack() as scratch:
+        lists = [scratch.enter_context(materialised(keys.dropna().distinct())) for keys in removed]
+        stored, fixes = table.read(), None
+        matches = [stored.join(keys, keys.columns, "left_semi") for keys in lists]
+        if corrections is not None:
+            fixes = scratch.enter_context(materialised(_newest_fixes(corrections)))
+            matches.append(stored.join(fixes, _CORRECTED_KEY).where(_is_newer_fix()).drop("fix"))
+
+        def amended(rows: DataFrame) -> DataFrame:
+            for keys in lists:
+                rows = rows.join(keys, keys.columns, "left_anti")
+            return rows if fixes is None else _fixed(rows, fixes)
+
+        touched = table.partitions_of(reduce(DataFrame.unionByName, matches)) if matches else []
+        table.rewrite(amended, touched, change_id, beside_appends=True)
+
+
+def _newest_fixes(corrections: DataFrame) -> DataFrame:
+    newest = keep_last(corrections, _CORRECTED_KEY, "correction_id")
+    return newest.select(*_CORRECTED_KEY, F.struct(*_CORRECTED_VALUES).alias("fix"))
+
+
+def _is_newer_fix() -> Column:
+    return F.coalesce(F.col("fix.correction_id") > F.col("correction_id"), F.isnotnull("fix"))
+
+
+def _fixed(ticks: DataFrame, fixes: DataFrame) -> DataFrame:
+    fix = F.when(_is_newer_fix(), F.col("fix"))
+    values = {name: F.coalesce(fix[name], name) for name in _CORRECTED_VALUES}
+    return ticks.join(fixes, _CORRECTED_KEY, "left").withColumns(values)
+
+
 def _removals(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return (
         rows.groupBy(*SERIES)

@@ -1,13 +1,16 @@
 """Queries that read stored tables by key, change them, or hand them out."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.jobs import export, maintenance, retention
+from tickloom.jobs import export, maintenance, mislabelled, retention
+from tickloom.jobs.incremental import IncrementalRefresh
 from tickloom.operators.keyed import with_keys
 from tickloom.plans import feeds
 from tickloom.plans.hourly import standard_series, without_nan
+from tickloom.queries import shared_sql
 from tickloom.queries.shared_sql import (
     FRESH_HOURS,
     HOURLY_COLUMNS,
@@ -15,12 +18,13 @@ from tickloom.queries.shared_sql import (
     TICKS,
     per_price,
 )
-from tickloom.queries.workspace import stored_hours, stored_ticks
-from tickloom.schemas import HOURLY, SPOT
+from tickloom.queries.workspace import new_hourly_table, new_tick_table, stored_hours, stored_ticks
+from tickloom.schemas import HOURLY, PERP, SPOT
 from tickloom.sources.datasets import load, load_keys
 from tickloom.sources.scratch import scratch_folder
 
 KEEP_TICKS_FROM = date(2024, 3, 1)
+AMENDED_AT = datetime(2024, 3, 31, tzinfo=UTC)
 
 
 def symbol_tick_history(
@@ -118,6 +122,65 @@ SELECT table_name, venue, count(*) FILTER (goes) AS rows_removed,
 FROM marked GROUP BY ALL"""
 
 
+def tick_changes_to_hourly(
+    spark: SparkSession, data_dir: str, amended_at: datetime = AMENDED_AT
+) -> DataFrame:
+    """The hourly table after retractions, corrections and a purge in the midst of ingesting.
+
+    They apply to the ticks that landed before ``amended_at``; later ones are appended unchanged.
+    """
+    landed, is_early = load(spark, data_dir, "ticks"), F.col("landed_at") < amended_at
+    ticks, hourly = new_tick_table(spark), new_hourly_table(spark)
+    refresh = IncrementalRefresh(hourly)
+    ticks.append(landed.where(is_early))
+    refresh.follow(ticks)
+    maintenance.amend_history(
+        ticks,
+        hourly,
+        retracted=load_keys(spark, data_dir, "retract", "poll_id"),
+        corrections=load(spark, data_dir, "tick_corrections"),
+        delisted=load_keys(spark, data_dir, "delist", "symbol"),
+    )
+    ticks.append(landed.where(~is_early))
+    refresh.follow(ticks)
+    return hourly.read().select(*HOURLY.names)
+
+
+AMENDED_SERIES_SQL = f"""WITH {TICKS},
+fixes AS (FROM tick_corrections
+          QUALIFY correction_id = max(correction_id) OVER (PARTITION BY poll_id, symbol)),
+remaining AS (
+  SELECT * FROM t
+  ANTI JOIN (SELECT poll_id FROM key_lists WHERE list_name = 'retract') USING (poll_id)
+  ANTI JOIN (SELECT symbol FROM key_lists WHERE list_name = 'delist') USING (symbol)
+  WHERE landed_at < TIMESTAMP '2024-03-31'),
+amended AS (
+  SELECT r.* REPLACE ({per_price("coalesce(fixes.{p}, r.{p}) AS {p}")})
+  FROM remaining r LEFT JOIN fixes USING (poll_id, symbol)
+  UNION ALL SELECT * FROM t WHERE landed_at >= TIMESTAMP '2024-03-31'),
+{shared_sql.standard_series("hours", "amended")}
+SELECT * FROM hours"""
+
+
+def mislabelled_tick_repair(
+    spark: SparkSession, data_dir: str, venue: str = PERP, symbol: str = "XZORVK"
+) -> DataFrame:
+    """The ticks moved to quarantine for holding one series' prices under another symbol."""
+    quarantine = mislabelled.mislabelled_table(spark, scratch_folder(spark, "quarantine"))
+    mislabelled.quarantine_mislabelled(stored_ticks(spark, data_dir), quarantine, venue, symbol)
+    return quarantine.read().drop("correction_id", "move_id")
+
+
+MISLABELLED_TICKS_SQL = f"""WITH {TICKS},
+originals AS (SELECT ts, ask_price, bid_price, last_price, min(poll_id) AS source_poll_id
+              FROM t WHERE venue = 'perp' AND symbol = 'XZORVK' GROUP BY ALL)
+SELECT t.*, source_poll_id FROM t JOIN originals o
+  ON t.ts = o.ts AND t.ask_price IS NOT DISTINCT FROM o.ask_price
+ AND t.bid_price IS NOT DISTINCT FROM o.bid_price AND t.last_price IS NOT DISTINCT FROM o.last_price
+WHERE venue = 'perp' AND symbol != 'XZORVK'
+  AND coalesce(t.ask_price, t.bid_price, t.last_price) IS NOT NULL"""
+
+
 def tick_retention_rollup(
     spark: SparkSession, data_dir: str, before: date = KEEP_TICKS_FROM
 ) -> DataFrame:

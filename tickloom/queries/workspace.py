@@ -1,16 +1,17 @@
 """Tables in scratch space, for running a job without touching the data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tickloom.schemas import VENUES
+from tickloom.schemas import CORRECTED_TICKS, VENUES
 from tickloom.sources.datasets import load, load_polls
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import Table, series_table, tick_table
 
 
-def new_tick_table(spark: SparkSession) -> Table:
+def new_tick_table(spark: SparkSession, schema: StructType = CORRECTED_TICKS) -> Table:
     """An empty tick table."""
-    return tick_table(spark, scratch_folder(spark, "ticks"))
+    return tick_table(spark, scratch_folder(spark, "ticks"), schema)
 
 
 def new_hourly_table(spark: SparkSession) -> Table:

@@ -157,6 +157,11 @@ class Table:
         self.version()
         return self._journal.number_of(change_id) is not None
 
+    def cancel(self, change_id: str) -> bool:
+        """Keep a change from being made later on. False if it has already changed rows."""
+        self.rewrite(lambda rows: rows, [], change_id)
+        return not self._journal.change(self._journal.number_of(change_id)).partitions
+
     def append(self, rows: DataFrame, change_id: str | None = None) -> str:
         """Add ``rows``, unless a change with this id was made before. Returns the id."""
         change_id = change_id or uuid4().hex
@@ -302,9 +307,11 @@ class Table:
         )
 
 
-def tick_table(spark: SparkSession, path: str) -> Table:
+def tick_table(
+    spark: SparkSession, path: str, schema: StructType = schemas.CORRECTED_TICKS
+) -> Table:
     """A tick table: one folder per UTC date of ``ts``, its files sorted by series and time."""
-    return Table(spark, path, schemas.CORRECTED_TICKS, ByPeriod("tick_date", "ts", (*SERIES, "ts")))
+    return Table(spark, path, schema, ByPeriod("tick_date", "ts", (*SERIES, "ts")))
 
 
 def series_table(

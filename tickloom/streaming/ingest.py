@@ -1,7 +1,9 @@
 """Streams from landed responses to the tick table."""
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import DAY, POLL_INTERVAL, bucket_number, bucket_start, shifted
 from tickloom.plans import responses, trades
-from tickloom.schemas import LONG, PRICE, PRICES, TEXT, TIME, VENUE_POLLS, record
+from tickloom.schemas import LONG, POLLS, PRICE, PRICES, TEXT, TIME, VENUE_POLLS, record
+from tickloom.sources.files import StorePath
+from tickloom.sources.landing import stream_landed
 from tickloom.sources.layouts import ByPeriod
 from tickloom.sources.tables import Table
+from tickloom.sources.watchlists import StoredWatchlist
 from tickloom.streaming.runner import Batch, Schedule, start
 
 PAIRED_TICKS = record(
@@ -24,8 +29,8 @@ PAIRED_TICKS = record(
 )
 _REPLIES = record(PAIRED_TICKS, landed_at=TIME, batch=LONG)
 
-# A fixed list, or a function that reads the current one.
-Watchlist = DataFrame | Callable[[], DataFrame]
+# A fixed list, a stored one with versions, or a function that reads the current one.
+Watchlist = DataFrame | StoredWatchlist | Callable[[], DataFrame]
 
 
 def start_ingest(
@@ -34,23 +39,52 @@ def start_ingest(
     ticks: Table,
     schedule: Schedule,
     afterwards: Callable[[Table], None] | None = None,
+    run_no: int | None = None,
 ) -> StreamingQuery:
     """Append the ticks of each venue's stream of polls; several streams can share the table.
 
-    A watchlist given as a function is read anew for every batch. ``afterwards(ticks)`` ends each
-    batch, and is called again if that is replayed.
+    Unless it is a fixed list, the watchlist is read anew for every batch. A table with the schema
+    ``TRACED_TICKS`` records its version, and ``run_no``, with each tick. ``afterwards(ticks)``
+    ends each batch, and is called again if that is replayed.
     """
 
     def store(rows: DataFrame, batch: Batch) -> None:
         by_venue = {venue: rows.where(F.col("venue") == venue).drop("venue") for venue in polls}
-        listed = watchlist if isinstance(watchlist, DataFrame) else watchlist()
-        ticks.append(responses.watchlisted_ticks(by_venue, listed), batch.change_id)
+        version, listed = _current(watchlist)
+        origin = {"run_no": F.lit(run_no), "watchlist_version": F.lit(version)}
+        fresh = responses.watchlisted_ticks(by_venue, listed).withColumns(origin)
+        ticks.append(fresh, batch.change_id)
         if afterwards:
             afterwards(ticks)
 
     return start(responses.tagged_polls(polls), store, schedule)
 
 
+def ingest_new_files(
+    folders: Mapping[str, str],
+    watchlist: Watchlist,
+    ticks: Table,
+    file_format: str = "json",
+    run_no: int | None = None,
+    max_batch_bytes: int | None = None,
+) -> None:
+    """One scheduled run: store the ticks of all files that no earlier run took, and then end.
+
+    The table, made if absent, keeps the progress through each venue's folder, so a run may name
+    any of them, and one that stopped is finished by the next. A file's age plays no part.
+    """
+
+    def catch_up(venue: str, folder: str) -> None:
+        source = sha256(StorePath(ticks.spark, folder).qualified().encode()).hexdigest()[:16]
+        progress = Schedule(f"{ticks.path}/_ingested/{venue}-{source}", every=None)
+        polls = stream_landed(ticks.spark, folder, POLLS, file_format, max_batch_bytes)
+        start_ingest({venue: polls}, watchlist, ticks, progress, run_no=run_no).awaitTermination()
+
+    ticks.created()
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(catch_up, folders, folders.values()))
+
+
 def poll_table(spark: SparkSession, path: str) -> Table:
     """The table of first deliveries that ``start_deduplication`` keeps."""
     return Table(spark, path, VENUE_POLLS, ByPeriod("landed_date", "landed_at", ("poll_id",)))
@@ -111,6 +145,13 @@ def start_pairing(
     return start(quotes.unionByName(latest, allowMissingColumns=True), store, schedule)
 
 
+def _current(watchlist: Watchlist) -> tuple[int | None, DataFrame]:
+    """The list's version, if it has versions, and its entries."""
+    if isinstance(watchlist, StoredWatchlist):
+        return watchlist.current()
+    return None, watchlist if isinstance(watchlist, DataFrame) else watchlist()
+
+
 def _landed_around(arrived: DataFrame, replies: Table, max_wait: timedelta) -> DataFrame:
     earliest, latest = shifted("landed_at", -max_wait), shifted("landed_at", max_wait)
     days = F.explode(F.sequence(bucket_number(earliest, DAY), bucket_number(latest, DAY)))

@@ -16,6 +16,35 @@ from tickloom.streaming.runner import Schedule
 StartJob = Callable[[dict[str, DataFrame], Schedule], StreamingQuery]
 
 
+class Deliveries:
+    """The rows of some tables, landed in one folder per table by their ``delivery`` number."""
+
+    def __init__(self, tables: Mapping[str, DataFrame], delivery: Column, folder: str):
+        self._spark = next(iter(tables.values())).sparkSession
+        self._schemas = {name: rows.schema for name, rows in tables.items()}
+        root = StorePath(self._spark, folder)
+        self._waiting, self._landed = root / "waiting", root / "landed"
+        self.folders = {name: str(self._landed / name) for name in tables}
+        for name, rows in tables.items():
+            writer = parquet_writer(rows.withColumn("delivery", delivery)).partitionBy("delivery")
+            writer.save(str(self._waiting / name), compression="snappy")
+            (self._landed / name).make_folder()
+
+    def streams(self) -> dict[str, DataFrame]:
+        """Each table's landing folder as a stream."""
+        return {
+            name: stream_landed(self._spark, folder, self._schemas[name], "parquet")
+            for name, folder in self.folders.items()
+        }
+
+    def land(self, number: int) -> None:
+        """Add one delivery's Parquet files to the landing folders, each table's at once."""
+        part = f"delivery={number}"
+        for name in self.folders:
+            if (self._waiting / name / part).exists():
+                (self._waiting / name / part).move_to(self._landed / name / part)
+
+
 def replay(
     tables: Mapping[str, DataFrame], job: StartJob, order: str = "landed_at", deliveries: int = 3
 ) -> None:
@@ -28,18 +57,10 @@ def replay(
     delivery = _delivery_number(tables.values(), order, deliveries)
     schedule = _throwaway_schedule(spark)
     with working_folder(spark, "replay") as folder:
-        waiting, landed = (StorePath(spark, folder) / name for name in ("waiting", "landed"))
-        streams = {}
-        for name, rows in tables.items():
-            writer = parquet_writer(rows.withColumn("delivery", delivery)).partitionBy("delivery")
-            writer.save(str(waiting / name), compression="snappy")
-            (landed / name).make_folder()
-            streams[name] = stream_landed(spark, str(landed / name), rows.schema, "parquet")
-
-        for part in (f"delivery={number}" for number in range(1, deliveries + 1)):
-            for name in tables:
-                if (waiting / name / part).exists():
-                    (waiting / name / part).move_to(landed / name / part)
+        history = Deliveries(tables, delivery, folder)
+        streams = history.streams()
+        for number in range(1, deliveries + 1):
+            history.land(number)
             job(streams, schedule).awaitTermination()
 
 
