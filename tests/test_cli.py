@@ -74,6 +74,9 @@ def test_stream_then_publish_and_import(spark, tmp_path, run):
         query = 'SELECT h.*, "hour_ts" AS "ts" FROM "hours" h WHERE "hour_idx" = 3'
         paths = [f"--{name}={tmp_path / name}" for name in ("connection", "ticks")]
         main(["import", "--venue=perp", f"--sql={query}", *paths])
+        keyed = f"--keys={tmp_path / 'watchlist'}", f"--output={tmp_path / 'output'}"
+        main(["fetch", f"--sql={query}", paths[0], *keyed])
+    assert prices(spark, tmp_path / "output") == [30]
     assert prices(spark, tmp_path / "ticks") == [10, 20, 30, 50]
 
 
@@ -87,6 +90,28 @@ def test_scheduled_ingests_store_each_files_ticks_once(spark, tmp_path, run):
     assert prices(spark, tmp_path / "hourly") == [10, 20, 30, 40, 50, 60]
 
 
+def test_repairs_reach_the_hours_and_keep_each_ticks_origin(spark, tmp_path, run):
+    copy = poll(7, spot_body(10, START_MILLIS + HOUR_MILLIS), "B")
+    land(frame(spark, [copy], schemas.POLLS), str(tmp_path / "spot"))
+    watchlist(spark, "A", "B").write.parquet(str(tmp_path / "entries"))
+    frame(spark, [{"poll_id": 5}]).write.parquet(str(tmp_path / "retracted"))
+    with pytest.raises(ValueError, match="plain table"):
+        run("watch", "watchlist", "entries")
+
+    run(f"watch --watchlist {tmp_path / 'versions'}", "entries")
+    run(f"ingest --run-no 8 --watchlist {tmp_path / 'versions'}", "spot", "ticks")
+    run("refresh", "ticks", "hourly")
+    run("mislabelled --venue spot --symbol A", "ticks", "quarantine", "hourly")
+    assert prices(spark, tmp_path / "quarantine") == [10]
+    assert prices(spark, tmp_path / "hourly") == [10, 20, 30, 40, 50]
+
+    run("amend", "ticks", "hourly", "retracted")
+    run("compact", "ticks")
+    assert prices(spark, tmp_path / "hourly") == [10, 20]
+    origins = spark.read.parquet(str(tmp_path / "ticks")).select("run_no", "watchlist_version")
+    assert origins.collect() == [(8, 1)] * 2
+
+
 def test_a_mistyped_table_is_an_error_and_spares_the_last_export(spark, tmp_path, run):
     hours = frame(spark, [stored_hour(0, 7.0, 1)], schemas.VERSIONED_HOURLY)
     export_series(hours, str(tmp_path / "output"))

@@ -105,6 +105,51 @@ def test_a_purged_series_leaves_no_trace_and_does_not_return(
     assert column(hourly.read_series("spot", "A"), "last_price") == [30]
 
 
+def test_amendments_reach_the_hours_without_a_new_tick(spark, tmp_path, ticks, hourly, catch_up):
+    catch_up(*(tick(hour(n), 10 * n, poll_id=n) for n in (1, 2, 4)), tick(None, 1, "B", poll_id=9))
+    catch_up(tick("00:00", 1, "B", poll_id=9))
+    fix = {"correction_id": 1, "poll_id": 4, "symbol": "A", "last_price": decimal(60)}
+    maintenance.amend_history(
+        ticks,
+        hourly,
+        retracted=frame(spark, [{"poll_id": 1}]),
+        corrections=frame(spark, [fix], schemas.TICK_CORRECTIONS),
+        delisted=watchlist(spark, "B"),
+    )
+    assert column(hourly.read(), "last_price", "hour_idx") == [20, 40, 60]
+    assert ticks.version() == 3
+    files = [pq.ParquetFile(path).read().to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert {row["symbol"] for rows in files for row in rows} == {"A"}
+
+
+def test_a_stopped_amendment_is_finished_and_spares_later_ticks(spark, ticks, hourly, catch_up):
+    catch_up(tick("00:00", 10), tick("00:00", 1, "B", poll_id=2))
+    keys = {"retracted": frame(spark, [{"poll_id": 2}]), "delisted": watchlist(spark, "A")}
+    with stopping_at(IncrementalRefresh, "follow", call=2):
+        maintenance.amend_history(ticks, hourly, **keys, change_id="monday")
+    ticks.append(frame(spark, [tick("02:00", 30)]))
+    maintenance.amend_history(ticks, hourly, **keys, change_id="monday")
+    assert column(hourly.read(), "last_price") == [30]
+
+
+def test_an_overtaken_follower_counts_no_tick_twice(spark, ticks, hourly, catch_up, monkeypatch):
+    catch_up(tick("00:00", 10))
+    ticks.append(frame(spark, [tick("00:01", 40)]))
+    slow = IncrementalRefresh(hourly)
+    last_followed = slow._last_followed
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        followed = last_followed(*arguments)
+        IncrementalRefresh(hourly).follow(ticks)
+        ticks.append(frame(spark, [tick("00:02", 10)]))
+        return followed
+
+    monkeypatch.setattr(slow, "_last_followed", overtaken)
+    slow.follow(ticks)
+    assert column(hourly.read(), "last_price") == [20]
+
+
 def test_a_stop_between_summaries_and_hours_is_made_good_by_any_later_update(spark, hourly):
     job = IncrementalRefresh(hourly)
     job.add(HOURS.summarise(frame(spark, [tick("00:00", 10)])), "first")

@@ -27,6 +27,7 @@ from tests.stops import stopping_at
 from tickloom import schemas
 from tickloom.sources.landing import land, stream_landed
 from tickloom.sources.tables import Table, series_table, tick_table
+from tickloom.sources.watchlists import StoredWatchlist
 from tickloom.streaming import hourly, ingest, monitoring
 from tickloom.streaming.runner import Schedule
 
@@ -263,3 +264,40 @@ def test_a_batch_without_rows_stops_no_stream(spark, tmp_path, ticks, polls):
         table = open_table(spark, folder / "table")
         start(*arguments, table, Schedule(str(folder / "state"), every=None)).awaitTermination()
         assert (folder / "state" / "commits" / "0").exists() and table.read().isEmpty()
+
+
+def test_a_batch_replayed_after_a_watchlist_edit_changes_nothing(spark, tmp_path, run):
+    polls, ticks = Feed(spark, tmp_path / "spot", schemas.POLLS), tick_table(spark, tmp_path / "t")
+    listed = StoredWatchlist(spark, str(tmp_path / "watchlist"))
+    job = partial(ingest.start_ingest, {"spot": polls.stream}, listed, ticks)
+
+    listed.publish(watchlist(spark, "A"))
+    polls.deliver(poll(1, spot_body(1), "A"), poll(2, spot_body(2), "B"))
+    with stopping_at(Table, "_publish"):
+        run(job)
+    for poll_id, symbols in [(3, ["B"]), (5, [])]:
+        listed.publish(watchlist(spark, *symbols))
+        polls.deliver(poll(poll_id, spot_body(1), "A"), poll(poll_id + 1, spot_body(2), "B"))
+        run(job)
+    stored = ticks.read().select("poll_id", "watchlist_version").collect()
+    assert sorted(map(tuple, stored)) == [(1, 1), (4, 2)]
+
+
+def test_scheduled_runs_take_each_file_once_even_after_a_stop(spark, tmp_path):
+    spot, perp = (Feed(spark, tmp_path / venue, schemas.POLLS) for venue in schemas.VENUES)
+    folders = {venue: str(tmp_path / venue) for venue in schemas.VENUES}
+    ticks = tick_table(spark, tmp_path / "ticks")
+    job = partial(ingest.ingest_new_files, folders, watchlist(spark, "A"), ticks)
+
+    job(run_no=1)
+    assert ticks.read().count() == 0
+    spot.deliver(poll(1, spot_body(1)), poll(1, spot_body(1)), poll(2, None))
+    perp.deliver(poll(3, perp_body(3)))
+    with stopping_at(Table, "_publish"):
+        job(run_no=2)
+    job(run_no=2)
+    spot.deliver(poll(4, spot_body(4)))
+    job(run_no=3)
+    job(run_no=4)
+    stored = ticks.read().select("poll_id", "run_no").collect()
+    assert sorted(map(tuple, stored)) == [(1, 2), (1, 2), (3, 2), (4, 3)]

@@ -6,9 +6,9 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date, datetime
 from functools import partial
-from hashlib import sha256
 from importlib import import_module
 from pathlib import Path
 
@@ -16,27 +16,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom import queries, schemas
-from tickloom.jobs import database, export, maintenance, refresh, retention
+from tickloom.jobs import database, export, maintenance, mislabelled, refresh, retention
 from tickloom.jobs.incremental import IncrementalRefresh
 from tickloom.session import get_session
 from tickloom.sources.database import Database
-from tickloom.sources.files import StorePath
 from tickloom.sources.landing import stream_landed
-from tickloom.sources.tables import series_table, tick_table
+from tickloom.sources.tables import Table, series_table, tick_table
+from tickloom.sources.watchlists import StoredWatchlist, Watchlist, current_entries
 from tickloom.streaming.hourly import start_full_cycle
-from tickloom.streaming.ingest import start_ingest
+from tickloom.streaming.ingest import ingest_new_files, start_ingest
 from tickloom.streaming.runner import Schedule
 
+_POLL_KEYS = schemas.record(poll_id=schemas.LONG)
+_SYMBOL_KEYS = schemas.record(symbol=schemas.TEXT)
+
 # A command's options are its parameters after ``spark``; those without a default are required.
 _OPTIONS = {
     "archive": {"help": "folder with the summaries of expired ticks"},
     "before": {"help": "UTC time before which ticks expire", "type": datetime.fromisoformat},
-    "change_id": {"help": "name of this purge; a rerun under the same name reports the same"},
+    "change_id": {"help": "name of this change; give the same one to a rerun"},
     "checkpoint": {"help": "folder for the stream's progress and state"},
     "connection": {"help": "local JSON file with the JDBC url and properties"},
     "corrections": {"help": "Parquet table of tick corrections"},
     "data_dir": {"help": "folder with the input tables"},
     "dates": {"help": "only these dates", "nargs": "+"},
+    "delisted": {"help": "Parquet table of the symbol values to purge"},
+    "entries": {"help": "Parquet table of all venues and symbols of the new version"},
     "file_format": {"help": "format of the landed files", "choices": ("json", "parquet")},
     "first_day": {"help": "first UTC date to rebuild", "type": date.fromisoformat},
     "hourly": {"help": "the hourly table"},
@@ -50,25 +55,39 @@ _OPTIONS = {
     "once": {"help": "stop when caught up instead of running on", "action": "store_true"},
     "output": {"help": "folder for the result"},
     "perp": {"help": "folder of landed perp polls"},
+    "quarantine": {"help": "the table of mislabelled ticks"},
     "replace": {"help": "replace whole series instead of single hours", "action": "store_true"},
+    "retracted": {"help": "Parquet table of the poll_id values to delete"},
+    "run_no": {"help": "number of this run, to store with its ticks", "type": int},
     "spot": {"help": "folder of landed spot polls"},
     "sql": {"help": "SELECT of symbol, ts, ask_price, bid_price and last_price"},
+    "symbol": {"help": "symbol of the instrument that was really fetched"},
     "table": {"help": "name of the database table"},
     "ticks": {"help": "the tick table"},
     "venue": {"help": "venue of the selected ticks"},
     "version": {"help": "number of this delivery; it must rise from one to the next", "type": int},
-    "watchlist": {"help": "Parquet table of the venues and symbols to ingest"},
+    "watchlist": {"help": "the venues and symbols to ingest: Parquet, or as stored by watch"},
 }
 
 
-def _ingest(spark, watchlist, ticks, spot=None, perp=None, file_format="json"):
+def _ingest(
+    spark,
+    watchlist,
+    ticks,
+    spot=None,
+    perp=None,
+    file_format="json",
+    run_no=None,
+    max_batch_bytes=None,
+):
     """Append the ticks of those landed files that no earlier ingest has stored."""
-    listed, table = _read(spark, watchlist, schemas.WATCHLIST), tick_table(spark, ticks)
-    for venue, folder in _folders(spot, perp).items():
-        source = sha256(StorePath(spark, folder).qualified().encode()).hexdigest()[:16]
-        progress = Schedule(f"{ticks}/_ingested/{venue}-{source}", every=None)
-        polls = stream_landed(spark, folder, schemas.POLLS, file_format)
-        start_ingest({venue: polls}, listed, table, progress).awaitTermination()
+    listed, table = _watchlist(spark, watchlist), tick_table(spark, ticks)
+    ingest_new_files(_folders(spot, perp), listed, table, file_format, run_no, max_batch_bytes)
+
+
+def _watch(spark, watchlist, entries):
+    """Store the next version of a watchlist; running streams follow it from their next batch."""
+    StoredWatchlist(spark, watchlist).publish(_read(spark, entries, schemas.WATCHLIST))
 
 
 def _refresh(spark, ticks, hourly, replace=False, incremental=False):
@@ -107,7 +126,7 @@ def _stream(
         )
         for venue, folder in _folders(spot, perp).items()
     }
-    listed, table = partial(_read, spark, watchlist, schemas.WATCHLIST), tick_table(spark, ticks)
+    listed, table = _watchlist(spark, watchlist), tick_table(spark, ticks)
     schedule = Schedule(checkpoint, every=None) if once else Schedule(checkpoint)
     if hourly is None:
         stream = start_ingest(polls, listed, table, schedule)
@@ -131,16 +150,35 @@ def _expire(spark, ticks, archive, before):
     retention.expire_ticks(tick_table(spark, ticks), archive, before)
 
 
-def _retract(spark, ticks, keys):
-    """Delete the ticks of the listed poll_id values."""
-    polls = _read(spark, keys, schemas.record(poll_id=schemas.LONG))
-    maintenance.delete_by_keys(tick_table(spark, ticks), polls)
+def _retract(spark, ticks, keys, hourly=None):
+    """Delete the ticks of the listed poll_id values; a given hourly table follows at once."""
+    with _followed(spark, ticks, hourly) as table:
+        maintenance.delete_by_keys(table, _read(spark, keys, _POLL_KEYS))
 
 
-def _correct(spark, ticks, corrections):
-    """Apply price corrections to the tick table."""
-    fixes = _read(spark, corrections, schemas.TICK_CORRECTIONS)
-    maintenance.correct_ticks(tick_table(spark, ticks), fixes)
+def _correct(spark, ticks, corrections, hourly=None):
+    """Apply price corrections to the tick table; a given hourly table follows at once."""
+    with _followed(spark, ticks, hourly) as table:
+        maintenance.correct_ticks(table, _read(spark, corrections, schemas.TICK_CORRECTIONS))
+
+
+def _amend(spark, ticks, hourly, retracted=None, corrections=None, delisted=None, change_id=None):
+    """Retract, correct and purge ticks in one rewrite, and bring the hourly table level."""
+    maintenance.amend_history(
+        tick_table(spark, ticks),
+        series_table(spark, hourly),
+        retracted and _read(spark, retracted, _POLL_KEYS),
+        corrections and _read(spark, corrections, schemas.TICK_CORRECTIONS),
+        delisted and _read(spark, delisted, _SYMBOL_KEYS),
+        change_id,
+    )
+
+
+def _mislabelled(spark, ticks, quarantine, venue, symbol, hourly=None):
+    """Move the ticks that hold one symbol's prices under other symbols to a quarantine table."""
+    aside = mislabelled.mislabelled_table(spark, quarantine)
+    with _followed(spark, ticks, hourly) as table:
+        mislabelled.quarantine_mislabelled(table, aside, venue, symbol)
 
 
 def _purge(spark, ticks, hourly, keys, change_id=None):
@@ -149,8 +187,7 @@ def _purge(spark, ticks, hourly, keys, change_id=None):
         "ticks": tick_table(spark, ticks).existing(),
         "hourly_prices": series_table(spark, hourly).existing(),
     }
-    symbols = _read(spark, keys, schemas.record(symbol=schemas.TEXT))
-    maintenance.purge_symbols(tables, symbols, change_id).show()
+    maintenance.purge_symbols(tables, _read(spark, keys, _SYMBOL_KEYS), change_id).show()
 
 
 def _export(spark, hourly, output):
@@ -164,10 +201,16 @@ def _import(spark, connection, venue, sql, ticks, load_id=None):
     database.import_ticks(source, {venue: sql}, tick_table(spark, ticks), load_id)
 
 
+def _fetch(spark, connection, sql, keys, output):
+    """Write the database ticks that match a table of keys, in all its columns, to a new folder."""
+    lists = {keys: spark.read.parquet(keys)}
+    database.fetch_ticks(_database(spark, connection), sql, lists).write.parquet(output)
+
+
 def _publish(spark, hourly, watchlist, connection, table, version):
     """Upsert the watchlisted hourly series into a database table."""
     delivery = database.as_delivery(series_table(spark, hourly).read(), version)
-    listed = _read(spark, watchlist, schemas.WATCHLIST)
+    _, listed = current_entries(_watchlist(spark, watchlist))
     database.publish_hourly(delivery, listed, _database(spark, connection), table)
 
 
@@ -185,6 +228,7 @@ def _query(spark, name, data_dir, output=None):
 
 _COMMANDS = {
     "ingest": _ingest,
+    "watch": _watch,
     "refresh": _refresh,
     "backfill": _backfill,
     "stream": _stream,
@@ -194,8 +238,11 @@ _COMMANDS = {
     "retract": _retract,
     "correct": _correct,
     "purge": _purge,
+    "amend": _amend,
+    "mislabelled": _mislabelled,
     "export": _export,
     "import": _import,
+    "fetch": _fetch,
     "publish": _publish,
     "query": _query,
 }
@@ -240,6 +287,20 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _watchlist(spark: SparkSession, path: str) -> Watchlist:
+    """The versions that ``watch`` has stored at ``path``, or else the plain table there."""
+    stored = StoredWatchlist(spark, path)
+    return stored if stored.exists() else partial(_read, spark, path, schemas.WATCHLIST)
+
+
+def _followed(spark: SparkSession, ticks: str, hourly: str | None) -> AbstractContextManager[Table]:
+    """The tick table, for a change that the hourly table follows if one is given."""
+    table = tick_table(spark, ticks)
+    if hourly is None:
+        return nullcontext(table)
+    return IncrementalRefresh(series_table(spark, hourly).existing()).following(table)
+
+
 def _folders(spot: str | None, perp: str | None) -> dict[str, str]:
     if not spot and not perp:
         raise SystemExit("give --spot, --perp or both")

@@ -6,8 +6,8 @@ notes in the extents which pages that made stale. It then rebuilds those pages,
 the weeks in which an hour came out different. Either step can be repeated after a stop.
 """
 
-from collections.abc import Collection
-from contextlib import suppress
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +52,17 @@ class IncrementalRefresh:
                 self._rebuild_stale_pages()
                 return
 
+    @contextmanager
+    def following(self, ticks: Table) -> Iterator[Table]:
+        """Follow ``ticks`` before and after a block that changes it.
+
+        Hours that a full refresh stored are then known here, and go if their series loses its
+        last tick.
+        """
+        self.follow(ticks)
+        yield ticks
+        self.follow(ticks)
+
     def add(self, summaries: DataFrame, change_id: str) -> None:
         """Take in the summaries of new ticks, once per ``change_id``, however late they are."""
         self._add(summaries, change_id)

@@ -56,15 +56,16 @@ def amend_history(
     ``change_id``: ticks that arrived after the rewrite then stay, even if a key names them.
     """
     refresh, change_id = IncrementalRefresh(hourly.existing()), change_id or uuid4().hex
-    if not ticks.existing().has_applied(change_id):
-        removed = [] if retracted is None else [retracted.select("poll_id")]
+    removed = [] if retracted is None else [retracted.select("poll_id")]
+    with refresh.following(ticks):
+        if ticks.has_applied(change_id):
+            return
         if delisted is not None:
             removed.append(delisted.select("symbol"))
             # Derived rows go first, so that those of any tick that outlives the purge are kept.
             for holder in filter(None, [archive_of(ticks), *refresh.side_tables(), hourly]):
                 delete_by_keys(holder, delisted.select("symbol"))
         _amend(ticks, removed, corrections, change_id)
-    refresh.follow(ticks)
 
 
 def drop_superseded(hourly: Table) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import WEEK
-from tickloom.schemas import CORRECTED_TICKS, LONG, PRICES, SERIES, TEXT, record
+from tickloom.schemas import LONG, PRICES, SERIES, STORED_TICKS, TEXT, record
 from tickloom.sources.layouts import ByPeriod
 from tickloom.sources.scratch import materialised
 from tickloom.sources.tables import Table
@@ -24,7 +24,7 @@ _MOVE = "move-"
 
 def mislabelled_table(spark: SparkSession, path: str) -> Table:
     """The quarantine: each tick as it was stored, the poll that it copies, and its move."""
-    schema = record(CORRECTED_TICKS, source_poll_id=LONG, move_id=TEXT)
+    schema = record(STORED_TICKS, source_poll_id=LONG, move_id=TEXT)
     return Table(spark, path, schema, ByPeriod("tick_week", "ts", (*SERIES, "ts"), WEEK))
 
 

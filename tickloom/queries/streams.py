@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom import schemas
 from tickloom.queries.shared_sql import (
     HOURLY_COLUMNS,
     MEANS,
@@ -178,4 +179,4 @@ def _streamed_ticks(spark: SparkSession, data_dir: str, venue: str) -> DataFrame
         venue_polls(spark, data_dir, venue),
         lambda polls, schedule: ingest.start_ingest(polls, watchlist, ticks, schedule),
     )
-    return ticks.read().drop("correction_id")
+    return ticks.read().select(*schemas.TICKS.names)

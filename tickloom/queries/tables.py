@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom import schemas
 from tickloom.jobs import export, maintenance, mislabelled, retention
 from tickloom.jobs.incremental import IncrementalRefresh
 from tickloom.operators.keyed import with_keys
@@ -79,7 +80,7 @@ def delete_ticks_by_keys(
     """The tick table after the polls on a key list were deleted from it."""
     ticks = stored_ticks(spark, data_dir)
     maintenance.delete_by_keys(ticks, load_keys(spark, data_dir, key_list, "poll_id"))
-    return ticks.read().drop("correction_id")
+    return ticks.read().select(*schemas.TICKS.names)
 
 
 UNRETRACTED_TICKS_SQL = f"""WITH {TICKS}
@@ -90,7 +91,7 @@ def update_ticks_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick table after a batch of price corrections was applied to it."""
     ticks = stored_ticks(spark, data_dir)
     maintenance.correct_ticks(ticks, load(spark, data_dir, "tick_corrections"))
-    return ticks.read()
+    return ticks.read().select(*schemas.CORRECTED_TICKS.names)
 
 
 CORRECTED_TICKS_SQL = f"""WITH {TICKS},
@@ -168,7 +169,7 @@ def mislabelled_tick_repair(
     """The ticks moved to quarantine for holding one series' prices under another symbol."""
     quarantine = mislabelled.mislabelled_table(spark, scratch_folder(spark, "quarantine"))
     mislabelled.quarantine_mislabelled(stored_ticks(spark, data_dir), quarantine, venue, symbol)
-    return quarantine.read().drop("correction_id", "move_id")
+    return quarantine.read().select(*schemas.TICKS.names, "source_poll_id")
 
 
 MISLABELLED_TICKS_SQL = f"""WITH {TICKS},

@@ -45,8 +45,8 @@ TICKS = record(
     landed_at=TIME,
 )
 CORRECTED_TICKS = record(TICKS, correction_id=LONG)
-# Ticks that also say which scheduled run stored them, and under which version of the watchlist.
-TRACED_TICKS = record(CORRECTED_TICKS, run_no=LONG, watchlist_version=LONG)
+# A stored tick also names its scheduled run and its version of the watchlist, if it had them.
+STORED_TICKS = record(CORRECTED_TICKS, run_no=LONG, watchlist_version=LONG)
 TICK_CORRECTIONS = record(
     correction_id=LONG,
     poll_id=LONG,

@@ -307,11 +307,9 @@ class Table:
         )
 
 
-def tick_table(
-    spark: SparkSession, path: str, schema: StructType = schemas.CORRECTED_TICKS
-) -> Table:
+def tick_table(spark: SparkSession, path: str) -> Table:
     """A tick table: one folder per UTC date of ``ts``, its files sorted by series and time."""
-    return Table(spark, path, schema, ByPeriod("tick_date", "ts", (*SERIES, "ts")))
+    return Table(spark, path, schemas.STORED_TICKS, ByPeriod("tick_date", "ts", (*SERIES, "ts")))
 
 
 def series_table(

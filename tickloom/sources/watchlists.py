@@ -1,8 +1,11 @@
 """A watchlist that can be edited while streams are reading it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schemas import SERIES, WATCHLIST
+from tickloom.sources.files import StorePath
 from tickloom.sources.layouts import Undivided
 from tickloom.sources.tables import Table
 
@@ -15,6 +18,7 @@ class StoredWatchlist:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._root = StorePath(spark, path)
         self._versions = Table(spark, f"{path}/_versions/table", WATCHLIST, Undivided(SERIES))
 
     def exists(self) -> bool:
@@ -22,6 +26,8 @@ class StoredWatchlist:
 
     def publish(self, entries: DataFrame, change_id: str | None = None) -> None:
         """Make ``entries``, which may be none, the next version; once per ``change_id``."""
+        if self._root.names():
+            raise ValueError(f"{self._root} holds a plain table, whose readers would miss the edit")
         self._versions.append(entries.select(*SERIES).distinct(), change_id)
 
     def current(self) -> tuple[int, DataFrame]:
@@ -30,3 +36,14 @@ class StoredWatchlist:
         if version == 0:
             raise FileNotFoundError(f"no watchlist has been published at {self._versions.path}")
         return version, self._versions.read_added(self._versions.changes(version - 1, version))
+
+
+# A fixed list, a stored one with versions, or a function that reads the current one.
+Watchlist = DataFrame | StoredWatchlist | Callable[[], DataFrame]
+
+
+def current_entries(watchlist: Watchlist) -> tuple[int | None, DataFrame]:
+    """The list's version, if it has versions, and its entries."""
+    if isinstance(watchlist, StoredWatchlist):
+        return watchlist.current()
+    return None, watchlist if isinstance(watchlist, DataFrame) else watchlist()

@@ -24,7 +24,8 @@ from tickloom.schemas import (
 from tickloom.sources.layouts import ByPeriod, Undivided
 from tickloom.sources.scratch import materialised
 from tickloom.sources.tables import Table, series_table
-from tickloom.streaming.ingest import Watchlist, start_ingest
+from tickloom.sources.watchlists import Watchlist
+from tickloom.streaming.ingest import start_ingest
 from tickloom.streaming.runner import Batch, Schedule, latest_landing, start
 
 COUNTED_VERSIONS = record(VERSIONED_HOURLY, versions_seen=LONG)

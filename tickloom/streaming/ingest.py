@@ -16,7 +16,7 @@ from tickloom.sources.files import StorePath
 from tickloom.sources.landing import stream_landed
 from tickloom.sources.layouts import ByPeriod
 from tickloom.sources.tables import Table
-from tickloom.sources.watchlists import StoredWatchlist
+from tickloom.sources.watchlists import Watchlist, current_entries
 from tickloom.streaming.runner import Batch, Schedule, start
 
 PAIRED_TICKS = record(
@@ -29,9 +29,6 @@ PAIRED_TICKS = record(
 )
 _REPLIES = record(PAIRED_TICKS, landed_at=TIME, batch=LONG)
 
-# A fixed list, a stored one with versions, or a function that reads the current one.
-Watchlist = DataFrame | StoredWatchlist | Callable[[], DataFrame]
-
 
 def start_ingest(
     polls: Mapping[str, DataFrame],
@@ -43,14 +40,14 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append the ticks of each venue's stream of polls; several streams can share the table.
 
-    Unless it is a fixed list, the watchlist is read anew for every batch. A table with the schema
-    ``TRACED_TICKS`` records its version, and ``run_no``, with each tick. ``afterwards(ticks)``
-    ends each batch, and is called again if that is replayed.
+    Unless it is a fixed list, the watchlist is read anew for every batch. Its version and
+    ``run_no`` are stored with each tick. ``afterwards(ticks)`` ends each batch, and is called
+    again if that is replayed.
     """
 
     def store(rows: DataFrame, batch: Batch) -> None:
         by_venue = {venue: rows.where(F.col("venue") == venue).drop("venue") for venue in polls}
-        version, listed = _current(watchlist)
+        version, listed = current_entries(watchlist)
         origin = {"run_no": F.lit(run_no), "watchlist_version": F.lit(version)}
         fresh = responses.watchlisted_ticks(by_venue, listed).withColumns(origin)
         ticks.append(fresh, batch.change_id)
@@ -145,13 +142,6 @@ def start_pairing(
     return start(quotes.unionByName(latest, allowMissingColumns=True), store, schedule)
 
 
-def _current(watchlist: Watchlist) -> tuple[int | None, DataFrame]:
-    """The list's version, if it has versions, and its entries."""
-    if isinstance(watchlist, StoredWatchlist):
-        return watchlist.current()
-    return None, watchlist if isinstance(watchlist, DataFrame) else watchlist()
-
-
 def _landed_around(arrived: DataFrame, replies: Table, max_wait: timedelta) -> DataFrame:
     earliest, latest = shifted("landed_at", -max_wait), shifted("landed_at", max_wait)
     days = F.explode(F.sequence(bucket_number(earliest, DAY), bucket_number(latest, DAY)))
