@@ -23,6 +23,8 @@ from tickloom.sources.layouts import Undivided
 from tickloom.sources.scratch import materialised
 from tickloom.sources.tables import NULL_PARTITION, ConcurrentChange, Table
 
+# How the ids of deletions by key begin.
+DELETION = "deletion-"
 _SUMMARIES = record(HOURLY_SUMMARIES, pages.EXTENTS)
 _CHANGE_LISTS = record(HOURLY, change_kind=TEXT, change_id=TEXT)
 
@@ -131,12 +133,20 @@ class IncrementalRefresh:
             rows = changed.unionByName(extents, allowMissingColumns=True)
             self._summaries.rewrite(lambda _: rows, [*weeks, NULL_PARTITION], change_id, since)
 
+    def _last_update(self) -> int:
+        """The summaries' last change but for purges, which take whole series and spoil no page."""
+        for number in range(self._summaries.version(), 0, -1):
+            (change,) = self._summaries.changes(number - 1, number)
+            if not change.change_id.startswith(DELETION):
+                return number
+        return 0
+
     def _extents(self) -> DataFrame:
         return self._summaries.read([NULL_PARTITION]).select(*pages.EXTENTS.names)
 
     def _rebuild_stale_pages(self, listed_as: str | None = None) -> None:
-        """Bring the hourly table level with the summaries' last change, unless it already is."""
-        hourly, level = self._hourly, self._summaries.version()
+        """Bring the hourly table level with the summaries' last update, unless it already is."""
+        hourly, level = self._hourly, self._last_update()
         change_id = f"summaries@{level}"
         if level == 0 or hourly.has_applied(change_id):
             return

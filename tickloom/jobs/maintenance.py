@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.jobs.incremental import IncrementalRefresh
+from tickloom.jobs.incremental import DELETION, IncrementalRefresh
 from tickloom.jobs.retention import archive_of
 from tickloom.operators.keyed import keep_last
 from tickloom.plans import accounting
@@ -30,7 +30,7 @@ _CORRECTED_VALUES = (*PRICES, "correction_id")
 
 def delete_by_keys(table: Table, keys: DataFrame) -> None:
     """Delete every row that equals some row of ``keys`` in all of that DataFrame's columns."""
-    _amend(table, [keys])
+    _amend(table, [keys], change_id=f"{DELETION}{uuid4().hex}")
 
 
 def correct_ticks(ticks: Table, corrections: DataFrame) -> None:
