@@ -3,6 +3,7 @@ from math import log
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -51,6 +52,32 @@ def test_the_best_unused_neighbours_fill_a_window_and_the_cut_one_seeds_the_next
     assert packing.fill_order(index, [3, 3, 3, 3, 3, 3], window=10) == [0, 3, 2, 4, 5, 1]
 
 
+def test_a_task_sends_its_counts_in_few_rows_however_many_terms_it_met():
+    texts = [" ".join(f"w{word}" for word in range(start, 30_000, 2)) for start in (0, 1, 20_000)]
+    (columns,) = packing._count([pa.record_batch({"text": texts})])
+    assert len(columns[0]) <= 1024
+    sent = pa.record_batch([*columns], ["block", "cells", "counts"])
+    assert packing._added_up([sent, sent]).sum(axis=1)[:3].tolist() == [70_000, 6, 70_000]
+
+
+def test_placed_documents_leave_the_index_without_changing_the_order(monkeypatch):
+    random, scored, scores = Random(4), [], packing.InvertedIndex.scores
+    texts = [" ".join(words(random, random.randrange(60))).encode() for _ in range(200)] * 2
+    bags = packing.Bags.of(texts)
+    index = packing.InvertedIndex(bags.terms, 1 / bags.frequencies, bags.n_terms)
+    n_tokens = (bags.n_words + 1).tolist()
+
+    def counted(self, seed):
+        scored.append((seed, self.size))
+        return scores(self, seed)
+
+    monkeypatch.setattr(packing.InvertedIndex, "scores", counted)
+    order = packing.fill_order(index, n_tokens, 64)
+    assert scored and all(0.6 * size < len(texts) - order.index(seed) for seed, size in scored)
+    monkeypatch.setattr(packing, "_UNUSED_SHARE", 0)
+    assert order == packing.fill_order(index, n_tokens, 64)
+
+
 def test_every_token_of_odd_rows_lies_in_one_piece_of_a_gapless_window(spark, path):
     rows, library = odd_corpus(), Tokenizer.from_file(path)
     packed = packing.pack_documents(documents(spark, rows), path, 1, 128, shard_bytes=5000).cache()

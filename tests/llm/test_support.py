@@ -39,6 +39,28 @@ def test_cached_ids_are_the_librarys(name):
     settings(max_examples=300)(given(texts)(compare))()
 
 
+def test_plain_words_are_encoded_once_in_any_case_and_without_the_slow_steps(monkeypatch):
+    library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encoder = TextEncoder(library.to_str())
+    first, second = " big-house größe, été! слово 3.14", "\nBig-HOUSE Größe,\néTé! слово\n3.14"
+    monkeypatch.setattr(encoder, "_encode_whole", lambda _: pytest.fail("took the slow steps"))
+    assert encoder.encode([first.encode()], 1)[0].tolist() == [*library.encode(first).ids, 1]
+    monkeypatch.setattr(encoder._cache, "_encode", lambda _: pytest.fail("encoded a word again"))
+    assert encoder.encode([second.encode()], 1)[0].tolist() == [*library.encode(second).ids, 1]
+
+
+@pytest.mark.parametrize("added", [[], ["[Mask]"], ["ous"], ["X-1"]])
+def test_short_cuts_keep_the_ids_of_accents_contractions_and_added_tokens(added):
+    library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    library.add_special_tokens(added)
+    # Made-up texts whose ids depend on case or on the characters around them.
+    texts = "J\u030c j\u030c <|ENDOFTEXT|> A<|endoftext|>B IT'S [Mask] [mask] X-1 x-1".split()
+    texts += ["House HOUSE", "ΟΔΟΣ οδος", "\u1100\u1161\u11a8", "\u212a'\u017f"]
+    texts += [f"{char} A{char}{char}b 1{char}. -{char}" for char in map(chr, range(0x900))]
+    found = TextEncoder(library.to_str()).encode([text.encode() for text in texts], 1)
+    assert rows_of(*found) == [[*library.encode(text).ids, 1] for text in texts]
+
+
 def test_a_tokenizer_that_looks_across_words_is_given_whole_texts():
     definition = json.loads(Path(tokenizer_file("byte_bpe_50k.json")).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True

@@ -8,7 +8,8 @@ neighbours, best first, fill the window, and the one that is cut at the edge see
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from copy import copy
 from dataclasses import dataclass
 from math import ceil
 from pathlib import Path
@@ -38,10 +39,17 @@ _K1, _B = 1.2, 0.75
 # Corpus counts are kept for this many hashed slots, which bounds what is broadcast.
 _SLOT_BITS = 20
 _SLOTS = 1 << _SLOT_BITS
+# Counts travel as one row per block of slots: a row per slot costs more than the counting.
+_BLOCK_SLOTS = 1 << 10
 _TOPIC_WORD_BYTES = 7
 _SEQUENCE_BITS = 32
 # A posting list that covers this share of a shard is faster to add as a dense row.
 _DENSE_SHARE = 1 / 24
+# Placed documents leave the index whenever only this share of those in it is still unused.
+_UNUSED_SHARE = 0.6
+# Side by side, a posting's two parts take one read from memory.
+_POSTING = np.dtype([("document", np.int32), ("weight", np.float32)])
+_COUNTS = "block int, cells binary, counts binary"
 _ROUTED = (
     "shard long, doc_id long, text_key long, n_words long, terms binary, frequencies binary,"
     " n_tokens long, ids binary"
@@ -163,13 +171,9 @@ class Census:
 
     @classmethod
     def of(cls, docs: DataFrame) -> Census:
-        schema = "slot int, holders long, documents long, words long, sizes long"
-        partial = map_batches(docs.select("text"), _count, schema)
-        totals = partial.groupBy("slot").sum(*partial.columns[1:]).toArrow()
-        slots, *sums = (column.to_numpy() for column in totals.columns)
-        dense = np.zeros((len(sums), _SLOTS), np.int64)
-        dense[:, slots] = sums
-        return cls(*dense)
+        partial = map_batches(docs.select("text"), _count, _COUNTS).repartition("block")
+        totals = map_batches(partial, lambda batches: [_in_blocks(_added_up(batches))], _COUNTS)
+        return cls(*_added_up(totals.toArrow().to_batches()))
 
     def weighting(self) -> Weighting:
         total = int(self.documents.sum())
@@ -186,31 +190,43 @@ class InvertedIndex:
     """The posting lists of one shard, queried with all the terms of one of its documents."""
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, n_terms: np.ndarray):
-        self.size, document_of = len(n_terms), owners(n_terms)
+        self.size = len(n_terms)
         keyed = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms)))
         order = keyed & 0xFFFFFFFF
-        self._documents, self._weights = document_of[order], weights[order]
-        self._starts, self._lengths = runs(keyed >> 32)
+        _, lengths = runs(keyed >> 32)
+        postings = np.empty(len(terms), _POSTING)
+        postings["document"], postings["weight"] = owners(n_terms), weights
 
-        is_dense = self._lengths >= max(_DENSE_SHARE * self.size, 2)
-        postings = ranges(self._starts[is_dense], self._lengths[is_dense])
+        is_dense = lengths >= max(_DENSE_SHARE * self.size, 2)
+        in_dense = np.repeat(is_dense, lengths)
+        common, self._postings = postings.take(order[in_dense]), postings.take(order[~in_dense])
         self._dense = np.zeros((is_dense.sum(), self.size), np.float32)
-        rows = owners(self._lengths[is_dense])
-        self._dense[rows, self._documents[postings]] = self._weights[postings]
-        self._dense_rows = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
+        self._dense[owners(lengths[is_dense]), common["document"]] = common["weight"]
+        self._offsets = offsets_of(lengths[~is_dense]).astype(np.int32)
 
-        self._lists = np.empty(len(terms), np.int64)
-        self._lists[order] = owners(self._lengths)
+        # Each term's list: sparse ones count up from 0, and dense rows down from -1.
+        numbers = np.where(is_dense, -np.cumsum(is_dense), np.cumsum(~is_dense) - 1)
+        self._lists = np.empty(len(terms), np.int32)
+        self._lists[order] = np.repeat(numbers.astype(np.int32), lengths)
         self._bounds = offsets_of(n_terms).tolist()
 
     def scores(self, seed: int) -> np.ndarray:
         """Every document's BM25 score for the seed's distinct terms."""
         lists = self._lists[self._bounds[seed] : self._bounds[seed + 1]]
-        rows = self._dense_rows[lists]
-        sparse = lists[rows < 0]
-        postings = ranges(self._starts[sparse], self._lengths[sparse])
-        rare = np.bincount(self._documents[postings], self._weights[postings], self.size)
-        return rare + self._dense[rows[rows >= 0]].sum(axis=0)
+        sparse = lists[lists >= 0]
+        starts = self._offsets.take(sparse)
+        postings = self._postings.take(ranges(starts, self._offsets[1:].take(sparse) - starts))
+        rare = np.bincount(postings["document"], postings["weight"], self.size)
+        return rare + self._dense.take(~lists[lists < 0], axis=0).sum(axis=0)
+
+    def narrowed(self, kept: np.ndarray) -> InvertedIndex:
+        """An index that scores only the documents marked as kept; seeds keep their numbers."""
+        index, stays = copy(self), kept.take(self._postings["document"])
+        index.size, index._dense = int(kept.sum()), self._dense.compress(kept, axis=1)
+        index._postings = self._postings.compress(stays)
+        index._postings["document"] = offsets_of(kept).take(index._postings["document"])
+        index._offsets = offsets_of(stays).take(self._offsets).astype(np.int32)
+        return index
 
 
 def fill_order(index: InvertedIndex, n_tokens: list[int], window: int) -> list[int]:
@@ -218,11 +234,16 @@ def fill_order(index: InvertedIndex, n_tokens: list[int], window: int) -> list[i
     order: list[int] = []
     # Adding this to scores rules out the documents that are already placed.
     used = np.zeros(index.size)
-    scores, filled = used, 0
-    for _ in range(index.size):
-        chosen = int(scores.argmax())
+    candidates, scores, filled = np.arange(index.size), used, 0
+    for left in range(index.size, 0, -1):
+        if left <= index.size * _UNUSED_SHARE:
+            kept = used == 0
+            index, candidates = index.narrowed(kept), candidates[kept]
+            scores, used = scores[kept], used[kept]
+        best = scores.argmax()
+        chosen = int(candidates[best])
         order.append(chosen)
-        used[chosen] = scores[chosen] = -np.inf
+        used[best] = scores[best] = -np.inf
         filled += n_tokens[chosen]
         if filled % window == 0:
             scores, filled = used, 0
@@ -245,8 +266,24 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         np.add.at(words, bags.topics, bags.n_words)
         # Each document also takes room of its own, so a mass of empty ones is spread too.
         np.add.at(sizes, bags.topics, [len(value) + 64 for value in values])
-    slots = np.flatnonzero(holders | documents)
-    yield slots, *counts[:, slots]
+    yield _in_blocks(counts)
+
+
+def _in_blocks(counts: np.ndarray) -> Columns:
+    """Per block of slots: the places of its counts that are not zero, and those counts."""
+    slots, kinds = np.divmod(np.flatnonzero((counts != 0).T), len(counts))
+    blocks, cells = slots // _BLOCK_SLOTS, (kinds * _SLOTS + slots).astype(np.int32)
+    starts, lengths = runs(blocks)
+    return blocks[starts], to_binary(cells, lengths), to_binary(counts.take(cells), lengths)
+
+
+def _added_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    totals = np.zeros(4 * _SLOTS, np.int64)
+    for batch in batches:
+        cells, _ = from_binary(batch["cells"], np.int32)
+        counts, _ = from_binary(batch["counts"], np.int64)
+        np.add.at(totals, cells, counts)
+    return totals.reshape(4, _SLOTS)
 
 
 def _pack(shard: pa.Table, weighting: Weighting, window: int) -> Columns:

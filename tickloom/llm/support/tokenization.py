@@ -9,25 +9,28 @@ from itertools import batched, chain
 import numpy as np
 from tokenizers import AddedToken, Tokenizer
 
+from tickloom.llm.support.arrays import offsets_of
+from tickloom.llm.support.caseless import CaselessWords
 from tickloom.llm.support.fragments import FragmentCache, narrowest_id
 from tickloom.llm.support.texts import WHITESPACE, Texts, byte_class
 
-# The normalisers and pre-tokenisers that are known to start afresh wherever `_cuts` cuts.
-_LOCAL_STEPS = (
+_NORMALISERS = (
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "ByteLevel", "add_prefix_space": False},
-)
-_WORD_SPLITTERS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
+    {"type": "Lowercase"},
 )
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False}
+_BARE_WORDS = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+# The normalisers and pre-tokenisers that are known to start afresh wherever `_cuts` cuts.
+_LOCAL_STEPS = (*_NORMALISERS, _BYTE_LEVEL)
+_WORD_SPLITTERS = ({**_BYTE_LEVEL, "use_regex": True}, _BARE_WORDS)
+# A tokenizer with just these steps shows its model lower-case words without their blanks.
+_CASELESS_STEPS = (*_NORMALISERS, _BARE_WORDS, {**_BYTE_LEVEL, "use_regex": False})
 
 _BLANK = byte_class(b" \n")
 # The first bytes of all characters that Unicode counts as white space.
@@ -67,15 +70,18 @@ class TextEncoder:
         self._tokenizer.no_padding()
         size = self._tokenizer.get_vocab_size()
         self.id_type = narrowest_id(size)
-        self._cache = None
-        if _splits_at_words(json.loads(definition)):
+        self._cache = self._words = None
+        if _splits_at_words(settings := json.loads(definition)):
+            if _is_caseless(settings):
+                self._words = CaselessWords(self._tokenizer)
             self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-            self._cache = FragmentCache(self._encode_fragments, size)
+            encode = self._encode_words if self._words else self._encode_fragments
+            self._cache = FragmentCache(encode, size)
 
     def encode(self, values: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the number for each text."""
         if self._cache:
-            texts = Texts(values)
+            texts = Texts([*map(self._words.fold, values)] if self._words else values)
             ids, counts = self._cache.encode(texts, _cuts(texts))
         else:
             ids, counts = self._encode_whole(values)
@@ -94,6 +100,15 @@ class TextEncoder:
         is_separator = ids == self._tokenizer.token_to_id(_SEPARATOR)
         return ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
 
+    def _encode_words(self, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = self._words.encode(fragments)
+        others = np.flatnonzero(counts == 0)
+        if len(others):
+            places = offsets_of(counts)[others]
+            more, counts[others] = self._encode_fragments([fragments[other] for other in others])
+            ids = np.insert(ids, np.repeat(places, counts[others]), more)
+        return ids, counts
+
 
 def _cuts(texts: Texts) -> np.ndarray:
     """Cut before the last blank in front of a word, and between a letter and punctuation."""
@@ -113,6 +128,16 @@ def _splits_at_words(definition: dict) -> bool:
     )
 
 
+def _is_caseless(definition: dict) -> bool:
+    used = [*_steps(definition["normalizer"]), *_steps(definition["pre_tokenizer"])]
+    signs = set(string.punctuation)
+    return (
+        len(used) == len(_CASELESS_STEPS)
+        and all(known.items() <= step.items() for known, step in zip(_CASELESS_STEPS, used))
+        and all(signs & set(token["content"]) for token in definition["added_tokens"])
+    )
+
+
 def _steps(step: dict | None) -> list[dict]:
     if step is None:
         return []
