@@ -1,5 +1,8 @@
 import json
+from collections import Counter
+from cProfile import Profile
 from pathlib import Path
+from pstats import Stats
 from random import Random
 
 import numpy as np
@@ -61,6 +64,26 @@ def test_short_cuts_keep_the_ids_of_accents_contractions_and_added_tokens(added)
     assert rows_of(*found) == [[*library.encode(text).ids, 1] for text in texts]
 
 
+def test_unseen_words_are_encoded_without_a_call_for_each_token():
+    library, random = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), Random(5)
+    encoder = TextEncoder(library.to_str())
+    # Made-up words, nearly all different.
+    text = " ".join("".join(random.choices("etaoinshré", k=12)) for _ in range(5000))
+    with Profile() as profile:
+        ids, _ = encoder.encode([text.encode()], 1)
+    assert ids.tolist() == [*library.encode(text).ids, 1]
+    assert Stats(profile).total_calls < 2 * 5000 < len(ids)
+
+
+@pytest.mark.parametrize("change", [{"end_of_word_suffix": None}, {"ignore_merges": True}])
+def test_a_model_that_cannot_take_words_in_runs_keeps_its_ids(change):
+    definition = json.loads(Path(tokenizer_file("word_bpe_49k.json")).read_text())
+    definition["model"] |= change
+    text, source = "in to the sun set, 12 times", json.dumps(definition)
+    ids, _ = TextEncoder(source).encode([text.encode()], 1)
+    assert ids.tolist() == [*Tokenizer.from_str(source).encode(text).ids, 1]
+
+
 def test_a_tokenizer_that_looks_across_words_is_given_whole_texts():
     definition = json.loads(Path(tokenizer_file("byte_bpe_50k.json")).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
@@ -80,6 +103,21 @@ def test_a_tiny_cache_stays_exact_through_evictions_and_resets():
         assert rows_of(*cache.encode(texts, texts.data == 32)) == [*map(list, values)]
 
 
+def test_common_words_stay_cached_however_many_rare_ones_pass():
+    asked = Counter()
+
+    def spell(fragments):
+        asked.update(fragments)
+        return np.frombuffer(b"".join(fragments), np.uint8), np.array([*map(len, fragments)])
+
+    cache, common = FragmentCache(spell, 256, slot_bits=10), [b" the", b" of", b" and", b" to"]
+    for batch in range(300):
+        value = b"".join([*common, *(b" rare%d-%d" % (batch, word) for word in range(20))])
+        texts = Texts([value])
+        assert rows_of(*cache.encode(texts, texts.data == 32)) == [list(value)]
+    assert sum(asked[word] for word in common) <= 2 * len(common)
+
+
 @given(st.lists(st.text("ab \n", max_size=14), min_size=1, max_size=6), st.integers(1, 4))
 def test_shingle_hashes_are_equal_exactly_where_shingles_are(texts, width):
     words = Texts([text.encode() for text in texts]).word_hashes(NON_SPACE)

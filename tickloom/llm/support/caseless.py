@@ -1,10 +1,13 @@
 """Short cuts for a tokenizer that lower-cases its text and drops the blanks between words."""
 
 import string
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tickloom.llm.support.arrays import changes, from_binary, offsets_of, reduce_rows, to_binary
 
@@ -14,6 +17,9 @@ _ALPHABETS_END = 0x800
 _FOLDED = bytes(range(256)).lower().replace(b"\n", b" ")
 # The first bytes of the combining accents, some of which compose with small letters only.
 _ACCENTS = (b"\xcc", b"\xcd")
+# Moves the last character of a word beyond the byte-level alphabet.
+_FINAL_SHIFT = 0x200
+_WORDS_PER_RUN = 128
 
 
 class CaselessWords:
@@ -21,11 +27,15 @@ class CaselessWords:
 
     Normalising and splitting a fragment costs the library more than encoding it, so it is asked
     just once how it spells each character. A word is a run of letters, a run of signs or one
-    digit. Every added token of the tokenizer must have a punctuation mark in it.
+    digit. Every added token of the tokenizer must have a punctuation mark in it, and ``model``,
+    the definition of its model, must pass ``marks_word_ends``.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenize = tokenizer.model.tokenize
+    def __init__(self, tokenizer: Tokenizer, model: dict):
+        suffix, vocabulary = model["end_of_word_suffix"], model["vocab"]
+        self._runs = _run_tokenizer(model)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[*vocabulary.values()]] = [token.endswith(suffix) for token in vocabulary]
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._cased = [*_ACCENTS, *(token.encode().translate(_FOLDED) for token in added)]
         # Without these signs, no plain fragment holds a contraction or an added token.
@@ -38,7 +48,7 @@ class CaselessWords:
             for char in chars:
                 self._kinds[ord(char)] = kind
                 spellings[ord(char)] = "".join(_words(tokenizer, char))
-        self._spellings = pa.array(spellings)
+        self._spellings = pa.array([*spellings, *map(_as_final, spellings)])
 
     def fold(self, value: bytes) -> bytes:
         """A text with the same ids, in which "The" and "the" are one fragment if that is safe."""
@@ -55,15 +65,52 @@ class CaselessWords:
         shown = kinds != _BLANK
         begins = shown & (changes(kinds) | (kinds == _DIGIT))
 
-        spelled, sizes = from_binary(self._spellings.take(codes[shown]), np.uint8)
-        words = to_binary(spelled, np.add.reduceat(sizes, np.flatnonzero(begins[shown])))
-        ids, ends = [], [0]
-        for tokens in map(self._tokenize, words.cast(pa.string()).to_numpy(zero_copy_only=False)):
-            for token in tokens:
-                ids.append(token.id)
-            ends.append(len(ids))
-        first_words = offsets_of(reduce_rows(np.add, begins, lengths))
-        return np.fromiter(ids, np.int64, len(ids)), np.diff(np.array(ends)[first_words])
+        is_first = begins[shown]
+        forms = codes[shown] + np.roll(is_first, -1) * _ALPHABETS_END
+        spelled, sizes = from_binary(self._spellings.take(forms), np.uint8)
+        run_sizes = np.add.reduceat(sizes, np.flatnonzero(is_first)[::_WORDS_PER_RUN])
+        runs = to_binary(spelled, run_sizes).cast(pa.string()).to_pylist()
+        encodings = self._runs.encode_batch_fast(runs, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int64)
+
+        bounds = np.append(0, np.flatnonzero(self._ends_word.take(ids)) + 1)
+        return ids, np.diff(bounds[offsets_of(reduce_rows(np.add, begins, lengths))])
+
+
+def marks_word_ends(model: dict) -> bool:
+    """Whether a model is plain BPE over all bytes, with a suffix on the last token of a word."""
+    suffix, alphabet = model.get("end_of_word_suffix"), ByteLevel.alphabet()
+    return (
+        model["type"] == "BPE"
+        and suffix == "</w>"
+        and not (model.get("continuing_subword_prefix") or model.get("ignore_merges"))
+        and all(char + end in model["vocab"] for char in alphabet for end in ("", suffix))
+        and set("".join(model["vocab"])) == set(alphabet)
+    )
+
+
+def _run_tokenizer(model: dict) -> Tokenizer:
+    """The same ids and merges for many words in one string, which saves a call for each word.
+
+    A word ends in a character of its own in place of the suffix, and no merge reaches past that.
+    """
+    suffix = model["end_of_word_suffix"]
+    names = {
+        token: _as_final(token.removesuffix(suffix)) if token.endswith(suffix) else token
+        for token in model["vocab"]
+    }
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    merges = [
+        (names[left], names[right])
+        for left, right in pairs
+        if not left.endswith(suffix) and names[left] + names[right] == names[left + right]
+    ]
+    vocabulary = {names[token]: number for token, number in model["vocab"].items()}
+    return Tokenizer(BPE(vocabulary, merges, cache_capacity=0))
+
+
+def _as_final(spelling: str) -> str:
+    return spelling and spelling[:-1] + chr(ord(spelling[-1]) + _FINAL_SHIFT)
 
 
 def _words(tokenizer: Tokenizer, text: str) -> list[str]:

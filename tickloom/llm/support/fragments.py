@@ -5,7 +5,7 @@ from collections.abc import Callable
 import numpy as np
 
 from tickloom.llm.support.arrays import offsets_of, ranges, reduce_rows, to_binary
-from tickloom.llm.support.texts import Texts, mix
+from tickloom.llm.support.texts import Texts
 
 # Turns fragments into their token ids, one after another, and the number of ids of each.
 FragmentEncoder = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
@@ -13,13 +13,19 @@ FragmentEncoder = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 _KEY_BYTES = 23
 _COUNT_BITS = 8
 _POOL_IDS_PER_SLOT = 4
+_SLOT_BYTES = 32
+# By a fragment's length: the bytes of a slot that hold it.
+_KEY_MASKS = np.tri(_KEY_BYTES + 1, _SLOT_BYTES, -1, np.uint8).view(np.uint64) * np.uint64(0xFF)
+_HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0], np.uint64)
 
 
 class FragmentCache:
     """A memo of fixed size that answers for all fragments of a batch with array operations.
 
     A slot holds a fragment's own bytes and length, so a hit is never wrong. A new fragment takes
-    over its slot, and fragments too long for one are encoded once per batch.
+    over its slot unless the holder has been met again since the last such attempt, so words that
+    occur once do not push out the common ones. Fragments too long for a slot are encoded once per
+    batch.
     """
 
     def __init__(self, encode: FragmentEncoder, vocabulary_size: int, slot_bits: int = 21):
@@ -27,6 +33,7 @@ class FragmentCache:
         self._shift = np.uint64(64 - slot_bits)
         # Three numbers of key, then where the ids lie in the pool and how many they are.
         self._slots = np.zeros((1 << slot_bits, 4), np.uint64)
+        self._met_again = np.zeros(1 << slot_bits, bool)
         self._capacity = _POOL_IDS_PER_SLOT << slot_bits
         self._pool = np.zeros(self._capacity, narrowest_id(vocabulary_size))
         self._used = 0
@@ -34,24 +41,41 @@ class FragmentCache:
     def encode(self, texts: Texts, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids and the number for each, given the bytes at which fragments start."""
         if self._used >= self._capacity:
-            self._slots[:], self._used = 0, 0
+            self._make_room()
         starts, lengths = _fragments(texts, cuts)
         keys = _keys(texts, starts, lengths)
-        slots = (mix(mix(keys[0].copy()) + keys[1] + keys[2]) >> self._shift).view(np.int64)
+        slots = (keys @ _HASH_FACTORS >> self._shift).view(np.int64)
         found = self._slots.take(slots, axis=0)
         entries = found[:, 3].view(np.int64)
         places, counts = entries >> _COUNT_BITS, entries & ((1 << _COUNT_BITS) - 1)
-        missed = np.flatnonzero(
-            (found[:, 0] != keys[0]) | (found[:, 1] != keys[1]) | (found[:, 2] != keys[2])
-        )
+        # A slot's four comparisons are read as one number, without the last, which is no key.
+        is_hit = ((found != keys).view("<u4").ravel() & 0xFFFFFF) == 0
+        self._met_again[slots[is_hit]] = True
+        missed = np.flatnonzero(~is_hit)
         if len(missed):
             places[missed], counts[missed] = self._add(texts, starts[missed], lengths[missed])
             new = missed[(lengths[missed] <= _KEY_BYTES) & (counts[missed] < 1 << _COUNT_BITS)]
-            entries = (places[new] << _COUNT_BITS | counts[new]).view(np.uint64)
-            self._slots[slots[new]] = np.column_stack([*(key[new] for key in keys), entries])
+            wanted = slots[new]
+            new = new[~self._met_again[wanted]]
+            self._met_again[wanted] = False
+            keys[new, 3] = places[new] << _COUNT_BITS | counts[new]
+            self._slots[slots[new]] = keys.take(new, axis=0)
         totals = reduce_rows(np.add, counts, texts.count_per_text(starts))
         return self._pool.take(ranges(places, counts)), totals
 
+    def _make_room(self) -> None:
+        """Keep the fragments that have been met again, as far as half the pool holds them."""
+        slots = np.flatnonzero(self._met_again)
+        places, counts = np.divmod(self._slots[slots, 3].view(np.int64), 1 << _COUNT_BITS)
+        fits = np.cumsum(counts) <= self._capacity // 2
+        slots, places, counts = slots[fits], places[fits], counts[fits]
+        ids = self._pool.take(ranges(places, counts))
+        self._pool[: len(ids)], self._used = ids, len(ids)
+        kept = self._slots[slots]
+        kept[:, 3] = offsets_of(counts)[:-1] << _COUNT_BITS | counts
+        self._slots[:], self._met_again[:] = 0, False
+        self._slots[slots] = kept
+
     def _add(
         self, texts: Texts, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -80,9 +104,10 @@ def _fragments(texts: Texts, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(edges[:-1], separators), np.delete(np.diff(edges), separators)
 
 
-def _keys(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    """Each fragment's first bytes in three numbers, with its length in the very last byte."""
-    last = np.minimum(lengths, _KEY_BYTES + 1).view(np.uint64) << np.uint64(56)
-    longer = np.flatnonzero(lengths > 16)
-    last[longer] |= texts.heads(starts[longer] + 16, np.minimum(lengths[longer], _KEY_BYTES) - 16)
-    return [texts.heads(starts, lengths), texts.heads(starts + 8, lengths - 8), last]
+def _keys(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each fragment as a slot: its first bytes and its length in three numbers, and a zero."""
+    spans = np.ndarray(len(texts.raw) - _SLOT_BYTES + 1, f"V{_SLOT_BYTES}", texts.raw, strides=(1,))
+    keys = spans[starts].view(np.uint64).reshape(-1, 4)
+    keys &= _KEY_MASKS.take(lengths, axis=0, mode="clip")
+    keys.view(np.uint8)[:, _KEY_BYTES] = np.minimum(lengths, _KEY_BYTES + 1)
+    return keys

@@ -10,9 +10,9 @@ import numpy as np
 from tokenizers import AddedToken, Tokenizer
 
 from tickloom.llm.support.arrays import offsets_of
-from tickloom.llm.support.caseless import CaselessWords
+from tickloom.llm.support.caseless import CaselessWords, marks_word_ends
 from tickloom.llm.support.fragments import FragmentCache, narrowest_id
-from tickloom.llm.support.texts import WHITESPACE, Texts, byte_class
+from tickloom.llm.support.texts import WHITESPACE, Texts
 
 _NORMALISERS = (
     {"type": "NFC"},
@@ -32,11 +32,16 @@ _WORD_SPLITTERS = ({**_BYTE_LEVEL, "use_regex": True}, _BARE_WORDS)
 # A tokenizer with just these steps shows its model lower-case words without their blanks.
 _CASELESS_STEPS = (*_NORMALISERS, _BARE_WORDS, {**_BYTE_LEVEL, "use_regex": False})
 
-_BLANK = byte_class(b" \n")
+_BLANK = b" \n"
 # The first bytes of all characters that Unicode counts as white space.
-_MAYBE_SPACE = byte_class(WHITESPACE + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3")
-_LETTER = byte_class(string.ascii_letters.encode())
-_PUNCTUATION = byte_class(b'.,:;!?"#$%&*()')
+_MAYBE_SPACE = WHITESPACE + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
+_LETTER = string.ascii_letters.encode()
+_PUNCTUATION = b'.,:;!?"#$%&*()'
+# One bit for each of these classes, so that a single pass over a text finds all four.
+_CLASSES = (_BLANK, _MAYBE_SPACE, _LETTER, _PUNCTUATION)
+_CLASS_BITS = bytes(
+    sum((value in members) << bit for bit, members in enumerate(_CLASSES)) for value in range(256)
+)
 # No fragment can hold this text, because there is a cut in it.
 _SEPARATOR = "\x02 \x01"
 _FRAGMENTS_PER_CALL = 64
@@ -73,7 +78,7 @@ class TextEncoder:
         self._cache = self._words = None
         if _splits_at_words(settings := json.loads(definition)):
             if _is_caseless(settings):
-                self._words = CaselessWords(self._tokenizer)
+                self._words = CaselessWords(self._tokenizer, settings["model"])
             self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
             encode = self._encode_words if self._words else self._encode_fragments
             self._cache = FragmentCache(encode, size)
@@ -112,9 +117,10 @@ class TextEncoder:
 
 def _cuts(texts: Texts) -> np.ndarray:
     """Cut before the last blank in front of a word, and between a letter and punctuation."""
-    cuts = texts.flags(_BLANK).copy()
-    cuts[:-1] &= ~texts.flags(_MAYBE_SPACE)[1:]
-    cuts[1:] |= texts.flags(_LETTER)[:-1] & texts.flags(_PUNCTUATION)[1:]
+    bits = np.frombuffer(texts.raw.translate(_CLASS_BITS), np.uint8)
+    cuts, maybe_space, letter, punctuation = ((bits & 1 << bit) > 0 for bit in range(len(_CLASSES)))
+    cuts[:-1] &= ~maybe_space[1:]
+    cuts[1:] |= letter[:-1] & punctuation[1:]
     return cuts
 
 
@@ -135,6 +141,7 @@ def _is_caseless(definition: dict) -> bool:
         len(used) == len(_CASELESS_STEPS)
         and all(known.items() <= step.items() for known, step in zip(_CASELESS_STEPS, used))
         and all(signs & set(token["content"]) for token in definition["added_tokens"])
+        and marks_word_ends(definition["model"])
     )
 
 
